@@ -1,0 +1,180 @@
+"""K-means and Gaussian naive Bayes whose results do not depend on how rows are partitioned.
+
+MLlib's versions sample and add floating-point numbers partition by partition, so a rerun on another
+cluster can regroup accounts. Here every pass over the rows is a Spark aggregate of exact decimal
+sums, and every random draw is a hash of the row. Only the model itself is collected.
+
+Features are double columns of modest values, such as shares between 0 and 1.
+"""
+
+import math
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from nightbook.functions.constants import array_of
+
+Centres = list[list[float]]
+
+MAX_CLASSES = 10_000
+_VARIANCE_FLOOR = 1e-4
+
+
+def fit_kmeans(
+    points: DataFrame,
+    id_column: str,
+    features: Sequence[str],
+    k: int,
+    starts: int = 24,
+    tolerance: float = 1e-3,
+    max_passes: int = 50,
+) -> Centres:
+    """The sorted centres of the best of several k-means++ starts, which all share each pass.
+
+    There are fewer than ``k`` if there are fewer distinct points. Passes end when the best start
+    improves by less than ``tolerance``. ``points`` is read in every pass and should be cheap.
+    """
+    attempts: list[Centres] = [[] for _ in range(starts)]
+    for _ in range(k):
+        attempts = _add_centre(points, id_column, features, attempts)
+    if not attempts[0]:
+        return []
+    best_cost = math.inf
+    for _ in range(max_passes):
+        costs, attempts = _move_centres(points, features, attempts)
+        if min(costs) >= best_cost * (1 - tolerance):
+            break
+        best_cost = min(costs)
+    return sorted(attempts[costs.index(min(costs))])
+
+
+def nearest_centre(features: Sequence[str], centres: Centres) -> Column:
+    """The index of the centre closest to each row."""
+    nearest = _nearest(features, array_of(centres, "array<array<double>>"), len(centres))
+    return nearest["cluster"]
+
+
+def _add_centre(
+    points: DataFrame, id_column: str, features: Sequence[str], attempts: list[Centres]
+) -> list[Centres]:
+    """Draw one more centre per attempt, with odds by squared distance from those it has."""
+    row_hash = F.xxhash64(id_column, "attempt", F.size("centres"))
+    uniform = (F.shiftrightunsigned(row_hash, 12) + 0.5) / float(2**52)
+    drawn = dict(
+        _assigned(points, features, attempts)
+        .withColumn("odds", F.coalesce("nearest.distance", F.lit(1.0)))
+        .where("odds > 0")
+        .groupBy("attempt")
+        .agg(F.max_by(F.array(*features), F.log(uniform) / F.col("odds")))
+        .collect()
+    )
+    return [
+        centres + [drawn[number]] if number in drawn else centres
+        for number, centres in enumerate(attempts)
+    ]
+
+
+def _move_centres(
+    points: DataFrame, features: Sequence[str], attempts: list[Centres]
+) -> tuple[list[float], list[Centres]]:
+    """One pass of Lloyd's algorithm: each attempt's present cost and its new centres."""
+    clusters = (
+        _assigned(points, features, attempts)
+        .groupBy("attempt", "nearest.cluster")
+        .agg(_exact_sum(F.col("nearest.distance")), _means([F.col(name) for name in features]))
+        .collect()
+    )
+    costs, centres = defaultdict(float), defaultdict(list)
+    for attempt, _, cost, centre in sorted(clusters):
+        costs[attempt] += cost
+        centres[attempt].append(centre)
+    return list(costs.values()), list(centres.values())
+
+
+def _assigned(points: DataFrame, features: Sequence[str], attempts: list[Centres]) -> DataFrame:
+    every_attempt = F.posexplode(array_of(attempts, "array<array<array<double>>>"))
+    nearest = _nearest(features, F.col("centres"), max(map(len, attempts)))
+    return points.select("*", every_attempt.alias("attempt", "centres")).withColumn("nearest", nearest)
+
+
+def _nearest(features: Sequence[str], centres: Column, k: int) -> Column:
+    """The squared ``distance`` and ``cluster`` index of the closest of up to ``k`` centres."""
+
+    def distance(centre: Column) -> Column:
+        gaps = (F.col(name) - F.get(centre, place) for place, name in enumerate(features))
+        return reduce(add, (gap * gap for gap in gaps))
+
+    distances = F.array(*(distance(F.get(centres, cluster)) for cluster in range(max(k, 1))))
+    least = F.array_min(distances)
+    cluster = (F.array_position(distances, least) - 1).cast("int")
+    return F.struct(least.alias("distance"), cluster.alias("cluster"))
+
+
+@dataclass(frozen=True)
+class GaussianClass:
+    """One class of a naive Bayes model. ``log_scale`` holds its prior and its normalising term."""
+
+    label: str
+    log_scale: float
+    means: list[float]
+    variances: list[float]
+
+
+def fit_naive_bayes(rows: DataFrame, label: str, features: Sequence[str]) -> list[GaussianClass]:
+    """Learn each class's prior and the mean and variance of its features, in one pass."""
+    values = [F.col(name) for name in features]
+    moments = rows.groupBy(label).agg(F.count("*"), _means(values), _means([x * x for x in values]))
+    found = moments.take(MAX_CLASSES + 1)
+    if len(found) > MAX_CLASSES:
+        raise ValueError(f"{label} has more than {MAX_CLASSES} values and is not a category")
+    model = []
+    for name, count, means, squares in sorted(found):
+        variances = [max(square - mean**2, 0) + _VARIANCE_FLOOR for mean, square in zip(means, squares)]
+        log_scale = math.log(count) - sum(map(math.log, variances)) / 2
+        model.append(GaussianClass(name, log_scale, means, variances))
+    return model
+
+
+def predict_class(
+    rows: DataFrame, features: Sequence[str], model: Sequence[GaussianClass], output: str
+) -> DataFrame:
+    """Add the likeliest label as ``output`` and its probability as ``confidence``.
+
+    Both are null if the model has no classes.
+    """
+    classes = array_of(
+        [asdict(entry) for entry in model],
+        "array<struct<label string, log_scale double, means array<double>, variances array<double>>>",
+    )
+
+    def scored(entry: Column) -> Column:
+        misfits = (
+            F.pow(F.col(name) - entry["means"][place], 2) / entry["variances"][place]
+            for place, name in enumerate(features)
+        )
+        score = entry["log_scale"] - reduce(add, misfits) / 2
+        return F.struct(score.alias("score"), entry["label"].alias("label"))
+
+    odds_against_best = F.aggregate(
+        "_scores", F.lit(0.0), lambda odds, entry: odds + F.exp(entry["score"] - F.col("_best.score"))
+    )
+    return (
+        rows.withColumn("_scores", F.transform(classes, scored))
+        .withColumn("_best", F.array_max("_scores"))
+        .withColumn(output, F.col("_best.label"))
+        .withColumn("confidence", F.try_divide(F.lit(1.0), odds_against_best))
+        .drop("_scores", "_best")
+    )
+
+
+def _exact_sum(value: Column) -> Column:
+    return F.sum(value.cast("decimal(18,12)")).cast("double")
+
+
+def _means(values: Sequence[Column]) -> Column:
+    return F.array(*(_exact_sum(value) / F.count("*") for value in values))
