@@ -21,6 +21,11 @@ def frame_of(
     return spark.range(1, numPartitions=1).select(F.inline(array_of(rows, ArrayType(schema))))
 
 
+def translate(key: Column, values: Mapping[Any, Any]) -> Column:
+    """The value that a small mapping has for ``key``, or null."""
+    return F.try_element_at(F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values()))), key)
+
+
 def count_up_to(ascending: Column, length: int, value: Column) -> Column:
     """How many of the ``length`` elements of a sorted array are at most ``value``, by bisection."""
     strides = [2**power for power in reversed(range(length.bit_length()))]

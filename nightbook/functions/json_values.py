@@ -5,26 +5,33 @@ from pyspark.sql import functions as F
 
 # Enough optional places to write the smallest double without an exponent.
 _PLAIN_DIGITS = "0." + "#" * 340
-
-
-def _kind(value: Column) -> Column:
-    return F.substring_index(F.schema_of_variant(value), "<", 1)
+# What an object, an array or a number with an exponent looks like once Spark casts it to text.
+_MAYBE_NOT_VERBATIM = r"\A(?:[{\[]|-?[0-9]+\.(?:0\z|[0-9]+E))"
 
 
 def is_nested(value: Column) -> Column:
     """Whether the value is an object or an array."""
-    return _kind(value).isin("OBJECT", "ARRAY")
+    kind = F.schema_of_variant(value)
+    return kind.startswith("OBJECT") | kind.startswith("ARRAY")
 
 
-def scalar_text(value: Column) -> Column:
-    """The text that is staged for a value.
+def scalar_texts(values: Column) -> Column:
+    """The text that is staged for each value of an array.
 
     Strings are unescaped, numbers are plain digits without trailing fraction zeros, and booleans
     are ``true`` or ``false``. Null, objects and arrays give null.
+
+    One expression serves all fields of a record: a copy per field makes a method too large for the
+    JVM to compile.
     """
-    plain_number = F.call_function(
-        "format_number", F.try_variant_get(value, "$", "double"), F.lit(_PLAIN_DIGITS)
-    )
-    return F.when(_kind(value) == "DOUBLE", plain_number).when(
-        ~is_nested(value), F.try_variant_get(value, "$", "string")
+    return F.zip_with(values, values.try_cast("array<string>"), _corrected)
+
+
+def _corrected(value: Column, text: Column) -> Column:
+    """Asking a variant for its type is slow, so it is done only where the text leaves doubt."""
+    digits = F.call_function("format_number", value.try_cast("double"), F.lit(_PLAIN_DIGITS))
+    return (
+        F.when(~text.rlike(_MAYBE_NOT_VERBATIM), text)
+        .when(F.schema_of_variant(value) == "DOUBLE", digits)
+        .when(~is_nested(value), text)
     )

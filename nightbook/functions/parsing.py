@@ -16,61 +16,66 @@ from pyspark.sql.types import (
     StringType,
 )
 
-_INTEGER = r"\A[+-]?[0-9]+\z"
-_NUMBER = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
-_ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_COMPACT_DATE = r"\A(?!0000)([0-9]{4})([0-9]{2})([0-9]{2})\z"
-_US_DATE = r"\A([0-9]{2})/([0-9]{2})/(?!0000)([0-9]{4})\z"
+_INTEGER = r"\A *[+-]?[0-9]+ *\z"
+_NUMBER = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
+_TRUTH = r"(?i)\A *(?:true|false) *\z"
+_ISO_DATE = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
+_COMPACT_DATE = r"(?!0000)([0-9]{4})([0-9]{2})([0-9]{2})"
+_US_DATE = r"([0-9]{2})/([0-9]{2})/(?!0000)([0-9]{4})"
+_OTHER_DATE = rf"\A *(?:{_COMPACT_DATE}|{_US_DATE}) *\z"
 
-_EXACT_DOUBLE_LIMIT = float(2**53)
+# From here on, doubles are further apart than integers.
+_SPARSE_DOUBLES = float(2**53)
 
 
 def to_integer(text: Column | str, dtype: DataType | str = "bigint") -> Column:
     """An optional sign and digits, within the range of ``dtype``."""
-    value = F.trim(text)
-    return F.when(value.rlike(_INTEGER), value.try_cast(dtype))
+    return _matching(text, _INTEGER).try_cast(dtype)
 
 
 def to_date(text: Column | str) -> Column:
     """A real day written ``yyyy-MM-dd``, ``yyyyMMdd`` or ``MM/dd/yyyy``."""
-    value = F.trim(text)
-    return (
-        F.when(value.rlike(_ISO_DATE), value)
-        .when(value.rlike(_COMPACT_DATE), F.regexp_replace(value, _COMPACT_DATE, "$1-$2-$3"))
-        .when(value.rlike(_US_DATE), F.regexp_replace(value, _US_DATE, "$3-$1-$2"))
-        .try_cast("date")
-    )
+    # The groups of the spelling that does not match are empty.
+    reordered = F.regexp_replace(_matching(text, _OTHER_DATE), _OTHER_DATE, "$1$6-$2$4-$3$5")
+    return F.coalesce(_matching(text, _ISO_DATE), reordered).try_cast("date")
 
 
 def to_boolean(text: Column | str) -> Column:
     """``true`` or ``false`` in any case, or an integer, of which only 0 is false."""
-    value = F.trim(text)
-    is_word = value.rlike(r"(?i)\A(?:true|false)\z")
-    return F.when(is_word, value.try_cast("boolean")).otherwise(to_integer(text) != 0)
+    return F.coalesce(_matching(text, _TRUTH).try_cast("boolean"), to_integer(text) != 0)
 
 
 def to_decimal(text: Column | str, dtype: DecimalType, fail_on_overflow: bool = True) -> Column:
-    """The shortest decimal form of the nearest double, rounded half away from zero.
+    """The shortest decimal form of the nearest double, with halves going away from zero.
 
     A number too large for ``dtype`` raises an error, so that a real amount is never lost quietly.
     """
-    value = F.trim(text)
-    number = value.try_cast("double")
-    result = number.try_cast(dtype)
-    if 10 ** (dtype.precision - dtype.scale) > _EXACT_DOUBLE_LIMIT:
-        result = F.when(F.abs(number) < _EXACT_DOUBLE_LIMIT, result).otherwise(
-            _shortest_digits(number).try_cast(dtype)
-        )
-    if fail_on_overflow:
-        message = F.concat(value, F.lit(f" is too large for {dtype.simpleString()}"))
-        result = F.coalesce(result, F.raise_error(message))
-    return F.when(value.rlike(_NUMBER), result)
-
-
-def _shortest_digits(number: Column) -> Column:
-    """Before Java 19, the JVM prints doubles beyond 2**53 with more digits than they need."""
-    *shorter, full = (F.format_string(f"%.{places}e", number) for places in (14, 15, 16))
-    return F.coalesce(*(F.when(text.try_cast("double") == number, text) for text in shorter), full)
+    number = _matching(text, _NUMBER).try_cast("double")
+    limit = 10.0 ** (dtype.precision - dtype.scale)
+    plain_limit = min(limit, _SPARSE_DOUBLES)
+    result = F.when(number.between(-plain_limit, plain_limit), number.try_cast(dtype))
+    if limit > plain_limit:
+        result = result.when(number.isNotNull(), _shortest_form(number).try_cast(dtype))
+    if not fail_on_overflow:
+        return result
+    too_large = F.raise_error(F.concat(text, F.lit(f" is too large for {dtype.simpleString()}")))
+    return F.coalesce(result, F.when(number.isNotNull(), too_large))
+
+
+def _shortest_form(number: Column) -> Column:
+    """The text of a large double. Before Java 19, the JVM prints it with up to three needless digits."""
+    whole = number.try_cast("bigint")
+    nearest_multiples = F.transform(
+        F.lit([1000, 100, 10, 1]),
+        lambda step: F.try_add(whole - whole % step, F.rint(whole % step / step).cast("int") * step),
+    )
+    same_double = F.filter(nearest_multiples, lambda multiple: multiple.cast("double") == number)
+    return F.coalesce(F.get(same_double, 0).cast("string"), number.cast("string"))
+
+
+def _matching(text: Column | str, pattern: str) -> Column:
+    value = F.col(text) if isinstance(text, str) else text
+    return F.when(value.rlike(pattern), value)
 
 
 def parse_as(text: Column, dtype: DataType, fail_on_overflow: bool = True) -> Column:

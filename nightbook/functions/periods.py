@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from nightbook.functions.constants import translate
 from nightbook.functions.text import fold
 
 EPOCH = date(1970, 1, 1)
@@ -19,9 +20,8 @@ DAY, WEEK, MONTH, QUARTER, YEAR = range(len(UNITS))
 
 def unit_number(name: Column) -> Column:
     """``DAY`` to ``YEAR`` for a unit's name or initial, compared folded; null for other text."""
-    spellings = [unit.upper() for unit in UNITS] + [unit[0] for unit in UNITS]
-    found = F.nullifzero(F.array_position(F.lit(spellings), fold(name)))
-    return ((found - 1) % len(UNITS)).cast("int")
+    numbers = {spelling: number for number, unit in enumerate(UNITS) for spelling in (unit[0], unit.upper())}
+    return translate(fold(name), numbers)
 
 
 def weeks_since(day: Column, zero_date: date = EPOCH, end_of_week: int = SATURDAY) -> Column:

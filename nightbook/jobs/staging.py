@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightbook.operators import staging
+from nightbook.operators.sizing import spread
 from nightbook.operators.staging import ALL_STAGING, StagingSpec
 from nightbook.run import Run
 from nightbook.schemas import LOOKUPS
@@ -43,7 +44,8 @@ class StagingArea:
             | staging.is_expired(self._retention, run)
         )
         days = days_of(table, warehouse.read(table).where(unsettled))
-        rows = staging.scrub(warehouse.read(table, days), self._spec, self._retention, run, per_export)
+        rows = spread(warehouse.read(table, days), "row_id")
+        rows = staging.scrub(rows, self._spec, self._retention, run, per_export)
         rows = rows.withColumn("_taken", staging.is_pending() & scope.eqNullSafe(True))
         settled = warehouse.replace_days(table, days, staging.mark_complete(rows, run, F.col("_taken")))
         return settled.where(F.col("_taken") | staging.is_pending())

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from nightbook.operators import columns
 from nightbook.run import Run
@@ -57,13 +57,14 @@ def set_defaults(warehouse: Warehouse, table: Table, defaults: Mapping[str, str]
 def insert_rows(warehouse: Warehouse, run: Run, table: Table, rows: DataFrame) -> DataFrame:
     """Append rows and return them as stored.
 
-    Omitted columns get their defaults; omitted audit columns get the run's time and user, and true.
+    Omitted columns get their defaults. Audit columns default to the run's time and user, and true.
     """
     schema = warehouse.schema(table)
     unknown = [name for name in rows.columns if not columns.find_column(schema, name)]
     if unknown:
         raise ValueError(f"{table.name} has no column {', '.join(unknown)}")
-    audited = columns.with_audit_columns(rows, run)
+    defaulted = columns.apply_defaults(rows, StructType(list(filter(columns.has_default, schema))))
+    audited = columns.with_audit_columns(defaulted, run)
     wanted = [name for name in audited.columns if columns.find_column(schema, name)]
     return warehouse.append(table, audited.select(wanted))
 

@@ -4,11 +4,12 @@ from collections.abc import Mapping
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from nightbook.operators import calendars
 from nightbook.operators.joins import join_salted
+from nightbook.operators.sizing import spread
 
 # About 55 calendars of a century each, or 200 MB as a hash table.
 MAX_BROADCAST_DAYS = 2_000_000
@@ -28,16 +29,15 @@ class CalendarIndex:
     def __init__(self, days: DataFrame, max_broadcast_days: int = MAX_BROADCAST_DAYS):
         self.days = days.select("calendar_id", "as_of_date", "trade_day", "active")
         self._max_broadcast_days = max_broadcast_days
+        self._extents: dict[int | None, Row] = {}
 
     @classmethod
     def of(cls, calendar: "DataFrame | CalendarIndex") -> "CalendarIndex":
         return calendar if isinstance(calendar, cls) else cls(calendar)
 
-    @cached_property
-    def fits_broadcast(self) -> bool:
-        """Whether the largest lookup, ``positions``, is within the broadcast limit."""
-        rows = self.spans.agg(F.sum(F.datediff("day_after", "day_before") + 1)).first()[0]
-        return (rows or 0) <= self._max_broadcast_days
+    def fits_broadcast(self, calendar_id: int | None = None) -> bool:
+        """Whether the ``positions`` of one calendar, or of all, are within the broadcast limit."""
+        return self._extent(calendar_id).days <= self._max_broadcast_days
 
     @cached_property
     def spans(self) -> DataFrame:
@@ -60,7 +60,8 @@ class CalendarIndex:
         """
         stored_day, day = F.col("stored_day"), F.col("as_of_date")
         in_order = Window.partitionBy("calendar_id").orderBy("stored_day")
-        neighbours = self.days.withColumnRenamed("as_of_date", "stored_day").withColumns(
+        stored = spread(self.days, "calendar_id").withColumnRenamed("as_of_date", "stored_day")
+        neighbours = stored.withColumns(
             {"before": F.lag(stored_day).over(in_order), "after": F.lead(stored_day).over(in_order)}
         )
         first = F.when(F.isnull("before"), stored_day - 1).otherwise(stored_day)
@@ -97,7 +98,7 @@ class CalendarIndex:
 
         For the unit ``DAY`` the period is the day's number, for the others its offset from 1970.
         """
-        derived = calendars.derive_calendar_columns(self.days.withColumn("number", _number()))
+        derived = calendars.derive_calendar_columns(self.days).withColumn("number", _number())
         ended_periods = F.array(
             "number",
             *(
@@ -140,7 +141,8 @@ class CalendarIndex:
         )
         keyed = df.withColumns({names[key]: F.lit(keys[key]).try_cast(types[key]) for key in keys})
         on = list(names.values())
-        if self.fits_broadcast:
+        calendar_id = keys["calendar_id"]
+        if self.fits_broadcast(None if isinstance(calendar_id, Column) else calendar_id):
             return keyed.join(F.broadcast(entries), on, how).drop(*on)
         return join_salted(keyed, entries, on, how, _SALTS).drop(*on)
 
@@ -149,10 +151,26 @@ class CalendarIndex:
     ) -> DataFrame:
         """Add each row's entry of ``positions``; null for a null date or an unknown calendar."""
         day = F.lit(day).try_cast("date")
-        clamped = F.least(F.greatest(day, "_span.day_before"), "_span.day_after")
-        keys = {"calendar_id": calendar_id, "as_of_date": F.when(day.isNotNull(), clamped)}
-        spanned = self.attach(df, self.spans, {"calendar_id": calendar_id}, "_span")
-        return self.attach(spanned, self.positions, keys, output).drop("_span")
+        if isinstance(calendar_id, Column):
+            df = self.attach(df, self.spans, {"calendar_id": calendar_id}, "_span")
+            earliest, latest = F.col("_span.day_before"), F.col("_span.day_after")
+        else:
+            extent = self._extent(calendar_id)
+            earliest, latest = (F.date_from_unix_date(F.lit(end)) for end in (extent.earliest, extent.latest))
+        clamped = F.when(day.isNotNull(), F.least(F.greatest(day, earliest), latest))
+        keys = {"calendar_id": calendar_id, "as_of_date": clamped}
+        return self.attach(df, self.positions, keys, output).drop("_span")
+
+    def _extent(self, calendar_id: int | None) -> Row:
+        """The number of ``positions`` of one calendar, or of all, and their range in days since 1970."""
+        if calendar_id not in self._extents:
+            spans = self.spans if calendar_id is None else self.spans.where(F.col("calendar_id") == calendar_id)
+            self._extents[calendar_id] = spans.agg(
+                F.zeroifnull(F.sum(F.datediff("day_after", "day_before") + 1)).alias("days"),
+                F.unix_date(F.min("day_before")).alias("earliest"),
+                F.unix_date(F.max("day_after")).alias("latest"),
+            ).first()
+        return self._extents[calendar_id]
 
 
 def _number() -> Column:

@@ -15,6 +15,7 @@ from nightbook.functions.periods import EPOCH, SATURDAY
 from nightbook.functions.text import fold
 from nightbook.functions.times import wall_clock
 from nightbook.operators.merge import upsert
+from nightbook.operators.sizing import spread
 from nightbook.run import Run
 
 CALENDAR_CODE_PROCESS = "CalendarCode"
@@ -85,7 +86,7 @@ def date_spine(stored: DataFrame, windows: DataFrame) -> DataFrame:
     )
     first, last = F.least("first_day", "window_start"), F.greatest("last_day", "window_end")
     spanned = windows.join(spans, "calendar_id", "left")
-    return explode_days(spanned, first, last, "as_of_date").select(DAY_KEY)
+    return spread(explode_days(spanned, first, last, "as_of_date").select(DAY_KEY), *DAY_KEY)
 
 
 def explode_days(df: DataFrame, first: Column, last: Column, output: str) -> DataFrame:
@@ -207,7 +208,8 @@ def derive_calendar_columns(
 ) -> DataFrame:
     """Add or replace all ``DERIVED_COLUMNS``, in one shuffle. ``zero_date`` may be any date."""
     derived = (
-        days.transform(next_business_day)
+        spread(days, "calendar_id")
+        .transform(next_business_day)
         .transform(period_end_flags)
         .transform(day_offset, zero_date)
         .transform(week_offset, zero_date, end_of_week)

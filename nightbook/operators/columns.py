@@ -30,6 +30,11 @@ def is_computed(field: StructField) -> bool:
     return _FORMULA in field.metadata
 
 
+def has_default(field: StructField) -> bool:
+    """Whether the column was given a default."""
+    return _DEFAULT in field.metadata
+
+
 def with_audit_columns(df: DataFrame, run: Run, backfill: bool = False) -> DataFrame:
     """Add those of the five audit columns that ``df`` lacks; the others keep their values.
 

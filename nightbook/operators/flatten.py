@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
-from nightbook.functions.json_values import scalar_text
+from nightbook.functions.json_values import scalar_texts
 from nightbook.operators.staging import ACCOUNT_STAGING, HOLDING_STAGING, StagingSpec
 from nightbook.schemas import ACCOUNT_FIELDS, struct_of
+from nightbook.session import set_if_unset
 
 _END_MARK = "end of the document"
 
@@ -91,7 +92,7 @@ LAYOUTS = (ACCOUNT_LAYOUT, HOLDING_LAYOUT)
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Replace ``file_text`` by the variant ``document``, null unless the text is valid JSON."""
     # JSON allows a repeated key (the last one counts), but Spark's parser only does when told to.
-    documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    set_if_unset(documents.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value. Making it read on to a mark exposes trailing junk.
     marked = F.try_parse_json(F.concat(F.lit("["), "file_text", F.lit(f',"{_END_MARK}"]')))
     complete = F.try_variant_get("_marked", "$[1]", "string") == _END_MARK
@@ -163,8 +164,9 @@ def record_texts(parsed: DataFrame, layout: FeedLayout, keep_empty: bool = False
         for holder, paths in (("parent", layout.parent_fields), ("record", layout.fields))
         for name, path in paths.items()
     }
-    texts = {name: scalar_text(value) for name, value in values.items()}
-    return records.withColumns(texts).drop("parent", "record")
+    texts = records.withColumn("_texts", scalar_texts(F.array(*values.values())))
+    named = texts.withColumns({name: F.get("_texts", place) for place, name in enumerate(values)})
+    return named.drop("parent", "record", "_texts")
 
 
 def flatten_accounts(documents: DataFrame, paths: Mapping[str, str] | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightbook.functions.constants import translate
 from nightbook.functions.text import fold
 from nightbook.operators import statuses
 from nightbook.operators.joins import join_lookup
@@ -98,7 +99,7 @@ def open_loads(
         "end_date": Shift("Day", F.col("relative_end"), NO_ROLL),
     }
     dated = shift_dates(rows, calendar, F.col("as_of_date"), F.col("calendar_id"), shifts)
-    return dated.withColumn("status_name", statuses.status_name(F.col("status_code")))
+    return dated.withColumn("status_name", translate(F.col("status_code"), statuses.STATUS_NAMES))
 
 
 def render_parameters(loads: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ Features are double columns of modest values, such as shares between 0 and 1.
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
+from itertools import batched
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -39,80 +40,70 @@ def fit_kmeans(
     There are fewer than ``k`` if there are fewer distinct points. Passes end when the best start
     improves by less than ``tolerance``. ``points`` is read in every pass and should be cheap.
     """
+    nearest = _nearest(features, k)
+
+    def assign(attempts: list[Centres]) -> DataFrame:
+        every_attempt = F.posexplode(_packed(attempts, features, k)).alias("attempt", "centres")
+        return nearest(points.select("*", every_attempt))
+
     attempts: list[Centres] = [[] for _ in range(starts)]
-    for _ in range(k):
-        attempts = _add_centre(points, id_column, features, attempts)
+    for draw in range(k):
+        drawn = _draw_centres(assign(attempts), F.xxhash64(id_column, "attempt", F.lit(draw)), features)
+        for attempt, centre in drawn.items():
+            attempts[attempt].append(centre)
     if not attempts[0]:
         return []
     best_cost = math.inf
     for _ in range(max_passes):
-        costs, attempts = _move_centres(points, features, attempts)
+        costs, attempts = _move_centres(assign(attempts), features)
         if min(costs) >= best_cost * (1 - tolerance):
             break
         best_cost = min(costs)
     return sorted(attempts[costs.index(min(costs))])
 
 
-def nearest_centre(features: Sequence[str], centres: Centres) -> Column:
-    """The index of the centre closest to each row."""
-    nearest = _nearest(features, array_of(centres, "array<array<double>>"), len(centres))
-    return nearest["cluster"]
+def assign_clusters(points: DataFrame, features: Sequence[str], centres: Centres, output: str) -> DataFrame:
+    """Add the index of the centre closest to each point."""
+    k = max(len(centres), 1)
+    assigned = _nearest(features, k)(points.withColumn("centres", _packed([centres], features, k)[0]))
+    return assigned.select(*points.columns, F.col("cluster").alias(output))
 
 
-def _add_centre(
-    points: DataFrame, id_column: str, features: Sequence[str], attempts: list[Centres]
-) -> list[Centres]:
+def _draw_centres(assigned: DataFrame, row_hash: Column, features: Sequence[str]) -> dict[int, list[float]]:
     """Draw one more centre per attempt, with odds by squared distance from those it has."""
-    row_hash = F.xxhash64(id_column, "attempt", F.size("centres"))
     uniform = (F.shiftrightunsigned(row_hash, 12) + 0.5) / float(2**52)
-    drawn = dict(
-        _assigned(points, features, attempts)
-        .withColumn("odds", F.coalesce("nearest.distance", F.lit(1.0)))
-        .where("odds > 0")
-        .groupBy("attempt")
-        .agg(F.max_by(F.array(*features), F.log(uniform) / F.col("odds")))
-        .collect()
-    )
-    return [
-        centres + [drawn[number]] if number in drawn else centres
-        for number, centres in enumerate(attempts)
-    ]
+    odds = F.coalesce("distance", F.lit(1.0))
+    draws = assigned.where(odds > 0).groupBy("attempt")
+    return dict(draws.agg(F.max_by(F.array(*features), F.log(uniform) / odds)).collect())
 
 
-def _move_centres(
-    points: DataFrame, features: Sequence[str], attempts: list[Centres]
-) -> tuple[list[float], list[Centres]]:
+def _move_centres(assigned: DataFrame, features: Sequence[str]) -> tuple[list[float], list[Centres]]:
     """One pass of Lloyd's algorithm: each attempt's present cost and its new centres."""
-    clusters = (
-        _assigned(points, features, attempts)
-        .groupBy("attempt", "nearest.cluster")
-        .agg(_exact_sum(F.col("nearest.distance")), _means([F.col(name) for name in features]))
-        .collect()
+    clusters = assigned.groupBy("attempt", "cluster").agg(
+        _exact_sum(F.col("distance")), _means([F.col(name) for name in features])
     )
     costs, centres = defaultdict(float), defaultdict(list)
-    for attempt, _, cost, centre in sorted(clusters):
+    for attempt, _, cost, centre in sorted(clusters.collect()):
         costs[attempt] += cost
         centres[attempt].append(centre)
     return list(costs.values()), list(centres.values())
 
 
-def _assigned(points: DataFrame, features: Sequence[str], attempts: list[Centres]) -> DataFrame:
-    every_attempt = F.posexplode(array_of(attempts, "array<array<array<double>>>"))
-    nearest = _nearest(features, F.col("centres"), max(map(len, attempts)))
-    return points.select("*", every_attempt.alias("attempt", "centres")).withColumn("nearest", nearest)
+def _packed(attempts: list[Centres], features: Sequence[str], k: int) -> Column:
+    """Each attempt's centres as one flat array of coordinates, padded with nulls to ``k`` centres."""
+    flat = ([value for centre in centres for value in centre] for centres in attempts)
+    return array_of([row + [None] * (k * len(features) - len(row)) for row in flat], "array<array<double>>")
 
 
-def _nearest(features: Sequence[str], centres: Column, k: int) -> Column:
-    """The squared ``distance`` and ``cluster`` index of the closest of up to ``k`` centres."""
-
-    def distance(centre: Column) -> Column:
-        gaps = (F.col(name) - F.get(centre, place) for place, name in enumerate(features))
-        return reduce(add, (gap * gap for gap in gaps))
-
-    distances = F.array(*(distance(F.get(centres, cluster)) for cluster in range(max(k, 1))))
-    least = F.array_min(distances)
-    cluster = (F.array_position(distances, least) - 1).cast("int")
-    return F.struct(least.alias("distance"), cluster.alias("cluster"))
+def _nearest(features: Sequence[str], k: int) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds the squared ``distance`` and ``cluster`` index of the closest of ``centres``."""
+    squares = [
+        f"pow(`{name}` - centres[{place}], 2)" for place, name in enumerate(list(features) * k)
+    ]
+    distances = F.array(*(F.expr(" + ".join(terms)) for terms in batched(squares, len(features))))
+    least = F.array_min("distances")
+    closest = {"distance": least, "cluster": (F.array_position("distances", least) - 1).cast("int")}
+    return lambda points: points.withColumn("distances", distances).withColumns(closest)
 
 
 @dataclass(frozen=True)

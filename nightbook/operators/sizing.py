@@ -3,18 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_BYTES_PER_CORE = 128 * 2**20
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's estimate. It does not shrink with filters or grouping, so it errs high."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+_BYTES_PER_CORE = 32 * 2**20
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the optimizer sizes ``df`` within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Its estimate does not shrink with filters or grouping, so it errs on the large side.
+    """
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(df) <= limit
+    return _size(df._jdf.queryExecution().optimizedPlan()) <= limit
 
 
 def as_join_side(df: DataFrame) -> DataFrame:
@@ -26,10 +24,18 @@ def as_join_side(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df) else df.hint("merge")
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of an input that is costly per row but too small to split by itself.
+def is_small(df: DataFrame) -> bool:
+    """Whether ``df`` reads so little that Spark would leave most cores without a task."""
+    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
+    size = max(_size(inputs.apply(number)) for number in range(inputs.size()))
+    return size < df.sparkSession.sparkContext.defaultParallelism * _BYTES_PER_CORE
 
-    A large input is left alone, since its scan already has enough tasks.
-    """
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of a small input that is costly per row. A large one is left alone."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if estimated_bytes(df) < cores * _BYTES_PER_CORE else df
+    return df.repartition(cores, *keys) if is_small(df) else df
+
+
+def _size(plan: object) -> int:
+    return int(str(plan.stats().sizeInBytes()))

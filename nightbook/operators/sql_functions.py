@@ -93,7 +93,7 @@ def register_trade_date_add(calendar: Calendar) -> None:
     index.spans.createOrReplaceTempView("nightbook_spans")
     index.positions.createOrReplaceTempView("nightbook_positions")
     index.targets.createOrReplaceTempView("nightbook_targets")
-    hint = "/*+ BROADCAST(entry) */" if index.fits_broadcast else "/*+ SHUFFLE_HASH(entry) */"
+    hint = "/*+ BROADCAST(entry) */" if index.fits_broadcast() else "/*+ SHUFFLE_HASH(entry) */"
     for definition in _SHIFT_FUNCTIONS:
         statement = f"CREATE OR REPLACE TEMPORARY FUNCTION {definition.format(hint=hint)}"
         index.days.sparkSession.sql(statement)

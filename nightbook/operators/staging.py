@@ -6,7 +6,7 @@ All three staging tables follow the same rules and differ only in their ``Stagin
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import timedelta
 from functools import reduce
 from operator import and_
 
@@ -174,9 +174,10 @@ def scrub(
     return mark_duplicates(checked, spec, run, per_export)
 
 
-def coerce_columns(df: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
+def coerce_columns(df: DataFrame, types: Mapping[str, DataType], fail_on_overflow: bool = True) -> DataFrame:
     """Read text columns as ``types``. An unreadable value becomes null and its row stays."""
-    return df.withColumns({name: parse_as(F.col(name), dtype) for name, dtype in types.items()})
+    typed = {name: parse_as(F.col(name), dtype, fail_on_overflow) for name, dtype in types.items()}
+    return df.withColumns(typed)
 
 
 def null_sentinels(df: DataFrame, columns: Collection[str], sentinel: str = DASH) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightbook.functions.constants import translate
 from nightbook.functions.parsing import to_integer
 from nightbook.functions.text import fold
 from nightbook.operators.joins import join_lookup
@@ -26,21 +27,10 @@ NUMBERED_STATUSES = [POSTED, IMPORTED, COMPLETED]
 ACCEPTED = "accepted"
 
 
-def status_name(code: Column) -> Column:
-    """The name of a status code, null for an unknown one."""
-    names = F.map_from_arrays(F.lit(list(STATUS_NAMES)), F.lit(list(STATUS_NAMES.values())))
-    return F.try_element_at(names, code)
-
-
-def _status_code(name: Column) -> Column:
-    folded_names = F.lit([name.upper() for name in STATUS_NAMES.values()])
-    return F.try_element_at(F.map_from_arrays(folded_names, F.lit(list(STATUS_NAMES))), fold(name))
-
-
 def check_updates(updates: DataFrame) -> DataFrame:
     """Add ``target_status`` and ``outcome`` as far as they follow from the update alone."""
     code, name, target = F.col("status_code"), F.col("status_name"), F.col("target_status")
-    named = _status_code(name)
+    named = translate(fold(name), {label.upper(): number for number, label in STATUS_NAMES.items()})
     resolved = F.when(name.isNull() & code.isin(list(STATUS_NAMES)), code).when(
         code.isNull() | (code == named), named
     )

@@ -92,36 +92,44 @@ def shift_dates(
     index = CalendarIndex.of(calendar)
     located = index.locate(df, day, calendar_id, "_start")
     landings = {output: f"_landing{number}" for number, output in enumerate(shifts)}
+    keys = {"calendar_id": calendar_id, "unit": F.col("_unit"), "period": _target_period()}
     for output, shift in shifts.items():
-        located = located.withColumn("_unit", periods.unit_number(F.lit(shift.unit)))
-        period = _target_period(F.col("_start"), F.lit(day).try_cast("date"), F.col("_unit"), shift)
-        keys = {"calendar_id": calendar_id, "unit": F.col("_unit"), "period": period}
-        located = index.attach(located, index.targets, keys, landings[output])
+        based = located.withColumns(_basis(F.lit(day).try_cast("date"), shift))
+        located = index.attach(based, index.targets, keys, landings[output])
     dates = {output: F.col(f"{landing}.as_of_date") for output, landing in landings.items()}
-    return located.withColumns(dates).drop("_start", "_unit", *landings.values())
+    return located.withColumns(dates).select(*dict.fromkeys([*df.columns, *shifts]))
 
 
-def _target_period(start: Column, day: Column, unit: Column, shift: Shift) -> Column:
-    size, adjust = F.lit(shift.size).try_cast("bigint"), F.lit(shift.adjust)
-    back = (adjust == ROLL_BACK) & start["back_date"].isNotNull()
-    forward = (adjust == ROLL_FORWARD) & start["forward_date"].isNotNull()
-    in_place = F.zeroifnull(adjust).isin(ROLL_BACK, NO_ROLL, ROLL_FORWARD) & start["active"]
+def _basis(day: Column, shift: Shift) -> dict[str, Column]:
+    """The shift's unit and size, and the date and day number that it counts from."""
+    start, size, adjust = F.col("_start"), F.lit(shift.size).try_cast("bigint"), F.lit(shift.adjust)
+    back = (adjust == ROLL_BACK) & F.isnotnull("_start.back_date")
+    forward = (adjust == ROLL_FORWARD) & F.isnotnull("_start.forward_date")
+    in_place = F.zeroifnull(adjust).between(ROLL_BACK, ROLL_FORWARD) & start["active"]
 
-    def of_basis(name: str, own: Column) -> Column:
-        rolled = F.when(back, start[f"back_{name}"]).when(forward, start[f"forward_{name}"])
-        return rolled.when(in_place, own)
+    def rolled(name: str, own: Column) -> Column:
+        return F.when(back, start[f"back_{name}"]).when(forward, start[f"forward_{name}"]).when(in_place, own)
 
     # A closed day shares its number with the trade day before it, which is the first step back.
     from_closed_day = (size < 0) & adjust.eqNullSafe(NO_ROLL) & ~start["trade_day"]
-    basis = of_basis("date", day)
+    return {
+        "_unit": periods.unit_number(F.lit(shift.unit)),
+        "_size": size,
+        "_basis_date": rolled("date", day),
+        "_basis_number": rolled("number", start["number"] + from_closed_day.cast("int")),
+    }
+
+
+def _target_period() -> Column:
+    unit, basis = F.col("_unit"), F.col("_basis_date")
     basis_period = (
-        F.when(unit == periods.DAY, of_basis("number", start["number"]) + from_closed_day.cast("int"))
+        F.when(unit == periods.DAY, F.col("_basis_number"))
         .when(unit == periods.WEEK, periods.weeks_since(basis))
         .when(unit == periods.MONTH, periods.months_since(basis))
         .when(unit == periods.QUARTER, periods.quarters_since(basis))
         .when(unit == periods.YEAR, periods.years_since(basis))
     )
-    return F.try_add(basis_period, size)
+    return F.try_add(basis_period, "_size")
 
 
 def roll_dates(

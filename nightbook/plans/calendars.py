@@ -53,7 +53,7 @@ def stream_calendar_refresh(spark: SparkSession, data_dir: str, run: Run = DEFAU
     sessions = stream_table(spark, data_dir, STG_SESSIONS)
     streams.stream_calendar_refresh(warehouse, lambda: run, sessions).awaitTermination()
     days = warehouse.read(CALENDAR_DAYS)
-    if not warehouse.version:
+    if not set(DERIVED_COLUMNS).issubset(days.columns):
         days = calendars.derive_calendar_columns(days)
     return days.select(*DAY_COLUMNS, *DERIVED_COLUMNS)
 

@@ -4,7 +4,7 @@ Every window here runs over rows that are already unique per day, so it is as lo
 and no longer, however large an account is.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightbook.functions.amounts import to_money, total
@@ -14,7 +14,7 @@ from nightbook.operators.calendar_index import CalendarIndex
 from nightbook.operators.joins import join_lookup
 from nightbook.operators.trade_dates import NO_ROLL, Calendar, Shift
 from nightbook.reports.positions import active_positions
-from nightbook.schemas import HOME_CALENDAR
+from nightbook.schemas import AMOUNT, HOME_CALENDAR
 from nightbook.session import materialize
 
 
@@ -23,7 +23,7 @@ def period_to_date_change(holdings: DataFrame, calendar: Calendar) -> DataFrame:
 
     A change is null unless the account has holdings on exactly the previous period's last trade day.
     """
-    values = (
+    values = materialize(
         active_positions(holdings)
         .groupBy("account_key", "as_of_date")
         .agg(to_money(total("notional")).alias("total_value"))
@@ -48,52 +48,60 @@ def position_changes(holdings: DataFrame, calendar: Calendar) -> DataFrame:
     index = CalendarIndex.of(calendar)
     rows = active_positions(holdings).select("account_key", "entity_id", "as_of_date", "quantity")
     rows = trade_dates.on_trade_days(rows, index)
-    # Each row is the new side of its own day and the old side of the next: one shuffle, no self-join.
-    sides = rows.withColumn("is_old", F.explode(F.lit([False, True])))
-    sides = sides.withColumn("day_number", F.col("day_number") + F.col("is_old").cast("int"))
-    is_old, quantity = F.col("is_old"), F.col("quantity")
-    presence = F.bool_or(is_old).alias("was_held"), F.bool_or(~is_old).alias("is_held")
-
-    compared = sides.groupBy("account_key", "day_number", "entity_id").agg(
-        *presence,
-        F.sum(F.when(is_old, quantity)).alias("old_quantity"),
-        F.sum(F.when(~is_old, quantity)).alias("new_quantity"),
-    )
-    was_held, is_held = F.col("was_held"), F.col("is_held")
-    old, new = F.col("old_quantity"), F.col("new_quantity")
-    change_kind = (
-        F.when(~was_held, "opened")
-        .when(~is_held, "closed")
-        .when(new > old, "increased")
-        .when(new < old, "decreased")
-    )
-    changes = compared.withColumn("change_kind", change_kind).where(F.isnotnull("change_kind"))
-
     account_day = ["account_key", "day_number"]
-    comparable = sides.groupBy(account_day).agg(*presence).where(was_held & is_held)
-    changes = join_lookup(changes, materialize(comparable.select(account_day)), account_day, "semi")
+    loaded = rows.select(account_day).distinct()
+    comparable = loaded.withColumn("follows", _is_next_to(-1, "account_key")).where("follows")
+    changes = join_lookup(_changes(rows), materialize(comparable.select(account_day)), account_day, "semi")
     changes = trade_dates.with_trade_date(changes, index, F.col("day_number"), "as_of_date")
     changes = trade_dates.with_trade_date(changes, index, F.col("day_number") - 1, "previous_date")
-    return changes.select(
-        "as_of_date",
-        "account_key",
-        "entity_id",
-        "previous_date",
-        "change_kind",
-        F.when(was_held, old).otherwise(0).alias("old_quantity"),
-        F.when(is_held, new).otherwise(0).alias("new_quantity"),
+    shown = "previous_date", "change_kind", "old_quantity", "new_quantity"
+    return changes.select("as_of_date", "account_key", "entity_id", *shown)
+
+
+def _changes(rows: DataFrame) -> DataFrame:
+    """Each position against its neighbours in time. Summing and comparing share one shuffle."""
+    position = "entity_id", "account_key"
+    held = rows.repartition(*position).groupBy(*position, "day_number").agg(F.sum("quantity").alias("new"))
+    old, new, day = F.col("old"), F.col("new"), F.col("day_number")
+    compared = held.withColumns(
+        {
+            "old": F.lag(new).over(Window.partitionBy(*position).orderBy(day)),
+            "was_held": _is_next_to(-1, *position),
+            "stays_held": _is_next_to(1, *position),
+        }
     )
 
+    def change(on_day: Column, kind: Column, before: Column, after: Column) -> Column:
+        named = {"day_number": on_day, "change_kind": kind, "old_quantity": before, "new_quantity": after}
+        return F.struct(*(value.alias(name) for name, value in named.items()))
+
+    nothing, opened, closed = F.lit(0).cast(AMOUNT), ~F.col("was_held"), ~F.col("stays_held")
+    kind = F.when(opened, "opened").when(new > old, "increased").when(new < old, "decreased")
+    today = change(day, kind, F.when(opened, nothing).otherwise(old), new)
+    tomorrow = change(day + 1, F.when(closed, "closed"), new, nothing)
+    differing = compared.where(opened | closed | (new != old))
+    return differing.select(*position, F.inline(F.array(today, tomorrow))).where(F.isnotnull("change_kind"))
+
+
+def _is_next_to(step: int, *keys: str) -> Column:
+    """Whether the same ``keys`` also have a row one trade day earlier (-1) or later (1)."""
+    day = F.col("day_number")
+    return F.lead(day, step).over(Window.partitionBy(*keys).orderBy(day)).eqNullSafe(day + step)
+
 
 def coverage_gaps(holdings: DataFrame, calendar: Calendar) -> DataFrame:
     """The runs of trade days, within an account's history, on which it has no holdings.
 
     ``firm_wide_days`` counts the days of a run that no account was loaded for.
     """
-    positions = active_positions(holdings)
+    index, positions = CalendarIndex.of(calendar), active_positions(holdings)
+    gaps = index.locate(_gaps(positions, index), F.col("source_date"), HOME_CALENDAR, "_source")
+    before = F.col("_source.number")
+    missing = gaps.withColumn("day_number", F.explode(F.sequence(before + 1, before + F.col("days_missing"))))
+    missing = trade_dates.with_trade_date(missing, index, F.col("day_number"), "as_of_date")
     # One row per date at most.
     loaded = F.broadcast(positions.select("as_of_date", F.lit(True).alias("loaded")).distinct())
-    missing = _missing_days(positions, CalendarIndex.of(calendar)).join(loaded, "as_of_date", "left")
+    missing = missing.join(loaded, "as_of_date", "left")
     place = F.row_number().over(Window.partitionBy("account_key").orderBy("day_number"))
     return (
         missing.withColumn("run", F.col("day_number") - place)
@@ -111,33 +119,32 @@ def coverage_gaps(holdings: DataFrame, calendar: Calendar) -> DataFrame:
 def fill_forward(holdings: DataFrame, calendar: Calendar) -> DataFrame:
     """Positions for every trade day of an account's history, carrying its last snapshot over gaps.
 
-    Whole snapshots are carried, never single positions. Only the missing days go through a join.
+    Whole snapshots are carried, never single positions: each row is repeated for the missing days
+    that follow its account's date.
     """
     index = CalendarIndex.of(calendar)
     rows = active_positions(holdings)
-    positions = rows.groupBy("as_of_date", "account_key", "entity_id").agg(
-        F.sum("quantity").alias("quantity"), F.sum("notional").alias("notional")
-    )
-    loaded = trade_dates.on_trade_days(positions, index).withColumns(
-        {"source_date": F.col("as_of_date"), "days_carried": F.lit(0)}
-    )
-    sources = positions.withColumnRenamed("as_of_date", "source_date")
-    missing = materialize(_missing_days(rows, index))
-    carried = join_lookup(sources, missing, ["account_key", "source_date"], "inner")
-    return loaded.unionByName(carried).select(
-        "as_of_date", "account_key", "entity_id", "source_date", "days_carried", "quantity", "notional"
+    snapshot = ["account_key", "source_date"]
+    gaps = _gaps(rows, index).select(*snapshot, "days_missing")
+    rows = rows.select("account_key", F.col("as_of_date").alias("source_date"), "entity_id", "quantity", "notional")
+    rows = join_lookup(rows, materialize(gaps), snapshot)
+    rows = index.locate(rows, F.col("source_date"), HOME_CALENDAR, "_source")
+    # Rows dated on a closed day are only carried; they do not appear under their own date.
+    first, last = (~F.col("_source.trade_day")).cast("int"), F.zeroifnull("days_missing")
+    rows = rows.withColumn("days_carried", F.explode(F.when(first <= last, F.sequence(first, last))))
+    return (
+        trade_dates.with_trade_date(rows, index, F.col("_source.number") + F.col("days_carried"), "as_of_date")
+        .groupBy("as_of_date", "account_key", "entity_id", "source_date", "days_carried")
+        .agg(F.sum("quantity").alias("quantity"), F.sum("notional").alias("notional"))
     )
 
 
-def _missing_days(positions: DataFrame, index: CalendarIndex) -> DataFrame:
-    """The trade days strictly between an account's loaded dates, with the ``source_date`` before."""
+def _gaps(positions: DataFrame, index: CalendarIndex) -> DataFrame:
+    """Each account's loaded dates that have ``days_missing`` trade days before its next one."""
     next_date = F.lead("source_date").over(Window.partitionBy("account_key").orderBy("source_date"))
     loaded = positions.select("account_key", F.col("as_of_date").alias("source_date")).distinct()
     spans = loaded.withColumn("last_date", F.date_sub(next_date, 1)).where("last_date > source_date")
-    spans = index.locate(spans, F.col("source_date"), HOME_CALENDAR, "_source")
-    spans = index.locate(spans, F.col("last_date"), HOME_CALENDAR, "_last")
-    first, last = F.col("_source.number") + 1, F.col("_last.number")
-    missing = spans.where(first <= last).withColumn("day_number", F.explode(F.sequence(first, last)))
-    days_carried = (F.col("day_number") - F.col("_source.number")).alias("days_carried")
-    missing = missing.select("account_key", "source_date", "day_number", days_carried)
-    return trade_dates.with_trade_date(missing, index, F.col("day_number"), "as_of_date")
+    counted = trade_dates.trade_days_between(
+        spans, index, F.col("source_date"), F.col("last_date"), HOME_CALENDAR, "days_missing", inside_only=False
+    )
+    return counted.where("days_missing > 0")

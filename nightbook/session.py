@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM interprets larger methods, which is slower than giving up whole-stage code generation.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A stream runs more distinct stages per batch than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -26,6 +30,12 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def set_if_unset(spark: SparkSession, key: str, value: str) -> None:
+    """Change one of Spark's defaults for this session, unless its owner has chosen a value."""
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 

@@ -28,10 +28,14 @@ from pyspark.sql.types import StructType
 
 from nightbook.functions.constants import frame_of
 from nightbook.operators.columns import conform
+from nightbook.operators.sizing import is_small, spread
 from nightbook.schemas import DATE, Table
 from nightbook.sources.folders import Folder
 from nightbook.sources.tables import check_schema
 
+# A task writes one file per day that it holds. Beyond this many days, rows are grouped by day first.
+_DAYS_PER_TASK = 8
+
 
 class _Contents(TypedDict):
     """A table: the rows of ``source`` outside ``replaced_days``, plus those in ``folders``."""
@@ -46,8 +50,8 @@ class Warehouse:
     """The tables that jobs read and write, kept under ``root``.
 
     ``sources`` maps table names to existing Parquet tables to start from. They are read in place
-    and never written to, so replacing one day of a large table copies none of the others. A table
-    with neither a source nor a write is empty.
+    and never written to, so replacing one day of a large table copies none of the others. They are
+    remembered, so a restart needs only ``root``. A table with neither a source nor a write is empty.
 
     Every write returns its rows as read back from their new files. Columns that the table lacks
     widen it, except those named with a leading underscore, which only the writer gets back.
@@ -63,10 +67,11 @@ class Warehouse:
             if published
             else {"version": 0, "sources": {}, "tables": {}, "notes": {}}
         )
-        self._state["sources"].update(sources or {})
         self._unwritten: dict[str, _Contents] = {}
         self._lock = threading.RLock()
         self._in_transaction = False
+        with self.transaction():
+            self._state["sources"] |= {name: Folder(spark, path).path for name, path in (sources or {}).items()}
 
     @property
     def version(self) -> int:
@@ -149,7 +154,7 @@ class Warehouse:
             kept["folders"] = [name for name in kept["folders"] if _day(name) not in dropped]
             if kept["source"]:
                 kept["replaced_days"] = sorted(dropped.union(kept["replaced_days"]))
-            return self._write(table, rows, kept, cluster=len(dropped) > 1)
+            return self._write(table, rows, kept, cluster=len(dropped) > _DAYS_PER_TASK)
 
     def set_schema(self, table: Table, schema: StructType) -> None:
         """Change the rules of the table's columns without rewriting a row."""
@@ -197,8 +202,10 @@ class Warehouse:
             if schema[day].dataType != DATE:
                 day = f"{table.dated_by}_day"
                 rows = rows.withColumn(day, F.to_date(table.dated_by))
-            # Rebalancing gives few files per day and still splits a large day over many tasks.
-            (rows.hint("rebalance", day) if cluster else rows).write.partitionBy(day).parquet(path)
+            if cluster:
+                # Rebalancing gives few files per day and still splits a large day over many tasks.
+                rows = spread(rows, day) if is_small(rows) else rows.hint("rebalance", day)
+            rows.write.partitionBy(day).parquet(path)
             folders = [f"{write}/{name}" for name in Folder(self.spark, path).names()]
         self._state["tables"][table.name] = {
             **kept,
