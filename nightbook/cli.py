@@ -10,7 +10,18 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from nightbook.jobs import accounts, calendars, daily, exports, feed_steps, holdings, imports, ledger, staging
+from nightbook.jobs import (
+    accounts,
+    calendars,
+    daily,
+    exports,
+    feed_steps,
+    holdings,
+    imports,
+    ledger,
+    staging,
+    upkeep,
+)
 from nightbook.operators.flatten import LAYOUTS, FeedLayout
 from nightbook.run import Run
 from nightbook.schemas import TABLES
@@ -45,6 +56,11 @@ def _load_files(warehouse: Warehouse, run: Run, kind: str, folder: str, field: A
     exports.load_files(warehouse, run, folder, _layout(kind, field))
 
 
+def _compact(warehouse: Warehouse, _: Run, name: str, days: Sequence[date] | None = None) -> None:
+    """Rewrite a table, or some of its days, into fewer files."""
+    upkeep.compact_table(warehouse, TABLES[name], days)
+
+
 def _print_unused_folders(warehouse: Warehouse, _: Run) -> None:
     """List the folders that only earlier versions of the tables need."""
     for folder in warehouse.unused_folders():
@@ -88,6 +104,7 @@ COMMANDS: dict[str, tuple[Callable[..., object], dict[str, dict[str, Any]]]] = {
     "apply-status-updates": (ledger.apply_status_updates, {}),
     "import-downloaded-loads": (feed_steps.import_downloaded_loads, {"--wait-for-files": _SWITCH}),
     "complete-imported-loads": (feed_steps.complete_imported_loads, {}),
+    "compact": (_compact, {"name": {"choices": list(TABLES)}, "--days": _DATE | {"nargs": "+"}}),
     "unused-folders": (_print_unused_folders, {}),
 }
 

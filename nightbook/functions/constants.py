@@ -14,9 +14,7 @@ def array_of(values: Sequence[Any], dtype: ArrayType | str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values), default=str)), dtype)
 
 
-def frame_of(
-    spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: StructType
-) -> DataFrame:
+def frame_of(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: StructType) -> DataFrame:
     """A few rows as a DataFrame that, unlike ``createDataFrame``, needs no Python workers."""
     return spark.range(1, numPartitions=1).select(F.inline(array_of(rows, ArrayType(schema))))
 

@@ -12,9 +12,7 @@ from nightbook.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def load_accounts(
-    warehouse: Warehouse, run: Run, reactivate: bool = False, allow_empty: bool = False
-) -> int:
+def load_accounts(warehouse: Warehouse, run: Run, reactivate: bool = False, allow_empty: bool = False) -> int:
     """Merge all pending staged accounts as one snapshot and return the number of merge actions.
 
     New accounts are inserted, known ones overwritten and missing ones deactivated, so there is one

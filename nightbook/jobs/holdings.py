@@ -103,9 +103,7 @@ def replace_holdings(
     return loads
 
 
-def _load_dates(
-    warehouse: Warehouse, run: Run, area: StagingArea, dates: list[date]
-) -> list[DateLoad]:
+def _load_dates(warehouse: Warehouse, run: Run, area: StagingArea, dates: list[date]) -> list[DateLoad]:
     positions = area.take(HOLDING_STAGING.typed_key("as_of_date").isin(dates))
     return replace_holdings(warehouse, run, dates, positions)
 

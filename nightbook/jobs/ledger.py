@@ -1,26 +1,25 @@
 """Queueing loads and changing their status. Only the ledger's affected dates are rewritten."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightbook.functions.periods import EPOCH
 from nightbook.operators import statuses
 from nightbook.operators.columns import with_audit_columns
 from nightbook.operators.ledger import due_loads
 from nightbook.operators.ordering import total_before
 from nightbook.run import Run
-from nightbook.schemas import CALENDAR_DAYS, FEEDS, INT, LOADS, STATUS_UPDATES, TEXT
+from nightbook.schemas import APPLIED_UPDATES, CALENDAR_DAYS, FEEDS, LOADS, STATUS_UPDATES, Table
 from nightbook.session import materialize
-from nightbook.sources.warehouse import Warehouse
+from nightbook.sources.warehouse import Warehouse, days_of
 
 log = logging.getLogger(__name__)
 
-# Every refused update, with the reason as its outcome.
-REFUSED_UPDATES = STATUS_UPDATES.extended("refused_updates", target_status=INT, outcome=TEXT)
-
 
 @dataclass(frozen=True)
 class Queued:
@@ -52,28 +51,45 @@ def queue_loads(
 
 
 def apply_status_updates(warehouse: Warehouse, run: Run, updates: DataFrame | None = None) -> int:
-    """Apply ``updates``, by default the ``status_updates`` table, and count the loads changed.
+    """Apply ``updates``, by default the ``status_updates`` table; count the loads with an accepted one.
 
-    Refused updates are added to ``refused_updates``, once each however often they are sent.
+    Each update is handled once, however often it is passed in, and kept in ``applied_updates`` with
+    its outcome. So a rerun never moves a load back to a status that it has since left.
     """
     with warehouse.transaction():
         updates = warehouse.read(STATUS_UPDATES) if updates is None else updates
-        validated = statuses.validate_status_updates(updates, warehouse.read(LOADS))
-        reported = warehouse.read(REFUSED_UPDATES).select("update_id")
-        refused = validated.where(~statuses.is_accepted()).join(reported, "update_id", "anti")
-        reasons = warehouse.append(REFUSED_UPDATES, refused).groupBy("outcome").count().collect()
-        changed = record_changes(warehouse, run, statuses.last_changes(updates))
-    log.info("loads: updated %d", changed)
-    if reasons:
-        log.warning("loads: refused updates %s; see %s", dict(reasons), REFUSED_UPDATES.name)
-    return changed
-
-
-def record_changes(warehouse: Warehouse, run: Run, changes: DataFrame) -> int:
-    """Write one row of new values per ``load_id`` to the ledger and count the loads found."""
-    changed = warehouse.read(LOADS).join(changes, "load_id", "semi")
-    per_day = dict(changed.groupBy("as_of_date").count().collect())
+        new = log_new_updates(warehouse, APPLIED_UPDATES, updates)
+        refusals = dict(new.where(~statuses.is_accepted()).groupBy("outcome").count().collect())
+        latest = materialize(statuses.latest_updates(new.where(statuses.is_accepted())))
+        updated = _rewrite_loads(warehouse, latest, lambda loads: statuses.advance_loads(loads, latest, run))
+    log.info("loads: updated %d", updated)
+    if refusals:
+        log.warning("loads: refused updates %s; see %s", refusals, APPLIED_UPDATES.name)
+    return updated
+
+
+def log_new_updates(warehouse: Warehouse, update_log: Table, updates: DataFrame) -> DataFrame:
+    """Validate the updates that a log does not have yet, add them to it and return them.
+
+    A log is partitioned by the week in which updates were sent. A repeat has the same week as its
+    original, so new updates are compared only with the log of their own few weeks.
+    """
+    sent_week = F.next_day(F.coalesce(F.to_date("sent_at"), F.lit(EPOCH)), "Sunday") - 7
+    dated = updates.select(*STATUS_UPDATES.schema.names, sent_week.alias("sent_week"))
+    seen = warehouse.read(update_log, days_of(update_log, dated)).select("update_id")
+    new = dated.distinct().join(seen, "update_id", "anti")
+    return warehouse.append(update_log, statuses.validate_status_updates(new, warehouse.read(LOADS)))
+
+
+def record_changes(warehouse: Warehouse, run: Run, changes: DataFrame) -> None:
+    """Write one row of new values per ``load_id`` to the ledger."""
+    _rewrite_loads(warehouse, changes, lambda loads: statuses.apply_changes(loads, changes, run))
+
+
+def _rewrite_loads(warehouse: Warehouse, named: DataFrame, change: Callable[[DataFrame], DataFrame]) -> int:
+    """Pass the dates that hold any ``named`` load through ``change``, and count those loads."""
+    found = warehouse.read(LOADS).join(named, "load_id", "semi")
+    per_day = dict(found.groupBy("as_of_date").count().collect())
     if per_day:
-        updated = statuses.apply_changes(warehouse.read(LOADS, per_day), changes, run)
-        warehouse.replace_days(LOADS, per_day, updated)
+        warehouse.replace_days(LOADS, per_day, change(warehouse.read(LOADS, per_day)))
     return sum(per_day.values())

@@ -106,9 +106,7 @@ def add_columns(warehouse: Warehouse, table: Table, new: Sequence[NewColumn]) ->
     return _reported(table, refusals)
 
 
-def alter_columns(
-    warehouse: Warehouse, table: Table, changes: Sequence[ColumnChange]
-) -> dict[str, str]:
+def alter_columns(warehouse: Warehouse, table: Table, changes: Sequence[ColumnChange]) -> dict[str, str]:
     """Change columns and return the reason for each change that was refused.
 
     Each change applies to all rows or to none, whatever becomes of the others. One scan of the

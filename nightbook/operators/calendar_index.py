@@ -146,9 +146,7 @@ class CalendarIndex:
             return keyed.join(F.broadcast(entries), on, how).drop(*on)
         return join_salted(keyed, entries, on, how, _SALTS).drop(*on)
 
-    def locate(
-        self, df: DataFrame, day: Column | date, calendar_id: Column | int, output: str
-    ) -> DataFrame:
+    def locate(self, df: DataFrame, day: Column | date, calendar_id: Column | int, output: str) -> DataFrame:
         """Add each row's entry of ``positions``; null for a null date or an unknown calendar."""
         day = F.lit(day).try_cast("date")
         if isinstance(calendar_id, Column):
@@ -164,7 +162,9 @@ class CalendarIndex:
     def _extent(self, calendar_id: int | None) -> Row:
         """The number of ``positions`` of one calendar, or of all, and their range in days since 1970."""
         if calendar_id not in self._extents:
-            spans = self.spans if calendar_id is None else self.spans.where(F.col("calendar_id") == calendar_id)
+            spans = self.spans
+            if calendar_id is not None:
+                spans = spans.where(F.col("calendar_id") == calendar_id)
             self._extents[calendar_id] = spans.agg(
                 F.zeroifnull(F.sum(F.datediff("day_after", "day_before") + 1)).alias("days"),
                 F.unix_date(F.min("day_before")).alias("earliest"),

@@ -57,9 +57,7 @@ def refresh_windows(
     return listed
 
 
-def clamp_window(
-    sessions: DataFrame, start: date | None = None, end: date | None = None
-) -> DataFrame:
+def clamp_window(sessions: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
     """Per calendar, the requested range narrowed to its first and last session.
 
     Gives ``window_start`` and ``window_end``. A calendar with an empty window has no row.

@@ -35,15 +35,20 @@ def has_default(field: StructField) -> bool:
     return _DEFAULT in field.metadata
 
 
+def update_where(df: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
+    """Set columns to ``values`` in the rows where ``condition`` is true, as SQL's UPDATE does."""
+    chosen = F.col("_chosen")
+    updated = {name: F.when(chosen, value).otherwise(F.col(name)) for name, value in values.items()}
+    return df.withColumn("_chosen", condition).withColumns(updated).drop("_chosen")
+
+
 def with_audit_columns(df: DataFrame, run: Run, backfill: bool = False) -> DataFrame:
     """Add those of the five audit columns that ``df`` lacks; the others keep their values.
 
     With ``backfill`` the rows are older than their audit columns and get the user ``historical``.
     """
     values = (replace(run, user=BACKFILL_USER) if backfill else run).created()
-    return df.withColumns(
-        {name: value for name, value in values.items() if not find_column(df.schema, name)}
-    )
+    return df.withColumns({name: value for name, value in values.items() if not find_column(df.schema, name)})
 
 
 def add_column(

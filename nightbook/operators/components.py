@@ -26,9 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes that are the lowest of their component have no row.
     """
-    downward = edges.select(
-        F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
-    )
+    downward = edges.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root"))
     edges = materialize(downward.where("node > root").distinct())
     while not _are_stars(edges):
         edges = materialize(_small_star(materialize(_large_star(edges))))

@@ -13,9 +13,7 @@ from nightbook.operators.sizing import fits_broadcast
 HOT_PARTS = 2000
 
 
-def join_lookup(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
+def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts`` to a ``lookup`` of any size; ``how`` is inner, left, semi or anti.
 
     The lookup is broadcast if it is small, and otherwise joined with the hot keys split.
@@ -25,9 +23,7 @@ def join_lookup(
     return join_splitting_hot_keys(facts, lookup, keys, how)
 
 
-def join_splitting_hot_keys(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
-) -> DataFrame:
+def join_splitting_hot_keys(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Shuffle join that counts the keys of ``facts`` first and salts only the hot ones.
 
     The lookup grows by a few thousand rows at most, so it may be as large as ``facts``.
@@ -42,9 +38,7 @@ def join_splitting_hot_keys(
     return _join_in_pieces(with_pieces(facts), with_pieces(lookup), keys, how)
 
 
-def join_salted(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, pieces: int
-) -> DataFrame:
+def join_salted(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, pieces: int) -> DataFrame:
     """Shuffle join that splits every key evenly, for a lookup much smaller than ``facts``.
 
     It reads ``facts`` only once and so also works on a stream.
@@ -59,9 +53,7 @@ def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.withColumn("_pieces", pieces).where("_pieces > 1").drop("count")
 
 
-def _join_in_pieces(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
-) -> DataFrame:
+def _join_in_pieces(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     # The salt is a hash of the row, not a random number, so a retried task sends it the same way.
     hashable = [
         facts[field.name]

@@ -97,9 +97,7 @@ def _packed(attempts: list[Centres], features: Sequence[str], k: int) -> Column:
 
 def _nearest(features: Sequence[str], k: int) -> Callable[[DataFrame], DataFrame]:
     """A step that adds the squared ``distance`` and ``cluster`` index of the closest of ``centres``."""
-    squares = [
-        f"pow(`{name}` - centres[{place}], 2)" for place, name in enumerate(list(features) * k)
-    ]
+    squares = [f"pow(`{name}` - centres[{place}], 2)" for place, name in enumerate(list(features) * k)]
     distances = F.array(*(F.expr(" + ".join(terms)) for terms in batched(squares, len(features))))
     least = F.array_min("distances")
     closest = {"distance": least, "cluster": (F.array_position("distances", least) - 1).cast("int")}

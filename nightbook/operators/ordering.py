@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType
 from nightbook.functions.constants import array_of, count_up_to
 
 _SLICES_PER_PARTITION = 8
+_MIN_SLICE_ROWS = 50
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[Column | str], order: Column | str) -> DataFrame:
@@ -23,20 +24,20 @@ def latest_per_key(df: DataFrame, keys: Sequence[Column | str], order: Column |
 def total_before(df: DataFrame, order: Sequence[str], weight: Column, output: str) -> DataFrame:
     """Add the sum of ``weight`` over all earlier rows; a weight of 1 numbers the rows from 0.
 
-    ``order`` names integer columns that are unique together. ``df`` is read three times.
+    ``order`` names integer columns that are unique together. ``df`` is read several times.
     """
     sliced, _ = _slice_by_range(df, order)
     totals = dict(sliced.groupBy("_slice").agg(F.sum(weight)).collect())
     sizes = (totals.get(number, 0) for number in range(max(totals, default=0)))
     slice_start = F.get(array_of(list(accumulate(sizes, initial=0)), "array<bigint>"), "_slice")
-    in_slice = F.sum(weight).over(Window.partitionBy("_slice").orderBy(*order)) - weight
-    return sliced.withColumn(output, slice_start + in_slice).drop("_slice")
+    earlier = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return sliced.withColumn(output, slice_start + F.zeroifnull(F.sum(weight).over(earlier))).drop("_slice")
 
 
 def with_successor(df: DataFrame, output: str) -> DataFrame:
     """Add, as a struct, the next row when ``df`` is sorted by all its columns.
 
-    The columns must be integers and the rows distinct. ``df`` is read twice.
+    The columns must be integers and the rows distinct. ``df`` is read several times.
     """
     sliced, next_slice_start = _slice_by_range(df, df.columns)
     in_slice = F.lead(F.struct(*df.columns)).over(Window.partitionBy("_slice").orderBy(*df.columns))
@@ -47,12 +48,13 @@ def _slice_by_range(df: DataFrame, order: Sequence[str]) -> tuple[DataFrame, Col
     """Cut the sorted rows into slices of similar size, however their values are spread.
 
     Returns the rows with their ``_slice`` number, and the first key of the following slice. This
-    is range partitioning with known bounds: they are the keys of lowest hash, so they are real
-    rows and the same in every attempt.
+    is range partitioning with known bounds. They are the keys whose hash is lowest, so they are
+    real rows, the same in every attempt, and about as many as there are slices.
     """
-    slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION
     keys = df.select(*order)
-    picked = sorted(keys.orderBy(F.xxhash64(*order), *order).take(slices - 1))
+    slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION
+    rows_per_slice = max(keys.count() // slices, _MIN_SLICE_ROWS)
+    picked = sorted(keys.where(F.xxhash64(*order) < -(2**63) + 2**64 // rows_per_slice).collect())
     bounds = array_of([key.asDict() for key in picked], ArrayType(keys.schema))
     sliced = df.withColumn("_slice", count_up_to(bounds, len(picked), F.struct(*order)))
     return sliced, F.get(bounds, "_slice")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_BYTES_PER_CORE = 32 * 2**20
+# By default, Spark cuts a scan into no smaller pieces than this.
+_BYTES_PER_CORE = 4 * 2**20
 
 
 def fits_broadcast(df: DataFrame) -> bool:

@@ -18,7 +18,7 @@ from nightbook import schemas
 from nightbook.functions.parsing import parse_as
 from nightbook.functions.text import DASH, fold
 from nightbook.functions.times import wall_clock
-from nightbook.operators.columns import with_audit_columns
+from nightbook.operators.columns import update_where, with_audit_columns
 from nightbook.operators.ordering import latest_per_key
 from nightbook.operators.settings import integer_setting
 from nightbook.run import Run
@@ -139,9 +139,7 @@ def reject_bad_keys(staging: DataFrame, spec: StagingSpec, run: Run) -> DataFram
     return _mark_pending(staging, ~spec.has_valid_key(), REJECTED, run)
 
 
-def mark_duplicates(
-    staging: DataFrame, spec: StagingSpec, run: Run, per_export: bool = False
-) -> DataFrame:
+def mark_duplicates(staging: DataFrame, spec: StagingSpec, run: Run, per_export: bool = False) -> DataFrame:
     """Of the pending rows of each typed key, leave only the highest ``row_id`` pending.
 
     With ``per_export``, each export keeps a row of its own per key: the last of its highest file.
@@ -208,18 +206,10 @@ def pending_dates(staging: DataFrame, spec: StagingSpec, days: int | None, run:
     return candidates.select(spec.typed_key("as_of_date").alias("as_of_date")).distinct()
 
 
-def latest_pending_date(
-    staging: DataFrame, spec: StagingSpec, days: int | None, run: Run
-) -> DataFrame:
+def latest_pending_date(staging: DataFrame, spec: StagingSpec, days: int | None, run: Run) -> DataFrame:
     """One row with the newest ``as_of_date`` that has rows to load, by date and not by text."""
     return pending_dates(staging, spec, days, run).agg(F.max("as_of_date").alias("as_of_date"))
 
 
 def _mark_pending(staging: DataFrame, condition: Column, state: str, run: Run) -> DataFrame:
-    changes = {"row_state": F.lit(state), **run.modified()}
-    marked = F.col("_marked")
-    return (
-        staging.withColumn("_marked", is_pending() & condition)
-        .withColumns({name: F.when(marked, new).otherwise(F.col(name)) for name, new in changes.items()})
-        .drop("_marked")
-    )
+    return update_where(staging, is_pending() & condition, {"row_state": F.lit(state), **run.modified()})

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from nightbook.functions.constants import translate
 from nightbook.functions.parsing import to_integer
 from nightbook.functions.text import fold
+from nightbook.operators.columns import apply_defaults, update_where
 from nightbook.operators.joins import join_lookup
-from nightbook.operators.ordering import latest_per_key
 from nightbook.run import Run
+from nightbook.schemas import BIGINT, struct_of
 
 # The status codes of the ledger and their names.
 QUEUED, POSTED, DOWNLOADED, IMPORTED, COMPLETED, ERROR = 10, 20, 30, 40, 50, 99
@@ -26,6 +27,9 @@ NUMBERED_STATUSES = [POSTED, IMPORTED, COMPLETED]
 
 ACCEPTED = "accepted"
 
+# What a load remembers of its updates. Both are null until one is accepted.
+UPDATE_TRACKING = struct_of(last_update_id=BIGINT, updates_applied=BIGINT)
+
 
 def check_updates(updates: DataFrame) -> DataFrame:
     """Add ``target_status`` and ``outcome`` as far as they follow from the update alone."""
@@ -70,12 +74,32 @@ def validate_status_updates(updates: DataFrame, loads: DataFrame) -> DataFrame:
     return checked.select(*updates.columns, "target_status", outcome.alias("outcome"))
 
 
-def last_changes(updates: DataFrame) -> DataFrame:
-    """Per ``load_id``, the ``status_code`` and ``details`` of its last well-formed update."""
-    changes = well_formed_updates(updates).select(
-        "load_id", "update_id", F.col("target_status").alias("status_code"), "details"
-    )
-    return latest_per_key(changes, ["load_id"], "update_id").drop("update_id")
+def latest_updates(accepted: DataFrame) -> DataFrame:
+    """Per ``load_id``, its ``_last`` update by id and its ``_count`` of updates."""
+    last = F.max_by(F.struct("update_id", "target_status", "details"), "update_id")
+    return accepted.groupBy("load_id").agg(last.alias("_last"), F.count("*").alias("_count"))
+
+
+def advance_loads(loads: DataFrame, latest: DataFrame, run: Run) -> DataFrame:
+    """Apply ``latest_updates`` to the loads, which remember them in ``UPDATE_TRACKING``.
+
+    An update that arrives after a higher one is counted but changes nothing else.
+    """
+    tracked = apply_defaults(loads, UPDATE_TRACKING)
+    is_newer = F.col("_last.update_id") == F.greatest("_last.update_id", "last_update_id")
+    values = {
+        "status_code": F.col("_last.target_status"),
+        "details": F.col("_last.details"),
+        "last_update_id": F.col("_last.update_id"),
+    }
+    applied = F.nullifzero(F.zeroifnull("updates_applied") + F.zeroifnull("_count"))
+    advanced = update_where(tracked.join(latest, "load_id", "left"), is_newer, values | run.modified())
+    return advanced.withColumn("updates_applied", applied).select(tracked.columns)
+
+
+def apply_status_updates(loads: DataFrame, updates: DataFrame, run: Run) -> DataFrame:
+    """The ledger as the updates would leave it if they were made one by one, by ``update_id``."""
+    return advance_loads(loads, latest_updates(well_formed_updates(updates)), run).select(loads.columns)
 
 
 def apply_changes(loads: DataFrame, changes: DataFrame, run: Run) -> DataFrame:
@@ -83,14 +107,4 @@ def apply_changes(loads: DataFrame, changes: DataFrame, run: Run) -> DataFrame:
     fields = [name for name in changes.columns if name != "load_id"]
     packed = changes.select("load_id", F.struct(*fields).alias("_change"))
     values = {name: F.col(f"_change.{name}") for name in fields} | run.modified()
-    changed = F.isnotnull("_change")
-    return (
-        loads.join(packed, "load_id", "left")
-        .withColumns({name: F.when(changed, new).otherwise(F.col(name)) for name, new in values.items()})
-        .drop("_change")
-    )
-
-
-def apply_status_updates(loads: DataFrame, updates: DataFrame, run: Run) -> DataFrame:
-    """The ledger as the updates would leave it if they were made one by one, by ``update_id``."""
-    return apply_changes(loads, last_changes(updates), run)
+    return update_where(loads.join(packed, "load_id", "left"), F.isnotnull("_change"), values).drop("_change")

@@ -132,9 +132,7 @@ def _target_period() -> Column:
     return F.try_add(basis_period, "_size")
 
 
-def roll_dates(
-    df: DataFrame, calendar: Calendar, day: Column | date, calendar_id: Column | int
-) -> DataFrame:
+def roll_dates(df: DataFrame, calendar: Calendar, day: Column | date, calendar_id: Column | int) -> DataFrame:
     """Add ``rolled_back`` and ``rolled_forward``: the nearest active trade days, however far."""
     located = CalendarIndex.of(calendar).locate(df, day, calendar_id, "_at")
     rolled = {"rolled_back": F.col("_at.back_date"), "rolled_forward": F.col("_at.forward_date")}
@@ -186,9 +184,7 @@ def trade_days_between(
     return located.withColumn(output, count).drop("_from", "_to")
 
 
-def on_trade_days(
-    df: DataFrame, calendar: Calendar, calendar_id: Column | int = HOME_CALENDAR
-) -> DataFrame:
+def on_trade_days(df: DataFrame, calendar: Calendar, calendar_id: Column | int = HOME_CALENDAR) -> DataFrame:
     """Keep the rows whose ``as_of_date`` is a trade day and add its ``day_number``.
 
     Consecutive trade days have consecutive numbers.

@@ -19,6 +19,7 @@ from nightbook.schemas import (
     FEED_FILES,
     FEEDS,
     HOLDINGS,
+    HOURLY_STATUS_COUNTS,
     INT,
     LOADS,
     LOOKUPS,
@@ -115,7 +116,7 @@ def stream_status_updates(spark: SparkSession, data_dir: str, run: Run = DEFAULT
     warehouse = sandbox(spark, data_dir, LOADS)
     updates = stream_table(spark, data_dir, STATUS_UPDATES)
     status_streams.stream_status_updates(warehouse, lambda: run, updates).awaitTermination()
-    loads = apply_defaults(warehouse.read(LOADS), status_streams.UPDATE_TRACKING)
+    loads = apply_defaults(warehouse.read(LOADS), statuses.UPDATE_TRACKING)
     applied = F.zeroifnull("updates_applied").alias("updates_applied")
     return loads.select("load_id", "status_code", "details", "last_update_id", applied)
 
@@ -125,7 +126,7 @@ def stream_hourly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame
     warehouse = sandbox(spark, data_dir, LOADS)
     updates = stream_table(spark, data_dir, STATUS_UPDATES)
     status_streams.stream_hourly_status_counts(warehouse, updates).awaitTermination()
-    return warehouse.read(status_streams.HOURLY_STATUS_COUNTS)
+    return warehouse.read(HOURLY_STATUS_COUNTS)
 
 
 def stream_stalled_loads(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

@@ -21,9 +21,10 @@ from nightbook.plans.sql_parts import (
 
 def _scrubbed(name: str, *keys: str) -> str:
     """A staging table with its ``new_state``; ``keys`` are null where they are not valid."""
+    valid = " AND ".join(f"{key} IS NOT NULL" for key in keys)
     return f"""(
     WITH kept AS (
-        SELECT *, row_state IS NULL AND active AND {" AND ".join(f"{key} IS NOT NULL" for key in keys)} AS good
+        SELECT *, row_state IS NULL AND active AND {valid} AS good
         FROM stg_{name} WHERE NOT {expired(name)})
     SELECT *, CASE
         WHEN row_state IS NOT NULL THEN if(row_state = 'I', 'P', row_state)

@@ -9,7 +9,6 @@ from nightbook.functions.amounts import share, total
 from nightbook.functions.text import fold
 from nightbook.operators import models
 from nightbook.operators.joins import join_lookup
-from nightbook.operators.sizing import spread
 from nightbook.reports.positions import account_key, active_positions, asset_class, latest_positions
 from nightbook.session import materialize
 
@@ -47,7 +46,8 @@ def allocations(positions: DataFrame) -> DataFrame:
 def cluster_accounts(holdings: DataFrame, clusters: int = 4) -> DataFrame:
     """Each account's latest allocation and the ``cluster_id`` of its peer group, by k-means."""
     shares = allocations(latest_positions(holdings).where("notional > 0"))
-    shares = materialize(spread(shares, "account_key"))
+    cores = holdings.sparkSession.sparkContext.defaultParallelism
+    shares = materialize(shares.repartition(cores, "account_key"))
     centres = models.fit_kmeans(shares, "account_key", SHARES, clusters)
     return models.assign_clusters(shares, SHARES, centres, "cluster_id")
 

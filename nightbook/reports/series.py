@@ -123,17 +123,18 @@ def fill_forward(holdings: DataFrame, calendar: Calendar) -> DataFrame:
     that follow its account's date.
     """
     index = CalendarIndex.of(calendar)
-    rows = active_positions(holdings)
+    positions = active_positions(holdings)
     snapshot = ["account_key", "source_date"]
-    gaps = _gaps(rows, index).select(*snapshot, "days_missing")
-    rows = rows.select("account_key", F.col("as_of_date").alias("source_date"), "entity_id", "quantity", "notional")
-    rows = join_lookup(rows, materialize(gaps), snapshot)
+    gaps = materialize(_gaps(positions, index).select(*snapshot, "days_missing"))
+    rows = positions.withColumnRenamed("as_of_date", "source_date")
+    rows = join_lookup(rows.select(*snapshot, "entity_id", "quantity", "notional"), gaps, snapshot)
     rows = index.locate(rows, F.col("source_date"), HOME_CALENDAR, "_source")
     # Rows dated on a closed day are only carried; they do not appear under their own date.
     first, last = (~F.col("_source.trade_day")).cast("int"), F.zeroifnull("days_missing")
     rows = rows.withColumn("days_carried", F.explode(F.when(first <= last, F.sequence(first, last))))
+    day_number = F.col("_source.number") + F.col("days_carried")
     return (
-        trade_dates.with_trade_date(rows, index, F.col("_source.number") + F.col("days_carried"), "as_of_date")
+        trade_dates.with_trade_date(rows, index, day_number, "as_of_date")
         .groupBy("as_of_date", "account_key", "entity_id", "source_date", "days_carried")
         .agg(F.sum("quantity").alias("quantity"), F.sum("notional").alias("notional"))
     )
@@ -144,7 +145,8 @@ def _gaps(positions: DataFrame, index: CalendarIndex) -> DataFrame:
     next_date = F.lead("source_date").over(Window.partitionBy("account_key").orderBy("source_date"))
     loaded = positions.select("account_key", F.col("as_of_date").alias("source_date")).distinct()
     spans = loaded.withColumn("last_date", F.date_sub(next_date, 1)).where("last_date > source_date")
+    start, end = F.col("source_date"), F.col("last_date")
     counted = trade_dates.trade_days_between(
-        spans, index, F.col("source_date"), F.col("last_date"), HOME_CALENDAR, "days_missing", inside_only=False
+        spans, index, start, end, HOME_CALENDAR, "days_missing", inside_only=False
     )
     return counted.where("days_missing > 0")

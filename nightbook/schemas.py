@@ -128,9 +128,7 @@ CALENDAR_DAYS = Table(
     ),
 )
 
-LOOKUPS = Table(
-    "lookups", struct_of(process_name=TEXT, lookup_name=TEXT, lookup_value=TEXT, active=FLAG)
-)
+LOOKUPS = Table("lookups", struct_of(process_name=TEXT, lookup_name=TEXT, lookup_value=TEXT, active=FLAG))
 
 FEED_FILES = Table(
     "feed_files",
@@ -165,9 +163,7 @@ FEEDS = Table(
 
 LOADS = Table(
     "loads",
-    struct_of(
-        load_id=BIGINT, feed_id=BIGINT, as_of_date=DATE, status_code=INT, details=TEXT, **AUDIT
-    ),
+    struct_of(load_id=BIGINT, feed_id=BIGINT, as_of_date=DATE, status_code=INT, details=TEXT, **AUDIT),
     dated_by="as_of_date",
 )
 
@@ -195,6 +191,74 @@ SHIFT_REQUESTS = Table(
     ),
 )
 
+# The tables below are made and kept by the jobs themselves.
+
+# One receipt per imported file. Files that are not valid JSON are those with readable false.
+FILE_LOG = Table(
+    "file_log",
+    struct_of(
+        file_id=BIGINT,
+        file_path=TEXT,
+        exported_at=TIME,
+        load_id=BIGINT,
+        kind=TEXT,
+        readable=FLAG,
+        record_count=BIGINT,
+        imported_at=TIME,
+    ),
+)
+
+# Which export lists which account, so that a re-sent file is not counted as a second listing.
+ACCOUNT_LISTINGS = Table("account_listings", struct_of(entity_id=BIGINT, exported_at=TIME), "exported_at")
+
+# Every status update once, with its outcome: "accepted", or the reason for refusing it. The ledger
+# and the hourly counts each have a log of their own, so that they can run independently.
+_UPDATE_LOG = {"sent_week": DATE, "target_status": INT, "outcome": TEXT}
+APPLIED_UPDATES = STATUS_UPDATES.extended("applied_updates", "sent_week", **_UPDATE_LOG)
+COUNTED_UPDATES = STATUS_UPDATES.extended("counted_updates", "sent_week", **_UPDATE_LOG)
+
+HOURLY_STATUS_COUNTS = Table(
+    "hourly_status_counts",
+    struct_of(
+        hour_start=TIME, update_count=BIGINT, refused_count=BIGINT, completed_count=BIGINT, error_count=BIGINT
+    ),
+)
+
+# Per load and hour with updates, the time of the first and the last update itself.
+LOAD_ACTIVITY = Table(
+    "load_activity",
+    struct_of(
+        load_id=BIGINT,
+        as_of_date=DATE,
+        hour_start=TIME,
+        first_sent_at=TIME,
+        sent_at=TIME,
+        update_id=BIGINT,
+        status_code=INT,
+    ),
+    dated_by="as_of_date",
+)
+
+# Stalls that have ended, and open loads that are still silent, which have a null resumed_at.
+LOAD_STALLS = Table(
+    "load_stalls",
+    struct_of(
+        update_id=BIGINT,
+        load_id=BIGINT,
+        status_code=INT,
+        stalled_since=TIME,
+        resumed_at=TIME,
+        as_of_date=DATE,
+    ),
+    dated_by="as_of_date",
+)
+
+# Every status that the continuous feed cycle gave a load. The ledger keeps only the last.
+LOAD_STEPS = Table("load_steps", struct_of(load_id=BIGINT, status_code=INT, details=TEXT, recorded_at=TIME))
+
+# The winning streamed session of each calendar and day. Repeated downloads do not make it grow.
+LATEST_SESSIONS = Table("latest_sessions", struct_of(**SESSION_FIELDS, row_id=BIGINT))
+
 TABLES = {
     table.name: table
     for table in (
@@ -210,5 +274,14 @@ TABLES = {
         LOADS,
         STATUS_UPDATES,
         SHIFT_REQUESTS,
+        FILE_LOG,
+        ACCOUNT_LISTINGS,
+        APPLIED_UPDATES,
+        COUNTED_UPDATES,
+        HOURLY_STATUS_COUNTS,
+        LOAD_ACTIVITY,
+        LOAD_STALLS,
+        LOAD_STEPS,
+        LATEST_SESSIONS,
     )
 }

@@ -25,9 +25,7 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     return [read_table(spark, data_dir, table) for table in tables]
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: Table, files_per_batch: int = 1000
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int = 1000) -> DataFrame:
     """A table as a stream that takes each of its present and future files once."""
     # A stream must be given a folder or a pattern. As a pattern, the path may also be one file.
     pattern = table_path(data_dir, "{" + table.name + "}")

@@ -51,7 +51,8 @@ class Warehouse:
 
     ``sources`` maps table names to existing Parquet tables to start from. They are read in place
     and never written to, so replacing one day of a large table copies none of the others. They are
-    remembered, so a restart needs only ``root``. A table with neither a source nor a write is empty.
+    remembered, so a restart needs only ``root``. A source may keep growing only as long as no job
+    writes its table, as with the settings or the feeds. Without a source, a table starts empty.
 
     Every write returns its rows as read back from their new files. Columns that the table lacks
     widen it, except those named with a leading underscore, which only the writer gets back.
@@ -71,7 +72,8 @@ class Warehouse:
         self._lock = threading.RLock()
         self._in_transaction = False
         with self.transaction():
-            self._state["sources"] |= {name: Folder(spark, path).path for name, path in (sources or {}).items()}
+            for name, path in (sources or {}).items():
+                self._adopt(name, Folder(spark, path).path)
 
     @property
     def version(self) -> int:
@@ -174,6 +176,11 @@ class Warehouse:
                 unused += [f"{home}/{name}" for name in folders if name not in used]
         return unused
 
+    def _adopt(self, name: str, source: str) -> None:
+        if name in self._state["tables"] and self._state["sources"].get(name) != source:
+            raise ValueError(f"{name} has been written here and can no longer start from {source}")
+        self._state["sources"][name] = source
+
     def _contents(self, table: Table) -> _Contents:
         if table.name in self._state["tables"]:
             return self._state["tables"][table.name]
@@ -184,9 +191,7 @@ class Warehouse:
             self._unwritten[table.name] = {**_no_rows(schema), "source": source}
         return self._unwritten[table.name]
 
-    def _write(
-        self, table: Table, rows: DataFrame, kept: _Contents, cluster: bool = False
-    ) -> DataFrame:
+    def _write(self, table: Table, rows: DataFrame, kept: _Contents, cluster: bool = False) -> DataFrame:
         """Write ``rows`` to a new folder beside the ``kept`` ones."""
         known = StructType.fromJson(kept["schema"])
         rows = conform(rows, known)
@@ -212,7 +217,7 @@ class Warehouse:
             "schema": schema.jsonValue(),
             "folders": kept["folders"] + folders,
         }
-        return self._read_folders(table, StructType(known.fields + extra), folders)
+        return self._read_folders(table, StructType(known.fields + extra), [write] if folders else [])
 
     def _read_folders(self, table: Table, schema: StructType, folders: list[str]) -> DataFrame:
         if not folders:
@@ -236,5 +241,6 @@ def _day(folder: str) -> str:
 
 
 def _on_days(table: Table, days: Collection[str]) -> Column:
-    day = F.col(table.dated_by).cast("date")
-    return day.isin([date.fromisoformat(text) for text in sorted(days)])
+    """The range is implied by the list, but for a timestamp only a range reaches the Parquet scan."""
+    day, dates = F.col(table.dated_by).cast("date"), sorted(map(date.fromisoformat, days))
+    return day.between(dates[0], dates[-1]) & day.isin(dates) if dates else F.lit(False)

@@ -7,13 +7,10 @@ from nightbook.operators import calendars, staging
 from nightbook.operators.ordering import latest_per_key
 from nightbook.operators.staging import SESSION_STAGING
 from nightbook.run import Run
-from nightbook.schemas import BIGINT, CALENDAR_DAYS, LOOKUPS, SESSION_FIELDS, Table, struct_of
+from nightbook.schemas import CALENDAR_DAYS, LATEST_SESSIONS, LOOKUPS
 from nightbook.sources.warehouse import Warehouse
 from nightbook.streaming.batches import Clock, start_batches
 
-# The winning session of each calendar and day so far. Repeated downloads do not make it grow.
-LATEST_SESSIONS = Table("latest_sessions", struct_of(**SESSION_FIELDS, row_id=BIGINT))
-
 
 def stream_calendar_refresh(
     warehouse: Warehouse, clock: Clock, sessions: DataFrame, every: str | None = None

@@ -9,18 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from nightbook.functions.times import wall_clock
 from nightbook.jobs import feed_steps
 from nightbook.jobs.exports import load_staged_exports
+from nightbook.jobs.ledger import apply_status_updates
 from nightbook.operators.joins import join_lookup
 from nightbook.operators.statuses import COMPLETED, IMPORTED
 from nightbook.run import Run
-from nightbook.schemas import BIGINT, FEED_FILES, INT, STATUS_UPDATES, TEXT, TIME, Table, struct_of
+from nightbook.schemas import BIGINT, FEED_FILES, LOAD_STEPS, STATUS_UPDATES
 from nightbook.sources.warehouse import Warehouse
 from nightbook.streaming.batches import Clock, start_batches
-from nightbook.streaming.statuses import update_ledger
-
-# Every status that the cycle itself gave a load. The ledger keeps only the last.
-LOAD_STEPS = Table(
-    "load_steps", struct_of(load_id=BIGINT, status_code=INT, details=TEXT, recorded_at=TIME)
-)
 
 
 def stream_feed_cycle(
@@ -62,8 +57,10 @@ def work_per_load(warehouse: Warehouse) -> DataFrame:
 
 
 def _advance(warehouse: Warehouse, run: Run, batch: DataFrame) -> None:
-    warehouse.append(FEED_FILES, batch.where(F.isnotnull("file_id")).select(FEED_FILES.schema.names))
-    update_ledger(warehouse, run, batch.where(F.isnotnull("update_id")).select(STATUS_UPDATES.schema.names))
+    files = batch.where(F.isnotnull("file_id")).select(FEED_FILES.schema.names)
+    updates = batch.where(F.isnotnull("update_id")).select(STATUS_UPDATES.schema.names)
+    warehouse.append(FEED_FILES, files)
+    apply_status_updates(warehouse, run, updates)
     reported = feed_steps.complete_imported_loads(warehouse, run)
     imported = feed_steps.import_downloaded_loads(warehouse, run, wait_for_files=True)
     merged = _complete_from_exports(warehouse, run, imported.where(F.col("status_code") == IMPORTED))

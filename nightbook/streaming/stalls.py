@@ -6,40 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from nightbook.operators import stalls
-from nightbook.schemas import BIGINT, DATE, INT, LOADS, TIME, Table, struct_of
+from nightbook.schemas import LOAD_ACTIVITY, LOAD_STALLS, LOADS
 from nightbook.session import materialize
 from nightbook.sources.warehouse import Warehouse, days_of
 from nightbook.streaming.batches import start_batches
 
-# One row per load and hour with updates, partitioned by the load's date; see ``operators.stalls``.
-LOAD_ACTIVITY = Table(
-    "load_activity",
-    struct_of(
-        load_id=BIGINT,
-        as_of_date=DATE,
-        hour_start=TIME,
-        first_sent_at=TIME,
-        sent_at=TIME,
-        update_id=BIGINT,
-        status_code=INT,
-    ),
-    dated_by="as_of_date",
-)
-
-# Stalls that have ended, and open loads that are still silent, which have a null resumed_at.
-LOAD_STALLS = Table(
-    "load_stalls",
-    struct_of(
-        update_id=BIGINT,
-        load_id=BIGINT,
-        status_code=INT,
-        stalled_since=TIME,
-        resumed_at=TIME,
-        as_of_date=DATE,
-    ),
-    dated_by="as_of_date",
-)
-
 
 def stream_stalled_loads(
     warehouse: Warehouse, updates: DataFrame, every: str | None = None

@@ -1,98 +1,40 @@
 """The ledger and hourly traffic counts, from a stream of status updates.
 
-Updates come twice and days late, so no watermark could bound a state store of their ids. Each
-stream keeps a log table instead, partitioned by the day an update was sent. A repeat has the same
-day as its original, so a batch is compared only with the log of its own few days.
+Updates come twice and days late, so no watermark could bound a state store of their ids. These
+streams drop repeats with a log table instead; see ``jobs.ledger.log_new_updates``.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from nightbook.functions.periods import EPOCH
-from nightbook.operators import statuses
-from nightbook.operators.columns import apply_defaults
+from nightbook.jobs.ledger import apply_status_updates, log_new_updates
 from nightbook.reports.ledger import hourly_status_counts
-from nightbook.run import Run
-from nightbook.schemas import BIGINT, DATE, INT, LOADS, STATUS_UPDATES, TEXT, TIME, Table, struct_of
-from nightbook.session import materialize
-from nightbook.sources.warehouse import Warehouse, days_of
+from nightbook.schemas import COUNTED_UPDATES, HOURLY_STATUS_COUNTS
+from nightbook.sources.warehouse import Warehouse
 from nightbook.streaming.batches import Clock, start_batches
 
 
-def _update_log(name: str) -> Table:
-    return STATUS_UPDATES.extended(name, "sent_on", sent_on=DATE, target_status=INT, outcome=TEXT)
-
-
-# Every update once, with its outcome: "accepted", or the reason for refusing it.
-APPLIED_UPDATES = _update_log("applied_updates")
-COUNTED_UPDATES = _update_log("counted_updates")
-
-# What the ledger remembers of the stream. Both are null for a load without accepted updates.
-UPDATE_TRACKING = struct_of(last_update_id=BIGINT, updates_applied=BIGINT)
-
-HOURLY_STATUS_COUNTS = Table(
-    "hourly_status_counts",
-    struct_of(
-        hour_start=TIME,
-        update_count=BIGINT,
-        refused_count=BIGINT,
-        completed_count=BIGINT,
-        error_count=BIGINT,
-    ),
-)
-
-
 def stream_status_updates(
     warehouse: Warehouse, clock: Clock, updates: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep each load at its accepted update with the highest id, in whatever order they arrive."""
-    return start_batches(
-        warehouse, "status_updates", updates, lambda batch: update_ledger(warehouse, clock(), batch), every
-    )
 
+    def apply(batch: DataFrame) -> None:
+        apply_status_updates(warehouse, clock(), batch)
 
-def update_ledger(warehouse: Warehouse, run: Run, batch: DataFrame) -> None:
-    """Apply one batch. An update that arrives after a higher one is counted and nothing more."""
-    accepted = _log_new_updates(warehouse, APPLIED_UPDATES, batch).where(statuses.is_accepted())
-    last = F.max_by(F.struct("update_id", "target_status", "details"), "update_id")
-    arrived = materialize(accepted.groupBy("load_id").agg(last.alias("_last"), F.count("*").alias("_count")))
-    days = days_of(LOADS, warehouse.read(LOADS).join(arrived, "load_id", "semi"))
-    if not days:
-        return
-    loads = apply_defaults(warehouse.read(LOADS, days), UPDATE_TRACKING)
-    is_newer = F.col("_last.update_id") == F.greatest("_last.update_id", "last_update_id")
-    values = {
-        "status_code": F.col("_last.target_status"),
-        "details": F.col("_last.details"),
-        "last_update_id": F.col("_last.update_id"),
-        **run.modified(),
-    }
-    changes = {name: F.when(is_newer, new).otherwise(F.col(name)) for name, new in values.items()}
-    changes["updates_applied"] = F.nullifzero(F.zeroifnull("updates_applied") + F.zeroifnull("_count"))
-    updated = loads.join(arrived, "load_id", "left").withColumns(changes).select(loads.columns)
-    warehouse.replace_days(LOADS, days, updated)
+    return start_batches(warehouse, "status_updates", updates, apply, every)
 
 
 def stream_hourly_status_counts(
     warehouse: Warehouse, updates: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``hourly_status_counts`` current. An update counts once, in its own hour, however late."""
-    return start_batches(
-        warehouse, "hourly_counts", updates, lambda batch: _add_counts(warehouse, batch), every
-    )
-
-
-def _add_counts(warehouse: Warehouse, batch: DataFrame) -> None:
-    new = _log_new_updates(warehouse, COUNTED_UPDATES, batch.where(F.isnotnull("sent_at")))
-    both = warehouse.read(HOURLY_STATUS_COUNTS).unionByName(hourly_status_counts(new))
-    sums = (F.sum(name).alias(name) for name in both.columns if name != "hour_start")
-    warehouse.overwrite(HOURLY_STATUS_COUNTS, both.groupBy("hour_start").agg(*sums))
 
+    def add_counts(batch: DataFrame) -> None:
+        new = log_new_updates(warehouse, COUNTED_UPDATES, batch.where(F.isnotnull("sent_at")))
+        both = warehouse.read(HOURLY_STATUS_COUNTS).unionByName(hourly_status_counts(new))
+        sums = (F.sum(name).alias(name) for name in both.columns if name != "hour_start")
+        warehouse.overwrite(HOURLY_STATUS_COUNTS, both.groupBy("hour_start").agg(*sums))
 
-def _log_new_updates(warehouse: Warehouse, log: Table, batch: DataFrame) -> DataFrame:
-    """Validate the updates that ``log`` does not have yet, add them to it and return them."""
-    dated = batch.withColumn("sent_on", F.coalesce(F.to_date("sent_at"), F.lit(EPOCH)))
-    seen = warehouse.read(log, days_of(log, dated)).select("update_id")
-    new = dated.distinct().join(seen, "update_id", "anti")
-    return warehouse.append(log, statuses.validate_status_updates(new, warehouse.read(LOADS)))
+    return start_batches(warehouse, "hourly_counts", updates, add_counts, every)

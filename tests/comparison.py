@@ -28,5 +28,5 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     doubles = [name for name, dtype in types.items() if pa.types.is_floating(dtype)]
     order = [(name, "ascending") for name in types if name not in doubles]
     for found, wanted in zip(actual.sort_by(order).to_pylist(), expected.sort_by(order).to_pylist()):
-        close = {name: pytest.approx(wanted[name], rel=1e-11) for name in doubles}
+        close = {name: pytest.approx(wanted[name], rel=1e-11) for name in doubles if wanted[name]}
         assert found == wanted | close, f"{found} != {wanted}"

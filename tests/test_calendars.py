@@ -2,6 +2,7 @@ import pytest
 
 from nightbook.functions.periods import WEDNESDAY
 from nightbook.jobs.calendars import refresh_calendars, refresh_listed_calendars
+from nightbook.jobs.imports import stage_sessions
 from nightbook.operators import calendars
 from nightbook.reports.calendars import month_summary
 from nightbook.schemas import CALENDAR_DAYS, LOOKUPS, STG_SESSIONS
@@ -31,7 +32,9 @@ def test_a_closure_of_exactly_a_year_still_ends_the_month(spark):
     assert columns["month_end"] == columns["quarter_end"] == columns["year_end"] == [True, False]
 
 
-@pytest.mark.parametrize(("zero", "offsets"), [("2024-01-10", [-1, 0, 0, 1]), ("2030-01-01", [-2, -1, -1, 0])])
+@pytest.mark.parametrize(
+    ("zero", "offsets"), [("2024-01-10", [-1, 0, 0, 1]), ("2030-01-01", [-2, -1, -1, 0])]
+)
 def test_day_offsets_count_from_any_zero_date(spark, zero, offsets):
     days = {"2024-01-09": True, "2024-01-10": True, "2024-01-11": False, "2024-01-12": True}
     assert derived(spark, days, zero_date=day(zero))["day_offset"] == offsets
@@ -77,6 +80,16 @@ def test_the_scheduled_refresh_leaves_other_sessions_pending(warehouse_with):
     assert values(warehouse.read(STG_SESSIONS), "row_id", "row_state") == [(1, None), (2, "C"), (3, None)]
 
 
+def test_a_later_download_supersedes_an_earlier_one(spark, warehouse_with):
+    warehouse = warehouse_with(stg_sessions=[session(70, "2024-01-08")])
+    columns = "calendar_id int, as_of_date date, market_open string, market_close string"
+    download = frame(spark, columns, [(1, day(f"2024-01-0{n}"), "09:30:00", "13:00:00") for n in (8, 9)])
+    assert stage_sessions(warehouse, RUN, download) == 2
+    refresh_calendars(warehouse, RUN)
+    assert values(warehouse.read(CALENDAR_DAYS), "market_close") == [("13:00:00",)] * 2
+    assert values(warehouse.read(STG_SESSIONS), "row_id", "row_state") == [(70, "D"), (71, "C"), (72, "C")]
+
+
 def test_a_failed_refresh_leaves_the_sessions_pending(warehouse_with):
     warehouse = warehouse_with(stg_sessions=[session(1, "2024-01-08")])
     with pytest.raises(ValueError, match="end_of_week"):

@@ -30,9 +30,12 @@ def active_rows(spark, sample_dir):
 def test_distinct_counts_are_within_five_percent(spark, sample_dir, active_rows):
     periods, first_date = defaultdict(list), min(row.as_of_date for row in active_rows)
     for row in active_rows:
-        for period in (("day", row.as_of_date), ("month", row.as_of_date.replace(day=1)), ("all", first_date)):
+        starts = {"day": row.as_of_date, "month": row.as_of_date.replace(day=1), "all": first_date}
+        for period in starts.items():
             periods[period].append((row.account_number.upper().rstrip(" "), row.entity_id))
-    found = {tuple(row[:2]): row[2:] for row in portfolio.approx_distinct_holdings(spark, sample_dir).collect()}
+    found = {
+        tuple(row[:2]): row[2:] for row in portfolio.approx_distinct_holdings(spark, sample_dir).collect()
+    }
     assert found.keys() == periods.keys()
     for period, pairs in periods.items():
         exact = [len(set(column)) for column in (*zip(*pairs), pairs)]
@@ -87,7 +90,9 @@ def test_clusters_do_not_depend_on_partitioning(spark, sample_dir):
 
 def test_fewer_allocations_than_clusters(spark):
     amounts = {"A": Decimal(1), "B": Decimal(2), "short": Decimal(-1), "unknown": None}
-    rows = table_of(spark, HOLDINGS, [holding(DAY, name, 1, notional=value) for name, value in amounts.items()])
+    rows = table_of(
+        spark, HOLDINGS, [holding(DAY, name, 1, notional=value) for name, value in amounts.items()]
+    )
     found = values(profiles.cluster_accounts(rows), "account_key", "other_share", "cluster_id")
     assert found == [("A", 1.0, 0), ("B", 1.0, 0)]
     assert profiles.cluster_accounts(rows.limit(0)).isEmpty()
@@ -102,14 +107,17 @@ def test_risk_profiles_beat_guessing_the_commonest(spark):
     }
     ((commonest, _),) = recorded["train"].most_common(1)
     assert recorded["test"].total() >= 100
-    assert profiles.held_out_accuracy(predictions) >= recorded["test"][commonest] / recorded["test"].total() + 0.25
+    guessing = recorded["test"][commonest] / recorded["test"].total()
+    assert profiles.held_out_accuracy(predictions) >= guessing + 0.25
     assert all(row.predicted_profile in recorded["train"] and 0 < row.confidence <= 1 for row in rows)
 
 
 def test_held_out_profiles_and_partitioning_change_no_prediction(spark, sample_dir):
     accounts, holdings = read_tables(spark, sample_dir, ACCOUNTS, HOLDINGS)
     relabelled = F.when(F.col("entity_id") % 5 == 0, "Reckless").otherwise(F.col("risk_profile"))
-    changed = profiles.predict_risk_profiles(accounts.withColumn("risk_profile", relabelled), holdings.repartition(5))
+    changed = profiles.predict_risk_profiles(
+        accounts.withColumn("risk_profile", relabelled), holdings.repartition(5)
+    )
     shown = "entity_id", "predicted_profile", "confidence"
     assert values(changed, *shown) == values(profiles.predict_risk_profiles(accounts, holdings), *shown)
 

@@ -6,11 +6,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from nightbook.jobs.exports import load_files, load_staged_exports
-from nightbook.jobs.imports import FILE_LOG, import_files
+from nightbook.jobs.imports import import_files
 from nightbook.operators import flatten
 from nightbook.operators.flatten import ACCOUNT_LAYOUT, HOLDING_LAYOUT
 from nightbook.reports.feed_files import audit_files, field_drift
-from nightbook.schemas import ACCOUNTS, FEED_FILES, HOLDINGS, STG_ACCOUNTS, STG_HOLDINGS
+from nightbook.schemas import ACCOUNTS, FEED_FILES, FILE_LOG, HOLDINGS, STG_ACCOUNTS, STG_HOLDINGS
 from nightbook.sources.landing import read_json_documents
 from tests.builders import (
     EARLIER,
@@ -28,7 +28,8 @@ from tests.builders import (
 
 
 def files_of(spark, texts, kind="accounts"):
-    rows = [{"file_id": n, "kind": kind, "exported_at": EARLIER, "file_text": text} for n, text in enumerate(texts)]
+    export = {"kind": kind, "exported_at": EARLIER}
+    rows = [{"file_id": n, "file_text": text, **export} for n, text in enumerate(texts)]
     return table_of(spark, FEED_FILES, rows)
 
 
@@ -80,7 +81,18 @@ def test_a_firm_can_name_its_own_keys(spark):
 
 def test_audit_tells_broken_empty_and_repeated_files_apart(spark):
     good = document({"entity_id": 1}, {"entity_id": "x"})
-    broken = [None, "", " ", "<html>", good[:-1], good + " junk", good + good, good + "]", "{'a': 1}", "[NaN]"]
+    broken = [
+        None,
+        "",
+        " ",
+        "<html>",
+        good[:-1],
+        good + " junk",
+        good + good,
+        good + "]",
+        "{'a': 1}",
+        "[NaN]",
+    ]
     empty = ["null", "[]", '{"errors": []}', document()]
     audit = values(audit_files(files_of(spark, [good, good, *broken, None, *empty])))
     expected = [("ok", 2, 1, None), ("ok", 2, 1, 0)]
@@ -127,7 +139,9 @@ def test_an_import_appends_each_file_once_with_rising_ids(warehouse_with, tmp_pa
 
 @pytest.mark.parametrize("exports_per_commit", [2, 100])
 def test_account_exports_end_as_if_merged_one_by_one(warehouse_with, tmp_path, exports_per_commit):
-    warehouse = warehouse_with(accounts=[{"entity_id": 1}, {"entity_id": 2}, {"entity_id": 3, "active": False}])
+    warehouse = warehouse_with(
+        accounts=[{"entity_id": 1}, {"entity_id": 2}, {"entity_id": 3, "active": False}]
+    )
     land(tmp_path, 1, 1, account_document(always=1, flickers=2, closed=3, leaves=4))
     land(tmp_path, 2, 3, account_document(always=1, closed=3, joins=5))
     land(tmp_path, 3, 4, document({"entity_id": "unreadable"}))
@@ -142,7 +156,11 @@ def test_account_exports_end_as_if_merged_one_by_one(warehouse_with, tmp_path, e
         (4, "leaves", False),
         (5, "joins", True),
     ]
-    assert values(warehouse.read(STG_ACCOUNTS).groupBy("row_state").count()) == [("C", 11), ("D", 1), ("E", 1)]
+    assert values(warehouse.read(STG_ACCOUNTS).groupBy("row_state").count()) == [
+        ("C", 11),
+        ("D", 1),
+        ("E", 1),
+    ]
 
 
 def test_a_stopped_file_load_goes_on_with_the_first_pending_export(warehouse_with, tmp_path, monkeypatch):

@@ -39,7 +39,14 @@ def test_booleans(spark):
 
 
 def test_decimals(spark):
-    readable = {" 1.5 ": "1.5", "1e-3": "0.001", "+.5": "0.5", "5.": "5", "-0.00005": "-0.0001", "1e-999": "0"}
+    readable = {
+        " 1.5 ": "1.5",
+        "1e-3": "0.001",
+        "+.5": "0.5",
+        "5.": "5",
+        "-0.00005": "-0.0001",
+        "1e-999": "0",
+    }
     unreadable = ["", ".", "NaN", "inf", "Infinity", "1f", "0x10", "1,250.75", "1e", None]
     cases = {text: Decimal(number) for text, number in readable.items()} | dict.fromkeys(unreadable)
     assert_reads(spark, lambda text: parsing.to_decimal(text, MONEY), cases)
@@ -101,4 +108,6 @@ def test_an_unknown_weekday_is_refused(spark):
 def test_bisection(spark, length):
     bounds = list(range(0, 2 * length, 2))
     cases = {value: sum(bound <= value for bound in bounds) for value in range(-1, 17)}
-    assert_reads(spark, lambda value: count_up_to(array_of(bounds, "array<int>"), length, value), cases, "int")
+    assert_reads(
+        spark, lambda value: count_up_to(array_of(bounds, "array<int>"), length, value), cases, "int"
+    )

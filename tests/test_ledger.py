@@ -3,10 +3,18 @@ from datetime import timedelta
 import pytest
 
 from nightbook.jobs import daily, feed_steps
-from nightbook.jobs.ledger import REFUSED_UPDATES, apply_status_updates, queue_loads
+from nightbook.jobs.ledger import apply_status_updates, queue_loads, record_changes
 from nightbook.operators import ledger, statuses
 from nightbook.reports.ledger import step_durations
-from nightbook.schemas import CALENDAR_DAYS, FEEDS, HOLDINGS, LOADS, STATUS_UPDATES, STG_ACCOUNTS
+from nightbook.schemas import (
+    APPLIED_UPDATES,
+    CALENDAR_DAYS,
+    FEEDS,
+    HOLDINGS,
+    LOADS,
+    STATUS_UPDATES,
+    STG_ACCOUNTS,
+)
 from nightbook.sources.tables import SchemaError
 from nightbook.sources.warehouse import Warehouse
 from tests.builders import (
@@ -15,6 +23,7 @@ from tests.builders import (
     account_document,
     calendar,
     day,
+    frame,
     load,
     reopened,
     session,
@@ -29,7 +38,8 @@ WEEK = calendar("2024-01-29", "2024-02-09") + calendar("2024-02-06", "2024-02-06
 
 
 def feed(feed_id, **more):
-    return {"feed_id": feed_id, "feed_name": f"Feed {feed_id}", "calendar_id": 1, "start_time": "06:00:00.000"} | more
+    schedule = {"calendar_id": 1, "start_time": "06:00:00.000"}
+    return {"feed_id": feed_id, "feed_name": f"Feed {feed_id}", **schedule, **more}
 
 
 GATED_FEEDS = [
@@ -42,7 +52,12 @@ GATED_FEEDS = [
     feed(7),
     feed(8, active=False),
 ]
-EARLIER_LOADS = [load(1, 50, 6), load(2, 99, 7), load(3, 50, 7, active=False), load(4, 50, 1, on="2024-02-05")]
+EARLIER_LOADS = [
+    load(1, 50, 6),
+    load(2, 99, 7),
+    load(3, 50, 7, active=False),
+    load(4, 50, 1, on="2024-02-05"),
+]
 
 
 @pytest.mark.parametrize(
@@ -78,9 +93,13 @@ def test_open_loads_carry_what_their_next_step_needs(spark):
     ]
     loads = [load(code, code, details="as stored") for code in (10, 20, 30, 40, 50, 70, 99)]
     loads += [load(1, 10, 2), load(2, 40, 2), load(3, 10, 404), load(4, 10, active=False)]
-    tables = table_of(spark, LOADS, loads), table_of(spark, FEEDS, feeds), table_of(spark, CALENDAR_DAYS, WEEK)
+    tables = table_of(spark, LOADS, loads), table_of(spark, FEEDS, feeds), table_of(
+        spark, CALENDAR_DAYS, WEEK
+    )
 
-    assert values(ledger.render_parameters(ledger.open_loads(*tables)), "load_id", "next_step", "argument") == [
+    assert values(
+        ledger.render_parameters(ledger.open_loads(*tables)), "load_id", "next_step", "argument"
+    ) == [
         (1, None, None),
         (2, None, None),
         (3, None, None),
@@ -111,20 +130,27 @@ def test_each_reason_for_refusing_an_update(spark):
     assert values(validated, "update_id", "target_status", "outcome") == expected
 
 
-def test_the_last_accepted_update_stands_however_often_it_is_applied(warehouse_with):
+def test_the_last_accepted_update_stands_and_is_applied_only_once(spark, warehouse_with, caplog):
     updates = [update(1, 1, 50), update(2, 1, 30, details=None), update(3, 1, 10), update(4, 404, 30)]
     warehouse = warehouse_with(loads=[load(1, 40, details="7"), load(2, 10)], status_updates=updates)
-    for _ in range(2):
-        assert apply_status_updates(warehouse, RUN) == 1
-        loads = values(warehouse.read(LOADS), "load_id", "status_code", "details", "modified_by")
-        assert loads == [(1, 30, None, "loader"), (2, 10, None, "earlier")]
-        refused = values(warehouse.read(REFUSED_UPDATES), "update_id", "outcome")
-        assert refused == [(3, "back_to_queued"), (4, "unknown_load")]
+    shown = "load_id", "status_code", "details", "modified_by"
+
+    assert apply_status_updates(warehouse, RUN) == 1
+    assert values(warehouse.read(LOADS), *shown) == [(1, 30, None, "loader"), (2, 10, None, "earlier")]
+    assert "refused updates" in caplog.text
+
+    record_changes(warehouse, RUN, frame(spark, "load_id bigint, status_code int", [(1, 40)]))
+    assert apply_status_updates(warehouse, RUN) == 0
+    assert values(warehouse.read(LOADS), *shown) == [(1, 40, None, "loader"), (2, 10, None, "earlier")]
+    outcomes = values(warehouse.read(APPLIED_UPDATES), "update_id", "outcome")
+    assert outcomes == [(1, "accepted"), (2, "accepted"), (3, "back_to_queued"), (4, "unknown_load")]
 
 
 def test_steps_of_one_busy_load_are_measured_across_tasks(spark):
     sent = [EARLIER + timedelta(seconds=n * (n + 1) // 2, microseconds=-n) for n in range(201)]
-    updates = table_of(spark, STATUS_UPDATES, [update(-n, 1, 20, sent_at=time) for n, time in enumerate(sent)])
+    updates = table_of(
+        spark, STATUS_UPDATES, [update(-n, 1, 20, sent_at=time) for n, time in enumerate(sent)]
+    )
     durations = step_durations(updates, table_of(spark, LOADS, [load(1, 10)]))
     assert values(durations) == [(EARLIER.date(), 20, 20, 200, 99, 189, 199)]
 
@@ -198,7 +224,8 @@ def test_a_restarted_daily_cycle_repeats_no_finished_job(warehouse_with, monkeyp
         loads=[load(1, 20)],
         status_updates=[update(1, 1, 99)],
     )
-    with monkeypatch.context() as patch, pytest.raises(daily.StepFailed, match="queue_due_loads failed: stopped"):
+    failure = pytest.raises(daily.StepFailed, match="queue_due_loads failed: stopped")
+    with monkeypatch.context() as patch, failure:
         patch.setattr(daily, "queue_loads", stop)
         daily.run_daily_cycle(warehouse, RUN)
 

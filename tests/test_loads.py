@@ -102,7 +102,9 @@ def test_each_holdings_load_replaces_the_latest_pending_date(two_dates_with, cap
 def test_a_date_without_staged_rows_is_emptied_only_when_allowed(warehouse_with):
     warehouse = warehouse_with(holdings=[holding(FRIDAY, "A", 1), holding(MONDAY, "A", 1)])
     assert load_holdings(warehouse, RUN, [day(FRIDAY)]) == []
-    assert load_holdings(warehouse, RUN, [day(FRIDAY)], allow_empty=True) == [DateLoad(day(FRIDAY), 1, 0, False)]
+    assert load_holdings(warehouse, RUN, [day(FRIDAY)], allow_empty=True) == [
+        DateLoad(day(FRIDAY), 1, 0, False)
+    ]
     assert positions(warehouse) == [(MONDAY, 1, None)]
 
 

@@ -33,14 +33,18 @@ def largest_task_share(df):
 
 
 def half_on_one_key(spark, hot_key):
-    return spark.range(20_000).select(F.when(F.col("id") % 2 == 0, hot_key).otherwise(F.col("id")).alias("key"), "id")
+    return spark.range(20_000).select(
+        F.when(F.col("id") % 2 == 0, hot_key).otherwise(F.col("id")).alias("key"), "id"
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_splitting_hot_keys_changes_no_result(spark, no_broadcasts, how):
     keys = [1] * 3000 + [None] * 500 + [-1] * 500 + list(range(2000))
     facts = frame(spark, "id int, key int", enumerate(keys))
-    lookup = frame(spark, "key bigint, label string", [(key, f"#{key}") for key in (None, *range(1, 2000, 2))])
+    lookup = frame(
+        spark, "key bigint, label string", [(key, f"#{key}") for key in (None, *range(1, 2000, 2))]
+    )
     assert values(join_lookup(facts, lookup, ["key"], how)) == values(facts.join(lookup, ["key"], how))
 
 
@@ -69,7 +73,9 @@ def test_running_totals_and_successors_match_sorting(spark, count):
     assert values(total_before(df, ["key", "id"], F.col("weight"), "before")) == [
         (*row, before) for row, before in zip(rows, totals)
     ]
-    assert values(with_successor(df, "next")) == [(*row, after) for row, after in zip(rows, [*rows[1:], None])]
+    assert values(with_successor(df, "next")) == [
+        (*row, after) for row, after in zip(rows, [*rows[1:], None])
+    ]
 
 
 def test_components_follow_long_chains_and_large_stars(spark):
@@ -79,7 +85,9 @@ def test_components_follow_long_chains_and_large_stars(spark):
     edges = [*zip(chain, chain[1:]), *((max(star), leaf) for leaf in star)]
     edges += [(node, rng.choice(tangle[:n])) for n, node in enumerate(tangle) if n for _ in range(2)]
     expected = {node: min(group) for group in (chain, star, tangle) for node in group if node != min(group)}
-    assert values(connected_components(frame(spark, "node bigint, root bigint", edges))) == sorted(expected.items())
+    assert values(connected_components(frame(spark, "node bigint, root bigint", edges))) == sorted(
+        expected.items()
+    )
 
 
 @pytest.mark.parametrize(

@@ -5,13 +5,15 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from nightbook.jobs.imports import FILE_LOG
 from nightbook.operators.flatten import ACCOUNT_LAYOUT, HOLDING_LAYOUT
 from nightbook.schemas import (
     ACCOUNTS,
+    APPLIED_UPDATES,
     CALENDAR_DAYS,
     FEED_FILES,
+    FILE_LOG,
     HOLDINGS,
+    HOURLY_STATUS_COUNTS,
     LOADS,
     SHIFT_REQUESTS,
     STATUS_UPDATES,
@@ -139,10 +141,19 @@ def test_sessions_of_all_batches_form_one_window(warehouse_with, arriving):
 def test_each_request_is_answered_once(spark, arriving, tmp_path):
     days = table_of(spark, CALENDAR_DAYS, calendar("2024-02-01", "2024-02-09"))
     path, checkpoint = str(tmp_path / "answers"), str(tmp_path / "checkpoint")
-    valid = {"request_id": 1, "shift_unit": "D", "shift_size": 1, "ref_date": day("2024-02-02"), "calendar_id": 1}
+    valid = {
+        "request_id": 1,
+        "shift_unit": "D",
+        "shift_size": 1,
+        "ref_date": day("2024-02-02"),
+        "calendar_id": 1,
+    }
     for request in (valid, {"request_id": 2}):
         stream_trade_date_add(arriving(SHIFT_REQUESTS, [request]), days, path, checkpoint).awaitTermination()
-    assert values(spark.read.parquet(path), "request_id", "result_date") == [(1, day("2024-02-05")), (2, None)]
+    assert values(spark.read.parquet(path), "request_id", "result_date") == [
+        (1, day("2024-02-05")),
+        (2, None),
+    ]
 
 
 def test_a_late_or_repeated_update_does_not_move_a_load_back(warehouse_with, arriving):
@@ -154,7 +165,7 @@ def test_a_late_or_repeated_update_does_not_move_a_load_back(warehouse_with, arr
     warehouse = reopened(warehouse)
     shown = "load_id", "status_code", "details", "last_update_id", "updates_applied"
     assert values(warehouse.read(LOADS), *shown) == [(1, 50, "12", 5, 2), (2, 10, None, None, None)]
-    outcomes = values(warehouse.read(statuses.APPLIED_UPDATES), "update_id", "outcome")
+    outcomes = values(warehouse.read(APPLIED_UPDATES), "update_id", "outcome")
     assert outcomes == [(2, "accepted"), (5, "accepted"), (7, "back_to_queued")]
 
 
@@ -165,7 +176,7 @@ def test_updates_count_once_in_their_own_hour(warehouse_with, arriving):
     for rows in ([completed], [completed, *late]):
         updates = arriving(STATUS_UPDATES, rows)
         statuses.stream_hourly_status_counts(reopened(warehouse), updates).awaitTermination()
-    counts = values(reopened(warehouse).read(statuses.HOURLY_STATUS_COUNTS))
+    counts = values(reopened(warehouse).read(HOURLY_STATUS_COUNTS))
     assert counts == [(last_month, 1, 0, 0, 1), (at(9), 2, 1, 1, 0)]
 
 
@@ -193,7 +204,13 @@ def test_the_feed_cycle_takes_updates_and_files_in_either_order(warehouse_with,
     def ledger_after(downloaded, texts):
         updates = [update(n, n, 30, details=f"branch-{n}") for n in downloaded]
         files = [
-            {"file_id": n, "file_path": f"branch-{n}", "kind": "accounts", "exported_at": at(17), "file_text": text}
+            {
+                "file_id": n,
+                "file_path": f"branch-{n}",
+                "kind": "accounts",
+                "exported_at": at(17),
+                "file_text": text,
+            }
             for n, text in texts.items()
         ]
         streams = arriving(STATUS_UPDATES, updates), arriving(FEED_FILES, files)

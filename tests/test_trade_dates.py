@@ -195,7 +195,11 @@ def test_trade_days_between_counts_both_ways_inside_the_calendar(spark, market):
 
 
 def test_settings_match_folded_and_take_the_least_value(spark):
-    rows = [setting("Lag", "Bond ", "3"), setting("LAG", "bond", "2", active=False), setting("lag", "BOND", None)]
+    rows = [
+        setting("Lag", "Bond ", "3"),
+        setting("LAG", "bond", "2", active=False),
+        setting("lag", "BOND", None),
+    ]
     lookups = table_of(spark, LOOKUPS, rows)
     names = frame(spark, "name string", [("bOnd  ",), (" bond",), (None,)])
     expected = [(None, None), (" bond", None), ("bOnd  ", "2")]

@@ -29,7 +29,9 @@ def test_audit_columns_are_backfilled_once_and_defaulted_afterwards(spark, wareh
         (2, LATER.now, "analyst", True),
     ]
     with pytest.raises(PySparkException, match="created_by must not be null"):
-        upkeep.insert_rows(warehouse, LATER, FEEDS, frame(spark, "feed_id int, created_by string", [(3, None)]))
+        upkeep.insert_rows(
+            warehouse, LATER, FEEDS, frame(spark, "feed_id int, created_by string", [(3, None)])
+        )
 
 
 def test_defaults_fill_omitted_columns_but_not_supplied_nulls(spark, warehouse_with):

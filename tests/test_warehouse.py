@@ -53,6 +53,15 @@ def test_a_second_writer_cannot_overwrite_the_first(spark, warehouse_with):
     assert values(reopened(first).read(FEEDS), "feed_id") == [(1,)]
 
 
+def test_a_source_can_be_swapped_only_until_its_table_is_written(spark, warehouse_with, tmp_path):
+    first = warehouse_with(feeds=[{"feed_id": 1}])
+    swapped = Warehouse(spark, first.root, write_tables(tmp_path, feeds=[{"feed_id": 2}]))
+    swapped.append(FEEDS, feeds(spark, 3))
+    assert values(swapped.read(FEEDS), "feed_id") == [(2,), (3,)]
+    with pytest.raises(ValueError, match="feeds has been written"):
+        Warehouse(spark, first.root, write_tables(tmp_path / "other", feeds=[]))
+
+
 def test_replacing_days_leaves_other_days_and_earlier_readers_alone(spark, warehouse_with):
     dates = ["2024-02-01", "2024-02-02", "2024-02-05"]
     warehouse = warehouse_with(holdings=[holding(text, "source", 1) for text in dates])
@@ -90,7 +99,9 @@ def test_scratch_folders_lie_in_the_configured_folder(spark):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    cluster = SimpleNamespace(
+        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
 
@@ -101,7 +112,9 @@ def test_the_command_line_passes_its_options_to_the_job(spark, tmp_path):
     root = str(tmp_path / "_warehouse")
     common = ["--warehouse", root, "--now", "2024-02-06T19:00", "--user", "scheduler"]
 
-    cli.main([*common, "--data-dir", str(tmp_path / "data"), "queue-loads", "--force", "--feed-id", "2"], spark)
+    cli.main(
+        [*common, "--data-dir", str(tmp_path / "data"), "queue-loads", "--force", "--feed-id", "2"], spark
+    )
     cli.main([*common, "import-files", "accounts", str(tmp_path), "--field", "pcs=name"], spark)
 
     warehouse = Warehouse(spark, root)
