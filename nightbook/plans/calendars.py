@@ -12,8 +12,8 @@ from nightbook.operators.staging import SESSION_STAGING
 from nightbook.plans.sandbox import DEFAULT_RUN, read_loadable, sandbox
 from nightbook.reports import calendars as reports
 from nightbook.run import Run
-from nightbook.schemas import CALENDAR_DAYS, LOOKUPS, STG_SESSIONS
-from nightbook.sources.tables import read_table, stream_table
+from nightbook.schemas import CALENDAR_DAYS, FEEDS, LOOKUPS, STG_SESSIONS
+from nightbook.sources.tables import read_table, read_tables, stream_table
 from nightbook.streaming import calendars as streams
 
 
@@ -33,6 +33,11 @@ def calendar_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.month_summary(read_table(spark, data_dir, CALENDAR_DAYS))
 
 
+def feed_calendar_coverage(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """The holes and remaining trade days of every calendar that active feeds depend on."""
+    return reports.feed_calendar_coverage(*read_tables(spark, data_dir, FEEDS, CALENDAR_DAYS), run.today)
+
+
 def refresh_calendars(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The calendar table after all pending sessions are loaded."""
     warehouse = sandbox(spark, data_dir, STG_SESSIONS, CALENDAR_DAYS, LOOKUPS)

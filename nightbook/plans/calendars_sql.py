@@ -64,6 +64,20 @@ CALENDAR_MONTH_SUMMARY = """
     FROM timed GROUP BY 1, 2
 """
 
+FEED_CALENDAR_COVERAGE = f"""
+    WITH used AS (
+        SELECT calendar_id, count(*) AS feed_count FROM feeds
+        WHERE active AND calendar_id IS NOT NULL GROUP BY 1),
+    spaced AS (
+        SELECT *, as_of_date - lag(as_of_date) OVER (PARTITION BY calendar_id ORDER BY as_of_date) - 1 AS hole
+        FROM calendar_days)
+    SELECT calendar_id, feed_count, max(as_of_date) AS last_day,
+        coalesce(sum(hole), 0)::BIGINT AS missing_days, count(*) FILTER (NOT active) AS inactive_days,
+        count(*) FILTER (trade_day AND as_of_date > {TODAY}) AS trade_days_left,
+        count(*) FILTER (as_of_date = {TODAY}) = 1 AS covers_today
+    FROM used LEFT JOIN spaced USING (calendar_id) GROUP BY 1, 2
+"""
+
 REFRESH_CALENDARS = f"WITH refreshed AS {REFRESHED_CALENDARS} SELECT * FROM {_derived('refreshed')}"
 
 STREAM_CALENDAR_REFRESH = f"""

@@ -1,6 +1,7 @@
 """Scrubbing the staging tables and loading accounts and holdings from them."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from nightbook.jobs import holdings as holding_jobs
 from nightbook.jobs.staging import purge_staging
 from nightbook.operators import staging
 from nightbook.operators.merge import merge_actions
-from nightbook.operators.staging import ACCOUNT_STAGING, HOLDING_STAGING, SESSION_STAGING
+from nightbook.operators.staging import ACCOUNT_STAGING, ALL_STAGING, HOLDING_STAGING, SESSION_STAGING
 from nightbook.plans.sandbox import DEFAULT_RUN, read_loadable, read_staging, report_frame, sandbox
 from nightbook.reports import staging as reports
 from nightbook.run import Run
@@ -79,6 +80,14 @@ def typing_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.union(holdings)
 
 
+def staging_rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pending rows of each staging table a scrub would reject, by reason."""
+    reasons = (
+        reports.rejection_reasons(read_table(spark, data_dir, spec.table), spec) for spec in ALL_STAGING
+    )
+    return reduce(DataFrame.union, reasons)
+
+
 def holdings_freshness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged holdings per file and date, flagged if they were not the previous close."""
     return reports.holdings_freshness(*read_tables(spark, data_dir, STG_HOLDINGS, CALENDAR_DAYS))

@@ -81,6 +81,26 @@ TYPING_LOSS_REPORT = " UNION ALL ".join(
     if read not in (str, sql_parts.staff)
 )
 
+STAGING_REJECTION_REASONS = f"""
+    WITH checked(table_name, row_id, row_state, active, fault) AS (
+        SELECT 'stg_accounts', row_id, row_state, active,
+            if({integer("entity_id")} IS NULL, 'bad_entity_id', NULL)
+        FROM stg_accounts
+        UNION ALL
+        SELECT 'stg_sessions', row_id, row_state, active,
+            if({day("as_of_date")} IS NULL, 'bad_as_of_date', NULL)
+        FROM stg_sessions
+        UNION ALL
+        SELECT 'stg_holdings', row_id, row_state, active, CASE
+            WHEN {integer("entity_id")} IS NULL THEN 'bad_entity_id'
+            WHEN coalesce(length(rtrim(account_number, ' ')) > 20, true) THEN 'bad_account_number'
+            WHEN {day("as_of_date")} IS NULL THEN 'bad_as_of_date' END
+        FROM stg_holdings)
+    SELECT table_name, if(active, fault, 'inactive') AS reason, count(*) AS row_count,
+        min(row_id) AS first_row_id
+    FROM checked WHERE row_state IS NULL AND reason IS NOT NULL GROUP BY 1, 2
+"""
+
 HOLDINGS_FRESHNESS_CHECK = f"""
     WITH counted AS (
         SELECT source_file, created_at::DATE AS staged_on, {day("s.as_of_date")} AS as_of_date,

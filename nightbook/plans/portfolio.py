@@ -1,12 +1,11 @@
 """Analyses of the accounts and their holdings."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nightbook.operators.flatten import ACCOUNT_LAYOUT
-from nightbook.reports import estimates, identities, portfolio, profiles, series
-from nightbook.schemas import ACCOUNTS, CALENDAR_DAYS, FEED_FILES, HOLDINGS, STG_ACCOUNTS
-from nightbook.sources.tables import read_table, read_tables
+from nightbook.reports import account_exports, estimates, identities, portfolio, profiles, series
+from nightbook.schemas import ACCOUNTS, CALENDAR_DAYS, HOLDINGS, STG_ACCOUNTS
+from nightbook.sources.tables import read_documents, read_table, read_tables
 
 
 def advisor_assets_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +40,12 @@ def fill_holdings_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each account's number, advisor, risk profile and mandate held which values."""
-    files = read_table(spark, data_dir, FEED_FILES)
-    return identities.account_history(files.where(F.col("kind") == ACCOUNT_LAYOUT.kind))
+    return account_exports.account_history(read_documents(spark, data_dir, ACCOUNT_LAYOUT.kind))
+
+
+def account_export_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that each export adds, brings back or loses, to notice an incomplete export."""
+    return account_exports.export_turnover(read_documents(spark, data_dir, ACCOUNT_LAYOUT.kind))
 
 
 def link_security_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,6 +133,20 @@ ACCOUNT_HISTORY = f"""
     FROM runs
 """
 
+ACCOUNT_EXPORT_TURNOVER = f"""
+    WITH listed AS (
+        SELECT entity_id, exported_at, dense_rank() OVER (ORDER BY exported_at) AS n,
+            exported_at = min(exported_at) OVER (PARTITION BY entity_id) AS is_new
+        FROM {EXPORTED_ACCOUNTS})
+    SELECT a.exported_at, count(*) AS account_count, count(*) FILTER (a.is_new) AS new_accounts,
+        count(*) FILTER (earlier.n IS NULL AND NOT a.is_new) AS returning_accounts,
+        count(*) FILTER (later.n IS NULL AND a.n < (SELECT max(n) FROM listed)) AS dropped_by_next
+    FROM listed a
+    LEFT JOIN listed earlier ON earlier.entity_id = a.entity_id AND earlier.n = a.n - 1
+    LEFT JOIN listed later ON later.entity_id = a.entity_id AND later.n = a.n + 1
+    GROUP BY 1
+"""
+
 
 def _linked(rows: str) -> str:
     """The groups of ``rows`` (entity_id, kind, code), by following every link from every id."""

@@ -1,9 +1,8 @@
-"""Single steps of the loads, each run alone, to see what it contributes before a job hides it."""
+"""Single steps of the loads, each run alone, for tracing where a load gains or loses a row."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nightbook.operators import calendars, flatten, merge, staging
 from nightbook.operators.sizing import spread
@@ -12,14 +11,13 @@ from nightbook.plans.sandbox import DEFAULT_RUN, read_loadable, read_staging
 from nightbook.run import Run
 from nightbook.schemas import (
     CALENDAR_DAYS,
-    FEED_FILES,
     HOLDING_FIELDS,
     HOLDINGS,
     STAFF_COLUMNS,
     STG_ACCOUNTS,
     STG_HOLDINGS,
 )
-from nightbook.sources.tables import read_table
+from nightbook.sources.tables import read_documents, read_table
 
 _STATE = ("row_id", "row_state", "modified_at", "modified_by")
 
@@ -113,5 +111,4 @@ def flag_trade_days(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
 
 
 def _documents(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    files = read_table(spark, data_dir, FEED_FILES).where(F.col("kind") == kind)
-    return spread(files.select("file_id", "file_text"), "file_id")
+    return spread(read_documents(spark, data_dir, kind).select("file_id", "file_text"), "file_id")

@@ -86,3 +86,21 @@ def month_summary(days: DataFrame) -> DataFrame:
         F.zeroifnull(F.sum("seconds")).alias("trading_seconds"),
         F.count_if(is_open & F.isnull("seconds")).cast("int").alias("untimed_days"),
     )
+
+
+def feed_calendar_coverage(feeds: DataFrame, days: DataFrame, today: date) -> DataFrame:
+    """For each calendar that active feeds use: its holes, and how many trade days it has left.
+
+    A feed is silently never due on a day that its calendar lacks, and its loads get no dates.
+    """
+    day = F.col("as_of_date")
+    used = feeds.where(F.col("active") & F.isnotnull("calendar_id"))
+    stored = days.groupBy("calendar_id").agg(
+        F.max(day).alias("last_day"),
+        (F.datediff(F.max(day), F.min(day)) + 1 - F.count("*")).alias("missing_days"),
+        F.count_if(~F.col("active")).alias("inactive_days"),
+        F.count_if(F.col("trade_day") & (day > F.lit(today))).alias("trade_days_left"),
+        F.bool_or(day == F.lit(today)).alias("covers_today"),
+    )
+    counted = used.groupBy("calendar_id").agg(F.count("*").alias("feed_count"))
+    return counted.join(stored, "calendar_id", "left").fillna(0).fillna(False)

@@ -1,24 +1,14 @@
-"""Which ids are the same security or account, and how an account changed over time."""
+"""Which ids are the same security or the same account."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightbook.functions.constants import frame_of
 from nightbook.functions.text import identifying_code
-from nightbook.operators import staging
 from nightbook.operators.components import connected_components, link_by_shared_codes
-from nightbook.operators.flatten import ACCOUNT_LAYOUT, FeedLayout, flatten
 from nightbook.operators.joins import join_lookup
-from nightbook.operators.ordering import latest_per_key
-from nightbook.operators.sizing import spread
 from nightbook.operators.staging import ACCOUNT_STAGING
-from nightbook.schemas import TIME, struct_of
 from nightbook.session import materialize
 
-TRACKED_FIELDS = ("account_number", "senior_advisor", "risk_profile", "discretionary")
-
 
 def link_securities(holdings: DataFrame) -> DataFrame:
     """Group the securities that a chain of shared CUSIPs or shared symbols connects."""
@@ -52,44 +42,3 @@ def _link(codes: DataFrame) -> DataFrame:
     )
     members = join_lookup(nodes, groups, ["group_id"], "inner")
     return members.select(F.col("node").alias("entity_id"), "group_id", "group_size", "code_count")
-
-
-def account_history(
-    documents: DataFrame,
-    tracked: Sequence[str] = TRACKED_FIELDS,
-    layout: FeedLayout = ACCOUNT_LAYOUT,
-) -> DataFrame:
-    """The periods over which each account kept its ``tracked`` values, from all account exports.
-
-    A period ends with the first export in which the account differs or is missing.
-    """
-    listings = materialize(_listings(documents, tracked, layout))
-    times = sorted(time for (time,) in listings.select("exported_at").distinct().collect())
-    exports = frame_of(
-        documents.sparkSession,
-        [{"exported_at": time, "next_export": after} for time, after in zip(times, times[1:])],
-        struct_of(exported_at=TIME, next_export=TIME),
-    )
-    in_order = Window.partitionBy("entity_id").orderBy("exported_at")
-    continues = F.equal_null(F.lag("next_export").over(in_order), "exported_at") & F.equal_null(
-        F.lag(F.struct(*tracked)).over(in_order), F.struct(*tracked)
-    )
-    return (
-        join_lookup(listings, exports, ["exported_at"])
-        .withColumn("started", F.when(~continues, F.col("exported_at")))
-        .withColumn("valid_from", F.max("started").over(in_order))
-        .groupBy("entity_id", "valid_from", *tracked)
-        .agg(F.max_by("next_export", "exported_at").alias("valid_to"))
-        .select("entity_id", "valid_from", "valid_to", *tracked)
-    )
-
-
-def _listings(documents: DataFrame, tracked: Sequence[str], layout: FeedLayout) -> DataFrame:
-    """Each account's last record in each export, typed."""
-    spec, fields = layout.staging, ["entity_id", *tracked]
-    texts = spread(documents.select("file_id", "exported_at", "file_text"), "file_id")
-    records = flatten(texts, layout.only(fields)).where(spec.has_valid_key())
-    last = latest_per_key(records, [*spec.typed_keys(), "exported_at"], F.struct("file_id", "record_no"))
-    typed = staging.coerce_columns(last, {name: spec.fields[name] for name in fields})
-    cleaned = staging.null_sentinels(typed, set(spec.dash_columns).intersection(fields))
-    return cleaned.select("exported_at", *fields)

@@ -82,3 +82,19 @@ def holdings_progress(holdings: DataFrame, staging: DataFrame) -> DataFrame:
     )
     loaded = holdings.groupBy("as_of_date").agg(F.count("*").alias("holdings_rows"))
     return loaded.join(staged.dropna(subset="as_of_date"), "as_of_date", "full").fillna(0)
+
+
+def rejection_reasons(staging: DataFrame, spec: StagingSpec) -> DataFrame:
+    """Why a scrub would reject pending rows: ``inactive``, or ``bad_<field>`` for the first bad key field.
+
+    The state E says only that a row was rejected. ``first_row_id`` points to an example.
+    """
+    reason = F.when(~F.col("active"), "inactive")
+    for name in spec.keys:
+        reason = reason.when(spec.typed_key(name).isNull(), f"bad_{name}")
+    return (
+        staging.where(is_pending())
+        .groupBy(F.lit(spec.table.name).alias("table_name"), reason.alias("reason"))
+        .agg(F.count("*").alias("row_count"), F.min("row_id").alias("first_row_id"))
+        .dropna(subset="reason")
+    )

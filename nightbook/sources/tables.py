@@ -1,9 +1,10 @@
 """Parquet tables that lie side by side in one folder, each as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nightbook.schemas import Table
+from nightbook.schemas import FEED_FILES, Table
 
 
 class SchemaError(ValueError):
@@ -25,6 +26,11 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     return [read_table(spark, data_dir, table) for table in tables]
 
 
+def read_documents(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """The files of one kind that the ``feed_files`` table holds."""
+    return read_table(spark, data_dir, FEED_FILES).where(F.col("kind") == kind)
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int = 1000) -> DataFrame:
     """A table as a stream that takes each of its present and future files once."""
     # A stream must be given a folder or a pattern. As a pattern, the path may also be one file.
