@@ -1,8 +1,12 @@
 """Sums and ratios of amounts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_FIXED_POINT = float(2**32)
+
 
 def total(amount: Column | str) -> Column:
     """The sum in which nulls count as 0."""
@@ -20,3 +24,16 @@ def share(part: Column, whole: Column) -> Column:
     Divides doubles, since the quotient of two wide decimals keeps only six places.
     """
     return F.try_divide(part.cast("double"), whole.cast("double"))
+
+
+def repeatable_sum(value: Column) -> Column:
+    """The sum of doubles near 1 in fixed point, and so the same in any order.
+
+    Past two billion rows, where that would overflow, it is an ordinary sum.
+    """
+    return F.coalesce(F.try_sum((value * _FIXED_POINT).cast("bigint")) / _FIXED_POINT, F.sum(value))
+
+
+def repeatable_means(values: Sequence[Column]) -> Column:
+    """An array of the means of several values, by ``repeatable_sum``."""
+    return F.array(*(repeatable_sum(value) / F.count("*") for value in values))

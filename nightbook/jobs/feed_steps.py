@@ -23,7 +23,7 @@ from nightbook.operators.sizing import as_join_side
 from nightbook.operators.staging import HOLDING_STAGING
 from nightbook.operators.statuses import COMPLETED, DOWNLOADED, ERROR, IMPORTED
 from nightbook.run import Run
-from nightbook.schemas import BIGINT, CALENDAR_DAYS, DATE, FEED_FILES, FEEDS, LOADS, struct_of
+from nightbook.schemas import BIGINT, CALENDAR_DAYS, DATE, FEED_FILES, FEEDS, FILE_LOG, LOADS, struct_of
 from nightbook.session import materialize
 from nightbook.sources.warehouse import Warehouse, days_of
 
@@ -48,18 +48,8 @@ def import_downloaded_loads(
     """
     with warehouse.transaction():
         loads = _downloaded_loads(warehouse, list(steps), wait_for_files)
-        documents = _documents_of(warehouse, loads.where(F.isnotnull("file_id")))
-        receipts = [
-            stage_documents(
-                warehouse,
-                run,
-                documents.where(F.col("import_step") == step),
-                layout,
-                order=("file_id", "load_id"),
-            ).receipts
-            for step, layout in steps.items()
-        ]
-        counts = reduce(DataFrame.union, receipts).where("readable").select("load_id", "record_count")
+        receipts = _stage_files(warehouse, run, loads.where(F.isnotnull("file_id")), steps)
+        counts = receipts.where("readable").select("load_id", "record_count")
         outcomes = loads.join(counts, "load_id", "left").select(
             "load_id", "import_step", "file_id", F.col("record_count").alias("rows_imported")
         )
@@ -76,6 +66,22 @@ def _downloaded_loads(warehouse: Warehouse, steps: list[str], only_with_file: bo
     return materialize(join_lookup(loads.where(F.col("import_step").isin(steps)), files, ["file_path"], how))
 
 
+def _stage_files(
+    warehouse: Warehouse, run: Run, loads: DataFrame, steps: Mapping[str, FeedLayout]
+) -> DataFrame:
+    """Stage each load's file and return the receipts."""
+    receipts = warehouse.read(FILE_LOG).limit(0)
+    needed = sorted(step for (step,) in loads.select("import_step").distinct().collect())
+    if not needed:
+        return receipts
+    documents = _documents_of(warehouse, loads)
+    for step in needed:
+        of_step = documents.where(F.col("import_step") == step)
+        staged = stage_documents(warehouse, run, of_step, steps[step], order=("file_id", "load_id"))
+        receipts = receipts.union(staged.receipts)
+    return receipts
+
+
 def _documents_of(warehouse: Warehouse, loads: DataFrame) -> DataFrame:
     """A copy of its file for each load. Only those files' days are read, and no text is broadcast."""
     files = warehouse.read(FEED_FILES, days_of(FEED_FILES, loads))

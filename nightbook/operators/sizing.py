@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # By default, Spark cuts a scan into no smaller pieces than this.
 _BYTES_PER_CORE = 4 * 2**20
+_BYTES_PER_TASK = 32 * 2**20
+_MAX_TASKS = 2**31 - 1
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -27,15 +29,26 @@ def as_join_side(df: DataFrame) -> DataFrame:
 
 def is_small(df: DataFrame) -> bool:
     """Whether ``df`` reads so little that Spark would leave most cores without a task."""
-    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
-    size = max(_size(inputs.apply(number)) for number in range(inputs.size()))
-    return size < df.sparkSession.sparkContext.defaultParallelism * _BYTES_PER_CORE
+    return _largest_input(df) < _cores(df) * _BYTES_PER_CORE
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a small input that is costly per row. A large one is left alone."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if is_small(df) else df
+    return df.repartition(_cores(df), *keys) if is_small(df) else df
+
+
+def pack_small_files(df: DataFrame) -> DataFrame:
+    """Size the tasks of a scan by bytes. Spark gives a task at most 32 files, however small they are."""
+    return df.coalesce(min(max(_cores(df), _largest_input(df) // _BYTES_PER_TASK), _MAX_TASKS))
+
+
+def _cores(df: DataFrame) -> int:
+    return df.sparkSession.sparkContext.defaultParallelism
+
+
+def _largest_input(df: DataFrame) -> int:
+    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
+    return max(_size(inputs.apply(number)) for number in range(inputs.size()))
 
 
 def _size(plan: object) -> int:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from nightbook.functions.amounts import share, total
 from nightbook.functions.text import fold
-from nightbook.operators import models
 from nightbook.operators.joins import join_lookup
+from nightbook.operators.kmeans import KMeans
+from nightbook.operators.naive_bayes import fit_naive_bayes, predict_class
 from nightbook.reports.positions import account_key, active_positions, asset_class, latest_positions
 from nightbook.session import materialize
 
@@ -47,9 +48,9 @@ def cluster_accounts(holdings: DataFrame, clusters: int = 4) -> DataFrame:
     """Each account's latest allocation and the ``cluster_id`` of its peer group, by k-means."""
     shares = allocations(latest_positions(holdings).where("notional > 0"))
     cores = holdings.sparkSession.sparkContext.defaultParallelism
-    shares = materialize(shares.repartition(cores, "account_key"))
-    centres = models.fit_kmeans(shares, "account_key", SHARES, clusters)
-    return models.assign_clusters(shares, SHARES, centres, "cluster_id")
+    shares = materialize(shares.repartition(cores))
+    kmeans = KMeans("account_key", SHARES, clusters)
+    return kmeans.assign(shares, kmeans.fit(shares), "cluster_id")
 
 
 def predict_risk_profiles(accounts: DataFrame, holdings: DataFrame) -> DataFrame:
@@ -69,8 +70,8 @@ def predict_risk_profiles(accounts: DataFrame, holdings: DataFrame) -> DataFrame
     )
     shares = allocations(active_positions(holdings))
     examples = materialize(join_lookup(labelled, shares, ["account_key"], "inner"))
-    model = models.fit_naive_bayes(examples.where("data_split = 'train'"), "recorded_profile", SHARES)
-    predictions = models.predict_class(examples, SHARES, model, "predicted_profile").select(
+    model = fit_naive_bayes(examples.where("data_split = 'train'"), "recorded_profile", SHARES)
+    predictions = predict_class(examples, SHARES, model, "predicted_profile").select(
         "entity_id", "recorded_profile", "data_split", "predicted_profile", "confidence"
     )
     log.info("risk profiles: accuracy on the test accounts is %s", held_out_accuracy(predictions))

@@ -12,7 +12,7 @@ from nightbook.functions.periods import UNITS
 from nightbook.operators import trade_dates
 from nightbook.operators.calendar_index import CalendarIndex
 from nightbook.operators.joins import join_lookup
-from nightbook.operators.trade_dates import NO_ROLL, Calendar, Shift
+from nightbook.operators.trade_dates import NO_ROLL, Calendar
 from nightbook.reports.positions import active_positions
 from nightbook.schemas import AMOUNT, HOME_CALENDAR
 from nightbook.session import materialize
@@ -28,15 +28,17 @@ def period_to_date_change(holdings: DataFrame, calendar: Calendar) -> DataFrame:
         .groupBy("account_key", "as_of_date")
         .agg(to_money(total("notional")).alias("total_value"))
     )
-    shifts = {f"{unit.lower()}_change": Shift(unit, -1, NO_ROLL) for unit in UNITS}
-    dated = trade_dates.shift_dates(values, calendar, F.col("as_of_date"), HOME_CALENDAR, shifts)
-    bases = dated.unpivot(values.columns, list(shifts), "change", "base_date")
+    unit = F.col("unit")
+    per_unit = values.withColumn("unit", F.explode(F.lit(list(UNITS))))
+    bases = trade_dates.trade_date_add(
+        per_unit, calendar, unit, -1, F.col("as_of_date"), HOME_CALENDAR, NO_ROLL, "base_date"
+    )
     earlier = values.toDF("account_key", "base_date", "base_value")
-    difference = to_money(F.col("total_value") - F.col("base_value"))
+    change = to_money(F.col("total_value") - F.col("base_value"))
     return (
         bases.join(earlier, ["account_key", "base_date"], "left")
         .groupBy(values.columns)
-        .agg(*(F.max(F.when(F.col("change") == name, difference)).alias(name) for name in shifts))
+        .agg(*(F.max(F.when(unit == name, change)).alias(f"{name.lower()}_change") for name in UNITS))
     )
 
 

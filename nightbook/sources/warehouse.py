@@ -124,7 +124,7 @@ class Warehouse:
         folders = [name for name in contents["folders"] if wanted is None or _day(name) in wanted]
         parts = [self._read_folders(table, schema, folders)] if folders else []
         if contents["source"]:
-            rows = self.spark.read.schema(schema).parquet(contents["source"]).select(schema.names)
+            rows = self.spark.read.schema(schema).parquet(contents["source"]).to(schema.toNullable())
             replaced = contents["replaced_days"]
             if wanted is not None:
                 rows = rows.where(_on_days(table, wanted.difference(replaced)))
@@ -182,14 +182,16 @@ class Warehouse:
         self._state["sources"][name] = source
 
     def _contents(self, table: Table) -> _Contents:
-        if table.name in self._state["tables"]:
-            return self._state["tables"][table.name]
-        if table.name not in self._unwritten:
-            source = self._state["sources"].get(table.name)
-            schema = self.spark.read.parquet(source).schema if source else table.schema
-            check_schema(table, schema)
-            self._unwritten[table.name] = {**_no_rows(schema), "source": source}
-        return self._unwritten[table.name]
+        # The lock keeps other threads from seeing the writes of an unfinished transaction.
+        with self._lock:
+            if table.name in self._state["tables"]:
+                return self._state["tables"][table.name]
+            if table.name not in self._unwritten:
+                source = self._state["sources"].get(table.name)
+                schema = self.spark.read.parquet(source).schema if source else table.schema
+                check_schema(table, schema)
+                self._unwritten[table.name] = {**_no_rows(schema), "source": source}
+            return self._unwritten[table.name]
 
     def _write(self, table: Table, rows: DataFrame, kept: _Contents, cluster: bool = False) -> DataFrame:
         """Write ``rows`` to a new folder beside the ``kept`` ones."""
@@ -224,7 +226,7 @@ class Warehouse:
             return frame_of(self.spark, [], schema).limit(0)
         home = f"{self.root}/tables/{table.name}"
         reader = self.spark.read.schema(schema).option("basePath", home)
-        return reader.parquet(*(f"{home}/{name}" for name in folders)).select(schema.names)
+        return reader.parquet(*(f"{home}/{name}" for name in folders)).to(schema.toNullable())
 
 
 def days_of(table: Table, rows: DataFrame) -> list[date]:

@@ -10,16 +10,31 @@ from nightbook import plans
 from tests.comparison import assert_matches_sql
 
 
-def plans_with_sql():
+def find_plans():
+    """Each plan by name, with its SQL if it has any."""
     for found in pkgutil.iter_modules(plans.__path__, "nightbook.plans."):
         if found.name.endswith("_sql"):
             statements = vars(importlib.import_module(found.name))
             module = importlib.import_module(found.name.removesuffix("_sql"))
             for name, plan in inspect.getmembers(module, inspect.isfunction):
-                if plan.__module__ == module.__name__ and name.upper() in statements:
-                    yield pytest.param(plan, statements[name.upper()], id=name)
+                if plan.__module__ == module.__name__ and not name.startswith("_"):
+                    yield name, (plan, statements.get(name.upper()))
 
 
-@pytest.mark.parametrize(("plan", "sql"), list(plans_with_sql()))
-def test_plan_matches_its_sql(spark, sample_dir, plan, sql):
+PLANS = dict(find_plans())
+
+
+@pytest.mark.parametrize("name", [name for name, (_, sql) in PLANS.items() if sql])
+def test_plan_matches_its_sql(spark, sample_dir, name):
+    plan, sql = PLANS[name]
     assert_matches_sql(plan(spark, sample_dir), sql, sample_dir)
+
+
+def test_only_estimates_models_and_the_feed_cycle_lack_sql():
+    assert {name for name, (_, sql) in PLANS.items() if not sql} == {
+        "approx_distinct_holdings",
+        "approx_position_quantiles",
+        "cluster_accounts_by_allocation",
+        "predict_risk_profile",
+        "stream_ledger_driven_loads",
+    }
