@@ -26,9 +26,10 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 def join_splitting_hot_keys(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Shuffle join that counts the keys of ``facts`` first and salts only the hot ones.
 
-    The lookup grows by a few thousand rows at most, so it may be as large as ``facts``.
+    The lookup grows by a few thousand rows at most, so it may be as large as ``facts``, and none of
+    its rows is copied more often than it matches.
     """
-    hot = F.broadcast(_hot_keys(facts, keys))
+    hot = F.broadcast(hot_keys(facts, keys))
 
     def with_pieces(side: DataFrame) -> DataFrame:
         matches = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
@@ -47,10 +48,11 @@ def join_salted(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return _join_in_pieces(facts, lookup.hint("merge"), keys, how)
 
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The fewer than ``HOT_PARTS`` hot keys, as ``_hot_<key>``, and the ``_pieces`` each is split into."""
     counts = facts.groupBy(*(F.col(key).alias(f"_hot_{key}") for key in keys)).count()
-    pieces = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * HOT_PARTS)
-    return counts.withColumn("_pieces", pieces).where("_pieces > 1").drop("count")
+    parts = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * HOT_PARTS)
+    return counts.withColumn("_pieces", F.least(parts, "count")).where("_pieces > 1").drop("count")
 
 
 def _join_in_pieces(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

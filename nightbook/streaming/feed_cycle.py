@@ -33,8 +33,8 @@ def stream_feed_cycle(
     2. Complete the loads that others reported as imported, from the rows they staged.
     3. Import the downloaded loads whose file is there. The others wait, since a load's update and
        its file may come in either order.
-    4. Merge those files into their exports and complete their loads. A batch holds only some of
-       an export's files, so they must not be loaded as if they were the whole firm.
+    4. Merge those files into their exports and complete their loads. This takes the place of their
+       feeds' load steps, which would treat the few files of one batch as the whole firm.
     """
     arrivals = updates.unionByName(files, allowMissingColumns=True)
     return start_batches(

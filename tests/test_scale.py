@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightbook.operators.components import connected_components
-from nightbook.operators.joins import join_lookup
+from nightbook.operators.joins import hot_keys, join_lookup
 from nightbook.operators.ordering import total_before, with_successor
 from nightbook.operators.staging import ACCOUNT_STAGING, scrub
 from nightbook.plans import ledger, ledger_sql, portfolio, portfolio_sql, quality, quality_sql, trade_dates
@@ -55,6 +55,11 @@ def test_a_hot_join_key_is_spread_over_tasks(spark, many_tasks, hot_key):
     assert largest_task_share(join_lookup(facts, lookup, ["key"])) < 0.1
 
 
+def test_a_key_is_split_into_no_more_pieces_than_it_has_rows(spark):
+    facts = frame(spark, "key int", [(1,), (1,), (1,), (2,)])
+    assert values(hot_keys(facts, ["key"])) == [(1, 3)]
+
+
 def test_a_hot_key_is_ordered_across_tasks(spark, many_tasks):
     assert largest_task_share(with_successor(half_on_one_key(spark, 7), "next")) < 0.15
 

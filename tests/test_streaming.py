@@ -1,11 +1,14 @@
 """Each stream is stopped and restarted between deliveries that come late, twice or out of order."""
 
+import os
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from nightbook.operators.flatten import ACCOUNT_LAYOUT, HOLDING_LAYOUT
+from nightbook.plans.ledger import stream_ledger_driven_loads
+from nightbook.plans.ledger_sql import APPLY_STATUS_UPDATES, IMPORT_DOWNLOADED_LOADS
 from nightbook.schemas import (
     ACCOUNTS,
     APPLIED_UPDATES,
@@ -42,6 +45,7 @@ from tests.builders import (
     values,
     write_tables,
 )
+from tests.comparison import run_sql
 
 
 def clock():
@@ -225,3 +229,18 @@ def test_the_feed_cycle_takes_updates_and_files_in_either_order(warehouse_with,
     accounts = values(warehouse.read(ACCOUNTS), "entity_id", "account_name", "active")
     assert accounts == [(1, "north", True), (2, "south", True), (3, "new", True)]
     assert values(feed_cycle.work_per_load(warehouse)) == [(1, 2, 1, 1), (2, 2, 2, 2), (3, 1, None, None)]
+
+
+def test_the_feed_cycle_completes_every_load_whose_file_can_be_imported(spark):
+    data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    importable = f"""
+        WITH updated AS ({APPLY_STATUS_UPDATES})
+        SELECT load_id, rows_imported
+        FROM (WITH loads AS (SELECT * FROM updated) SELECT * FROM ({IMPORT_DOWNLOADED_LOADS}))
+        WHERE status_code = 40 ORDER BY load_id"""
+    expected = [
+        (row["load_id"], 50, row["rows_imported"]) for row in run_sql(importable, data_dir).to_pylist()
+    ]
+    imported = stream_ledger_driven_loads(spark, data_dir).where("rows_imported IS NOT NULL")
+    assert expected
+    assert values(imported, "load_id", "status_code", "rows_imported") == expected
