@@ -125,20 +125,20 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
     Columns that the table does not have come last.
     """
-    extra = [name for name in rows.columns if not find_column(schema, name)]
-    rows = apply_defaults(rows, schema)
-    rows = rows.withColumns(
-        {
-            field.name: _converted(field.name, field.dataType)
-            for field in schema
-            if find_column(rows.schema, field.name).dataType != field.dataType
-        }
-    )
+    supplied = {field.name.lower(): field.dataType for field in rows.schema}
+    extra = [field for field in rows.schema if not find_column(schema, field.name)]
+    converted = {
+        field.name: _converted(field.name, field.dataType)
+        for field in schema
+        if supplied.get(field.name.lower(), field.dataType) != field.dataType
+    }
+    rows = apply_defaults(rows, schema).withColumns(converted)
     for field in filter(is_computed, schema):
         rows = rows.withColumn(field.name, F.expr(field.metadata[_FORMULA]).try_cast(field.dataType))
-    not_null = [field.name for field in schema if field.metadata.get(_NOT_NULL)]
-    rows = rows.withColumns({name: _refusing_null(F.col(name), name) for name in not_null})
-    return rows.select(*schema.names, *extra)
+    for field in schema:
+        if field.metadata.get(_NOT_NULL):
+            rows = rows.withColumn(field.name, _refusing_null(F.col(field.name), field.name))
+    return rows.to(StructType(schema.fields + extra).toNullable())
 
 
 def _converted(name: str, dtype: DataType | str) -> Column:

@@ -244,5 +244,7 @@ def _day(folder: str) -> str:
 
 def _on_days(table: Table, days: Collection[str]) -> Column:
     """The range is implied by the list, but for a timestamp only a range reaches the Parquet scan."""
-    day, dates = F.col(table.dated_by).cast("date"), sorted(map(date.fromisoformat, days))
-    return day.between(dates[0], dates[-1]) & day.isin(dates) if dates else F.lit(False)
+    if not days:
+        return F.lit(False)
+    day, dates = f"CAST(`{table.dated_by}` AS DATE)", [f"DATE '{text}'" for text in sorted(days)]
+    return F.expr(f"{day} >= {dates[0]} AND {day} <= {dates[-1]} AND {day} IN ({', '.join(dates)})")
