@@ -1,12 +1,13 @@
 """Session settings and the shared folder for intermediate results."""
 
 import tempfile
-import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightbook.sources.folders import Folder
+from nightbook.sources.folders import TemporaryFolder
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -21,6 +22,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Their results do not depend on the tuning."""
@@ -34,6 +37,22 @@ def set_if_unset(spark: SparkSession, key: str, value: str) -> None:
         spark.conf.set(key, value)
 
 
+@contextmanager
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -43,19 +62,28 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="nightbook-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder inside the shared one. It is removed when the application ends."""
-    folder = Folder(spark, f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}")
-    folder.create_temporary()
+    """Make a new folder inside the shared one. It lasts as long as the enclosing scope or the application."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if scope := _SCOPE.get():
+        scope.callback(folder.release)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block at its end. What reads them must not outlive it."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and read it back.
 

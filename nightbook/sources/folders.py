@@ -43,9 +43,17 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was published by another writer")
 
-    def create_temporary(self) -> None:
-        """Make this folder, which must be new, and have it removed when the application ends."""
+
+class TemporaryFolder(Folder):
+    """A new folder inside ``parent`` that is removed when released, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
         if self.exists():
             raise FileExistsError(self.path)
         self._fs.mkdirs(self._folder)
         self._fs.deleteOnExit(self._folder)
+
+    def release(self) -> None:
+        self._fs.delete(self._folder, True)
+        self._fs.cancelDeleteOnExit(self._folder)
