@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from nightbook.llm.frames import ROW, attach, keyed_texts, row_key, store, store_result, unused_name
 from nightbook.llm.perfect_hash import DigestIndex, build_index, look_up
 from nightbook.operators.joins import join_lookup
-from nightbook.operators.sizing import as_join_side
 
 Digest = Callable[[Column], Column]
 
@@ -106,4 +105,4 @@ def _verdicts(texts: DataFrame, history: DataFrame, index: DigestIndex, digest:
 
 
 def _texts_at(texts: DataFrame, rows: DataFrame) -> DataFrame:
-    return texts.join(as_join_side(rows), ROW).withColumn("text", normalised("text"))
+    return texts.join(rows.hint("merge"), ROW).withColumn("text", normalised("text"))
