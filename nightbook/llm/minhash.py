@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from nightbook.llm import arrays
 from nightbook.llm.arrays import by_chunk, lists_of, offsets_of
 
+_SHINGLES_AT_ONCE = 8192
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -106,6 +108,42 @@ def are_similar(text: Column, other: Column, words: int, percent: int) -> Column
     return compare(text.cast("binary"), other.cast("binary"))
 
 
+def spanning_links(left: pa.Table, right: pa.Table, percent: int) -> pa.Table:
+    """Compare each hashed ``set`` of ``left`` with each of ``right``, and link their ``component``s.
+
+    Gives a ``node`` and ``root`` only for links that join what no earlier link has, so fewer than rows.
+    """
+    sizes, other_sizes = (pc.list_value_length(side["set"]).to_numpy().astype(np.int64) for side in (left, right))
+    shared = _overlaps(left["set"].combine_chunks(), right["set"].combine_chunks())
+    similar = 100 * shared >= percent * (sizes[:, None] + other_sizes - shared)
+    names = np.concatenate([left["component"].to_numpy(), right["component"].to_numpy()])
+    nodes, roots = [], []
+    for row in np.flatnonzero(similar.any(axis=1)):
+        root, *joined = np.union1d(names[row], names[len(left) :][similar[row]]).tolist()
+        names[np.isin(names, joined)] = root
+        nodes += joined
+        roots += [root] * len(joined)
+    return pa.table({"node": pa.array(nodes, pa.int64()), "root": pa.array(roots, pa.int64())})
+
+
+def _overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
+    """The size of every intersection, as a product of tables of which set has which common shingle."""
+    common = pc.unique(left.flatten().filter(pc.is_in(left.flatten(), right.flatten())))
+    cells = [
+        (sets.value_parent_indices().to_numpy(), pc.index_in(sets.flatten(), common).fill_null(-1).to_numpy())
+        for sets in (left, right)
+    ]
+    shared = np.zeros((len(left), len(right)), np.int64)
+    for first in range(0, len(common), _SHINGLES_AT_ONCE):
+        width = min(_SHINGLES_AT_ONCE, len(common) - first)
+        tables = [np.zeros((len(sets), width), np.float32) for sets in (left, right)]
+        for table, (row, column) in zip(tables, cells):
+            chosen = (column >= first) & (column < first + width)
+            table[row[chosen], column[chosen] - first] = 1
+        shared += (tables[0] @ tables[1].T).astype(np.int64)
+    return shared
+
+
 def _hashed_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     """Per text, its distinct shingles as sorted hashes. Padding gives a short text its single shingle."""
     sequence, counts = arrays.split_words(pc.ascii_lower(texts))

@@ -2,24 +2,26 @@
 
 Documents with equal sets are one *node*. Only components are wanted, so the pairs of a bucket are never
 listed. Each node is first compared with the lowest node of its buckets, which joins most groups. Buckets
-that still span several components are then worked off exactly, in rounds that compare ever more of
-their members, but only across components and only where the overlap could still be large enough.
+that still span several components lose the members that share too little with any other component. What
+is left, the borderline cases, is compared exactly in blocks of bounded size, each of which reports only
+enough links to connect what it found.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightbook.llm import minhash
 from nightbook.llm.frames import ROW, attach, keyed_texts, row_key, store, store_result
-from nightbook.llm.minhash import Banding
-from nightbook.operators.components import connected_components
+from nightbook.llm.minhash import Banding, are_similar, shingle_hashes, signature, spanning_links
+from nightbook.operators.components import connected_components, link_by_shared_codes
 from nightbook.operators.joins import join_lookup
 from nightbook.operators.sizing import as_join_side
 
-_FIRST_PARTNERS = 8
-_GROWTH = 16
+# A block holds about this many shingles, and at most about this many nodes.
+_BLOCK_SHINGLES = 2**19
+_BLOCK_NODES = 512
 
 
 def group_near_copies(
@@ -34,7 +36,8 @@ def group_near_copies(
 
     Words are split at ASCII white space, with A to Z lower-cased. A text's set holds its distinct
     shingles, or all its words as one shingle if it has too few. Two texts are linked if they share
-    ``percent`` of their union. No link is false, and one is overlooked with ``banding.miss_probability``.
+    ``percent`` of their union. Every link is confirmed on the full sets, and one is overlooked with at
+    most ``banding.miss_probability``.
     ``component_id`` is the smallest id that links reach, and the rows with that id are ``kept``.
 
     A text that is null or has no words is linked with nothing. Null ids count last: they name a component
@@ -43,15 +46,15 @@ def group_near_copies(
 
     def components() -> DataFrame:
         texts = keyed_texts(docs, id_col, text_col)
-        signed = texts.withColumn("set", minhash.signature(F.col("text"), shingle_words, banding))
+        signed = texts.withColumn("set", signature(F.col("text"), shingle_words, banding))
         signed = store(signed.select(*ROW, "id", "set.*"))
         one = F.min(F.struct(*ROW, "size", "halves")).alias("one")
         nodes = signed.where("size > 0").groupBy("digest").agg(F.min("id").alias("id"), one)
         nodes = store(nodes.select(F.monotonically_increasing_id().alias("node"), "digest", "id", "one.*"))
 
         members = store(_shared_buckets(nodes, banding))
-        wanted = store(nodes.join(members.select("node").distinct(), "node").select(*ROW, "node"))
-        texts = store(texts.join(as_join_side(wanted), ROW).select("node", "text").distinct())
+        wanted = nodes.join(members.select("node").distinct(), "node").select(*ROW, "node")
+        texts = store(texts.join(wanted.hint("merge"), ROW).select("node", "text").distinct())
         roots = _Linker(texts, shingle_words, percent).components(members)
 
         placed = store(_with_component(nodes.select("node", "digest", "id"), roots))
@@ -75,9 +78,9 @@ def _shared_buckets(nodes: DataFrame, banding: Banding) -> DataFrame:
     return members.join(buckets.where("members > 1").drop("members"), "bucket")
 
 
-def _with_component(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+def _with_component(nodes: DataFrame, roots: DataFrame, name: str = "component") -> DataFrame:
     joined = nodes.join(as_join_side(roots), "node", "left")
-    return joined.withColumn("component", F.coalesce("root", "node")).drop("root")
+    return joined.withColumn(name, F.coalesce("root", "node")).drop("root")
 
 
 def _in_open_buckets(members: DataFrame) -> DataFrame:
@@ -101,63 +104,53 @@ class _Linker:
         undecided = store(_in_open_buckets(_with_component(members.drop("lowest"), roots)))
         if undecided.isEmpty():
             return roots
-        undecided = store(self._with_turns(store(self._within_reach(undecided))))
-        done, partners = 0, _FIRST_PARTNERS
-        while not undecided.where(F.col("turn") >= done).isEmpty():
-            links = self._confirm(self._pairs(undecided, F.col("turn").between(done, partners - 1)))
-            if not links.isEmpty():
-                roots = connected_components(roots.unionByName(links))
-                undecided = store(_in_open_buckets(_with_component(undecided, roots)))
-            done, partners = partners, partners * _GROWTH
-        return roots
+        sets = store(self._within_reach(undecided))
+        buckets = store(undecided.join(sets, "node", "semi").select("node", F.col("bucket").alias("code")))
+        clustered = _with_component(sets, connected_components(link_by_shared_codes(buckets)), "cluster")
+        return connected_components(roots.unionByName(_link_in_blocks(clustered, self.percent)))
 
     def _confirm(self, pairs: DataFrame) -> DataFrame:
         others = self.texts.toDF("root", "other")
         both = pairs.join(self.texts.hint("merge"), "node").join(others.hint("merge"), "root")
-        similar = minhash.are_similar(F.col("text"), F.col("other"), self.words, self.percent)
+        similar = are_similar(F.col("text"), F.col("other"), self.words, self.percent)
         return store(both.where(similar).select("node", "root"))
 
-    def _suffices(self, overlap: Column, size: Column, other_size: Column) -> Column:
-        return (100 + self.percent) * overlap >= self.percent * (size + other_size)
-
     def _within_reach(self, members: DataFrame) -> DataFrame:
-        """Keep the members that could link to another component, with their ``size`` and ``shared``.
-
-        ``shared`` counts a node's shingles that occur in any other component, so it bounds every overlap.
-        """
+        """The ``set`` of each member that has enough of its shingles in other components to link to one."""
         nodes = members.select("node", "component").distinct().join(self.texts.hint("merge"), "node")
-        sets = store(nodes.select("node", "component", minhash.shingle_hashes(F.col("text"), self.words).alias("set")))
-        shingles = sets.select("node", "component", F.size("set").alias("size"), F.explode("set").alias("bucket"))
-        counts = _in_open_buckets(shingles).groupBy("node", "size").agg(F.count("*").alias("shared"))
-        counts = counts.withColumn("size", F.col("size").cast("bigint"))
-        return members.join(counts.where(100 * F.col("shared") >= self.percent * F.col("size")), "node")
-
-    def _with_turns(self, members: DataFrame) -> DataFrame:
-        """Mark those outside their bucket's largest component, and deal each member a ``turn`` as partner.
-
-        Every pair across components has such an ``outsider``, so these are enough to start from.
-        """
-        parts = members.groupBy("bucket", "component").agg(F.count("*").alias("members"), F.min("size").alias("size"))
-        buckets = parts.groupBy("bucket").agg(
-            F.max(F.struct("members", "component"))["component"].alias("largest"),
-            F.sum("members").alias("members"),
-            F.min("size").alias("least_size"),
-            F.count("*").alias("components"),
-        )
-        members = members.join(buckets.where("components > 1"), "bucket")
-        return members.where(self._suffices(F.col("shared"), F.col("size"), F.col("least_size"))).select(
-            "bucket",
-            "node",
-            "component",
-            "size",
-            "shared",
-            (F.col("component") != F.col("largest")).alias("outsider"),
-            F.pmod(F.xxhash64("node"), "members").alias("turn"),
-        )
+        sets = store(nodes.select("node", "component", shingle_hashes(F.col("text"), self.words).alias("set")))
+        shingles = sets.select("node", "component", F.explode("set").alias("bucket"))
+        shared = _in_open_buckets(shingles).groupBy("node").count()
+        sized = sets.withColumn("size", F.size("set").cast("bigint")).join(shared, "node")
+        return sized.where(100 * F.col("count") >= self.percent * F.col("size")).drop("count")
 
-    def _pairs(self, members: DataFrame, on_turn: Column) -> DataFrame:
-        partners = members.where(on_turn).select("bucket", F.struct("*").alias("partner"))
-        overlap = F.least("shared", "partner.shared")
-        pairs = members.where("outsider").join(partners, "bucket").where("component <> partner.component")
-        pairs = pairs.where(self._suffices(overlap, F.col("size"), F.col("partner.size")))
-        return pairs.selectExpr("greatest(node, partner.node) AS node", "least(node, partner.node) AS root").distinct()
+
+def _link_in_blocks(nodes: DataFrame, percent: int) -> DataFrame:
+    """Enough links to join the components of each ``cluster``, a group of nodes that buckets connect.
+
+    A cluster is dealt into blocks. Those of its largest component need not meet each other.
+    """
+    nodes = nodes.withColumn("weight", F.greatest("size", F.lit(_BLOCK_SHINGLES // _BLOCK_NODES)))
+    parts = nodes.groupBy("cluster", "component").agg(F.sum("weight").alias("weight"))
+    largest = F.max(F.struct("weight", "component"))
+    clusters = parts.groupBy("cluster").agg(
+        largest["component"].alias("largest"),
+        F.ceil(largest["weight"] / _BLOCK_SHINGLES).alias("inner"),
+        F.ceil((F.sum("weight") - largest["weight"]) / _BLOCK_SHINGLES).alias("outer"),
+    )
+    inner, outer, draw = F.col("inner"), F.col("outer"), F.xxhash64("node")
+    inside = F.col("component") == F.col("largest")
+    dealt = join_lookup(nodes, store(clusters.where(outer > 0)), ["cluster"], "inner").select(
+        "cluster",
+        "component",
+        "set",
+        F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)).alias("block"),
+        F.explode(F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)).alias("meets"),
+    )
+
+    def link(rows: pa.Table) -> pa.Table:
+        block, meets = rows["block"].to_numpy(), rows["meets"].to_numpy()
+        return spanning_links(rows.filter(block <= meets), rows.filter(block >= meets), percent)
+
+    meetings = dealt.groupBy("cluster", F.least("block", "meets"), F.greatest("block", "meets"))
+    return meetings.applyInArrow(link, "node bigint, root bigint")
