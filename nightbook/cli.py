@@ -6,6 +6,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,7 @@ from nightbook.run import Run
 from nightbook.schemas import TABLES
 from nightbook.session import build_session
 from nightbook.sources.folders import Folder
+from nightbook.sources.landing import Landing
 from nightbook.sources.tables import table_path
 from nightbook.sources.warehouse import Warehouse
 
@@ -46,14 +48,34 @@ def _layout(kind: str, fields: Assignments) -> FeedLayout:
     return _LAYOUTS[kind].with_paths(dict(fields))
 
 
-def _import_files(warehouse: Warehouse, run: Run, kind: str, folder: str, field: Assignments = ()) -> None:
+def _landing(warehouse: Warehouse, folder: str, manifest: str) -> Landing:
+    return Landing(folder, warehouse.spark.read.parquet(manifest)) if manifest else Landing(folder)
+
+
+def _import_file(warehouse: Warehouse, run: Run, kind: str, path: str, field: Assignments = ()) -> None:
+    """Stage one JSON file of any name as pending rows."""
+    imports.import_file(warehouse, run, path, _layout(kind, field))
+
+
+def _import_files(
+    warehouse: Warehouse, run: Run, kind: str, folder: str, manifest: str = "", field: Assignments = ()
+) -> None:
     """Stage the new JSON files of a landing folder as pending rows."""
-    imports.import_files(warehouse, run, folder, _layout(kind, field))
+    imports.import_files(warehouse, run, _landing(warehouse, folder, manifest), _layout(kind, field))
 
 
-def _load_files(warehouse: Warehouse, run: Run, kind: str, folder: str, field: Assignments = ()) -> None:
+def _load_files(
+    warehouse: Warehouse, run: Run, kind: str, folder: str, manifest: str = "", field: Assignments = ()
+) -> None:
     """Take the new JSON files of a landing folder through staging into their table."""
-    exports.load_files(warehouse, run, folder, _layout(kind, field))
+    exports.load_files(warehouse, run, _landing(warehouse, folder, manifest), _layout(kind, field))
+
+
+@wraps(calendars.refresh_calendars)
+def _refresh_calendars(warehouse: Warehouse, run: Run, preview: bool = False, **options: Any) -> None:
+    refresh = calendars.refresh_calendars(warehouse, run, preview=preview, **options)
+    if preview:
+        refresh.summary.orderBy("calendar_id").show(refresh.summary.count())
 
 
 def _compact(warehouse: Warehouse, _: Run, name: str, days: Sequence[date] | None = None) -> None:
@@ -71,11 +93,14 @@ _SWITCH = {"action": "store_true"}
 _NUMBER = {"type": int}
 _DATE = {"type": date.fromisoformat}
 _PATHS = {"action": "append", "type": _assignment, "metavar": "NAME=PATH"}
-_FILE_OPTIONS = {"kind": {"choices": list(_LAYOUTS)}, "folder": {}, "--field": _PATHS}
+_FEED_OPTIONS = {"kind": {"choices": list(_LAYOUTS)}, "--field": _PATHS}
+_MANIFEST = {"help": "Parquet table of file_path, file_id and exported_at; by default the names tell"}
+_FILE_OPTIONS = _FEED_OPTIONS | {"folder": {}, "--manifest": _MANIFEST}
 
 # Each command's job and options. An option sets the job's keyword argument of the same name.
 COMMANDS: dict[str, tuple[Callable[..., object], dict[str, dict[str, Any]]]] = {
     "daily-cycle": (daily.run_daily_cycle, {}),
+    "import-file": (_import_file, _FEED_OPTIONS | {"path": {}}),
     "import-files": (_import_files, _FILE_OPTIONS),
     "load-files": (_load_files, _FILE_OPTIONS),
     "load-accounts": (accounts.load_accounts, {"--reactivate": _SWITCH, "--allow-empty": _SWITCH}),
@@ -84,13 +109,14 @@ COMMANDS: dict[str, tuple[Callable[..., object], dict[str, dict[str, Any]]]] = {
     "upsert-holdings": (holdings.upsert_holdings, {}),
     "purge-staging": (staging.purge_staging, {}),
     "refresh-calendars": (
-        calendars.refresh_calendars,
+        _refresh_calendars,
         {
             "--calendar-ids": _NUMBER | {"nargs": "+"},
             "--start": _DATE,
             "--end": _DATE,
             "--zero-date": _DATE,
             "--end-of-week": _NUMBER,
+            "--preview": _SWITCH,
         },
     ),
     "refresh-listed-calendars": (

@@ -27,11 +27,8 @@ def share(part: Column, whole: Column) -> Column:
 
 
 def repeatable_sum(value: Column) -> Column:
-    """The sum of doubles near 1 in fixed point, and so the same in any order.
-
-    Past two billion rows, where that would overflow, it is an ordinary sum.
-    """
-    return F.coalesce(F.try_sum((value * _FIXED_POINT).cast("bigint")) / _FIXED_POINT, F.sum(value))
+    """The sum of doubles near 1 in fixed point, and so the same in any order, for any number of rows."""
+    return F.sum((value * _FIXED_POINT).cast("bigint").cast("decimal(19,0)")).cast("double") / _FIXED_POINT
 
 
 def repeatable_means(values: Sequence[Column]) -> Column:

@@ -7,6 +7,17 @@ from pyspark.sql import functions as F
 _PLAIN_DIGITS = "0." + "#" * 340
 # What an object, an array or a number with an exponent looks like once Spark casts it to text.
 _MAYBE_NOT_VERBATIM = r"\A(?:[{\[]|-?[0-9]+\.(?:0\z|[0-9]+E))"
+# A plain number with more digits than a variant keeps, after any run of other JSON tokens.
+_NEXT_LONG_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?!-?[0-9.]{39,}+(?![eE]))[-0-9][-+.eE0-9]*+)*+)'
+    r"(-?(?:0|[1-9][0-9]*+))(?:(\.[0-9]*[1-9])0*+|\.0++)?(?=\s*+[,\]}])"
+)
+
+
+def quote_long_numbers(json: Column) -> Column:
+    """JSON text in which plain numbers of over 38 digits are strings, so that parsing keeps every digit."""
+    quoted = F.regexp_replace(json, _NEXT_LONG_NUMBER, '$1"$2$3"')
+    return F.when(json.rlike("[0-9.]{39}"), quoted).otherwise(json)
 
 
 def is_nested(value: Column) -> Column:

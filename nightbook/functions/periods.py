@@ -1,9 +1,10 @@
 """Numbering the weeks, months, quarters and years of the civil calendar.
 
-Each function counts how many periods a day's period lies after the one holding ``zero_date``.
+Each function counts how many periods a day's period lies after the one holding ``zero_date``. That
+date and the last weekday may be constants or columns.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,25 +25,30 @@ def unit_number(name: Column) -> Column:
     return translate(fold(name), numbers)
 
 
-def weeks_since(day: Column, zero_date: date = EPOCH, end_of_week: int = SATURDAY) -> Column:
-    """Week number, for weeks whose last day is ``end_of_week`` (1 Sunday to 7 Saturday)."""
+def check_weekday(end_of_week: int) -> None:
     if not SUNDAY <= end_of_week <= SATURDAY:
         raise ValueError(f"end_of_week must be 1 (Sunday) to 7 (Saturday), not {end_of_week}")
-    zero_weekday = zero_date.isoweekday() % 7 + 1
-    end_of_zero_week = zero_date + timedelta(days=(end_of_week - zero_weekday) % 7)
-    return F.ceil(F.datediff(day, F.lit(end_of_zero_week)) / 7).cast("int")
 
 
-def months_since(day: Column, zero_date: date = EPOCH) -> Column:
+def weeks_since(day: Column, zero_date: Column | date = EPOCH, end_of_week: Column | int = SATURDAY) -> Column:
+    """Week number, for weeks whose last day is ``end_of_week`` (1 Sunday to 7 Saturday)."""
+    if not isinstance(end_of_week, Column):
+        check_weekday(end_of_week)
+    zero = F.lit(zero_date)
+    rest_of_zero_week = F.pmod(F.lit(end_of_week) - F.dayofweek(zero), F.lit(7))
+    return F.ceil((F.datediff(day, zero) - rest_of_zero_week) / 7).cast("int")
+
+
+def months_since(day: Column, zero_date: Column | date = EPOCH) -> Column:
     """Month number: 1 February lies one month after 31 January."""
-    return years_since(day, zero_date) * 12 + F.month(day) - zero_date.month
+    return years_since(day, zero_date) * 12 + F.month(day) - F.month(F.lit(zero_date))
 
 
-def quarters_since(day: Column, zero_date: date = EPOCH) -> Column:
+def quarters_since(day: Column, zero_date: Column | date = EPOCH) -> Column:
     """Quarter number."""
-    return years_since(day, zero_date) * 4 + F.quarter(day) - (zero_date.month + 2) // 3
+    return years_since(day, zero_date) * 4 + F.quarter(day) - F.quarter(F.lit(zero_date))
 
 
-def years_since(day: Column, zero_date: date = EPOCH) -> Column:
+def years_since(day: Column, zero_date: Column | date = EPOCH) -> Column:
     """Year number."""
-    return F.year(day) - zero_date.year
+    return F.year(day) - F.year(F.lit(zero_date))

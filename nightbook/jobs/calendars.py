@@ -5,10 +5,9 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightbook.functions.periods import EPOCH, SATURDAY
 from nightbook.jobs.staging import StagingArea
 from nightbook.operators import calendars
 from nightbook.operators.staging import SESSION_STAGING, typed_fields
@@ -23,10 +22,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class CalendarRefresh:
-    """The number of ``sessions_loaded`` per calendar, and the ``refresh_summary`` on request."""
+    """The ``sessions_loaded`` per calendar; on request, the ``refresh_summary`` and the rebuilt ``days``."""
 
     sessions_loaded: dict[int, int]
     summary: DataFrame
+    days: DataFrame
 
 
 def refresh_calendars(
@@ -35,29 +35,40 @@ def refresh_calendars(
     calendar_ids: Collection[int] | None = None,
     start: date | None = None,
     end: date | None = None,
-    zero_date: date = EPOCH,
-    end_of_week: int = SATURDAY,
+    zero_date: date | None = None,
+    end_of_week: int | None = None,
+    preview: bool = False,
 ) -> CalendarRefresh:
     """Lay the pending sessions over the stored calendars and derive their columns again.
 
-    Sessions outside ``start`` to ``end``, or of calendars not in ``calendar_ids``, stay pending.
-    Offsets count from ``zero_date``, and weeks end on ``end_of_week`` (1 Sunday to 7 Saturday).
+    Sessions outside ``start`` to ``end`` stay pending, and so do all of calendars not in
+    ``calendar_ids``. Offsets count from ``zero_date``, and weeks end on ``end_of_week`` (1 Sunday to
+    7 Saturday). A refreshed calendar keeps both until it is given others, and no other calendar
+    changes. With ``preview``, the result is returned and no table is written.
     """
     chosen = F.lit(True) if calendar_ids is None else F.col("calendar_id").isin(list(calendar_ids))
-    day = SESSION_STAGING.typed_key("as_of_date")
-    in_range = F.coalesce(day >= start, F.lit(True)) & F.coalesce(day <= end, F.lit(True))
+
+    def in_range(day: Column) -> Column:
+        return F.coalesce(day >= start, F.lit(True)) & F.coalesce(day <= end, F.lit(True))
+
     with warehouse.transaction():
-        winners = StagingArea(warehouse, SESSION_STAGING, run).settle(chosen & in_range)
-        sessions = materialize(typed_fields(winners.where(chosen), SESSION_STAGING, keep=["_taken"]))
+        area = StagingArea(warehouse, SESSION_STAGING, run)
+        if preview:
+            winners = area.loadable()
+        else:
+            settled = area.settle(chosen & in_range(SESSION_STAGING.typed_date()), among=chosen)
+            winners = typed_fields(settled, SESSION_STAGING)
+        sessions = materialize(winners.where(chosen))
         windows = calendars.clamp_window(sessions, start, end)
         stored = warehouse.read(CALENDAR_DAYS)
-        refreshed = warehouse.overwrite(
-            CALENDAR_DAYS,
-            calendars.refresh_calendar(stored, sessions, windows, run, zero_date, end_of_week),
-        )
-        loaded = dict(sorted(sessions.where("_taken").groupBy("calendar_id").count().collect()))
-    log.info("calendars: sessions loaded per calendar: %s", loaded)
-    return CalendarRefresh(loaded, refresh_summary(stored, refreshed, sessions, windows))
+        refreshed = calendars.refresh_calendar(stored, sessions, windows, run, zero_date, end_of_week)
+        if not preview:
+            refreshed = warehouse.overwrite(CALENDAR_DAYS, refreshed)
+        taken = sessions.where(in_range(F.col("as_of_date")))
+        loaded = dict(sorted(taken.groupBy("calendar_id").count().collect()))
+    log.info("calendars: sessions %s per calendar: %s", "to load" if preview else "loaded", loaded)
+    summary = refresh_summary(stored, refreshed, sessions, windows)
+    return CalendarRefresh(loaded, summary, refreshed.join(windows, "calendar_id", "semi"))
 
 
 def refresh_listed_calendars(

@@ -12,24 +12,41 @@ from pyspark.sql import functions as F
 
 from nightbook.functions.constants import frame_of
 from nightbook.jobs.accounts import load_accounts
+from nightbook.jobs.exports import load_staged_exports
 from nightbook.jobs.holdings import load_holdings
-from nightbook.jobs.imports import stage_documents
+from nightbook.jobs.imports import stage_delivery
 from nightbook.jobs.ledger import record_changes
 from nightbook.jobs.staging import StagingArea
 from nightbook.operators.flatten import ACCOUNT_LAYOUT, HOLDING_LAYOUT, FeedLayout
-from nightbook.operators.joins import join_lookup, join_splitting_hot_keys
+from nightbook.operators.joins import join_lookup
 from nightbook.operators.ledger import open_loads, with_feed
-from nightbook.operators.sizing import as_join_side
-from nightbook.operators.staging import HOLDING_STAGING
+from nightbook.operators.staging import HOLDING_STAGING, is_candidate
 from nightbook.operators.statuses import COMPLETED, DOWNLOADED, ERROR, IMPORTED
 from nightbook.run import Run
-from nightbook.schemas import BIGINT, CALENDAR_DAYS, DATE, FEED_FILES, FEEDS, FILE_LOG, LOADS, struct_of
+from nightbook.schemas import (
+    BIGINT,
+    CALENDAR_DAYS,
+    DATE,
+    FEED_FILES,
+    FEEDS,
+    FILE_LOG,
+    INT,
+    LOADS,
+    TEXT,
+    struct_of,
+)
 from nightbook.session import materialize
+from nightbook.sources.landing import from_table
 from nightbook.sources.warehouse import Warehouse, days_of
 
 # The step names that feeds use.
 IMPORT_STEPS = {"import_accounts": ACCOUNT_LAYOUT, "import_holdings": HOLDING_LAYOUT}
 LOAD_ACCOUNTS, LOAD_HOLDINGS = "load_accounts", "load_holdings"
+_LOAD_STEP_OF = {ACCOUNT_LAYOUT.kind: LOAD_ACCOUNTS, HOLDING_LAYOUT.kind: LOAD_HOLDINGS}
+_NOTHING_TO_LOAD = "Nothing to load"
+_COMPLETIONS = struct_of(
+    load_id=BIGINT, load_step=TEXT, target_date=DATE, rows_processed=BIGINT, status_code=INT, details=TEXT
+)
 
 
 def import_downloaded_loads(
@@ -61,7 +78,7 @@ def _downloaded_loads(warehouse: Warehouse, steps: list[str], only_with_file: bo
     loads = warehouse.read(LOADS).where(F.col("active") & (F.col("status_code") == DOWNLOADED))
     loads = loads.select("load_id", "feed_id", F.col("details").alias("file_path"))
     loads = with_feed(loads, warehouse.read(FEEDS), "import_step")
-    files = warehouse.read(FEED_FILES).select("file_path", "file_id", "received_at")
+    files = warehouse.read(FEED_FILES).select("file_path", "file_id", "exported_at", "received_at")
     how = "inner" if only_with_file else "left"
     return materialize(join_lookup(loads.where(F.col("import_step").isin(steps)), files, ["file_path"], how))
 
@@ -70,26 +87,16 @@ def _stage_files(
     warehouse: Warehouse, run: Run, loads: DataFrame, steps: Mapping[str, FeedLayout]
 ) -> DataFrame:
     """Stage each load's file and return the receipts."""
-    receipts = warehouse.read(FILE_LOG).limit(0)
-    needed = sorted(step for (step,) in loads.select("import_step").distinct().collect())
-    if not needed:
-        return receipts
-    documents = _documents_of(warehouse, loads)
-    for step in needed:
-        of_step = documents.where(F.col("import_step") == step)
-        staged = stage_documents(warehouse, run, of_step, steps[step], order=("file_id", "load_id"))
+    receipts = warehouse.read(FILE_LOG).select(FILE_LOG.schema.names).limit(0)
+    for step in sorted(step for (step,) in loads.select("import_step").distinct().collect()):
+        of_step = loads.where(F.col("import_step") == step)
+        documents = warehouse.read(FEED_FILES, days_of(FEED_FILES, of_step))
+        delivery = from_table(documents, of_step.select("file_id", "load_id", "file_path", "exported_at"))
+        staged = stage_delivery(warehouse, run, delivery, steps[step], order=("file_id", "load_id"))
         receipts = receipts.union(staged.receipts)
     return receipts
 
 
-def _documents_of(warehouse: Warehouse, loads: DataFrame) -> DataFrame:
-    """A copy of its file for each load. Only those files' days are read, and no text is broadcast."""
-    files = warehouse.read(FEED_FILES, days_of(FEED_FILES, loads))
-    named = files.join(as_join_side(loads.select("file_id").distinct()), "file_id", "semi")
-    texts = named.select("file_id", "exported_at", "file_text").hint("merge")
-    return materialize(join_splitting_hot_keys(loads, texts, ["file_id"], "inner"))
-
-
 def complete_imported_loads(warehouse: Warehouse, run: Run) -> DataFrame:
     """Run the load step of every imported load: the accounts once, each holdings date once.
 
@@ -99,23 +106,70 @@ def complete_imported_loads(warehouse: Warehouse, run: Run) -> DataFrame:
     Returns ``load_id``, ``load_step``, ``target_date``, ``rows_processed``, ``status_code`` and
     ``details`` of each load handled.
     """
-    loads, feeds, days = (warehouse.read(table) for table in (LOADS, FEEDS, CALENDAR_DAYS))
-    step = F.col("load_step")
-    waiting = materialize(
-        open_loads(loads, feeds, days, status_code=IMPORTED)
-        .where(step.isin(LOAD_ACCOUNTS, LOAD_HOLDINGS))
-        .select("load_id", "load_step", "load_parameter", "end_date")
-    )
-    outcomes = []
-    for name, run_step in ((LOAD_ACCOUNTS, _run_account_loads), (LOAD_HOLDINGS, _run_holding_loads)):
+    waiting = _waiting_for_load_step(warehouse, warehouse.read(LOADS))
+    outcomes = [frame_of(warehouse.spark, [], _COMPLETIONS)]
+    runs = {LOAD_ACCOUNTS: _run_account_loads, LOAD_HOLDINGS: _run_holding_loads}
+    for name in sorted(name for (name,) in waiting.select("load_step").distinct().collect()):
         with warehouse.transaction():
-            counted = run_step(warehouse, run, waiting.where(step == name))
-            counted = counted.select("load_id", "load_step", "target_date", "rows_processed")
-            failure = F.lit("Nothing to load")
-            outcomes.append(record_outcomes(warehouse, run, counted, "rows_processed", COMPLETED, failure))
+            counted = runs[name](warehouse, run, waiting.where(F.col("load_step") == name))
+            outcomes.append(_record_completions(warehouse, run, counted))
+    return reduce(DataFrame.union, outcomes)
+
+
+def complete_from_exports(warehouse: Warehouse, run: Run, imported: DataFrame) -> DataFrame:
+    """As ``complete_imported_loads``, for loads that ``import_downloaded_loads`` has just ``imported``.
+
+    Each load's file is merged into its export instead of being taken for the whole firm, and its count
+    is that of its own distinct valid records. A holdings load takes only its end date if its feed has a
+    load parameter, and otherwise the latest date in its file. A load without such records becomes an
+    error and changes nothing, and one whose feed has no load step stays imported.
+    """
+    fresh = imported.where(F.col("status_code") == IMPORTED).select("load_id", "import_step")
+    outcomes = [frame_of(warehouse.spark, [], _COMPLETIONS)]
+    if fresh.isEmpty():
+        return outcomes[0]
+    waiting = _waiting_for_load_step(warehouse, warehouse.read(LOADS).join(fresh, "load_id", "semi"))
+    waiting = waiting.join(fresh, "load_id")
+    pairs = {tuple(pair) for pair in waiting.select("import_step", "load_step").distinct().collect()}
+    for import_step, layout in IMPORT_STEPS.items():
+        load_step = _LOAD_STEP_OF[layout.kind]
+        if (import_step, load_step) in pairs:
+            pairs.remove((import_step, load_step))
+            loads = waiting.where((F.col("import_step") == import_step) & (F.col("load_step") == load_step))
+            counted = materialize(_with_own_records(warehouse, run, loads, layout))
+            load_staged_exports(warehouse, run, layout, loads=counted.where(F.isnotnull("rows_processed")))
+            outcomes.append(_record_completions(warehouse, run, counted))
+    if pairs:
+        # These feeds import one kind and load the other, so their step has nothing to do with their file.
+        outcomes.append(complete_imported_loads(warehouse, run))
     return reduce(DataFrame.union, outcomes)
 
 
+def _waiting_for_load_step(warehouse: Warehouse, loads: DataFrame) -> DataFrame:
+    waiting = open_loads(loads, warehouse.read(FEEDS), warehouse.read(CALENDAR_DAYS), status_code=IMPORTED)
+    runnable = waiting.where(F.col("load_step").isin(LOAD_ACCOUNTS, LOAD_HOLDINGS))
+    return materialize(runnable.select("load_id", "load_step", "load_parameter", "end_date"))
+
+
+def _with_own_records(warehouse: Warehouse, run: Run, loads: DataFrame, layout: FeedLayout) -> DataFrame:
+    """Add each load's ``target_date`` and, as ``rows_processed``, the keys that it staged for that date."""
+    spec = layout.staging
+    staged = warehouse.read(spec.table, [run.today]).where(is_candidate(spec, None, run))
+    per_date = staged.groupBy("load_id", spec.typed_date().alias("day")).agg(
+        F.count_distinct(*spec.typed_keys()).alias("keys")
+    )
+    names_date = F.isnotnull("load_parameter") & F.lit(spec is HOLDING_STAGING)
+    usable = F.when(~names_date | (F.col("day") == F.col("end_date")), F.struct("day", "keys"))
+    chosen = loads.join(per_date, "load_id", "left").groupBy(loads.columns).agg(F.max(usable).alias("latest"))
+    target_date = F.when(names_date, F.col("end_date")).otherwise(F.col("latest.day"))
+    return chosen.withColumns({"target_date": target_date, "rows_processed": F.col("latest.keys")})
+
+
+def _record_completions(warehouse: Warehouse, run: Run, counted: DataFrame) -> DataFrame:
+    counted = counted.select("load_id", "load_step", "target_date", "rows_processed")
+    return record_outcomes(warehouse, run, counted, "rows_processed", COMPLETED, F.lit(_NOTHING_TO_LOAD))
+
+
 def _run_account_loads(warehouse: Warehouse, run: Run, loads: DataFrame) -> DataFrame:
     actions = 0 if loads.isEmpty() else load_accounts(warehouse, run)
     return loads.withColumns(

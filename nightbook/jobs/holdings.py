@@ -1,6 +1,7 @@
 """Loading staged holdings. Only the partitions of the loaded dates are read or written."""
 
 import logging
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -89,13 +90,11 @@ def replace_holdings(
     if not dates:
         return []
     expected = previous_close(warehouse.read(CALENDAR_DAYS), run.today)
-    deleted = _rows_per_date(warehouse.read(HOLDINGS, dates))
+    stored = warehouse.read(HOLDINGS, dates).selectExpr("as_of_date", "false AS new")
     written = warehouse.replace_days(HOLDINGS, dates, with_audit_columns(positions, run))
-    inserted = _rows_per_date(written)
-    loads = [
-        DateLoad(day, deleted.get(day, 0), inserted.get(day, 0), expected not in (None, day))
-        for day in dates
-    ]
+    both = stored.union(written.selectExpr("as_of_date", "true")).groupBy("as_of_date", "new")
+    rows = Counter({(day, new): count for day, new, count in both.count().collect()})
+    loads = [DateLoad(day, rows[day, False], rows[day, True], expected not in (None, day)) for day in dates]
     for load in loads:
         log.info("holdings: %s", load)
         if load.warning:
@@ -106,7 +105,3 @@ def replace_holdings(
 def _load_dates(warehouse: Warehouse, run: Run, area: StagingArea, dates: list[date]) -> list[DateLoad]:
     positions = area.take(HOLDING_STAGING.typed_key("as_of_date").isin(dates))
     return replace_holdings(warehouse, run, dates, positions)
-
-
-def _rows_per_date(holdings: DataFrame) -> dict[date, int]:
-    return dict(holdings.groupBy("as_of_date").count().collect())

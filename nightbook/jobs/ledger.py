@@ -1,4 +1,4 @@
-"""Queueing loads and changing their status. Only the ledger's affected dates are rewritten."""
+"""Queueing loads and changing their status. Only the ledger's affected files are rewritten."""
 
 import logging
 from collections.abc import Callable
@@ -16,7 +16,7 @@ from nightbook.operators.ordering import total_before
 from nightbook.run import Run
 from nightbook.schemas import APPLIED_UPDATES, CALENDAR_DAYS, FEEDS, LOADS, STATUS_UPDATES, Table
 from nightbook.session import materialize
-from nightbook.sources.warehouse import Warehouse, days_of
+from nightbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -72,11 +72,12 @@ def log_new_updates(warehouse: Warehouse, update_log: Table, updates: DataFrame)
     """Validate the updates that a log does not have yet, add them to it and return them.
 
     A log is partitioned by the week in which updates were sent. A repeat has the same week as its
-    original, so new updates are compared only with the log of their own few weeks.
+    original, so new updates are compared only with the log of their own few weeks and range of ids.
     """
     sent_week = F.next_day(F.coalesce(F.to_date("sent_at"), F.lit(EPOCH)), "Sunday") - 7
     dated = updates.select(*STATUS_UPDATES.schema.names, sent_week.alias("sent_week"))
-    seen = warehouse.read(update_log, days_of(update_log, dated)).select("update_id")
+    weeks, lowest, highest = dated.agg(F.collect_set("sent_week"), F.min("update_id"), F.max("update_id")).first()
+    seen = warehouse.read(update_log, weeks).select("update_id").where(F.col("update_id").between(lowest, highest))
     new = dated.distinct().join(seen, "update_id", "anti")
     return warehouse.append(update_log, statuses.validate_status_updates(new, warehouse.read(LOADS)))
 
@@ -87,9 +88,12 @@ def record_changes(warehouse: Warehouse, run: Run, changes: DataFrame) -> None:
 
 
 def _rewrite_loads(warehouse: Warehouse, named: DataFrame, change: Callable[[DataFrame], DataFrame]) -> int:
-    """Pass the dates that hold any ``named`` load through ``change``, and count those loads."""
-    found = warehouse.read(LOADS).join(named, "load_id", "semi")
-    per_day = dict(found.groupBy("as_of_date").count().collect())
-    if per_day:
-        warehouse.replace_days(LOADS, per_day, change(warehouse.read(LOADS, per_day)))
-    return sum(per_day.values())
+    """Pass the files that hold any ``named`` load through ``change``, and count those loads."""
+    lowest, highest = named.agg(F.min("load_id"), F.max("load_id")).first()
+    if lowest is None:
+        return 0
+
+    def touched(loads: DataFrame) -> DataFrame:
+        return loads.where(F.col("load_id").between(lowest, highest)).join(named, "load_id", "semi")
+
+    return warehouse.rewrite(LOADS, touched, change).touched

@@ -1,6 +1,7 @@
 """Taking rows out of the staging tables, and enforcing their retention."""
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,7 +13,7 @@ from nightbook.operators.sizing import spread
 from nightbook.operators.staging import ALL_STAGING, StagingSpec
 from nightbook.run import Run
 from nightbook.schemas import LOOKUPS
-from nightbook.sources.warehouse import Warehouse, days_of
+from nightbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -30,24 +31,40 @@ class StagingArea:
         dates = staging.pending_dates(rows, self._spec, self._retention, self._run)
         return sorted(day for (day,) in dates.collect())
 
-    def settle(self, scope: Column, per_export: bool = False) -> DataFrame:
+    def loadable(self) -> DataFrame:
+        """The typed rows that a load could take. Nothing is written."""
+        rows = self._warehouse.read(self._spec.table)
+        return staging.loadable_rows(rows, self._spec, self._retention, self._run)
+
+    def settle(
+        self,
+        scope: Column,
+        per: Sequence[str] = (),
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        among: Column | None = None,
+    ) -> DataFrame:
         """Scrub the table, mark the winners in ``scope`` complete and write it.
 
-        Only days with pending, stale or expired rows are read and rewritten. Returns all winners
-        from the new files, with ``_taken`` true for those in scope, so a load needs no second
-        shuffle. Call it in the transaction that writes the target.
+        Only files with pending, stale or expired rows are rewritten. Rows supersede each other only
+        if they agree in the ``per`` columns, and only ``among`` those that meet that condition.
+        ``prepare`` may add helper columns for these arguments. Returns all winners from the new files,
+        with ``_taken`` true for those in scope, so a load needs no second shuffle. Call it in the
+        transaction that writes the target.
         """
-        warehouse, table, run = self._warehouse, self._spec.table, self._run
+        run = self._run
         unsettled = (
             staging.is_pending()
             | (F.col("row_state") == staging.IN_PROGRESS)
             | staging.is_expired(self._retention, run)
         )
-        days = days_of(table, warehouse.read(table).where(unsettled))
-        rows = spread(warehouse.read(table, days), "row_id")
-        rows = staging.scrub(rows, self._spec, self._retention, run, per_export)
-        rows = rows.withColumn("_taken", staging.is_pending() & scope.eqNullSafe(True))
-        settled = warehouse.replace_days(table, days, staging.mark_complete(rows, run, F.col("_taken")))
+
+        def change(rows: DataFrame) -> DataFrame:
+            rows = prepare(spread(rows, "row_id"))
+            rows = staging.scrub(rows, self._spec, self._retention, run, per, among)
+            rows = rows.withColumn("_taken", staging.is_pending() & scope.eqNullSafe(True))
+            return staging.mark_complete(rows, run, F.col("_taken"))
+
+        settled = self._warehouse.rewrite(self._spec.table, lambda rows: rows.where(unsettled), change).rows
         return settled.where(F.col("_taken") | staging.is_pending())
 
     def take(self, scope: Column | None = None) -> DataFrame:

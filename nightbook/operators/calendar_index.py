@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from nightbook.functions import periods
 from nightbook.operators import calendars
 from nightbook.operators.joins import join_salted
 from nightbook.operators.sizing import spread
@@ -23,11 +24,13 @@ class CalendarIndex:
     broadcast and the joined table is never shuffled. Beyond that they are joined by a salted
     shuffle, because most rows ask about the home calendar and today.
 
-    A day's *number* counts the calendar's trade days, active or not, on or before it.
+    A day's *number* counts the calendar's trade days, active or not, on or before it. Weeks end on
+    Saturday, or with ``own_weeks`` on the day that a refresh has stored for each calendar.
     """
 
-    def __init__(self, days: DataFrame, max_broadcast_days: int = MAX_BROADCAST_DAYS):
-        self.days = days.select("calendar_id", "as_of_date", "trade_day", "active")
+    def __init__(self, days: DataFrame, max_broadcast_days: int = MAX_BROADCAST_DAYS, own_weeks: bool = False):
+        end_of_week = calendars.own_convention(days, "end_of_week") if own_weeks else F.lit(periods.SATURDAY)
+        self.days = days.select(*calendars.DAY_KEY, "trade_day", "active", end_of_week.alias("end_of_week"))
         self._max_broadcast_days = max_broadcast_days
         self._extents: dict[int | None, Row] = {}
 
@@ -57,6 +60,7 @@ class CalendarIndex:
         * ``inside``: whether the day lies within the stored days
         * ``back_date`` and ``back_number``: the latest active trade day on or before it
         * ``forward_date`` and ``forward_number``: the earliest one on or after it
+        * ``end_of_week``: the calendar's last weekday
         """
         stored_day, day = F.col("stored_day"), F.col("as_of_date")
         in_order = Window.partitionBy("calendar_id").orderBy("stored_day")
@@ -72,6 +76,7 @@ class CalendarIndex:
             (has_row & F.col("trade_day")).alias("trade_day"),
             (has_row & F.col("active")).alias("active"),
             day.between(stored_day, F.coalesce("after", stored_day)).alias("inside"),
+            "end_of_week",
         )
         so_far, to_come = calendars.days_so_far(), calendars.days_to_come(include_current=True)
         usable = F.col("trade_day") & F.col("active")
@@ -98,16 +103,21 @@ class CalendarIndex:
 
         For the unit ``DAY`` the period is the day's number, for the others its offset from 1970.
         """
-        derived = calendars.derive_calendar_columns(self.days).withColumn("number", _number())
+        day, in_order = F.col("as_of_date"), Window.partitionBy("calendar_id").orderBy("as_of_date")
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        stored = spread(self.days, "calendar_id").withColumn("last_stored", F.max(day).over(whole))
+        derived = stored.where("trade_day").withColumns({"number": _number(), "next_open": F.lead(day).over(in_order)})
+        week, next_week = (periods.weeks_since(one, end_of_week=F.col("end_of_week")) for one in (day, "next_open"))
+        ends_month = F.coalesce("next_open", "last_stored") > F.last_day(day)
         ended_periods = F.array(
             "number",
-            *(
-                F.when(F.col(flag), F.col(offset))
-                for flag, offset in zip(calendars.END_FLAGS, calendars.OFFSETS[1:])
-            ),
+            F.when(~week.eqNullSafe(next_week), week),
+            F.when(ends_month, periods.months_since(day)),
+            F.when(ends_month & (F.month(day) % 3 == 0), periods.quarters_since(day)),
+            F.when(ends_month & (F.month(day) == 12), periods.years_since(day)),
         ).cast("array<bigint>")
         return (
-            derived.where("trade_day AND active")
+            derived.where("active")
             .select(*calendars.DAY_KEY, F.posexplode(ended_periods).alias("unit", "period"))
             .where(F.isnotnull("period"))
         )

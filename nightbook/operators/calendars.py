@@ -26,6 +26,8 @@ DAY_COLUMNS = [*DAY_KEY, "trade_day", "market_open", "market_close"]
 END_FLAGS = ["week_end", "month_end", "quarter_end", "year_end"]
 OFFSETS = ["day_offset", "week_offset", "month_offset", "quarter_offset", "year_offset"]
 DERIVED_COLUMNS = ["next_bus_day", *END_FLAGS, *OFFSETS]
+# The columns in which a calendar keeps its conventions, with those of a calendar that has none yet.
+DEFAULT_CONVENTIONS = {"zero_date": EPOCH, "end_of_week": SATURDAY}
 
 
 def download_range(today: date, days_back: int = 30, days_forward: int = 730) -> tuple[date, date]:
@@ -123,15 +125,39 @@ def refresh_calendar(
     sessions: DataFrame,
     windows: DataFrame,
     run: Run,
-    zero_date: date = EPOCH,
-    end_of_week: int = SATURDAY,
+    zero_date: date | None = None,
+    end_of_week: int | None = None,
 ) -> DataFrame:
-    """The whole calendar table after a refresh.
+    """The whole calendar table after the calendars with a window are refreshed.
 
-    One new holiday moves every later day offset, so the derived columns are computed afresh.
+    One new holiday moves every later day offset, so their derived columns are computed afresh. A given
+    ``zero_date`` or ``end_of_week`` holds for them from now on; otherwise each keeps its own. All other
+    calendars keep their stored values, and get those of the default conventions where they have none.
     """
+    if end_of_week is not None:
+        periods.check_weekday(end_of_week)
     merged = merge_sessions(stored, sessions, windows, run)
-    return derive_calendar_columns(merged, zero_date, end_of_week)
+    marked = spread(merged.join(windows.select("calendar_id", "window_start"), "calendar_id", "left"), "calendar_id")
+    refreshed, whole = F.isnotnull("window_start"), Window.partitionBy("calendar_id")
+    conventions = {
+        name: F.coalesce(
+            F.when(refreshed, F.lit(given)),
+            F.max(name).over(whole) if name in stored.columns else F.lit(None),
+            F.lit(DEFAULT_CONVENTIONS[name]),
+        )
+        for name, given in {"zero_date": zero_date, "end_of_week": end_of_week}.items()
+    }
+    known = [name for name in DERIVED_COLUMNS if name in stored.columns]
+    marked = marked.withColumns(conventions).withColumn("_kept", F.when(~refreshed, F.struct(*known)))
+    derived = _derive(marked, F.col("zero_date"), F.col("end_of_week"))
+    kept = {name: F.coalesce(F.col("_kept")[name], name) for name in known}
+    return derived.withColumns(kept).drop("window_start", "_kept")
+
+
+def own_convention(days: DataFrame, name: str) -> Column:
+    """Each day's ``zero_date`` or ``end_of_week`` as a refresh has stored it, or else the default."""
+    default = F.lit(DEFAULT_CONVENTIONS[name])
+    return F.coalesce(name, default) if name in days.columns else default
 
 
 def days_so_far() -> WindowSpec:
@@ -169,7 +195,7 @@ def period_end_flags(days: DataFrame) -> DataFrame:
     )
 
 
-def day_offset(days: DataFrame, zero_date: date = EPOCH) -> DataFrame:
+def day_offset(days: DataFrame, zero_date: Column | date = EPOCH) -> DataFrame:
     """Add ``day_offset``: trade days since ``zero_date``. A closed day repeats the last value."""
     until_zero = F.count_if(F.col("trade_day") & (F.col("as_of_date") <= F.lit(zero_date)))
     whole = days_so_far().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -177,7 +203,9 @@ def day_offset(days: DataFrame, zero_date: date = EPOCH) -> DataFrame:
     return days.withColumn("day_offset", offset.cast("int"))
 
 
-def week_offset(days: DataFrame, zero_date: date = EPOCH, end_of_week: int = SATURDAY) -> DataFrame:
+def week_offset(
+    days: DataFrame, zero_date: Column | date = EPOCH, end_of_week: Column | int = SATURDAY
+) -> DataFrame:
     """Add ``week_offset``, for weeks that end on ``end_of_week`` (1 Sunday to 7 Saturday)."""
     weeks = periods.weeks_since(F.col("as_of_date"), zero_date, end_of_week)
     return days.withColumn("week_offset", weeks)
@@ -189,7 +217,7 @@ def week_end_flag(days: DataFrame) -> DataFrame:
     return days.withColumn("week_end", last_open.eqNullSafe(F.col("as_of_date")))
 
 
-def period_offsets(days: DataFrame, zero_date: date = EPOCH) -> DataFrame:
+def period_offsets(days: DataFrame, zero_date: Column | date = EPOCH) -> DataFrame:
     """Add ``month_offset``, ``quarter_offset`` and ``year_offset``."""
     day = F.col("as_of_date")
     return days.withColumns(
@@ -205,9 +233,12 @@ def derive_calendar_columns(
     days: DataFrame, zero_date: date = EPOCH, end_of_week: int = SATURDAY
 ) -> DataFrame:
     """Add or replace all ``DERIVED_COLUMNS``, in one shuffle. ``zero_date`` may be any date."""
+    return _derive(spread(days, "calendar_id"), zero_date, end_of_week)
+
+
+def _derive(days: DataFrame, zero_date: Column | date, end_of_week: Column | int) -> DataFrame:
     derived = (
-        spread(days, "calendar_id")
-        .transform(next_business_day)
+        days.transform(next_business_day)
         .transform(period_end_flags)
         .transform(day_offset, zero_date)
         .transform(week_offset, zero_date, end_of_week)

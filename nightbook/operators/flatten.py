@@ -1,9 +1,11 @@
 """Flattening exported JSON documents into records of text.
 
-A document is parsed once, inside the task that reads it, and cast to a schema declared by its
-``FeedLayout``. The cast is lenient part by part: a misshapen value nulls one field, not the file.
+A document is parsed once, inside the task that reads it, against the schema that its ``FeedLayout``
+declares. Each element of its array of records is kept as a variant and cast on its own. That cast is
+lenient part by part: a misshapen value nulls one field, not the file.
 """
 
+import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 from functools import reduce
@@ -12,12 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
-from nightbook.functions.json_values import scalar_texts
+from nightbook.functions.json_values import quote_long_numbers, scalar_texts
 from nightbook.operators.staging import ACCOUNT_STAGING, HOLDING_STAGING, StagingSpec
-from nightbook.schemas import ACCOUNT_FIELDS, struct_of
+from nightbook.schemas import ACCOUNT_FIELDS, FLAG, TEXT, struct_of
 from nightbook.session import set_if_unset
 
-_END_MARK = "end of the document"
+# Spark's parser stops after the first value. Making it read on to a key that no document can know
+# exposes whatever follows.
+_MARK = f"end_{uuid.uuid4().hex}"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_flawed"}
 
 
 @dataclass(frozen=True)
@@ -89,27 +94,41 @@ HOLDING_LAYOUT = FeedLayout(
 LAYOUTS = (ACCOUNT_LAYOUT, HOLDING_LAYOUT)
 
 
-def parse_documents(documents: DataFrame) -> DataFrame:
-    """Replace ``file_text`` by the variant ``document``, null unless the text is valid JSON."""
+def parse_documents(documents: DataFrame, layout: FeedLayout) -> DataFrame:
+    """Replace ``file_text`` by ``readable``, which is true for valid JSON, and the ``elements`` of its array.
+
+    A document may be of any size that fits a task. One whose array Spark cannot hold, because a single
+    element exceeds the 128 MB of a variant, fails the job: it must not pass for a broken or empty one.
+    """
     # JSON allows a repeated key (the last one counts), but Spark's parser only does when told to.
     set_if_unset(documents.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser stops after the first value. Making it read on to a mark exposes trailing junk.
-    marked = F.try_parse_json(F.concat(F.lit("["), "file_text", F.lit(f',"{_END_MARK}"]')))
-    complete = F.try_variant_get("_marked", "$[1]", "string") == _END_MARK
-    document = F.when(complete, F.try_variant_get("_marked", "$[0]", "variant"))
-    parsed = documents.withColumn("_marked", marked).withColumn("document", document)
-    return parsed.drop("file_text", "_marked")
+    text, path = F.col("file_text"), layout.records_path
+
+    def holding(element_type: DataType) -> StructType:
+        return reduce(lambda inner, key: struct_of(**{key: inner}), path.split(".")[::-1], ArrayType(element_type))
+
+    marked = F.concat(F.lit(f'{{"{_MARK}":['), quote_long_numbers(text), F.lit(f',{{"{_MARK}":true}}]}}'))
+    schema = struct_of(**{_MARK: ArrayType(holding(VariantType()).add(_MARK, FLAG))}, _flawed=TEXT)
+    values = F.col("_parsed")[_MARK]
+    as_declared = F.isnull("_parsed._flawed") & (F.size(values) == 2) & F.get(values, 1)[_MARK]
+    readable = F.when(as_declared, True).otherwise(_is_json(text))
+
+    has_array = _at_path(F.from_json(text, holding(TEXT), _STRICT), path).isNotNull()
+    too_large = F.when(has_array, F.raise_error(f"a document has an element of {path} that is too large to parse"))
+    elements = F.when(F.col("readable"), F.coalesce(_at_path(F.get(values, 0), path), too_large))
+    parsed = documents.withColumn("_parsed", F.from_json(marked, schema, _STRICT)).withColumn("readable", readable)
+    return parsed.withColumn("elements", elements).drop("file_text", "_parsed")
 
 
 def record_count(layout: FeedLayout) -> Column:
-    """The number of records in a parsed ``document``, 0 if it has none or is null."""
+    """The number of records among the ``elements`` of a parsed document."""
     if not layout.parent_fields:
-        return F.zeroifnull(F.array_size(_elements(layout, StructType()))).cast("bigint")
-    parents = _elements(layout, struct_of(children=ArrayType(StructType())))
-    count = F.aggregate(
-        parents["children"], F.lit(0), lambda n, records: n + F.zeroifnull(F.array_size(records))
-    )
-    return F.zeroifnull(count).cast("bigint")
+        return F.zeroifnull(F.array_size("elements")).cast("bigint")
+
+    def children(parent: Column) -> Column:
+        return F.zeroifnull(F.array_size(parent.try_cast(struct_of(children=ArrayType(StructType())))["children"]))
+
+    return F.zeroifnull(F.aggregate("elements", F.lit(0), lambda n, parent: n + children(parent))).cast("bigint")
 
 
 def explode_records(
@@ -117,34 +136,21 @@ def explode_records(
 ) -> DataFrame:
     """One row per record of the parsed documents, cast to ``record_type``.
 
-    Adds ``record``, the layout's position columns and ``record_no``, which counts through the
-    whole document. Nested layouts also add ``parent``. With ``keep_empty``, a document without
-    records gives one row of nulls.
+    Adds ``record`` and the layout's position columns, and for nested layouts ``parent``. With
+    ``keep_empty``, a document or parent without records gives a row whose last position is null.
     """
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    carried = [name for name in parsed.columns if name != "document"]
-    record_no = (F.col("_index") + 1).alias("record_no")
-    if not layout.parent_fields:
-        records = explode(_elements(layout, record_type)).alias("_index", "record")
-        return parsed.select(*carried, records).select(*carried, record_no, "record")
-
-    inherited = _declared_schema(layout.parent_fields.values())
-    parent_type = StructType(inherited.fields + struct_of(children=ArrayType(record_type)).fields)
-
-    def records_of(parent: Column, parent_index: Column) -> Column:
-        return F.transform(
-            parent["children"],
-            lambda record, child_index: F.struct(
-                (parent_index + 1).alias("parent_no"),
-                (child_index + 1).alias("child_no"),
-                parent.dropFields("children").alias("parent"),
-                record.alias("record"),
-            ),
-        )
-
-    nested = F.array_compact(F.transform(_elements(layout, parent_type), records_of))
-    records = explode(F.flatten(nested)).alias("_index", "_entry")
-    return parsed.select(*carried, records).select(*carried, record_no, "_entry.*")
+    positions = layout.position_columns
+    # The outer form, because for the plain one Spark adds a filter that parses each document again.
+    rows = parsed.select("*", F.posexplode_outer("elements").alias(positions[0], "_element"))
+    if layout.parent_fields:
+        parent_type = _declared_schema(layout.parent_fields.values()).add("children", ArrayType(record_type))
+        rows = rows.withColumn("_element", F.col("_element").try_cast(parent_type))
+        rows = rows.withColumn("parent", F.col("_element").dropFields("children"))
+        rows = rows.select("*", F.posexplode_outer("_element.children").alias(positions[1], "record"))
+    else:
+        rows = rows.withColumn("record", F.col("_element").try_cast(record_type))
+    rows = rows.withColumns({name: F.col(name) + 1 for name in positions}).drop("elements", "_element")
+    return rows if keep_empty else rows.where(F.isnotnull(positions[-1]))
 
 
 def flatten(documents: DataFrame, layout: FeedLayout) -> DataFrame:
@@ -152,15 +158,45 @@ def flatten(documents: DataFrame, layout: FeedLayout) -> DataFrame:
 
     The documents' other columns are carried along. A broken document gives no rows.
     """
-    return record_texts(parse_documents(documents), layout)
+    return record_texts(parse_documents(documents, layout), layout).drop("readable")
 
 
 def record_texts(parsed: DataFrame, layout: FeedLayout, keep_empty: bool = False) -> DataFrame:
     """``explode_records`` with a text column for each of the layout's fields."""
-    record_type = _declared_schema(layout.fields.values())
-    records = explode_records(parsed, layout, record_type, keep_empty)
+    return _as_texts(explode_records(parsed, layout, _declared_schema(layout.fields.values()), keep_empty), layout)
+
+
+def numbered_texts(parsed: DataFrame, layout: FeedLayout, tasks: int | None = None) -> DataFrame:
+    """``record_texts`` with a ``_sequence`` that rises by one from each record of a document to the next.
+
+    Every document has at least one row; one that is no record has a null ``_sequence``. With ``tasks``,
+    records are dealt out to that many before their fields are read.
+    """
+    record_type, positions = _declared_schema(layout.fields.values()), layout.position_columns
+    is_record = F.isnotnull(positions[-1])
+    rows = explode_records(parsed, layout, VariantType() if tasks else record_type, keep_empty=True)
+    rows = rows.where(is_record | (F.coalesce(positions[0], F.lit(1)) == 1))
+    # One task explodes a whole document in order, so differences within it are the same in every attempt.
+    rows = rows.withColumn("_sequence", F.monotonically_increasing_id())
+    if tasks:
+        rows = rows.repartition(tasks, "file_path", *positions)
+        rows = rows.withColumn("record", F.col("record").try_cast(record_type))
+    return _as_texts(rows, layout).withColumn("_sequence", F.when(is_record, F.col("_sequence")))
+
+
+def flatten_accounts(documents: DataFrame, paths: Mapping[str, str] | None = None) -> DataFrame:
+    """One row per account of each document; ``paths`` overrides where fields are found."""
+    return flatten(documents, ACCOUNT_LAYOUT.with_paths(paths or {}))
+
+
+def flatten_holdings(documents: DataFrame, paths: Mapping[str, str] | None = None) -> DataFrame:
+    """One row per account and security; an account without securities gives none."""
+    return flatten(documents, HOLDING_LAYOUT.with_paths(paths or {}))
+
+
+def _as_texts(records: DataFrame, layout: FeedLayout) -> DataFrame:
     values = {
-        name: reduce(lambda node, key: node[key], path.split("."), F.col(holder))
+        name: _at_path(F.col(holder), path)
         for holder, paths in (("parent", layout.parent_fields), ("record", layout.fields))
         for name, path in paths.items()
     }
@@ -169,19 +205,19 @@ def record_texts(parsed: DataFrame, layout: FeedLayout, keep_empty: bool = False
     return named.drop("parent", "record", "_texts")
 
 
-def flatten_accounts(documents: DataFrame, paths: Mapping[str, str] | None = None) -> DataFrame:
-    """One row per account of each document; ``paths`` overrides where fields are found."""
-    return flatten(documents, ACCOUNT_LAYOUT.with_paths(paths or {}))
+def _at_path(holder: Column, path: str) -> Column:
+    return reduce(lambda node, key: node[key], path.split("."), holder)
 
 
-def flatten_holdings(documents: DataFrame, paths: Mapping[str, str] | None = None) -> DataFrame:
-    """One row per account and security; an account without securities gives none."""
-    return flatten(documents, HOLDING_LAYOUT.with_paths(paths or {}))
+def _is_json(text: Column) -> Column:
+    """Whether the text is one JSON value of any shape. Nothing else fits both into an array and after a key."""
 
+    def fits(before: str, after: str) -> Column:
+        wrapped = F.concat(F.lit(f'{{"skipped":{before}'), text, F.lit(f'{after},"{_MARK}":true}}'))
+        parsed = F.from_json(wrapped, struct_of(**{_MARK: FLAG}, _flawed=TEXT), _STRICT)
+        return parsed.eqNullSafe(F.struct(F.lit(True).alias(_MARK), F.lit(None).cast(TEXT).alias("_flawed")))
 
-def _elements(layout: FeedLayout, element_type: DataType) -> Column:
-    array = F.try_variant_get("document", f"$.{layout.records_path}", "variant")
-    return array.try_cast(ArrayType(element_type))
+    return fits("[", "]") & fits("", "")
 
 
 def _declared_schema(paths: Collection[str]) -> StructType:

@@ -6,6 +6,7 @@ fixed-point sums, and every random draw is a hash of the row. Only the centres a
 Features are double columns of modest values, such as shares between 0 and 1.
 """
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Sequence
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from nightbook.functions.amounts import repeatable_means, repeatable_sum
 from nightbook.functions.constants import array_of
 
+log = logging.getLogger(__name__)
+
 Centres = list[list[float]]
 
 
@@ -58,6 +61,8 @@ class KMeans:
             if min(costs) >= best_cost * (1 - tolerance):
                 break
             best_cost = min(costs)
+        else:
+            log.warning("k-means: the centres were still improving after %d passes", max_passes)
         return sorted(attempts[costs.index(min(costs))])
 
     def assign(self, points: DataFrame, centres: Centres, output: str) -> DataFrame:

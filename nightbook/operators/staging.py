@@ -65,6 +65,10 @@ class StagingSpec:
             return parse_as(F.col(name), self.fields[name])
         return F.col(name)
 
+    def typed_date(self) -> Column:
+        """The date that a row belongs to; null in a table whose key has none."""
+        return self.typed_key("as_of_date") if "as_of_date" in self.keys else F.lit(None).cast(schemas.DATE)
+
     def typed_keys(self) -> list[Column]:
         return [self.typed_key(name) for name in self.keys]
 
@@ -139,20 +143,24 @@ def reject_bad_keys(staging: DataFrame, spec: StagingSpec, run: Run) -> DataFram
     return _mark_pending(staging, ~spec.has_valid_key(), REJECTED, run)
 
 
-def mark_duplicates(staging: DataFrame, spec: StagingSpec, run: Run, per_export: bool = False) -> DataFrame:
+def mark_duplicates(
+    staging: DataFrame, spec: StagingSpec, run: Run, per: Sequence[str] = (), among: Column | None = None
+) -> DataFrame:
     """Of the pending rows of each typed key, leave only the highest ``row_id`` pending.
 
-    With ``per_export``, each export keeps a row of its own per key: the last of its highest file.
+    With ``per`` columns, such as the export, each of their values keeps a row of its own per key: the
+    last of its highest file. With ``among``, rows that do not meet that condition are left alone.
 
     The winners are aggregated from keys and ids alone and joined back on the unique ``row_id``,
     so the copies of one key never meet in one task.
     """
     keys, winner = spec.typed_keys(), F.max("row_id")
-    if per_export:
-        keys, winner = [*keys, "exported_at"], F.max_by("row_id", F.struct("file_id", "row_id"))
-    winners = staging.where(is_pending()).groupBy(*keys).agg(winner.alias("_winner"))
+    if per:
+        keys, winner = [*keys, *per], F.max_by("row_id", F.struct("file_id", "row_id"))
+    among = F.lit(True) if among is None else among
+    winners = staging.where(is_pending() & among).groupBy(*keys).agg(winner.alias("_winner"))
     compared = staging.join(winners.select("_winner"), F.col("row_id") == F.col("_winner"), "left")
-    return _mark_pending(compared, F.isnull("_winner"), DUPLICATE, run).drop("_winner")
+    return _mark_pending(compared, among & F.isnull("_winner"), DUPLICATE, run).drop("_winner")
 
 
 def mark_complete(staging: DataFrame, run: Run, scope: Column | None = None) -> DataFrame:
@@ -161,7 +169,12 @@ def mark_complete(staging: DataFrame, run: Run, scope: Column | None = None) ->
 
 
 def scrub(
-    staging: DataFrame, spec: StagingSpec, days: int | None, run: Run, per_export: bool = False
+    staging: DataFrame,
+    spec: StagingSpec,
+    days: int | None,
+    run: Run,
+    per: Sequence[str] = (),
+    among: Column | None = None,
 ) -> DataFrame:
     """Leave pending only the rows that may be loaded, one per key; ``days`` is the retention.
 
@@ -169,7 +182,7 @@ def scrub(
     """
     kept = purge_expired(recover_stale(staging), days, run)
     checked = reject_bad_keys(reject_inactive(kept, run), spec, run)
-    return mark_duplicates(checked, spec, run, per_export)
+    return mark_duplicates(checked, spec, run, per, among)
 
 
 def coerce_columns(df: DataFrame, types: Mapping[str, DataType], fail_on_overflow: bool = True) -> DataFrame:
@@ -200,6 +213,11 @@ def loadable_rows(staging: DataFrame, spec: StagingSpec, days: int | None, run:
     return typed_fields(latest_per_key(candidates, spec.typed_keys(), "row_id"), spec)
 
 
+def candidate_rows(staging: DataFrame, spec: StagingSpec, days: int | None, run: Run) -> DataFrame:
+    """``loadable_rows`` and the rows that they supersede. They have the same keys and need no shuffle."""
+    return typed_fields(staging.where(is_candidate(spec, days, run)), spec)
+
+
 def pending_dates(staging: DataFrame, spec: StagingSpec, days: int | None, run: Run) -> DataFrame:
     """Each typed ``as_of_date`` that has rows to load."""
     candidates = staging.where(is_candidate(spec, days, run))

@@ -43,7 +43,8 @@ def trade_date_add(
     """Move ``day`` by trade days, or to the last trade day of another period.
 
     ``unit`` is Day, Week, Month, Quarter or Year, or its initial. A size of 0 with Month is this
-    month's last trade day. Weeks run from Sunday to Saturday.
+    month's last trade day. Weeks run from Sunday to Saturday, unless ``calendar`` is an index
+    with ``own_weeks``.
 
     A closed day is first rolled to the nearest active trade day, back for ``adjust`` -1 and
     forward for 1. With 0 or null it stays, and it then needs an active calendar row. With 0, one
@@ -81,6 +82,16 @@ def shift_to_period_end(
     return trade_date_add(df, calendar, unit, size, day, calendar_id, adjust, output)
 
 
+def month_end_of(
+    df: DataFrame, calendar: Calendar, trade_day: Column, calendar_id: Column | int, output: str
+) -> DataFrame:
+    """The last trade day of the month of an active ``trade_day``, which needs no roll and so one lookup less."""
+    index = CalendarIndex.of(calendar)
+    keys = {"calendar_id": calendar_id, "unit": F.lit(periods.MONTH), "period": periods.months_since(trade_day)}
+    ended = index.attach(df, index.targets, keys, "_end")
+    return ended.withColumn(output, F.col("_end.as_of_date")).drop("_end")
+
+
 def shift_dates(
     df: DataFrame,
     calendar: Calendar,
@@ -124,7 +135,7 @@ def _target_period() -> Column:
     unit, basis = F.col("_unit"), F.col("_basis_date")
     basis_period = (
         F.when(unit == periods.DAY, F.col("_basis_number"))
-        .when(unit == periods.WEEK, periods.weeks_since(basis))
+        .when(unit == periods.WEEK, periods.weeks_since(basis, end_of_week=F.col("_start.end_of_week")))
         .when(unit == periods.MONTH, periods.months_since(basis))
         .when(unit == periods.QUARTER, periods.quarters_since(basis))
         .when(unit == periods.YEAR, periods.years_since(basis))

@@ -1,21 +1,25 @@
 """Building and inspecting the trading calendars."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightbook.functions.periods import WEDNESDAY
+from nightbook.functions.periods import EPOCH, SATURDAY, THURSDAY, WEDNESDAY
 from nightbook.jobs import calendars as jobs
 from nightbook.operators import calendars
 from nightbook.operators.calendars import DAY_COLUMNS, DAY_KEY, DERIVED_COLUMNS
-from nightbook.operators.staging import SESSION_STAGING
-from nightbook.plans.sandbox import DEFAULT_RUN, read_loadable, sandbox
+from nightbook.operators.staging import SESSION_STAGING, candidate_rows, loadable_rows
+from nightbook.plans.sandbox import DEFAULT_RUN, read_loadable, read_staging, sandbox
 from nightbook.reports import calendars as reports
 from nightbook.run import Run
-from nightbook.schemas import CALENDAR_DAYS, FEEDS, LOOKUPS, STG_SESSIONS
+from nightbook.schemas import CALENDAR_DAYS, FEEDS, LOOKUPS, SHIFT_REQUESTS, STG_SESSIONS
 from nightbook.sources.tables import read_table, read_tables, stream_table
 from nightbook.streaming import calendars as streams
 
+# The calendars that are refreshed one by one, each with its zero date and last weekday.
+CONVENTIONS = ((6, date(2020, 1, 1), THURSDAY), (1, date(2000, 1, 3), WEDNESDAY), (9, EPOCH, SATURDAY))
+
 
 def list_calendar_downloads(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The active calendars, each with the date range to download again."""
@@ -74,8 +78,23 @@ def preview_calendar_refresh(
 ) -> DataFrame:
     """The calendars as a refresh with these parameters would leave them. Nothing is written."""
     stored = read_table(spark, data_dir, CALENDAR_DAYS)
-    sessions = read_loadable(spark, data_dir, SESSION_STAGING, run)
-    return reports.preview_refresh(stored, sessions, start, end, zero_date, end_of_week)
+    rows, retention = read_staging(spark, data_dir, SESSION_STAGING)
+    windows = calendars.clamp_window(candidate_rows(rows, SESSION_STAGING, retention, run), start, end)
+    sessions = loadable_rows(rows, SESSION_STAGING, retention, run)
+    return reports.preview_refresh(stored, sessions, windows, zero_date, end_of_week)
+
+
+def keep_calendar_conventions(
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = DEFAULT_RUN,
+    conventions: Sequence[tuple[int, date, int]] = CONVENTIONS,
+) -> DataFrame:
+    """The shift requests, answered after some calendars were refreshed with conventions of their own."""
+    warehouse = sandbox(spark, data_dir, STG_SESSIONS, CALENDAR_DAYS, LOOKUPS)
+    for calendar_id, zero_date, end_of_week in conventions:
+        jobs.refresh_calendars(warehouse, run, [calendar_id], zero_date=zero_date, end_of_week=end_of_week)
+    return reports.shifts_by_own_weeks(read_table(spark, data_dir, SHIFT_REQUESTS), warehouse.read(CALENDAR_DAYS))
 
 
 def calendar_refresh_changes(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

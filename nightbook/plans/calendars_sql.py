@@ -7,6 +7,7 @@ from nightbook.plans.sql_parts import (
     fold,
     integer,
     rebuilt_calendars,
+    shifted,
 )
 
 
@@ -122,3 +123,23 @@ CALENDAR_REFRESH_CHANGES = f"""
     FROM {rebuilt_calendars()} r LEFT JOIN calendar_days c USING (calendar_id, as_of_date)
     WHERE change_kind IS NOT NULL
 """
+
+_REQUEST = "shift_unit", "shift_size", "ref_date", "calendar_id", "adjust"
+
+KEEP_CALENDAR_CONVENTIONS = f"""
+    WITH rebuilt AS (SELECT * FROM {REFRESHED_CALENDARS} WHERE calendar_id IN (1, 6, 9)),
+    own AS (
+        SELECT * FROM (VALUES
+            (6, DATE '2020-01-01', DATE '2019-12-27'), (1, DATE '2000-01-03', DATE '1999-12-30')
+        ) given(calendar_id, zero, week_start)
+        WHERE calendar_id IN (SELECT calendar_id FROM {PENDING_SESSIONS})),
+    all_days AS (
+        SELECT calendar_id, as_of_date, trade_day, active, coalesce(zero, DATE '1970-01-01') AS zero,
+            coalesce(week_start, DATE '1969-12-28') AS week_start
+        FROM (FROM rebuilt UNION ALL BY NAME FROM calendar_days WHERE calendar_id NOT IN (1, 6, 9))
+        LEFT JOIN own USING (calendar_id))
+    SELECT request_id, result_date, week_end, day_offset, week_offset, month_offset
+    FROM {shifted("shift_requests", "result_date", *_REQUEST, "all_days", "{0}.week_start")} r
+    LEFT JOIN {_derived("all_days", "d.zero", "d.week_start")} c
+        ON c.calendar_id = r.calendar_id AND c.as_of_date = result_date
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nightbook.operators.flatten import ACCOUNT_LAYOUT
-from nightbook.reports import account_exports, estimates, identities, portfolio, profiles, series
+from nightbook.reports import account_exports, estimates, identities, portfolio, profiles, returns, series
 from nightbook.schemas import ACCOUNTS, CALENDAR_DAYS, HOLDINGS, STG_ACCOUNTS
 from nightbook.sources.tables import read_documents, read_table, read_tables
 
@@ -43,6 +43,17 @@ def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_exports.account_history(read_documents(spark, data_dir, ACCOUNT_LAYOUT.kind))
 
 
+def holdings_owner_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's holdings, credited to the account, household and advisor that had their number then."""
+    documents = read_documents(spark, data_dir, ACCOUNT_LAYOUT.kind)
+    return account_exports.owners_as_of(read_table(spark, data_dir, HOLDINGS), documents)
+
+
+def monthly_account_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's time-weighted price return per month, and its deepest fall."""
+    return returns.monthly_returns(*read_tables(spark, data_dir, HOLDINGS, CALENDAR_DAYS))
+
+
 def account_export_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that each export adds, brings back or loses, to notice an incomplete export."""
     return account_exports.export_turnover(read_documents(spark, data_dir, ACCOUNT_LAYOUT.kind))

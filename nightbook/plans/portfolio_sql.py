@@ -182,3 +182,44 @@ APPROX_MOST_HELD_SECURITIES = """
     SELECT entity_id, count(*) AS estimated_rows, (sum(count(*)) OVER ())::BIGINT AS total_rows
     FROM holdings WHERE active GROUP BY 1 QUALIFY estimated_rows >= 0.005 * total_rows
 """
+
+HOLDINGS_OWNER_AS_OF = f"""
+    WITH listed AS (SELECT *, {ACCOUNT_KEY} AS account_key, min(exported_at) OVER () AS oldest
+        FROM {EXPORTED_ACCOUNTS}),
+    daily AS (
+        SELECT as_of_date, account_key, count(*) AS position_count, coalesce(sum(notional), 0) AS total_value
+        FROM {POSITIONS} GROUP BY ALL)
+    SELECT d.*, entity_id AS owner_id, relationship, senior_advisor, exported_at,
+        exported_at::DATE > as_of_date AS backdated
+    FROM daily d LEFT JOIN listed l
+        ON l.account_key = d.account_key AND (exported_at::DATE <= as_of_date OR exported_at = oldest)
+    QUALIFY row_number() OVER (
+        PARTITION BY as_of_date, d.account_key ORDER BY exported_at DESC, entity_id DESC) = 1
+"""
+
+MONTHLY_ACCOUNT_RETURNS = f"""
+    WITH held AS (SELECT * FROM {POSITIONS} SEMI JOIN {HOME_TRADE_DAYS} USING (as_of_date)),
+    prices AS (
+        SELECT entity_id, as_of_date, price FROM held WHERE price > 0 GROUP BY 1, 2, 3
+        QUALIFY row_number() OVER (PARTITION BY entity_id, as_of_date ORDER BY count(*) DESC, price) = 1),
+    steps AS (
+        SELECT account_key, as_of_date, sum(notional) AS worth,
+            lead(as_of_date) OVER (PARTITION BY account_key ORDER BY as_of_date) AS end_date
+        FROM held GROUP BY 1, 2 QUALIFY worth > 0 AND end_date IS NOT NULL),
+    factors AS (
+        SELECT account_key, end_date, date_trunc('month', end_date)::DATE AS month_start,
+            1 + coalesce(sum(notional::DOUBLE * (later.price - early.price)::DOUBLE / early.price), 0)
+                / any_value(worth) AS factor
+        FROM steps JOIN held USING (account_key, as_of_date)
+        LEFT JOIN prices early USING (entity_id, as_of_date)
+        LEFT JOIN prices later ON later.entity_id = held.entity_id AND later.as_of_date = end_date
+        GROUP BY 1, 2),
+    grown AS (
+        SELECT *, product(factor) OVER (PARTITION BY account_key, month_start ORDER BY end_date) AS growth
+        FROM factors)
+    SELECT account_key, month_start, count(*) AS step_count, product(factor) AS growth_factor,
+        min(growth / greatest(peak, 1)) AS trough_ratio
+    FROM (SELECT *, max(growth) OVER (PARTITION BY account_key, month_start ORDER BY end_date) AS peak
+          FROM grown)
+    GROUP BY 1, 2
+"""

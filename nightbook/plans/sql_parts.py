@@ -169,9 +169,13 @@ def shifted(
     calendar: str | int = 1,
     adjust: str | int = -1,
     days: str = "calendar_days",
+    week_start: str = "DATE '1899-12-31'",
 ) -> str:
-    """``rows`` with one more column, the shifted date, found by as-of joins and grouping."""
-    week = "floor(({0} - DATE '1899-12-31') / 7)::BIGINT".format
+    """``rows`` with one more column, the shifted date, found by as-of joins and grouping.
+
+    ``week_start`` is any day on which a week begins; ``{0}`` in it stands for the calendar's row.
+    """
+    week = f"floor(({{0}}.as_of_date - {week_start}) / 7)::BIGINT".format
     return f"""(
     WITH numbered AS (
         SELECT calendar_id, as_of_date, trade_day, active,
@@ -182,7 +186,7 @@ def shifted(
     ends AS (
         SELECT calendar_id, 'D' AS unit, n, as_of_date, active FROM numbered WHERE trade_day
         UNION ALL
-        SELECT calendar_id, 'W', {week("as_of_date")}, max(as_of_date), arg_max(active, as_of_date)
+        SELECT calendar_id, 'W', {week("numbered")}, max(as_of_date), arg_max(active, as_of_date)
         FROM numbered WHERE trade_day GROUP BY 1, 2, 3
         UNION ALL
         SELECT calendar_id, 'M', year(as_of_date) * 12 + month(as_of_date), max(as_of_date),
@@ -205,7 +209,7 @@ def shifted(
         AND ends.unit = if(_unit[1] IN ('D', 'W'), _unit[1], 'M')
         AND ends.n = CASE _unit[1]
             WHEN 'D' THEN basis.n + _size + if(_size < 0 AND _adjust = 0 AND NOT basis.trade_day, 1, 0)
-            WHEN 'W' THEN {week("basis.as_of_date")} + _size
+            WHEN 'W' THEN {week("basis")} + _size
             WHEN 'M' THEN year(basis.as_of_date) * 12 + month(basis.as_of_date) + _size
             WHEN 'Q' THEN year(basis.as_of_date) * 12 + (quarter(basis.as_of_date) + _size) * 3
             WHEN 'Y' THEN (year(basis.as_of_date) + _size + 1) * 12 END)"""

@@ -29,8 +29,7 @@ def _marked(rows: str, condition: str, state: str) -> str:
 FLATTEN_ACCOUNTS = f"SELECT file_id, record_no, {', '.join(ACCOUNT_READERS)} FROM {ACCOUNT_TEXTS}"
 
 FLATTEN_HOLDINGS = f"""
-    SELECT file_id, (row_number() OVER (PARTITION BY file_id ORDER BY parent_no, child_no))::INT AS record_no,
-        parent_no, child_no, {", ".join(HOLDING_READERS)}
+    SELECT file_id, parent_no, child_no, {", ".join(HOLDING_READERS)}
     FROM {HOLDING_TEXTS}
 """
 

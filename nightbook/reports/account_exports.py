@@ -6,12 +6,14 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from nightbook.functions.amounts import total
 from nightbook.functions.constants import frame_of
 from nightbook.operators import staging
 from nightbook.operators.flatten import ACCOUNT_LAYOUT, FeedLayout, flatten
 from nightbook.operators.joins import join_lookup
 from nightbook.operators.ordering import latest_per_key
 from nightbook.operators.sizing import spread
+from nightbook.reports.positions import account_key, active_positions
 from nightbook.schemas import TIME, struct_of
 from nightbook.session import materialize
 
@@ -53,6 +55,31 @@ def export_turnover(documents: DataFrame, layout: FeedLayout = ACCOUNT_LAYOUT) -
     return flagged.groupBy("exported_at").agg(F.count("*").alias("account_count"), *counts)
 
 
+def owners_as_of(holdings: DataFrame, documents: DataFrame, layout: FeedLayout = ACCOUNT_LAYOUT) -> DataFrame:
+    """Each account number's positions and value per date, with the account that had the number then.
+
+    The owner comes from the newest export up to that day that lists the number; of several accounts, it
+    is the highest id. A date before all exports takes the oldest one and is marked ``backdated``.
+
+    Positions are totalled first. Totals and listings then share one pass in date order, so the work per
+    number is its dates plus its exports, not their product.
+    """
+    listings = _listings(documents, ["account_number", "relationship", "senior_advisor"], layout)
+    owner = F.struct(F.col("entity_id").alias("owner_id"), "relationship", "senior_advisor", "exported_at")
+    owners = listings.groupBy(account_key(), "exported_at").agg(F.max_by(owner, "entity_id").alias("owner"))
+    is_oldest = F.col("exported_at") == listings.agg(F.min("exported_at")).scalar()
+    day = F.to_date("exported_at")
+    known_from = F.explode(F.when(is_oldest, F.array(F.lit(None), day)).otherwise(F.array(day)))
+    daily = active_positions(holdings).groupBy("as_of_date", "account_key")
+    daily = daily.agg(F.count("*").alias("position_count"), total("notional").alias("total_value"))
+    events = daily.unionByName(owners.withColumn("as_of_date", known_from), allowMissingColumns=True)
+    in_order = Window.partitionBy("account_key").orderBy("as_of_date", F.asc_nulls_last("exported_at"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    owned = events.withColumn("owner", F.last("owner", ignorenulls=True).over(so_far))
+    backdated = (F.to_date("owner.exported_at") > F.col("as_of_date")).alias("backdated")
+    return owned.where(F.isnotnull("position_count")).select(*daily.columns, "owner.*", backdated)
+
+
 def _listings(documents: DataFrame, tracked: Sequence[str], layout: FeedLayout) -> DataFrame:
     """Each account's last record in each export, typed, with the time of the ``next_export``."""
     spec, fields = layout.staging, ["entity_id", *tracked]

@@ -8,22 +8,33 @@ from pyspark.sql import functions as F
 from nightbook.functions.periods import EPOCH, SATURDAY
 from nightbook.functions.times import SECONDS_PER_DAY, seconds_of_day
 from nightbook.operators import calendars
+from nightbook.operators.calendar_index import CalendarIndex
 from nightbook.operators.calendars import DAY_KEY
+from nightbook.operators.trade_dates import trade_date_add
 
 
 def preview_refresh(
     stored: DataFrame,
     sessions: DataFrame,
-    start: date | None = None,
-    end: date | None = None,
+    windows: DataFrame,
     zero_date: date = EPOCH,
     end_of_week: int = SATURDAY,
 ) -> DataFrame:
-    """The calendars that a refresh with these parameters would rebuild, as it would leave them."""
-    rebuilt = calendars.rebuild_days(stored, sessions, calendars.clamp_window(sessions, start, end))
+    """The calendars with a window, as a refresh with these parameters would leave them."""
+    rebuilt = calendars.rebuild_days(stored, sessions, windows)
     return calendars.derive_calendar_columns(rebuilt, zero_date, end_of_week)
 
 
+def shifts_by_own_weeks(requests: DataFrame, refreshed: DataFrame) -> DataFrame:
+    """Answer shift requests by the weeks of each ``refreshed`` calendar, with the stored offsets of the result."""
+    index, calendar_id = CalendarIndex(refreshed, own_weeks=True), F.col("calendar_id")
+    unit, size, day, adjust = map(F.col, ("shift_unit", "shift_size", "ref_date", "adjust"))
+    shifted = trade_date_add(requests, index, unit, size, day, calendar_id, adjust)
+    offsets = refreshed.where("trade_day").select(*DAY_KEY, "week_end", "day_offset", "week_offset", "month_offset")
+    found = index.attach(shifted, offsets, {"calendar_id": calendar_id, "as_of_date": F.col("result_date")}, "_day")
+    return found.select("request_id", "result_date", "_day.*")
+
+
 def refresh_changes(stored: DataFrame, sessions: DataFrame) -> DataFrame:
     """The days that a refresh would leave ``added``, ``closed``, ``opened`` or with new ``hours``."""
     rebuilt = calendars.rebuild_days(stored, sessions, calendars.clamp_window(sessions))

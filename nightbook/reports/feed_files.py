@@ -46,11 +46,11 @@ def audit_files(files: DataFrame, layouts: Sequence[FeedLayout] = LAYOUTS) -> Da
 
 def _audit(files: DataFrame, layout: FeedLayout) -> DataFrame:
     digested = _of_kind(files, layout).withColumn("digest", F.sha2("file_text", 256))
-    parsed = flatten.parse_documents(digested).withColumn("readable", F.isnotnull("document"))
+    parsed, place = flatten.parse_documents(digested, layout), layout.position_columns[-1]
     records = flatten.record_texts(parsed, layout.only(layout.staging.keys), keep_empty=True)
-    bad_key = F.isnotnull("record_no") & ~layout.staging.has_valid_key()
+    bad_key = F.isnotnull(place) & ~layout.staging.has_valid_key()
     return records.groupBy("file_id", "kind", "exported_at", "digest", "readable").agg(
-        F.count("record_no").alias("record_count"), F.count_if(bad_key).alias("bad_key_count")
+        F.count(place).alias("record_count"), F.count_if(bad_key).alias("bad_key_count")
     )
 
 
@@ -64,7 +64,7 @@ def field_drift(files: DataFrame, layouts: Sequence[FeedLayout] = LAYOUTS) -> Da
 
 def _drift(files: DataFrame, layout: FeedLayout) -> DataFrame:
     record_type = struct_of(**{_FIELD_BAG: MapType(TEXT, VariantType())})
-    parsed = flatten.parse_documents(_of_kind(files, layout))
+    parsed = flatten.parse_documents(_of_kind(files, layout), layout)
     entry = F.posexplode_outer(F.col("record")[_FIELD_BAG]).alias("place", "field_key", "value")
     entries = flatten.explode_records(parsed, layout, record_type).select("kind", "exported_at", entry)
     # Every record has exactly one entry in place 0 or null, so these add up to the export's records.
@@ -91,7 +91,7 @@ def reconcile_import_counts(
     That is the count in its load's last accepted update to imported, or else in the ledger itself.
     """
     counted = (
-        flatten.parse_documents(_of_kind(files, layout)).select(
+        flatten.parse_documents(_of_kind(files, layout), layout).select(
             "file_id", "load_id", flatten.record_count(layout).alias("record_count")
         )
         for layout in layouts

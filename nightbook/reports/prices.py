@@ -55,6 +55,11 @@ def stale_price_runs(holdings: DataFrame, calendar: Calendar, min_days: int = 5)
     )
 
 
+def usual_prices(holdings: DataFrame) -> DataFrame:
+    """The most frequent ``price`` of each security and date among the active rows; ties go to the lowest."""
+    return _price_counts(holdings).groupBy("entity_id", "as_of_date").agg(_usual_price().alias("price"))
+
+
 def _price_counts(holdings: DataFrame) -> DataFrame:
     priced = holdings.where(F.col("active") & F.isnotnull("price"))
     return priced.groupBy("as_of_date", "entity_id", "price").count()

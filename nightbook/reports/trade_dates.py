@@ -10,6 +10,7 @@ from nightbook.operators.calendar_index import CalendarIndex
 from nightbook.operators.joins import join_lookup
 from nightbook.operators.ledger import with_feed
 from nightbook.operators.settings import lookup_value
+from nightbook.operators.sizing import as_join_side, fits_broadcast
 from nightbook.operators.sql_functions import register_lookup_value, register_trade_date_add
 from nightbook.operators.trade_dates import ROLL_FORWARD, Calendar, Shift
 from nightbook.schemas import HOLDING_KEY, HOME_CALENDAR
@@ -107,22 +108,24 @@ def settlement_by_month_end(
     buyers = customers.select(F.col("c_custkey").alias("o_custkey"), "c_nationkey")
     price = F.col("o_totalprice")
     placed = orders.select(
-        "o_orderkey",
         "o_custkey",
         F.to_date("o_orderdate").alias("order_date"),
+        F.lit(1).alias("orders"),
         F.when(F.abs(price) < float("inf"), price).alias("value"),
     )
+    totals = F.sum("orders").alias("orders"), total("value").alias("value")
+    if not fits_broadcast(buyers):
+        # This leaves even the busiest customer one row per day to bring to the join.
+        placed = placed.groupBy("o_custkey", "order_date").agg(*totals)
     daily = (
-        join_lookup(placed, buyers, ["o_custkey"], "inner")
+        placed.join(as_join_side(buyers), "o_custkey")
         .groupBy("c_nationkey", "order_date")
-        .agg(F.count("*").alias("orders"), total("value").alias("value"))
+        .agg(*totals)
         .transform(join_lookup, markets, ["c_nationkey"], "inner")
     )
     index, market = CalendarIndex.of(calendar), F.col("calendar_id")
     settled = trade_dates.shift_trade_days(daily, index, lag, F.col("order_date"), market)
-    ended = trade_dates.shift_to_period_end(
-        settled, index, "Month", F.col("result_date"), market, output="month_end_date"
-    )
+    ended = trade_dates.month_end_of(settled, index, F.col("result_date"), market, "month_end_date")
     return (
         ended.where(F.isnotnull("month_end_date"))
         .groupBy("calendar_id", "month_end_date")

@@ -193,7 +193,7 @@ SHIFT_REQUESTS = Table(
 
 # The tables below are made and kept by the jobs themselves.
 
-# One receipt per imported file. Files that are not valid JSON are those with readable false.
+# One receipt per imported file. Where readable is false, problem says why.
 FILE_LOG = Table(
     "file_log",
     struct_of(
@@ -203,6 +203,7 @@ FILE_LOG = Table(
         load_id=BIGINT,
         kind=TEXT,
         readable=FLAG,
+        problem=TEXT,
         record_count=BIGINT,
         imported_at=TIME,
     ),

@@ -14,9 +14,17 @@ class Folder:
         self._folder = self._fs.makeQualified(self._to_path(path))
         self.path: str = self._folder.toString()
 
+    @property
+    def bare_path(self) -> str:
+        """The path without scheme and host."""
+        return self._folder.toUri().getPath()
+
     def exists(self) -> bool:
         return self._fs.exists(self._folder)
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._folder)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries, without hidden ones."""
         if not self.exists():

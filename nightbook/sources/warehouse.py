@@ -16,11 +16,13 @@ import copy
 import json
 import threading
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date
 from functools import reduce
-from typing import Any, TypedDict
+from itertools import count
+from typing import Any, NamedTuple, TypedDict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,15 +37,29 @@ from nightbook.sources.tables import check_schema
 
 # A task writes one file per day that it holds. Beyond this many days, rows are grouped by day first.
 _DAYS_PER_TASK = 8
+# This many additions to a day are merged into one, and so are that many merged ones. The folders of a
+# day, and the times that a row is rewritten, thus grow only with the logarithm of the additions.
+_WRITES_PER_MERGE = 8
+_WRITE = "write="
+# A row's file, from its table's folder on. Spark applies conditions on it before it opens any file.
+_FILE = f"regexp_extract(_metadata.file_path, '.*/({_WRITE}.*)')"
 
 
 class _Contents(TypedDict):
-    """A table: the rows of ``source`` outside ``replaced_days``, plus those in ``folders``."""
+    """A table: the rows of ``source`` outside ``replaced_days``, and of ``folders`` outside ``replaced_files``."""
 
     schema: dict[str, Any]
     source: str | None
     replaced_days: list[str]
     folders: list[str]
+    replaced_files: list[str]
+
+
+class Rewritten(NamedTuple):
+    """The ``rows`` that a rewrite wrote, and how many stored ones it was told were ``touched``."""
+
+    rows: DataFrame
+    touched: int
 
 
 class Warehouse:
@@ -55,11 +71,19 @@ class Warehouse:
     writes its table, as with the settings or the feeds. Without a source, a table starts empty.
 
     Every write returns its rows as read back from their new files. Columns that the table lacks
-    widen it, except those named with a leading underscore, which only the writer gets back.
+    widen it, except those named with a leading underscore, which only the writer gets back. A file
+    holds at most ``rows_per_file``, which bounds what it costs to change one row.
     """
 
-    def __init__(self, spark: SparkSession, root: str, sources: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        sources: Mapping[str, str] | None = None,
+        rows_per_file: int = 1_000_000,
+    ):
         self.spark = spark
+        self._rows_per_file = rows_per_file
         self.root = Folder(spark, root).path
         self._versions = Folder(spark, f"{self.root}/versions")
         published = self._versions.names()
@@ -119,24 +143,44 @@ class Warehouse:
 
     def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
         """The table's rows, or only those of some ``days`` of a dated table."""
-        contents, schema = self._contents(table), self.schema(table)
-        wanted = None if days is None else {day.isoformat() for day in days}
-        folders = [name for name in contents["folders"] if wanted is None or _day(name) in wanted]
-        parts = [self._read_folders(table, schema, folders)] if folders else []
-        if contents["source"]:
-            rows = self.spark.read.schema(schema).parquet(contents["source"]).to(schema.toNullable())
-            replaced = contents["replaced_days"]
-            if wanted is not None:
-                rows = rows.where(_on_days(table, wanted.difference(replaced)))
-            elif replaced:
-                rows = rows.where(~_on_days(table, replaced))
-            parts.append(rows)
-        return reduce(DataFrame.union, parts) if parts else self._read_folders(table, schema, [])
+        return self._read_days(table, days, located=False)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows."""
         with self.transaction():
-            return self._write(table, rows, self._contents(table))
+            return self._add(table, rows, self._contents(table))
+
+    def rewrite(
+        self,
+        table: Table,
+        touched: Callable[[DataFrame], DataFrame],
+        change: Callable[[DataFrame], DataFrame],
+        days: Collection[date] | None = None,
+    ) -> Rewritten:
+        """Replace the files that hold a ``touched`` row by what ``change`` makes of all their rows.
+
+        ``touched`` filters the table, or its ``days``. All other files stay. A source counts as one file
+        per day, or as a single one if the table is not dated.
+        """
+        with self.transaction():
+            contents = self._contents(table)
+            found = touched(self._read_days(table, days, located=True))
+            places = dict(found.groupBy("_place").count().collect())
+            files = {place for place in places if place.startswith(_WRITE)}
+            source_days, folders = places.keys() - files, sorted(set(map(_folder, files)))
+            rows = self._read_folders(table, self.schema(table), folders)
+            rows = rows.where(_among(files)) if files else rows
+
+            replaced = files.union(contents.get("replaced_files", ()))
+            emptied = [name for name in folders if replaced.issuperset(self._files(table, name))]
+            kept = _without({**contents, "replaced_files": sorted(replaced)}, emptied)
+            if source_days and table.dated_by:
+                rows = rows.union(self._read_source(table, source_days))
+                kept["replaced_days"] = sorted(source_days.union(kept["replaced_days"]))
+            elif source_days:
+                rows, kept["source"] = rows.union(self._read_source(table, None)), None
+            many_days = len(source_days.union(map(_day, folders))) > _DAYS_PER_TASK
+            return Rewritten(self._add(table, change(rows), kept, many_days), sum(places.values()))
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace all rows, keeping the table's columns and their rules."""
@@ -152,8 +196,8 @@ class Warehouse:
         """Drop the rows of ``days`` from a dated table, even where ``rows`` has none, and add these."""
         dropped = {day.isoformat() for day in days}
         with self.transaction():
-            kept = self._contents(table).copy()
-            kept["folders"] = [name for name in kept["folders"] if _day(name) not in dropped]
+            contents = self._contents(table)
+            kept = _without(contents, [name for name in contents["folders"] if _day(name) in dropped])
             if kept["source"]:
                 kept["replaced_days"] = sorted(dropped.union(kept["replaced_days"]))
             return self._write(table, rows, kept, cluster=len(dropped) > _DAYS_PER_TASK)
@@ -193,16 +237,32 @@ class Warehouse:
                 self._unwritten[table.name] = {**_no_rows(schema), "source": source}
             return self._unwritten[table.name]
 
-    def _write(self, table: Table, rows: DataFrame, kept: _Contents, cluster: bool = False) -> DataFrame:
+    def _add(self, table: Table, rows: DataFrame, kept: _Contents, cluster: bool = False) -> DataFrame:
+        """Write an addition, and merge it with earlier ones of its day once there are enough."""
+        written = self._write(table, rows, kept, cluster, "m0-")
+        for merges in count():
+            contents, peers = self._contents(table), defaultdict(list)
+            for name in contents["folders"]:
+                if name.startswith(f"{_WRITE}m{merges}-"):
+                    peers[name.partition("/")[2]].append(name)
+            due = [name for names in peers.values() if len(names) >= _WRITES_PER_MERGE for name in names]
+            if not due:
+                return written
+            merged = self._read_current(table, due).hint("rebalance")
+            self._write(table, merged, _without(contents, due), len(due) > _WRITES_PER_MERGE, f"m{merges + 1}-")
+
+    def _write(
+        self, table: Table, rows: DataFrame, kept: _Contents, cluster: bool = False, prefix: str = "w"
+    ) -> DataFrame:
         """Write ``rows`` to a new folder beside the ``kept`` ones."""
         known = StructType.fromJson(kept["schema"])
         rows = conform(rows, known)
         extra = rows.schema.fields[len(known) :]
         schema = StructType(known.fields + [new for new in extra if not new.name.startswith("_")])
-        write = f"write=w{uuid.uuid4().hex}"
+        write = f"{_WRITE}{prefix}{uuid.uuid4().hex}"
         path = f"{self.root}/tables/{table.name}/{write}"
         if table.dated_by is None:
-            rows.write.parquet(path)
+            rows.write.option("maxRecordsPerFile", self._rows_per_file).parquet(path)
             folders = [write]
         else:
             day = table.dated_by
@@ -212,7 +272,7 @@ class Warehouse:
             if cluster:
                 # Rebalancing gives few files per day and still splits a large day over many tasks.
                 rows = spread(rows, day) if is_small(rows) else rows.hint("rebalance", day)
-            rows.write.partitionBy(day).parquet(path)
+            rows.write.option("maxRecordsPerFile", self._rows_per_file).partitionBy(day).parquet(path)
             folders = [f"{write}/{name}" for name in Folder(self.spark, path).names()]
         self._state["tables"][table.name] = {
             **kept,
@@ -221,6 +281,36 @@ class Warehouse:
         }
         return self._read_folders(table, StructType(known.fields + extra), [write] if folders else [])
 
+    def _read_days(self, table: Table, days: Collection[date] | None, located: bool) -> DataFrame:
+        """The rows of ``days``. If ``located``, ``_place`` names each row's file, or its day of the source."""
+        contents = self._contents(table)
+        wanted = None if days is None else {day.isoformat() for day in days}
+        folders = [name for name in contents["folders"] if wanted is None or _day(name) in wanted]
+        parts = [(self._read_current(table, folders), _FILE)] if folders else []
+        if contents["source"]:
+            day = f"STRING(DATE(`{table.dated_by}`))" if table.dated_by else "''"
+            parts.append((self._read_source(table, wanted), day))
+        parts = parts or [(self._read_folders(table, self.schema(table), []), "''")]
+        frames = (rows.withColumn("_place", F.expr(place)) if located else rows for rows, place in parts)
+        return reduce(DataFrame.union, frames)
+
+    def _read_source(self, table: Table, wanted: set[str] | None) -> DataFrame:
+        contents, schema = self._contents(table), self.schema(table)
+        rows = self.spark.read.schema(schema).parquet(contents["source"]).to(schema.toNullable())
+        replaced = contents["replaced_days"]
+        if wanted is not None:
+            return rows.where(_on_days(table, wanted.difference(replaced)))
+        return rows.where(~_on_days(table, replaced)) if replaced else rows
+
+    def _read_current(self, table: Table, folders: list[str]) -> DataFrame:
+        rows = self._read_folders(table, self.schema(table), folders)
+        replaced = [name for name in self._contents(table).get("replaced_files", ()) if _folder(name) in folders]
+        return rows.where(~_among(replaced)) if replaced else rows
+
+    def _files(self, table: Table, folder: str) -> list[str]:
+        names = Folder(self.spark, f"{self.root}/tables/{table.name}/{folder}").names()
+        return [f"{folder}/{name}" for name in names]
+
     def _read_folders(self, table: Table, schema: StructType, folders: list[str]) -> DataFrame:
         if not folders:
             return frame_of(self.spark, [], schema).limit(0)
@@ -235,7 +325,23 @@ def days_of(table: Table, rows: DataFrame) -> list[date]:
 
 
 def _no_rows(schema: StructType) -> _Contents:
-    return {"schema": schema.jsonValue(), "source": None, "replaced_days": [], "folders": []}
+    return {"schema": schema.jsonValue(), "source": None, "replaced_days": [], "folders": [], "replaced_files": []}
+
+
+def _without(contents: _Contents, folders: Collection[str]) -> _Contents:
+    return {
+        **contents,
+        "folders": [name for name in contents["folders"] if name not in folders],
+        "replaced_files": [name for name in contents.get("replaced_files", ()) if _folder(name) not in folders],
+    }
+
+
+def _among(files: Collection[str]) -> Column:
+    return F.expr(f"{_FILE} IN ({', '.join(map(repr, files))})")
+
+
+def _folder(file: str) -> str:
+    return file.rpartition("/")[0]
 
 
 def _day(folder: str) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from nightbook.run import Run
+from nightbook.session import scratch_scope
 from nightbook.sources.warehouse import Warehouse
 
 # Gives the time and user of each batch, such as ``lambda: Run(datetime.now(), "loader")``.
@@ -27,12 +28,13 @@ def start_batches(
     """Start, or resume, the warehouse's stream of that ``name``.
 
     A batch's writes are published together with its number. Spark replays the last batch after a
-    stop, and the number tells whether it must be loaded or was already.
+    stop, and the number tells whether it must be loaded or was already. What a batch sets aside in the
+    shared folder is removed when it ends.
     """
     progress = f"stream {name}"
 
     def load_once(batch: DataFrame, number: int) -> None:
-        with warehouse.transaction():
+        with warehouse.transaction(), scratch_scope():
             if number > warehouse.note(progress, -1):
                 load_batch(batch)
                 warehouse.set_note(progress, number)

@@ -8,9 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nightbook.functions.times import wall_clock
 from nightbook.jobs import feed_steps
-from nightbook.jobs.exports import load_staged_exports
 from nightbook.jobs.ledger import apply_status_updates
-from nightbook.operators.joins import join_lookup
 from nightbook.operators.statuses import COMPLETED, IMPORTED
 from nightbook.run import Run
 from nightbook.schemas import BIGINT, FEED_FILES, LOAD_STEPS, STATUS_UPDATES
@@ -33,8 +31,8 @@ def stream_feed_cycle(
     2. Complete the loads that others reported as imported, from the rows they staged.
     3. Import the downloaded loads whose file is there. The others wait, since a load's update and
        its file may come in either order.
-    4. Merge those files into their exports and complete their loads. This takes the place of their
-       feeds' load steps, which would treat the few files of one batch as the whole firm.
+    4. Run the load steps of those loads, each for its own target date. Their files are merged into
+       their exports, because the few files of one batch are not the whole firm.
     """
     arrivals = updates.unionByName(files, allowMissingColumns=True)
     return start_batches(
@@ -59,23 +57,14 @@ def work_per_load(warehouse: Warehouse) -> DataFrame:
 def _advance(warehouse: Warehouse, run: Run, batch: DataFrame) -> None:
     files = batch.where(F.isnotnull("file_id")).select(FEED_FILES.schema.names)
     updates = batch.where(F.isnotnull("update_id")).select(STATUS_UPDATES.schema.names)
-    warehouse.append(FEED_FILES, files)
-    apply_status_updates(warehouse, run, updates)
+    file_count, update_count = batch.agg(F.count("file_id"), F.count("update_id")).first()
+    if file_count:
+        warehouse.append(FEED_FILES, files)
+    if update_count:
+        apply_status_updates(warehouse, run, updates)
     reported = feed_steps.complete_imported_loads(warehouse, run)
     imported = feed_steps.import_downloaded_loads(warehouse, run, wait_for_files=True)
-    merged = _complete_from_exports(warehouse, run, imported.where(F.col("status_code") == IMPORTED))
+    merged = feed_steps.complete_from_exports(warehouse, run, imported)
     columns = "load_id", "status_code", "details", wall_clock(run.now).alias("recorded_at")
     steps = (outcomes.select(*columns) for outcomes in (reported, imported, merged))
     warehouse.append(LOAD_STEPS, reduce(DataFrame.union, steps))
-
-
-def _complete_from_exports(warehouse: Warehouse, run: Run, loads: DataFrame) -> DataFrame:
-    """Load the staged exports and give each load the number of rows loaded from its file."""
-    per_step = (
-        load_staged_exports(warehouse, run, layout).withColumn("import_step", F.lit(step))
-        for step, layout in feed_steps.IMPORT_STEPS.items()
-    )
-    counted = join_lookup(loads, reduce(DataFrame.union, per_step), ["file_id", "import_step"])
-    return feed_steps.record_outcomes(
-        warehouse, run, counted.fillna({"rows_loaded": 0}), "rows_loaded", COMPLETED, F.lit(None)
-    )

@@ -4,7 +4,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nightbook.jobs.exports import load_files
 from nightbook.operators.flatten import FeedLayout
-from nightbook.sources.landing import stream_json_documents
+from nightbook.sources.landing import Landing
 from nightbook.sources.warehouse import Warehouse
 from nightbook.streaming.batches import Clock, start_batches
 
@@ -12,7 +12,7 @@ from nightbook.streaming.batches import Clock, start_batches
 def incremental_load(
     warehouse: Warehouse,
     clock: Clock,
-    folder: str,
+    folder: str | Landing,
     layout: FeedLayout,
     every: str | None = None,
     files_per_batch: int = 100_000,
@@ -20,12 +20,14 @@ def incremental_load(
     """Take each new file of a landing folder once through staging into its table.
 
     There is no watermark, because no file is too late to count: a late one completes its export,
-    and one from an older export never undoes a newer.
+    and one from an older export never undoes a newer. Empty, broken and unlisted files get a receipt
+    that says so, and stop nothing.
     """
+    landing = Landing(folder) if isinstance(folder, str) else folder
     return start_batches(
         warehouse,
         f"{layout.kind}_files",
-        stream_json_documents(warehouse.spark, folder, files_per_batch),
-        lambda documents: load_files(warehouse, clock(), documents, layout),
+        landing.arrivals(warehouse.spark, files_per_batch),
+        lambda arrived: load_files(warehouse, clock(), landing.batch_of(arrived), layout),
         every,
     )

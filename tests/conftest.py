@@ -2,9 +2,10 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from nightbook import Warehouse, build_session
+from nightbook.schemas import TABLES
 from tests.builders import write_tables
 
 
@@ -25,9 +26,16 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root: str) -> str:
     """A folder with all tables, at a size that has every kind of dirty row."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{data_root}/sf0.01"
 
 
 @pytest.fixture
@@ -41,6 +49,18 @@ def warehouse_with(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
     return make
 
 
+@pytest.fixture
+def plan_on(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., DataFrame]:
+    """Runs a plan on the rows given per table name. All other tables are empty."""
+
+    def run(plan: Callable[[SparkSession, str], DataFrame], **tables: list[dict]) -> DataFrame:
+        folder = tmp_path_factory.mktemp("firm")
+        write_tables(folder, **dict.fromkeys(TABLES, ()) | tables)
+        return plan(spark, str(folder))
+
+    return run
+
+
 @pytest.fixture
 def no_broadcasts(spark: SparkSession) -> Iterator[None]:
     """Treat every table as too large to broadcast."""

@@ -1,5 +1,6 @@
 import pytest
 
+from nightbook import cli
 from nightbook.functions.periods import WEDNESDAY
 from nightbook.jobs.calendars import refresh_calendars, refresh_listed_calendars
 from nightbook.jobs.imports import stage_sessions
@@ -116,3 +117,39 @@ def test_trading_time_runs_past_midnight_and_skips_bad_hours(spark):
     days[2] |= {"market_close": "24:00:00"}
     summary = month_summary(table_of(spark, CALENDAR_DAYS, days))
     assert values(summary, "trade_days", "trading_seconds", "untimed_days") == [(3, 23_400 + 7_200, 1)]
+
+
+@pytest.fixture
+def two_calendars(warehouse_with):
+    days = calendar("2024-01-08", "2024-01-12") + calendar("2024-01-08", "2024-01-12", calendar_id=2)
+    sessions = [session(n, "2024-01-08", calendar_id) for n, calendar_id in enumerate([1, 1, 2, 2])]
+    return warehouse_with(calendar_days=days, stg_sessions=sessions)
+
+
+def test_each_calendar_keeps_its_own_week_and_zero_date(spark, two_calendars):
+    def week_ends():
+        days = reopened(two_calendars).read(CALENDAR_DAYS).where("week_end")
+        return values(days.selectExpr("calendar_id", "day(as_of_date) AS day", "day_offset", "modified_by"))
+
+    refresh_calendars(two_calendars, RUN, [2], zero_date=day("2024-01-10"), end_of_week=WEDNESDAY)
+    assert week_ends() == [(1, 12, 5, "earlier"), (2, 10, 0, "loader"), (2, 12, 2, "loader")]
+    states = values(two_calendars.read(STG_SESSIONS), "row_id", "row_state")
+    assert states == [(0, None), (1, None), (2, "D"), (3, "C")]
+
+    download = frame(spark, "calendar_id bigint, as_of_date date", [(2, day("2024-01-15"))])
+    stage_sessions(two_calendars, RUN, download.selectExpr("*", "'' AS market_open", "'' AS market_close"))
+    refresh_calendars(two_calendars, RUN)
+    assert week_ends() == [(1, 12, 5, "loader"), (2, 10, 0, "loader"), (2, 15, 3, "loader")]
+
+
+def test_a_preview_gives_the_rebuilt_calendar_and_writes_nothing(two_calendars, capsys):
+    version = two_calendars.version
+    preview = refresh_calendars(two_calendars, RUN, [2], end_of_week=WEDNESDAY, preview=True)
+    arguments = ["--warehouse", two_calendars.root, "--now", RUN.now.isoformat()]
+    cli.main([*arguments, "refresh-calendars", "--preview"], two_calendars.spark)
+    assert "sessions_loaded" in capsys.readouterr().out
+    assert reopened(two_calendars).version == version and two_calendars.unused_folders() == []
+
+    refreshed = refresh_calendars(two_calendars, RUN, [2], end_of_week=WEDNESDAY)
+    assert preview.sessions_loaded == refreshed.sessions_loaded == {2: 1}
+    assert values(preview.days, *refreshed.days.columns) == values(refreshed.days)

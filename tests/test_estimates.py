@@ -1,6 +1,5 @@
 """Sketches and learned models, held to their error bounds against exact answers."""
 
-import os
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
@@ -98,8 +97,8 @@ def test_fewer_allocations_than_clusters(spark):
     assert profiles.cluster_accounts(rows.limit(0)).isEmpty()
 
 
-def test_risk_profiles_beat_guessing_the_commonest(spark):
-    predictions = portfolio.predict_risk_profile(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.1")
+def test_risk_profiles_beat_guessing_the_commonest(spark, data_root):
+    predictions = portfolio.predict_risk_profile(spark, f"{data_root}/sf0.1")
     rows = predictions.collect()
     recorded = {
         split: Counter(row.recorded_profile for row in rows if row.data_split == split)

@@ -4,14 +4,16 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from nightbook.jobs.exports import load_files, load_staged_exports
-from nightbook.jobs.imports import import_files
+from nightbook.jobs.imports import UnreadableFile, import_file, import_files
 from nightbook.operators import flatten
 from nightbook.operators.flatten import ACCOUNT_LAYOUT, HOLDING_LAYOUT
 from nightbook.reports.feed_files import audit_files, field_drift
 from nightbook.schemas import ACCOUNTS, FEED_FILES, FILE_LOG, HOLDINGS, STG_ACCOUNTS, STG_HOLDINGS
-from nightbook.sources.landing import read_json_documents
+from nightbook.sources.landing import Landing, NamePattern, read_json_documents
+from nightbook.streaming.files import incremental_load
 from tests.builders import (
     EARLIER,
     RUN,
@@ -20,6 +22,7 @@ from tests.builders import (
     holding,
     holding_document,
     land,
+    physical_plan,
     reopened,
     staged_holding,
     table_of,
@@ -46,6 +49,10 @@ def test_values_are_staged_as_plain_text(spark):
         "-2.5E-9": "-0.0000000025",
         "1.5e25": "15000000000000000000000000",
         "77777777777777777777777": "77777777777777777777777",
+        "1234567890" * 5: "1234567890" * 5,
+        "-0." + "1234567890" * 5: "-0." + "1234567890" * 4 + "123456789",
+        "1" * 40 + ".000": "1" * 40,
+        f'"a, {"7" * 45}, b"': f"a, {'7' * 45}, b",
         "true": "true",
         "null": None,
         "[1]": None,
@@ -67,9 +74,10 @@ def test_misshapen_elements_are_still_records(spark):
 def test_childless_accounts_give_no_positions_but_keep_their_number(spark):
     childless = [{"name": "A"}, {"children": None}, {"children": []}, {"children": {"entity_id": 1}}, None]
     files = files_of(spark, [document(*childless, {"name": 77, "children": [{"entity_id": 8}, None]})])
-    shown = "parent_no", "child_no", "record_no", "account_number", "entity_id"
-    assert values(flatten.flatten_holdings(files), *shown) == [(6, 1, 1, "77", "8"), (6, 2, 2, "77", None)]
-    assert flatten.parse_documents(files).select(flatten.record_count(HOLDING_LAYOUT)).first()[0] == 2
+    shown = "parent_no", "child_no", "account_number", "entity_id"
+    assert values(flatten.flatten_holdings(files), *shown) == [(6, 1, "77", "8"), (6, 2, "77", None)]
+    parsed = flatten.parse_documents(files, HOLDING_LAYOUT)
+    assert parsed.select(flatten.record_count(HOLDING_LAYOUT)).first()[0] == 2
 
 
 def test_a_firm_can_name_its_own_keys(spark):
@@ -90,10 +98,16 @@ def test_audit_tells_broken_empty_and_repeated_files_apart(spark):
         good + " junk",
         good + good,
         good + "]",
+        good + ", 5",
+        good + ', "key": 5',
+        good + ',"end of the document"] junk',
+        good + '], "key": [5',
+        good.replace("1", "0" + "1" * 40),
         "{'a': 1}",
         "[NaN]",
     ]
-    empty = ["null", "[]", '{"errors": []}', document()]
+    empty = ["null", "[]", "5", f"[{good}]", '{"errors": []}', '{"data": 1}', document().replace("[]", "{}")]
+    empty.append(document())
     audit = values(audit_files(files_of(spark, [good, good, *broken, None, *empty])))
     expected = [("ok", 2, 1, None), ("ok", 2, 1, 0)]
     expected += [("unreadable", 0, 0, None)] * (len(broken) + 1) + [("no_records", 0, 0, None)] * len(empty)
@@ -108,12 +122,94 @@ def test_drift_counts_missing_null_and_nested_fields(spark):
 
 def test_file_names_give_the_export_time_and_the_id(spark, tmp_path):
     (tmp_path / "20240310T023015000007_12.json").write_text("{\n}")
-    (tmp_path / "still-arriving.tmp").write_text("{")
-    documents = read_json_documents(spark, str(tmp_path))
-    assert values(documents.drop("file_path")) == [(12, datetime(2024, 3, 10, 2, 30, 15, 7), "{\n}")]
-    (tmp_path / "export.json").write_text("{}")
-    with pytest.raises(PySparkException, match="export.json"):
-        read_json_documents(spark, str(tmp_path)).collect()
+    (tmp_path / "FirmHoldings_20230109.json").write_text("[]")
+    (tmp_path / ".still-arriving").write_text("{")
+    documents = read_json_documents(spark, str(tmp_path)).select("file_id", "exported_at", "file_text")
+    assert values(documents) == [(None, None, None), (12, datetime(2024, 3, 10, 2, 30, 15, 7), "{\n}")]
+    by_day = Landing(str(tmp_path), NamePattern(r"Holdings_([0-9]{8})", id_group=1))
+    assert values(read_json_documents(spark, by_day).dropna(), "file_id", "exported_at", "file_text") == [
+        (20230109, datetime(2023, 1, 9), "[]")
+    ]
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_empty_and_stray_files_are_reported_and_stop_nothing(spark, warehouse_with, tmp_path, streamed):
+    warehouse, good = warehouse_with(), "run 17/{north} [50%] +é*.json"
+    (tmp_path / "run 17").mkdir()
+    for name, text in {good: account_document(north=1), "empty.json": "", "stray.txt": "made up"}.items():
+        (tmp_path / name).write_text(text)
+
+    def receipts_with(*listed):
+        rows = [{"file_id": n, "file_path": path, "exported_at": EARLIER} for n, path in enumerate(listed)]
+        landing = Landing(str(tmp_path), table_of(spark, FEED_FILES, rows))
+        if streamed:
+            incremental_load(warehouse, lambda: RUN, landing, ACCOUNT_LAYOUT).awaitTermination()
+        else:
+            load_files(warehouse, RUN, landing, ACCOUNT_LAYOUT)
+        return values(warehouse.read(FILE_LOG), "file_path", "problem")
+
+    first = [("empty.json", "empty"), (good, None), ("stray.txt", "unlisted")]
+    assert receipts_with(good, "empty.json") == first
+    (tmp_path / "today.json").write_text("")
+    assert receipts_with(good, "empty.json", "today.json") == [*first, ("today.json", "empty")]
+    assert values(warehouse.read(STG_ACCOUNTS), "source_file", "row_state") == [(good, "C")]
+
+
+def test_one_file_is_imported_by_its_path_or_not_at_all(warehouse_with, tmp_path):
+    warehouse, path = warehouse_with(), tmp_path / "FirmHoldings_20230109.json"
+    with pytest.raises(FileNotFoundError):
+        import_file(warehouse, RUN, str(path), HOLDING_LAYOUT)
+    for text, problem in {"": "empty", '{"data": ': "not valid JSON"}.items():
+        path.write_text(text)
+        with pytest.raises(UnreadableFile, match=problem):
+            import_file(warehouse, RUN, str(path), HOLDING_LAYOUT)
+    assert warehouse.version == 0
+    path.write_text(holding_document("A", "2023-01-09", {7: 1, 3: 1}))
+    assert import_file(warehouse, RUN, str(path), HOLDING_LAYOUT).rows_staged == 2
+    staged = values(warehouse.read(STG_HOLDINGS), "row_id", "entity_id", "source_file", "row_state")
+    assert staged == [(1, "7", str(path), None), (2, "3", str(path), None)]
+
+
+def test_a_file_of_over_128_mb_is_loaded_whole_by_several_tasks(spark, warehouse_with, tmp_path):
+    warehouse = warehouse_with(accounts=[{"entity_id": 13_999}])
+    accounts = ({"entity_id": n, "columns": {"note": "n" * 10_000}} for n in range(14_000))
+    land(tmp_path, 5, 1, document(*accounts))
+    assert next(tmp_path.iterdir()).stat().st_size > 2**27
+
+    imported = load_files(warehouse, RUN, str(tmp_path), ACCOUNT_LAYOUT)
+
+    assert (imported.rows_staged, imported.unreadable_files) == (14_000, 0)
+    assert imported.rows.where("row_id = entity_id + 1 AND row_id = record_no").count() == 14_000
+    assert len(imported.rows.inputFiles()) > 1
+    assert warehouse.read(ACCOUNTS).where("active").count() == 14_000
+    files = spark.read.format("binaryFile").load(str(tmp_path))
+    files = files.selectExpr("1 AS file_id", "'accounts' AS kind", "0 AS exported_at", "STRING(content) AS file_text")
+    assert values(audit_files(files), "verdict", "record_count") == [("ok", 14_000)]
+
+
+def test_an_element_that_spark_cannot_hold_fails_instead_of_passing_for_broken(warehouse_with, tmp_path):
+    land(tmp_path, 5, 1, document({"entity_id": 1, "notes": ["n" * 2**20] * 130}))
+    with pytest.raises(PySparkException, match="too large to parse"):
+        import_files(warehouse_with(), RUN, str(tmp_path), ACCOUNT_LAYOUT)
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_an_import_reads_and_parses_only_new_files_and_shuffles_no_text(warehouse_with, tmp_path, monkeypatch):
+    warehouse, written, parquet = warehouse_with(), [], DataFrameWriter.parquet
+    land(tmp_path, 5, 1, holding_document("A", "2024-02-05", {1: 1}))
+    import_files(warehouse, RUN, str(tmp_path), HOLDING_LAYOUT)
+    land(tmp_path, 5, 2, holding_document("B", "2024-02-05", {1: 1}))
+
+    def record(writer, *arguments):
+        written.append(writer._df)
+        parquet(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    assert import_files(warehouse, RUN, str(tmp_path), HOLDING_LAYOUT).rows_staged == 1
+    (reading,) = (df for df in written if "binaryFile" in physical_plan(df))
+    assert [name.rpartition("_")[2] for name in reading.inputFiles()] == ["2.json"]
+    assert "Exchange" not in physical_plan(reading)
+    assert physical_plan(reading).count("regexp_replace") == 1
 
 
 def test_an_import_appends_each_file_once_with_rising_ids(warehouse_with, tmp_path, caplog):

@@ -52,7 +52,7 @@ def test_decimals(spark):
     assert_reads(spark, lambda text: parsing.to_decimal(text, MONEY), cases)
 
 
-@settings(max_examples=8, deadline=None, database=None, derandomize=True)
+@settings(max_examples=8, deadline=None, derandomize=True)
 @given(st.lists(st.floats(-9e17, 9e17) | st.integers(2**53, 9 * 10**17), min_size=60, max_size=100))
 def test_a_decimal_is_the_shortest_form_of_the_nearest_double(spark, numbers):
     exact = Context(prec=60, rounding=ROUND_HALF_UP)

@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from nightbook.jobs.accounts import load_accounts
 from nightbook.jobs.holdings import DateLoad, backfill_holdings, load_holdings, upsert_holdings
 from nightbook.operators.merge import replace_date
+from nightbook.reports.staging import holdings_progress
 from nightbook.schemas import ACCOUNTS, HOLDINGS, STG_ACCOUNTS, STG_HOLDINGS
 from tests.builders import RUN, calendar, day, holding, reopened, staged_holding, table_of, values
 
@@ -116,6 +117,32 @@ def test_a_backfill_keeps_the_dates_it_finished_before_a_failure(two_dates_with)
     assert states(warehouse) == ["C", "D", None]
 
 
+def test_a_load_stopped_after_writing_the_holdings_ends_like_an_undisturbed_one(warehouse_with, monkeypatch):
+    staged = [staged_holding(n, on, "A", "1") for n, on in enumerate([FRIDAY, MONDAY, MONDAY, "never"])]
+    staged.append(staged_holding(4, MONDAY, "A", "2", row_state="I"))
+    tables = {"stg_holdings": staged, "holdings": [holding(FRIDAY, "A", 9), holding(MONDAY, "A", 9)]}
+    stopped, undisturbed = warehouse_with(**tables), warehouse_with(**tables)
+    replace_days = stopped.replace_days
+
+    def write_and_stop(*arguments):
+        replace_days(*arguments)
+        raise InterruptedError
+
+    monkeypatch.setattr(stopped, "replace_days", write_and_stop)
+    with pytest.raises(InterruptedError):
+        load_holdings(stopped, RUN)
+    assert any("/holdings/" in folder for folder in stopped.unused_folders())
+    restarted = reopened(stopped)
+    assert load_holdings(restarted, RUN) == load_holdings(undisturbed, RUN)
+
+    for table in (HOLDINGS, STG_HOLDINGS):
+        assert values(restarted.read(table)) == values(undisturbed.read(table))
+    assert values(holdings_progress(restarted.read(HOLDINGS), restarted.read(STG_HOLDINGS))) == [
+        (day(FRIDAY), 1, 1, 0, 0, 0, 0),
+        (day(MONDAY), 1, 0, 1, 1, 0, 1),
+    ]
+
+
 def test_corrections_reach_every_spelling_and_delete_nothing(warehouse_with):
     warehouse = warehouse_with(
         holdings=[

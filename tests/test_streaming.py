@@ -1,11 +1,13 @@
 """Each stream is stopped and restarted between deliveries that come late, twice or out of order."""
 
-import os
 from datetime import datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from nightbook import Warehouse
 from nightbook.operators.flatten import ACCOUNT_LAYOUT, HOLDING_LAYOUT
 from nightbook.plans.ledger import stream_ledger_driven_loads
 from nightbook.plans.ledger_sql import APPLY_STATUS_UPDATES, IMPORT_DOWNLOADED_LOADS
@@ -20,8 +22,10 @@ from nightbook.schemas import (
     LOADS,
     SHIFT_REQUESTS,
     STATUS_UPDATES,
+    STG_ACCOUNTS,
     STG_SESSIONS,
 )
+from nightbook.session import shared_folder
 from nightbook.sources.folders import Folder
 from nightbook.sources.tables import stream_table
 from nightbook.streaming import feed_cycle, stalls, statuses
@@ -231,16 +235,97 @@ def test_the_feed_cycle_takes_updates_and_files_in_either_order(warehouse_with,
     assert values(feed_cycle.work_per_load(warehouse)) == [(1, 2, 1, 1), (2, 2, 2, 2), (3, 1, None, None)]
 
 
-def test_the_feed_cycle_completes_every_load_whose_file_can_be_imported(spark):
-    data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def test_the_feed_cycle_obeys_each_feeds_load_step_and_date(warehouse_with, arriving):
+    holdings_feed = {"import_step": "import_holdings", "load_step": "load_holdings"}
+    warehouse = warehouse_with(
+        feeds=[
+            {"feed_id": 1, "import_step": "import_accounts"},
+            {"feed_id": 2, "import_step": "import_accounts", "load_step": "load_accounts"},
+            {"feed_id": 3, **holdings_feed, "load_parameter": "date", "calendar_id": 1, "relative_end": -1},
+            {"feed_id": 4, **holdings_feed},
+        ],
+        loads=[load(n, 20, feed_id) for n, feed_id in enumerate([1, 2, 3, 3, 4])],
+        calendar_days=calendar("2024-01-29", "2024-02-09"),
+        accounts=[{"entity_id": 1}],
+        holdings=[holding("2024-01-31", "stored", 1)],
+    )
+    texts = [
+        account_document(without_load_step=2),
+        '{"errors": []}',
+        holding_document("wrong date", "2024-01-31", {1: 1}),
+        holding_document("own date", "2024-02-05", {1: 1, 2: 1}).replace("02-05", "01-31", 1),
+        holding_document("latest date", "2024-02-02", {1: 1, 2: 1}).replace("02-02", "01-31", 1),
+    ]
+    files = [{"file_id": n, "file_path": str(n), "exported_at": at(17), "file_text": texts[n]} for n in range(5)]
+    updates = [update(n, n, 30, details=str(n)) for n in range(5)]
+    streams = arriving(STATUS_UPDATES, updates), arriving(FEED_FILES, files)
+
+    feed_cycle.stream_feed_cycle(warehouse, clock, *streams).awaitTermination()
+
+    assert values(warehouse.read(LOADS), "load_id", "status_code", "details") == [
+        (0, 40, "1"),
+        (1, 99, "Nothing to load"),
+        (2, 99, "Nothing to load"),
+        (3, 50, "1"),
+        (4, 50, "1"),
+    ]
+    assert values(warehouse.read(ACCOUNTS), "entity_id", "active") == [(1, True)]
+    assert values(warehouse.read(STG_ACCOUNTS), "row_state") == [(None,)]
+    assert values(warehouse.read(HOLDINGS), "as_of_date", "account_number") == [
+        (day("2024-01-31"), "stored"),
+        (day("2024-02-02"), "latest date"),
+        (day("2024-02-05"), "own date"),
+    ]
+
+
+def test_the_feed_cycle_imports_every_load_whose_file_can_be_imported(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
     importable = f"""
         WITH updated AS ({APPLY_STATUS_UPDATES})
-        SELECT load_id, rows_imported
-        FROM (WITH loads AS (SELECT * FROM updated) SELECT * FROM ({IMPORT_DOWNLOADED_LOADS}))
-        WHERE status_code = 40 ORDER BY load_id"""
-    expected = [
-        (row["load_id"], 50, row["rows_imported"]) for row in run_sql(importable, data_dir).to_pylist()
-    ]
+        SELECT load_id, rows_imported, load_step IN ('load_accounts', 'load_holdings') IS TRUE AS has_step
+        FROM (WITH loads AS (SELECT * FROM updated) SELECT * FROM ({IMPORT_DOWNLOADED_LOADS})) imported
+        JOIN loads USING (load_id) JOIN feeds USING (feed_id)
+        WHERE imported.status_code = 40 ORDER BY load_id"""
+    expected = [tuple(row.values()) for row in run_sql(importable, data_dir).to_pylist()]
     imported = stream_ledger_driven_loads(spark, data_dir).where("rows_imported IS NOT NULL")
-    assert expected
-    assert values(imported, "load_id", "status_code", "rows_imported") == expected
+    assert values(imported.selectExpr("load_id", "rows_imported", "status_code > 40 AS ended")) == expected
+    assert not imported.where("status_code = 50").isEmpty()
+    assert imported.where("(status_code = 50) <> coalesce(rows_processed BETWEEN 1 AND rows_imported, false)").isEmpty()
+
+
+def rows_written(root, table):
+    return sum(pq.read_metadata(file).num_rows for file in (root / "tables" / table.name).rglob("*.parquet"))
+
+
+def folders_read(warehouse, table):
+    return len({Path(file).parent for file in warehouse.read(table).inputFiles()})
+
+
+def test_many_small_batches_of_updates_cost_what_they_bring(spark, tmp_path):
+    warehouse, batches = Warehouse(spark, str(tmp_path / "firm"), rows_per_file=100), 10
+    warehouse.overwrite(LOADS, table_of(spark, LOADS, [load(n, 10) for n in range(2000)]))
+    for n in range(batches):
+        write_tables(tmp_path, status_updates=[update(n, n * 150, 20)])
+    scratch = Folder(spark, shared_folder(spark)).names()
+
+    updates = stream_table(spark, str(tmp_path), STATUS_UPDATES, files_per_batch=1)
+    statuses.stream_status_updates(warehouse, clock, updates).awaitTermination()
+
+    assert values(reopened(warehouse).read(LOADS).groupBy("status_code").count()) == [(10, 1990), (20, batches)]
+    assert rows_written(tmp_path / "firm", LOADS) - 2000 <= 2 * 100 * batches
+    assert folders_read(warehouse, LOADS) <= 4 and folders_read(warehouse, APPLIED_UPDATES) <= 3
+    assert Folder(spark, shared_folder(spark)).names() == scratch
+
+
+@pytest.mark.parametrize("layout, table", [(ACCOUNT_LAYOUT, ACCOUNTS), (HOLDING_LAYOUT, HOLDINGS)])
+def test_more_files_of_an_export_do_not_rewrite_the_earlier_ones(spark, tmp_path, layout, table):
+    warehouse, landing = Warehouse(spark, str(tmp_path / "firm"), rows_per_file=50), tmp_path / "landing"
+    landing.mkdir()
+    for file_id, ids in enumerate([range(500), [500], [7, 501]]):
+        accounts = account_document(**{f"account {n}": n for n in ids})
+        positions = holding_document("A", "2024-02-05", dict.fromkeys(ids, 1))
+        land(landing, 5, file_id, accounts if table is ACCOUNTS else positions)
+        incremental_load(warehouse, clock, str(landing), layout).awaitTermination()
+    assert values(warehouse.read(table), "entity_id", "active") == [(n, True) for n in range(502)]
+    assert rows_written(tmp_path / "firm", table) <= 502 + 50
+    assert rows_written(tmp_path / "firm", layout.staging.table) == 2 * 503

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from nightbook import cli
 from nightbook.jobs.upkeep import compact_table
 from nightbook.schemas import FEEDS, HOLDINGS, LOADS, STG_ACCOUNTS
-from nightbook.session import scratch_folder, shared_folder
+from nightbook.session import scratch_folder, scratch_scope, shared_folder
+from nightbook.sources.folders import Folder
 from nightbook.sources.warehouse import Warehouse
 from tests.builders import (
     account_document,
@@ -85,6 +86,31 @@ def test_replacing_days_leaves_other_days_and_earlier_readers_alone(spark, wareh
     assert "PartitionFilters: [isnotnull(as_of_date" in physical_plan(one_day)
 
 
+@pytest.mark.parametrize("table, key", [(LOADS, "load_id"), (FEEDS, "feed_id")])
+def test_rewrites_and_merges_lose_and_double_no_row(spark, tmp_path, table, key):
+    def rows(ids):
+        return [{key: n, "as_of_date": day(f"2024-02-0{n % 2 + 1}")} for n in ids]
+
+    sources = write_tables(tmp_path, **{table.name: rows(range(20))})
+    warehouse, expected = Warehouse(spark, str(tmp_path / "a firm"), sources, rows_per_file=3), set(range(20))
+    for gone in (0, 2, 1, 102, 4, 404, 10, 110, 6, 8, 18):
+        new = table_of(spark, table, rows([gone + 100]))
+        rewritten = warehouse.rewrite(
+            table, lambda old: old.where(old[key] == gone), lambda old: old.where(old[key] != gone).union(new)
+        )
+        assert rewritten.touched == (gone in expected)
+        expected = expected - {gone} | {gone + 100}
+    assert values(Warehouse(spark, warehouse.root).read(table), key) == [(n,) for n in sorted(expected)]
+
+
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    outside = Folder(spark, scratch_folder(spark))
+    with pytest.raises(InterruptedError), scratch_scope():
+        inside = Folder(spark, scratch_folder(spark))
+        raise InterruptedError
+    assert outside.exists() and not inside.exists()
+
+
 def test_new_columns_widen_a_table_but_working_columns_do_not(spark, warehouse_with):
     warehouse = warehouse_with(feeds=[{"feed_id": 1}])
     written = warehouse.append(FEEDS, feeds(spark, 2).withColumns({"_mine": F.lit(7), "owner": F.lit("ops")}))
