@@ -1,6 +1,6 @@
 """The terms of a text, their counts, and choosing the terms that tell a label.
 
-A term is a lower-cased run of letters and digits, or its first four or five characters followed by a
+A term is a lower-cased run of letters and digits, or its first four to seven characters followed by a
 star. Such stems let one form of a word stand in for the others in any language.
 """
 
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from nightbook.llm.arrays import by_chunk, expand, lists_of, offsets_of, owners, split_words, struct_of
 
-_STEM_LENGTHS = (4, 5)
+_STEM_LENGTHS = range(4, 8)
 # Log-likelihood ratios: what a term needs by itself, and what it must add to the terms already chosen.
-_MIN_EVIDENCE, _MIN_GAIN = 7.0, 2.0
+_MIN_EVIDENCE, _MIN_GAIN = 8.0, 2.0
 # What an example's weight is multiplied by whenever one of its terms is chosen.
 _EXPLAINED = 0.8
 
@@ -55,27 +55,33 @@ def telling_terms(examples: DataFrame, max_terms: int, min_precision: float) ->
     """At most ``max_terms`` terms that speak for ``label`` 1 in a bounded table of ``text``s.
 
     A term must occur with the label far more often than chance allows, in at least ``min_precision`` of
-    its examples. Terms are then taken greedily while they still add something, which keeps a group of
-    near copies from filling the vocabulary with all its words.
+    its examples. An example that repeats it counts up to twice. Terms are then taken greedily while they
+    still add something, which keeps a group of near copies from filling the vocabulary with its words.
     """
 
-    def distinct_terms(texts: pa.Array) -> pa.Array:
+    def named_counts(texts: pa.Array) -> pa.Array:
         counts, terms = count_terms(texts, None)
-        return lists_of(terms.take(counts.flatten().field("term")), counts.value_lengths().to_numpy())
+        term, count = counts.flatten().flatten()
+        return lists_of(struct_of(term=terms.take(term), count=count), counts.value_lengths().to_numpy())
 
-    @F.arrow_udf("array<string>")
+    @F.arrow_udf("array<struct<term: string, count: bigint>>")
     def all_terms(texts: pa.Array) -> pa.Array:
-        return by_chunk(distinct_terms, texts)
+        return by_chunk(named_counts, texts)
 
     rate = examples.agg(F.avg("label")).first()[0]
     if rate in (None, 0, 1):
         return []
-    occurrences = examples.select("label", F.explode(all_terms(lowered("text"))).alias("term"))
-    counted = occurrences.groupBy("term").agg(F.sum("label").alias("hits"), F.count("*").alias("total"))
+    occurrences = examples.select("label", F.inline(all_terms(lowered("text"))))
+    counted = occurrences.groupBy("term").agg(
+        F.count("*").alias("total"),
+        F.sum("label").alias("hits"),
+        F.sum(F.col("label") * F.least((F.col("count") + 1) / 2, F.lit(2))).alias("weight"),
+    )
     precision, misses = F.col("hits") / F.col("total"), F.col("total") - F.col("hits")
     credit, penalty = F.log(precision / rate), F.zeroifnull(misses * F.log((1 - precision) / (1 - rate)))
-    evidence = F.col("hits") * credit + penalty
-    strong = counted.where((precision >= min_precision) & (precision > rate) & (evidence >= _MIN_EVIDENCE))
+    evidence = F.col("weight") * credit + penalty
+    strong = counted.where((F.col("hits") > 1) & (precision >= min_precision) & (precision > rate))
+    strong = strong.where(evidence >= _MIN_EVIDENCE)
     strong = strong.orderBy(evidence.desc(), F.col("term").endswith("*"), F.desc(F.length("term")), "term")
     candidates = strong.limit(4 * max_terms).select("term", credit, penalty).collect()
     if not candidates:

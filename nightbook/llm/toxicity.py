@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from nightbook.llm.arrays import by_chunk
 from nightbook.llm.block_max import BlockMaxIndex, Vector
@@ -108,7 +109,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     or empty text scores like any text without a telling term, and equal texts score alike.
     """
 
-    @F.arrow_udf("score double, predicted int, evidence array<struct<doc_id: bigint, cosine: double, toxic_share: double>>")
+    @F.arrow_udf(from_arrow_type(_JUDGEMENT))
     def score(texts: pa.Array) -> pa.Array:
         vocabulary = pa.array(model.vocabulary, pa.string())
         counts = by_chunk(lambda chunk: count_terms(chunk, vocabulary)[0], texts)
