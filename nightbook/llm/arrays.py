@@ -101,7 +101,9 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[part]
 
 
-def group_chunks(batches: Iterable[pa.RecordBatch], key: str, size: str, limit: int) -> Iterator[pa.RecordBatch]:
+def group_chunks(
+    batches: Iterable[pa.RecordBatch], key: str, size: str, limit: int
+) -> Iterator[pa.RecordBatch]:
     """Rows that come sorted by ``key`` in chunks of whole groups, whose ``size`` sums to about ``limit``."""
     waiting = None
     for batch in batches:

@@ -34,7 +34,7 @@ class BlockMaxIndex:
         np.maximum.at(self._maxima.ravel(), cell, weight)
 
     def nearest(self, query: Vector, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers and cosines of the ``count`` nearest vectors, best first. Ties go to the lower number."""
+        """Numbers and cosines of the ``count`` nearest vectors, best first. Ties go to the lower number."""
         terms, weights = query
         bounds = weights @ self._maxima[terms]
         best, cosines = np.empty(0, np.int64), np.empty(0)

@@ -41,8 +41,9 @@ def find_contamination(
     """
 
     def hits() -> DataFrame:
-        items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))
-        return _hits(keyed_texts(docs, id_col, text_col), store(_item_windows(items, window)), max_broadcast_rows)
+        items = benchmark.select(F.col(item_col).cast("string"), item_text_col).toDF("item", "text")
+        windows = store(_item_windows(items, window))
+        return _hits(keyed_texts(docs, id_col, text_col), windows, max_broadcast_rows)
 
     def finish(found: Column) -> Column:
         n_words = F.regexp_count(or_empty(text_col), F.lit(_WORD)).cast("bigint")
@@ -64,7 +65,7 @@ def _words(text: Column | str) -> Column:
 
 
 def _shingle(place: Column, width: Column) -> Column:
-    """The hash of ``width`` of the ``words``. It ignores all case, which is faster and only adds candidates."""
+    """The hash of ``width`` of the ``words``. Ignoring all case is faster and only adds candidates."""
     words = (F.when(width > step, F.lower(F.get("words", place + step))) for step in range(_SHINGLE_WORDS))
     return F.xxhash64(*words)
 
@@ -77,7 +78,9 @@ def _item_windows(items: DataFrame, window: int) -> DataFrame:
     """The distinct windows of each item, as ``words``, with their ``length`` and shingle ``width``."""
     items = items.select("item", _words("text").alias("words")).where(F.size("words") > 0)
     starts = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1))))
-    windows = items.withColumn("start", starts).select("item", F.slice("words", "start", window).alias("words"))
+    windows = items.withColumn("start", starts).select(
+        "item", F.slice("words", "start", window).alias("words")
+    )
     length = F.size("words")
     return windows.distinct().withColumns({"length": length, "width": F.least(length, F.lit(_SHINGLE_WORDS))})
 
@@ -95,7 +98,9 @@ def _prefixes(window_shingles: DataFrame, frequencies: DataFrame) -> DataFrame:
     A window whose rarest shingle is nowhere in the corpus cannot occur.
     """
     counted = window_shingles.join(frequencies, "shingle", "left").fillna({"count": 0})
-    rarest = counted.groupBy("words", "length").agg(F.min(F.struct("count", "shingle", "place")).alias("first"))
+    rarest = counted.groupBy("words", "length").agg(
+        F.min(F.struct("count", "shingle", "place")).alias("first")
+    )
     use = F.struct(F.col("first.place").alias("offset"), "length")
     occurring = rarest.where("first.count > 0").groupBy(F.col("first.shingle").alias("shingle"))
     return occurring.agg(F.collect_set(use).alias("uses"))
@@ -130,9 +135,13 @@ def _per_document(candidates: DataFrame, windows: DataFrame) -> DataFrame:
     """Verify the candidates, and sum up per document the places and the items of those that are windows."""
     span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
     by_document = candidates.join(windows.select("passage").distinct(), "passage").groupBy(*ROW)
-    spans = by_document.agg(F.max("n_words").cast("bigint").alias("n_words"), F.collect_set(span).alias("spans"))
+    spans = by_document.agg(
+        F.max("n_words").cast("bigint").alias("n_words"), F.collect_set(span).alias("spans")
+    )
     spans = _merge_spans(spans)
-    n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, one: total + one["end"] - one["start"])
+    n_hit = F.aggregate(
+        "spans", F.lit(0).cast("bigint"), lambda total, one: total + one["end"] - one["start"]
+    )
     named = candidates.select(*ROW, "passage").distinct().join(windows, "passage")
     items = named.groupBy(*ROW).agg(F.sort_array(F.collect_set("item")).alias("items"))
     return spans.withColumn("n_hit", n_hit).join(items, ROW)

@@ -8,10 +8,19 @@ so only the texts of suspected copies are compared.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightbook.llm.frames import ROW, attach, keyed_texts, row_key, store, store_result, unused_name
+from nightbook.llm.frames import (
+    ROW,
+    attach,
+    first_row,
+    is_first_of_repeats,
+    keyed_texts,
+    row_key,
+    store,
+    store_result,
+)
 from nightbook.llm.perfect_hash import DigestIndex, build_index, look_up
 from nightbook.operators.joins import join_lookup
 
@@ -34,9 +43,8 @@ def index_history(
     history: DataFrame, id_col: str = "doc_id", text_col: str = "text", digest: Digest = sha256
 ) -> DigestIndex:
     """Index the distinct texts of ``history``, each with the row of its smallest id as the winner."""
-    locator = F.struct(F.isnull("id").alias("unnamed"), "id", *ROW)
     by_digest = keyed_texts(history, id_col, text_col).groupBy(digest(normalised("text")).alias("digest"))
-    winners = by_digest.agg(F.min(locator).alias("winner")).select("digest", "winner.*").drop("unnamed")
+    winners = by_digest.agg(first_row().alias("winner")).select("digest", "winner.*").drop("unnamed")
     return build_index(store(winners))
 
 
@@ -58,14 +66,11 @@ def mark_copies(
 
     def verdicts() -> DataFrame:
         known = index or index_history(history, id_col, text_col, digest)
-        return _verdicts(keyed_texts(docs, id_col, text_col), keyed_texts(history, id_col, text_col), known, digest)
-
-    # The names under which ``attach`` joins, so that numbering tied rows needs no further shuffle.
-    same_row = Window.partitionBy(*(unused_name(docs, name) for name in ROW)).orderBy(F.lit(0))
+        texts, old_texts = (keyed_texts(rows, id_col, text_col) for rows in (docs, history))
+        return _verdicts(texts, old_texts, known, digest)
 
     def finish(found: Column) -> Column:
-        kept = found["stays"] & (F.row_number().over(same_row) == 1)
-        return found.withField("kept", kept).dropFields("stays")
+        return found.withField("kept", found["kept"] & is_first_of_repeats(docs))
 
     return attach(docs, row_key(id_col, text_col), store_result(docs.sparkSession, verdicts), finish)
 
@@ -79,27 +84,27 @@ def _verdicts(texts: DataFrame, history: DataFrame, index: DigestIndex, digest:
     text = F.col("text")
     # Tells apart, when verdicts return to their rows, different texts that have one digest.
     variant = F.xxhash64(text).alias("variant")
-    prints = texts.withColumn("text", normalised(text)).select(*ROW, "id", digest(text).alias("digest"), variant)
-    prints = store(prints.groupBy(*prints.columns).count())
+    levelled = texts.withColumn("text", normalised(text))
+    prints = store(levelled.groupBy(*ROW, "id", digest(text).alias("digest"), variant).count())
     groups = store(prints.groupBy("digest").agg(F.min("id").alias("id"), F.sum("count").alias("count")))
-    suspected = look_up(index, groups).where("count > 1 OR slot IS NOT NULL AND NOT slot.id <=> id")
+    suspected = look_up(index, groups).where("count > 1 OR (slot IS NOT NULL AND NOT slot.id <=> id)")
     suspected = store(suspected.select("digest", "slot"))
 
-    members = store(join_lookup(prints, suspected.select("digest"), ["digest"], "semi").select(*ROW, "digest"))
-    first = F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "tag")).alias("first")
-    equal = _texts_at(texts, members).groupBy("digest", "text").agg(first, F.count("*").alias("group_size"))
-    winners = _texts_at(history, suspected.where("slot IS NOT NULL").select("digest", "slot.doc", "slot.tag"))
-    winners = store(winners.select("digest", "text", F.struct("id").alias("winner")).distinct())
+    members = join_lookup(prints.select(*ROW, "digest"), suspected.select("digest"), ["digest"], "semi")
+    by_bytes = _texts_at(texts, store(members)).groupBy("digest", "text")
+    equal = by_bytes.agg(first_row().alias("first"), F.count("*").alias("group_size"))
+    locators = suspected.where("slot IS NOT NULL").select("digest", "slot.doc", "slot.tag")
+    winners = _texts_at(history, locators).select("digest", "text", F.struct("id").alias("winner"))
+    checked = equal.join(store(winners.distinct()).hint("merge"), ["digest", "text"], "left")
     keep_id = F.when(F.isnull("winner"), F.col("first.id")).otherwise(F.col("winner.id")).alias("keep_id")
-    checked = equal.join(winners.hint("merge"), ["digest", "text"], "left")
-    checked = store(checked.select("digest", variant, keep_id, "group_size", F.col("first.tag").alias("first_tag")))
+    checked = store(checked.select("digest", variant, keep_id, "group_size", "first"))
 
     alone = F.isnull("group_size")
     return join_lookup(prints, checked, ["digest", "variant"]).select(
         *ROW,
         F.when(alone, F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        (alone | F.expr("id <=> keep_id AND tag = first_tag")).alias("stays"),
+        (alone | F.expr("id <=> keep_id AND tag = first.tag")).alias("kept"),
         "digest",
     )
 

@@ -2,15 +2,17 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from nightbook.operators.joins import join_lookup
 from nightbook.operators.sizing import as_join_side
 from nightbook.session import scratch_folder, scratch_scope, using_settings
 
 # The names of the two columns that ``row_key`` gives.
 ROW = ["doc", "tag"]
-WORD = r"[^\x20\x09-\x0D]+"
+# A run of anything but ASCII white space, which is all that the JVM means by \s.
+WORD = r"\S+"
 
 # Once a step is stored its shuffle files are of no use, but Spark would keep them until a collection.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -42,6 +44,15 @@ def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
+def first_row(*more: str) -> Column:
+    """Of a group of ``keyed_texts``, the row key and ``more`` of the smallest ``id``, nulls last."""
+    return F.min(F.struct(F.isnull("id").alias("unnamed"), "id", *ROW, *more))
+
+
+def shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     taken = {column.lower() for column in df.columns}
     name = f"_{name}"
@@ -75,6 +86,26 @@ def attach(
     return with_fields(joined, finish(F.col(found))).drop(doc, tag, found)
 
 
+def attach_shared(
+    rows: DataFrame, key: Column, lookup: DataFrame, finish: Callable[[Column], Column]
+) -> DataFrame:
+    """As ``attach``, for a ``key`` that many rows share, such as a host: the first column of ``lookup``.
+
+    A small lookup is broadcast; otherwise the hot keys are salted.
+    """
+    plain, found = [f"column{number}" for number in range(len(rows.columns))], unused_name(rows, "found")
+    packed = lookup.select(lookup.columns[0], F.struct(*lookup.columns[1:])).toDF("key", "found")
+    joined = join_lookup(rows.select("*", key).toDF(*plain, "key"), packed, ["key"])
+    restored = joined.select(*plain, "found").toDF(*rows.columns, found)
+    return with_fields(restored, finish(F.col(found))).drop(found)
+
+
+def is_first_of_repeats(rows: DataFrame) -> Column:
+    """For the ``finish`` of ``attach``: true for exactly one of the ``rows`` that share a row key."""
+    same_key = Window.partitionBy(*(unused_name(rows, name) for name in ROW))
+    return F.row_number().over(same_key.orderBy(F.lit(0))) == 1
+
+
 def store(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor, and read it back."""
     return _write_and_read(df, scratch_folder(df.sparkSession))

@@ -13,13 +13,13 @@ from itertools import compress
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from nightbook.llm.frames import or_empty, store, store_result, unused_name, with_fields
+from nightbook.llm.frames import attach_shared, or_empty, store, store_result
 from nightbook.llm.html_tree import HEADINGS, Page, Subtree
 from nightbook.llm.url_filter import url_host
-from nightbook.operators.joins import join_lookup
 
 # Elements, and words in a class, id or role, that mark the furniture around an article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select svg template".split())
@@ -31,6 +31,8 @@ _FURNITURE_WORDS = frozenset(
 _LABELS = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 # A subtree with more than this share of an article is the article, however often it recurs.
 _MOST_OF_ARTICLE = 0.8
+_OUTLINE = pa.struct([("story", pa.int64()), ("digests", pa.list_(pa.int64()))])
+_EXTRACT = pa.struct([("text", pa.string()), ("template_chars", pa.int64())])
 
 
 def find_templates(
@@ -50,24 +52,25 @@ def find_templates(
     host not at all.
     """
 
-    def survey(html: pa.Scalar) -> tuple[int, list[int]]:
+    def outline(html: pa.Scalar) -> tuple[int, list[int]]:
         page = Page(html.as_py())
         story = xxhash.xxh3_64_intdigest(_main_text(page, {})[0].strip().encode()) >> 1
         return story, list({subtree.digest for subtree in page.subtrees if subtree.is_block})
 
-    @F.arrow_udf("story bigint, digests array<bigint>")
-    def survey_all(htmls: pa.Array) -> pa.Array:
-        return pa.array(map(survey, htmls), pa.struct([("story", pa.int64()), ("digests", pa.list_(pa.int64()))]))
+    @F.arrow_udf(from_arrow_type(_OUTLINE))
+    def outline_all(htmls: pa.Array) -> pa.Array:
+        return pa.array(map(outline, htmls), _OUTLINE)
 
     def templates() -> DataFrame:
-        hosted = pages.select(url_host(url_col).alias("host"), F.make_valid_utf8(or_empty(html_col)).alias("html"))
-        surveyed = hosted.where("host <> ''").select("host", survey_all("html").alias("page"))
-        surveyed = store(surveyed.select("host", "page.*"))
-        hosts = surveyed.groupBy("host").agg(F.count_distinct("story").alias("total"))
-        blocks = surveyed.select("host", "story", F.explode("digests").alias("digest"))
+        hosted = pages.select(url_host(url_col).alias("host"), _markup(html_col).alias("html"))
+        outlines = hosted.where("host <> ''").withColumn("page", outline_all("html"))
+        outlines = store(outlines.select("host", "page.*"))
+        hosts = outlines.groupBy("host").agg(F.count_distinct("story").alias("total"))
+        blocks = outlines.select("host", "story", F.explode("digests").alias("digest"))
         found = F.col("pages")
-        recurring = blocks.groupBy("host", "digest").agg(F.count_distinct("story").alias("pages"))
-        frequent = recurring.where(found >= min_pages).join(hosts, "host").where(found >= min_share * F.col("total"))
+        counted = blocks.groupBy("host", "digest").agg(F.count_distinct("story").alias("pages"))
+        recurring = counted.where(found >= min_pages).join(hosts, "host")
+        frequent = recurring.where(found >= min_share * F.col("total"))
         pervasive = (found >= pervasive_pages) & (found >= pervasive_share * F.col("total"))
         template = F.map_from_entries(F.collect_list(F.struct("digest", pervasive)))
         return frequent.groupBy("host").agg(template.alias("template"))
@@ -92,16 +95,20 @@ def extract_main_text(
         text, template_chars = _main_text(Page(html.as_py()), known)
         return " ".join(text.split()), template_chars
 
-    @F.arrow_udf("text string, template_chars bigint")
+    @F.arrow_udf(from_arrow_type(_EXTRACT))
     def extract_all(htmls: pa.Array, known: pa.Array) -> pa.Array:
-        return pa.array(map(extract, htmls, known), pa.struct([("text", pa.string()), ("template_chars", pa.int64())]))
+        return pa.array(map(extract, htmls, known), _EXTRACT)
+
+    def finish(site: Column) -> Column:
+        return extract_all(_markup(html_col), site["template"])
 
     if templates is None:
         templates = find_templates(pages, url_col=url_col, html_col=html_col)
-    host, template = unused_name(pages, "host"), unused_name(pages, "template")
-    lookup = templates.select(F.col("host").alias(host), F.col("template").alias(template))
-    joined = join_lookup(pages.withColumn(host, url_host(url_col)), lookup, [host])
-    return with_fields(joined, extract_all(F.make_valid_utf8(or_empty(html_col)), template)).drop(host, template)
+    return attach_shared(pages, url_host(url_col), templates.select("host", "template"), finish)
+
+
+def _markup(html_col: str) -> Column:
+    return F.make_valid_utf8(or_empty(html_col))
 
 
 def _main_text(page: Page, template: Mapping[int, bool]) -> tuple[str, int]:
@@ -116,12 +123,12 @@ def _main_text(page: Page, template: Mapping[int, bool]) -> tuple[str, int]:
         scope, article = _mask(page, None, furniture), _mask(page, _main_paragraphs(page), furniture)
 
     limit = _MOST_OF_ARTICLE * _chars(page, article)
-    recurring = [
-        subtree
-        for subtree in page.subtrees
-        if subtree.digest in template
-        and (1 not in article[subtree.first : subtree.end] or template[subtree.digest] and subtree.chars <= limit)
-    ]
+
+    def is_template(subtree: Subtree) -> bool:
+        in_article = 1 in article[subtree.first : subtree.end]
+        return not in_article or (template[subtree.digest] and subtree.chars <= limit)
+
+    recurring = [subtree for subtree in page.subtrees if subtree.digest in template and is_template(subtree)]
     left = _mask(page, None, recurring)
     text = "".join(compress(page.pieces, map(min, left, scope)))
     return text, _chars(page, _mask(page, recurring, []))
@@ -141,13 +148,16 @@ def _chars(page: Page, mask: bytearray) -> int:
 
 
 def _labels(subtree: Subtree) -> list[str]:
-    return re.findall("[a-z0-9]+", " ".join(_LABELS.findall(subtree.attributes.lower()))) if subtree.attributes else []
+    if not subtree.attributes:
+        return []
+    return re.findall("[a-z0-9]+", " ".join(_LABELS.findall(subtree.attributes.lower())))
 
 
 def _is_furniture(subtree: Subtree, page: Page) -> bool:
     if subtree.tag in _FURNITURE_TAGS:
         return True
-    if subtree.tag in ("html", "body", "main") or subtree.tag != "form" and _FURNITURE_WORDS.isdisjoint(_labels(subtree)):
+    labelled = subtree.tag == "form" or not _FURNITURE_WORDS.isdisjoint(_labels(subtree))
+    if not labelled or subtree.tag in ("html", "body", "main"):
         return False
     # Some sites wrap the whole page in a form, or in a class such as "has-sidebar".
     return 2 * subtree.chars < page.chars or not any(
@@ -157,8 +167,9 @@ def _is_furniture(subtree: Subtree, page: Page) -> bool:
 
 def _is_navigation(subtree: Subtree) -> bool:
     """Headers and lists of links, which are furniture on a page that does not mark its article."""
-    is_link_list = subtree.is_block and subtree.tag not in HEADINGS and subtree.link_chars > 0.9 * subtree.chars
-    return is_link_list or subtree.tag == "header" or "header" in _labels(subtree)
+    if subtree.tag == "header" or "header" in _labels(subtree):
+        return True
+    return subtree.is_block and subtree.tag not in HEADINGS and subtree.link_chars > 0.9 * subtree.chars
 
 
 def _main_paragraphs(page: Page) -> list[Subtree]:

@@ -36,6 +36,8 @@ _MARKUP = re.compile(
     r"|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?)",
     re.DOTALL,
 )
+# A character reference with more digits than Python agrees to read.
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{4000,};?")
 
 
 @dataclass(slots=True)
@@ -86,7 +88,7 @@ class Page:
         self.chars = self._open[0].chars
 
     def _add_text(self, text: str) -> None:
-        text = unescape(text)
+        text = unescape(_ENDLESS_NUMBER.sub("\ufffd", text)) if "&" in text else text
         self.pieces.append(text)
         if text := text.strip():
             self._open[-1].content.append(text)

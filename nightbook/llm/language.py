@@ -165,7 +165,8 @@ def _suffix_automaton(text: list[int]) -> list[dict[int, int]]:
             continue
         target = link[last] = edges[state][symbol]
         if longest[target] > longest[state] + 1:
-            clone = link[target] = link[last] = add_state(dict(edges[target]), link[target], longest[state] + 1)
+            clone = add_state(dict(edges[target]), link[target], longest[state] + 1)
+            link[target] = link[last] = clone
             while state >= 0 and edges[state][symbol] == target:
                 edges[state][symbol] = clone
                 state = link[state]

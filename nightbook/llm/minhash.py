@@ -6,6 +6,7 @@ keys and makes a table of every pair, so the number of minhashes grows as the ro
 """
 
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -46,14 +47,17 @@ class Banding:
         keys = []
         for grid in range(0, self.half_keys, 2 * self.side):
             across, down = range(grid, grid + self.side), range(grid + self.side, grid + 2 * self.side)
-            keys += [F.xxhash64(F.lit(a * self.half_keys + b), halves[a], halves[b]) for a in across for b in down]
+            for one, other in product(across, down):
+                keys.append(F.xxhash64(F.lit(len(keys)), halves[one], halves[other]))
         return F.array(*keys)
 
 
 def signature(text: Column, words: int, banding: Banding) -> Column:
     """The ``size`` and 128-bit ``digest`` of a text's shingle set, and its half keys as ``halves``."""
     functions = range(banding.half_keys * banding.rows)
-    multipliers = np.array([xxhash.xxh32_intdigest(b"%d" % n, banding.seed) | 1 for n in functions], np.uint32)
+    multipliers = np.array(
+        [xxhash.xxh32_intdigest(b"%d" % n, banding.seed) | 1 for n in functions], np.uint32
+    )
 
     def sign_chunk(texts: pa.Array) -> pa.Array:
         sets = _hashed_sets(texts, words)
@@ -81,7 +85,9 @@ def shingle_hashes(text: Column, words: int) -> Column:
     """The distinct 64-bit hashes of a text's shingles."""
 
     def hash_chunk(texts: pa.Array) -> pa.Array:
-        return pa.array([shingles.view(np.int64) for shingles in _hashed_sets(texts, words)], pa.list_(pa.int64()))
+        return pa.array(
+            [shingles.view(np.int64) for shingles in _hashed_sets(texts, words)], pa.list_(pa.int64())
+        )
 
     @F.arrow_udf("array<bigint>")
     def hashes(texts: pa.Array) -> pa.Array:
@@ -113,7 +119,9 @@ def spanning_links(left: pa.Table, right: pa.Table, percent: int) -> pa.Table:
 
     Gives a ``node`` and ``root`` only for links that join what no earlier link has, so fewer than rows.
     """
-    sizes, other_sizes = (pc.list_value_length(side["set"]).to_numpy().astype(np.int64) for side in (left, right))
+    sizes, other_sizes = (
+        pc.list_value_length(side["set"]).to_numpy().astype(np.int64) for side in (left, right)
+    )
     shared = _overlaps(left["set"].combine_chunks(), right["set"].combine_chunks())
     similar = 100 * shared >= percent * (sizes[:, None] + other_sizes - shared)
     names = np.concatenate([left["component"].to_numpy(), right["component"].to_numpy()])

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightbook.llm.frames import WORD, or_empty, store, store_result, unused_name, with_fields
+from nightbook.llm.frames import WORD, attach_shared, or_empty, store, store_result
 from nightbook.operators.joins import join_lookup
 
 # A draw has 62 bits. Its first ten name a cell, so that no task sorts more than one cell of a source.
@@ -49,23 +49,22 @@ def plan_mix(
         draws = draws.withColumn("cell", F.shiftright("draw", _BITS_IN_CELL))
         cells = store(draws.groupBy("source", "cell").agg(F.sum("words").alias("words")))
         shares = weights.groupBy(source.alias("source")).agg(F.sum("weight").cast("double").alias("weight"))
-        sources = cells.groupBy("source").agg(F.sum("words").alias("source_size")).join(shares, "source", "left")
-        sources = store(sources.withColumn("weight", F.greatest("weight", F.lit(0.0))))
-        return _with_cutoffs(_fill(sources, budget, max_epochs), cells, draws)
-
-    key, quota, words = (unused_name(docs, name) for name in ("source", "quota", "words"))
-    plan = store_result(docs.sparkSession, quotas).select(F.col("source").alias(key), F.struct("*").alias(quota))
-    planned = join_lookup(docs.withColumns({key: source, words: size}), plan, [key])
-    epochs = F.col(quota)["epochs"] + (draw < F.col(quota)["cutoff"]).cast("int")
-    copies = F.when(F.col(words) > 0, epochs).otherwise(0).cast("int")
-    added = F.struct(
-        F.col(words).alias("size"),
-        F.col(quota)["source_size"].alias("source_size"),
-        F.col(quota)["target"].alias("target"),
-        copies.alias("copies"),
-        (copies * F.col(words)).alias("taken"),
-    )
-    return with_fields(planned, added).drop(key, quota, words)
+        sizes = cells.groupBy("source").agg(F.sum("words").alias("source_size"))
+        sources = sizes.join(shares, "source", "left").withColumn("weight", F.greatest("weight", F.lit(0.0)))
+        return _with_cutoffs(_fill(store(sources), budget, max_epochs), cells, draws)
+
+    def finish(quota: Column) -> Column:
+        epochs = quota["epochs"] + (draw < quota["cutoff"]).cast("int")
+        copies = F.when(F.col(text_col).rlike(WORD), epochs).otherwise(0).cast("int")
+        return F.struct(
+            size.alias("size"),
+            quota["source_size"].alias("source_size"),
+            quota["target"].alias("target"),
+            copies.alias("copies"),
+            (copies * size).alias("taken"),
+        )
+
+    return attach_shared(docs, source, store_result(docs.sparkSession, quotas), finish)
 
 
 def repeat_documents(planned: DataFrame) -> DataFrame:

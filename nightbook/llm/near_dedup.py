@@ -10,10 +10,19 @@ enough links to connect what it found.
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightbook.llm.frames import ROW, attach, keyed_texts, row_key, store, store_result
+from nightbook.llm.frames import (
+    ROW,
+    attach,
+    first_row,
+    is_first_of_repeats,
+    keyed_texts,
+    row_key,
+    store,
+    store_result,
+)
 from nightbook.llm.minhash import Banding, are_similar, shingle_hashes, signature, spanning_links
 from nightbook.operators.components import connected_components, link_by_shared_codes
 from nightbook.operators.joins import join_lookup
@@ -32,7 +41,7 @@ def group_near_copies(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Add ``n_shingles``, ``component_id`` and ``kept`` to every document.
+    """Add ``n_shingles``, ``component_id``, ``kept`` and ``chosen`` to every document.
 
     Words are split at ASCII white space, with A to Z lower-cased. A text's set holds its distinct
     shingles, or all its words as one shingle if it has too few. Two texts are linked if they share
@@ -41,34 +50,37 @@ def group_near_copies(
     ``component_id`` is the smallest id that links reach, and the rows with that id are ``kept``.
 
     A text that is null or has no words is linked with nothing. Null ids count last: they name a component
-    only if it has no other id. Repeated rows get the same result.
+    only if it has no other id. Where ids tie, several rows are ``kept``, but exactly one is ``chosen``.
     """
 
     def components() -> DataFrame:
         texts = keyed_texts(docs, id_col, text_col)
         signed = texts.withColumn("set", signature(F.col("text"), shingle_words, banding))
         signed = store(signed.select(*ROW, "id", "set.*"))
-        one = F.min(F.struct(*ROW, "size", "halves")).alias("one")
-        nodes = signed.where("size > 0").groupBy("digest").agg(F.min("id").alias("id"), one)
-        nodes = store(nodes.select(F.monotonically_increasing_id().alias("node"), "digest", "id", "one.*"))
+        nodes = signed.where("size > 0").groupBy("digest").agg(first_row("halves").alias("first"))
+        nodes = store(nodes.select(F.monotonically_increasing_id().alias("node"), "digest", "first.*"))
 
         members = store(_shared_buckets(nodes, banding))
         wanted = nodes.join(members.select("node").distinct(), "node").select(*ROW, "node")
         texts = store(texts.join(wanted.hint("merge"), ROW).select("node", "text").distinct())
         roots = _Linker(texts, shingle_words, percent).components(members)
 
-        placed = store(_with_component(nodes.select("node", "digest", "id"), roots))
-        names = placed.groupBy("component").agg(F.min("id").alias("component_id"))
-        named = store(join_lookup(placed, names, ["component"]).select("digest", "component_id"))
+        placed = store(_with_component(nodes.drop("halves"), roots))
+        firsts = placed.groupBy("component").agg(first_row().alias("first"))
+        named = store(join_lookup(placed, firsts, ["component"]).select("digest", "first"))
         rows = join_lookup(signed.drop("halves").distinct(), named, ["digest"])
         return rows.selectExpr(
             *ROW,
             "size AS n_shingles",
-            "coalesce(component_id, id) AS component_id",
-            "coalesce(component_id, id) <=> id AS kept",
+            "coalesce(first.id, id) AS component_id",
+            "coalesce(first.id, id) <=> id AS kept",
+            "coalesce(first.doc = doc AND first.tag = tag, true) AS chosen",
         )
 
-    return attach(docs, row_key(id_col, text_col), store_result(docs.sparkSession, components))
+    def finish(found: Column) -> Column:
+        return found.withField("chosen", found["chosen"] & is_first_of_repeats(docs))
+
+    return attach(docs, row_key(id_col, text_col), store_result(docs.sparkSession, components), finish)
 
 
 def _shared_buckets(nodes: DataFrame, banding: Banding) -> DataFrame:
@@ -118,7 +130,7 @@ class _Linker:
     def _within_reach(self, members: DataFrame) -> DataFrame:
         """The ``set`` of each member that has enough of its shingles in other components to link to one."""
         nodes = members.select("node", "component").distinct().join(self.texts.hint("merge"), "node")
-        sets = store(nodes.select("node", "component", shingle_hashes(F.col("text"), self.words).alias("set")))
+        sets = store(nodes.withColumn("set", shingle_hashes(F.col("text"), self.words)).drop("text"))
         shingles = sets.select("node", "component", F.explode("set").alias("bucket"))
         shared = _in_open_buckets(shingles).groupBy("node").count()
         sized = sets.withColumn("size", F.size("set").cast("bigint")).join(shared, "node")

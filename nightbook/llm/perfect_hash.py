@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightbook.llm.arrays import lists_of, offsets_of
+from nightbook.llm.frames import shuffle_partitions
 
 # A task holds about this many keys, and as many probes, at a time.
 KEYS_PER_SHARD = 2**17
@@ -31,8 +32,7 @@ class DigestIndex:
 
 def build_index(entries: DataFrame) -> DigestIndex:
     """Put each row of ``entries``, which are distinct by their binary ``digest``, into a slot of its own."""
-    partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = max(2 * partitions, entries.count() // KEYS_PER_SHARD + 1)
+    shards = max(2 * shuffle_partitions(entries), entries.count() // KEYS_PER_SHARD + 1)
     schema = f"shard int, levels array<bigint>, bits binary, slots array<{entries.schema.simpleString()}>"
     by_shard = entries.withColumn("shard", _shard(shards)).groupBy("shard")
     return DigestIndex(by_shard.applyInArrow(_build_shard, schema), shards)

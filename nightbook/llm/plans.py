@@ -37,7 +37,9 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the first one of the same text. The older half serves as the indexed history."""
     docs = read_corpus_table(spark, data_dir, "documents")
     marked = exact_dedup.mark_copies(docs, exact_dedup.older_half(docs))
-    return marked.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+    return marked.select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
+    )
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +106,9 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without its repeated strings of 200 bytes."""
     cut = remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents"))
     n_spans = F.size("removed_spans").cast("bigint").alias("n_spans")
-    return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept_bytes", 256).alias("kept_sha256"))
+    return cut.select(
+        "doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept_bytes", 256).alias("kept_sha256")
+    )
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from nightbook.llm import arrays
 from nightbook.llm.arrays import covered, equal_runs, expand, offsets_of, owners
-from nightbook.llm.frames import ROW, store
+from nightbook.llm.frames import ROW, shuffle_partitions, store
 from nightbook.operators.sizing import as_join_side
 
 SPANS = "array<struct<start: int, count: int>>"
@@ -86,7 +86,7 @@ class SuperKmers(NamedTuple):
 
 
 def find_super_kmers(units: Bytes | Words, scheme: Scheme) -> SuperKmers:
-    """Cut all windows of a chunk into super-k-mers. ``recurs`` marks those that hold their minimiser twice."""
+    """Cut a chunk's windows into super-k-mers. ``recurs`` marks those that hold their minimiser twice."""
     values, reach = units.hashes(), scheme.window - scheme.minimiser + 1
     least = np.empty(max(len(values) - scheme.window + 1, 0), np.uint64)
     enters = np.empty(len(least), bool)
@@ -120,26 +120,25 @@ def suspect_regions(texts: DataFrame, scheme: Scheme) -> DataFrame:
             units = scheme.units(rows["text"])
             found = find_super_kmers(units, scheme)
             start = found.start - units.offsets[found.row]
-            spans = spans_of(rows.select(ROW), found.row, start, found.count)
-            yield spans.append_column("minimiser", pa.array(found.minimiser)).append_column(
-                "recurs", pa.array(found.recurs)
-            )
+            marks = {"minimiser": found.minimiser, "recurs": found.recurs}
+            yield spans_of(rows.select(ROW), found.row, start, found.count, **marks)
 
     def regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in arrays.text_chunks(batches):
             units = scheme.units(rows["text"])
             windows = np.maximum(units.counts - scheme.window + 1, 0)
-            suspect = covered(len(units.symbols), units.offsets[:-1], windows) & ~_in_spans(units, rows["spans"])
-            row, start, count = _stretches(units, suspect)
+            starts_window = covered(len(units.symbols), units.offsets[:-1], windows)
+            row, start, count = _stretches(units, starts_window & ~_in_spans(units, rows["spans"]))
             length = count + scheme.window - 1
-            spans = spans_of(rows.select(ROW), row, start - units.offsets[row], count)
-            yield spans.append_column("text", units.pack(expand(start, length), length))
+            text = units.pack(expand(start, length), length)
+            yield spans_of(rows.select(ROW), row, start - units.offsets[row], count, text=text)
 
     texts, located = texts.select(*ROW, "text"), "doc bigint, tag bigint, start int, count int"
     found = texts.mapInArrow(minimisers, f"{located}, minimiser bigint, recurs boolean")
     only = (F.min(name).alias(name) for name in (*ROW, "start", "count"))
     counted = found.groupBy("minimiser").agg(F.sum(F.col("recurs").cast("int") + 1).alias("seen"), *only)
-    unique = store(spans_per_document(counted.where("seen = 1"), "spans"))
+    spans = F.collect_list(F.struct("start", "count")).alias("spans")
+    unique = store(counted.where("seen = 1").groupBy(*ROW).agg(spans))
     return texts.join(as_join_side(unique), ROW, "left").mapInArrow(regions, f"{located}, text binary")
 
 
@@ -152,8 +151,7 @@ def pack_super_kmers(regions: DataFrame, scheme: Scheme) -> DataFrame:
     """
     digests = _pack(regions, scheme, []).select("bucket", F.xxhash64("text").alias("digest"))
     census = store(digests.where(F.pmod("digest", F.lit(_CENSUS_ONE_IN)) == 0).distinct())
-    partitions = int(regions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    limit = np.clip(census.count() * _CENSUS_ONE_IN / partitions / 2, *_CROWDED_BETWEEN)
+    limit = np.clip(census.count() * _CENSUS_ONE_IN / shuffle_partitions(regions) / 2, *_CROWDED_BETWEEN)
     crowded = census.groupBy("bucket").count().where(F.col("count") * _CENSUS_ONE_IN > float(limit))
     return _pack(regions, scheme, [row.bucket for row in crowded.orderBy(F.desc("count")).take(_MAX_CROWDED)])
 
@@ -174,13 +172,18 @@ def window_classes(rows: pa.RecordBatch, scheme: Scheme) -> np.ndarray:
     return classes
 
 
-def spans_of(keys: pa.RecordBatch, row: np.ndarray, start: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
-    spans = keys.take(row).append_column("start", pa.array(start, pa.int32()))
-    return spans.append_column("count", pa.array(count, pa.int32()))
+def spans_of(
+    keys: pa.RecordBatch, row: np.ndarray, start: np.ndarray, count: np.ndarray, **more: pa.Array | np.ndarray
+) -> pa.RecordBatch:
+    """One row per span: the ``keys`` of its ``row``, its ``start`` and ``count``, and ``more`` columns."""
+    columns = {name: keys[name].take(row) for name in keys.column_names}
+    columns |= {"start": start.astype(np.int32), "count": count.astype(np.int32)}
+    return pa.record_batch(columns | more)
 
 
 def spans_per_document(spans: DataFrame, name: str) -> DataFrame:
-    return spans.groupBy(*ROW).agg(F.collect_list(F.struct("start", "count")).alias(name))
+    """The distinct spans of each row key, which the length of its text bounds however often it repeats."""
+    return spans.groupBy(*ROW).agg(F.collect_set(F.struct("start", "count")).alias(name))
 
 
 def without_windows(text: Column, windows: Column, except_windows: Column, scheme: Scheme) -> Column:
@@ -197,7 +200,9 @@ def without_windows(text: Column, windows: Column, except_windows: Column, schem
         row = np.searchsorted(units.offsets + np.arange(len(texts) + 1), start, "right") - 1
         start, count = start - row, end - start
         removed = np.bincount(row, count, len(texts)).astype(np.int64)
-        spans = arrays.struct_of(start=(start - units.offsets[row]).astype(np.int32), count=count.astype(np.int32))
+        spans = arrays.struct_of(
+            start=(start - units.offsets[row]).astype(np.int32), count=count.astype(np.int32)
+        )
         return arrays.struct_of(
             size=units.counts,
             removed=removed,
@@ -219,7 +224,7 @@ def _in_spans(units: Bytes | Words, spans: pa.ListArray) -> np.ndarray:
 
 
 def _stretches(units: Bytes | Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, start and length of each run of chosen windows. A text's last unit starts none, so runs end there."""
+    """Row, start and length of each run of chosen windows. No window starts at a text's last unit."""
     start, count = equal_runs(chosen)
     start, count = start[chosen[start]], count[chosen[start]]
     return np.searchsorted(units.offsets, start, "right") - 1, start, count
@@ -240,11 +245,12 @@ def _pack(regions: DataFrame, scheme: Scheme, crowded: list[int]) -> DataFrame:
                 own = arrays.window_hashes(units.hashes(), scheme.window)[start].view(np.int64)
                 row, count = row[whole], np.where(split, 1, count)[whole]
                 bucket = np.where(split[whole], own, bucket[whole])
-            length, place = count + scheme.window - 1, start - units.offsets[row] + rows["start"].to_numpy()[row]
+            length = count + scheme.window - 1
+            place = start - units.offsets[row] + rows["start"].to_numpy()[row]
             for part in arrays.chunks(length):
-                spans = spans_of(rows.select(keys), row[part], place[part], count[part])
-                spans = spans.append_column("text", units.pack(expand(start[part], length[part]), length[part]))
-                yield spans.append_column("bucket", pa.array(bucket[part]))
+                text = units.pack(expand(start[part], length[part]), length[part])
+                packed = {"text": text, "bucket": bucket[part]}
+                yield spans_of(rows.select(keys), row[part], place[part], count[part], **packed)
 
-    schema = regions.select(*keys, "start", "count", "text", F.lit(None).cast("bigint").alias("bucket")).schema
+    schema = f"{regions.select(*keys, 'start', 'count', 'text').schema.toDDL()}, bucket bigint"
     return regions.mapInArrow(pack, schema)

@@ -26,7 +26,9 @@ from nightbook.session import scratch_scope
 Bag = tuple[tuple[int, int], ...]
 
 _EVIDENCE = pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("toxic_share", pa.float64())])
-_JUDGEMENT = pa.struct([("score", pa.float64()), ("predicted", pa.int32()), ("evidence", pa.list_(_EVIDENCE))])
+_JUDGEMENT = pa.struct(
+    [("score", pa.float64()), ("predicted", pa.int32()), ("evidence", pa.list_(_EVIDENCE))]
+)
 # Added to each cosine distance, so that an identical example has a finite vote.
 _LEAST_DISTANCE = 0.05
 

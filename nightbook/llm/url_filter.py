@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightbook.llm.frames import ascii_lower, or_empty, store, store_result, unused_name, with_fields
+from nightbook.llm.frames import ascii_lower, attach_shared, or_empty, store, store_result
 from nightbook.operators.joins import join_lookup
 
 ALLOW, BLOCK = "allow", "block"
@@ -53,7 +53,8 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     found = []
     for rule in sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name)):
         fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
-        found.append(F.when(fits, F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict"))))
+        outcome = F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict"))
+        found.append(F.when(fits, outcome))
     return F.coalesce(*found, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
@@ -66,7 +67,10 @@ def host_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
 
 
 def seed_hosts(
-    pages: DataFrame, rules: Sequence[Rule], suspect_words: Sequence[str] = SUSPECT_WORDS, url_col: str = "url"
+    pages: DataFrame,
+    rules: Sequence[Rule],
+    suspect_words: Sequence[str] = SUSPECT_WORDS,
+    url_col: str = "url",
 ) -> DataFrame:
     """Per ``host``, the shares of its pages that rules allow (``trust``) and block (``distrust``).
 
@@ -94,21 +98,26 @@ def propagate(
     forward = links.selectExpr("source AS host", "target AS next", "true AS trusting")
     edges = store(forward.union(links.selectExpr("target", "source", "false")))
     degrees = store(edges.groupBy("host", "trusting").count())
-    amount = "CAST({} AS DECIMAL(28, 15)) AS amount"
+
+    def exact(amount: Column) -> Column:
+        return amount.cast("decimal(28, 15)").alias("amount")
+
+    node, amount = ["host", "trusting"], F.col("amount")
     stacked = seeds.selectExpr("host", "stack(2, true, trust, false, distrust) AS (trusting, amount)")
-    received = [store(stacked.where("amount > 0").selectExpr("host", "trusting", amount.format("amount")))]
-    while len(received) <= steps and not received[-1].where(F.col("amount") >= tolerance).isEmpty():
-        shares = received[-1].join(degrees, ["host", "trusting"])
-        shares = shares.selectExpr("host", "trusting", amount.format(f"DOUBLE(amount) * {damping}D / count"))
-        passed = join_lookup(edges, shares, ["host", "trusting"], "inner")
-        arriving = passed.groupBy(F.col("next").alias("host"), "trusting").agg(F.expr(amount.format("sum(amount)")))
-        received.append(store(arriving))
+    received = [store(stacked.where(amount > 0).select(*node, exact(amount)))]
+    while len(received) <= steps and not received[-1].where(amount >= tolerance).isEmpty():
+        share = amount.cast("double") * damping / F.col("count")
+        shares = received[-1].join(degrees, node).select(*node, exact(share))
+        passed = join_lookup(edges, shares, node, "inner").withColumn("host", F.col("next"))
+        received.append(store(passed.groupBy(node).agg(exact(F.sum(amount)))))
 
     def total(side: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(side, F.col("amount")))).cast("double")
 
     everything = reduce(DataFrame.unionByName, received).groupBy("host")
-    return everything.agg(total(F.col("trusting")).alias("trust"), total(~F.col("trusting")).alias("distrust"))
+    return everything.agg(
+        total(F.col("trusting")).alias("trust"), total(~F.col("trusting")).alias("distrust")
+    )
 
 
 def judge_urls(
@@ -128,16 +137,13 @@ def judge_urls(
     """
     seeds = seed_hosts(pages, rules, url_col=url_col) if seeds is None else seeds
     ranks = store_result(pages.sparkSession, lambda: propagate(host_links(pages, url_col, html_col), seeds))
-    key, rank = unused_name(pages, "host"), unused_name(pages, "rank")
-    ranks = ranks.select(F.col("host").alias(key), F.struct("trust", "distrust").alias(rank))
-    trust, distrust = (F.zeroifnull(F.col(rank)[name]) for name in ("trust", "distrust"))
-    rule = matching_rule(F.col(key), url_path(url_col), rules)
-    added = F.struct(
-        F.col(key).alias("host"),
-        url_path(url_col).alias("path"),
-        rule["name"].alias("rule"),
-        F.coalesce(rule["verdict"], F.when(distrust - trust > threshold, BLOCK).otherwise(ALLOW)).alias("verdict"),
-        trust.alias("trust"),
-        distrust.alias("distrust"),
-    )
-    return with_fields(join_lookup(pages.withColumn(key, url_host(url_col)), ranks, [key]), added).drop(key, rank)
+    host, path = url_host(url_col), url_path(url_col)
+
+    def finish(rank: Column) -> Column:
+        trust, distrust = (F.zeroifnull(rank[name]).alias(name) for name in ("trust", "distrust"))
+        return F.struct(host.alias("host"), path.alias("path"), trust, distrust)
+
+    rule = matching_rule(F.col("host"), F.col("path"), rules)
+    by_links = F.when(F.col("distrust") - F.col("trust") > threshold, BLOCK).otherwise(ALLOW)
+    decision = {"rule": rule["name"], "verdict": F.coalesce(rule["verdict"], by_links)}
+    return attach_shared(pages, host, ranks, finish).withColumns(decision)

@@ -11,18 +11,30 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
 
 
 def judged(spark, texts, items, **options):
-    return find_contamination(documents(spark, texts), frame(spark, "item_id bigint, text string", items), **options)
+    return find_contamination(
+        documents(spark, texts), frame(spark, "item_id bigint, text string", items), **options
+    )
 
 
 def assert_matches_brute_force(spark, texts, items, window=13, **options):
-    found = by_id(judged(spark, texts, items, window=window, **options), "n_words", "n_hit", "item_ids", "contaminated")
+    found = by_id(
+        judged(spark, texts, items, window=window, **options), "n_words", "n_hit", "item_ids", "contaminated"
+    )
     assert found == brute_force.contamination(texts, items, window)
 
 
 @pytest.mark.parametrize("max_broadcast_rows", [0, 10**6])
 def test_long_short_repeated_and_odd_items(spark, max_broadcast_rows):
     item, words = prose(1, 30), prose(1, 30).split()
-    items = [(10, item), (10, item), (9, item), (2, "Solo"), (3, "two, words"), (None, "no id at all"), (4, None)]
+    items = [
+        (10, item),
+        (10, item),
+        (9, item),
+        (2, "Solo"),
+        (3, "two, words"),
+        (None, "no id at all"),
+        (4, None),
+    ]
     items += [(5, "..."), (6, "École ΟΔΟΣ"), (7, prose(7, 20))]
     texts = [*ODD_TEXTS, item.upper().replace(" ", "_-\n"), " ".join(words[:12]), " ".join(words[-13:])]
     texts += [edited(item, [14], 1), "SOLO solo two words two", "no id at all", "école οδος", "ÉCOLE ΟΔΟΣ"]

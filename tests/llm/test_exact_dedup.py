@@ -50,7 +50,16 @@ def test_a_stored_index_lets_history_win_over_smaller_ids(spark, tmp_path):
 def test_texts_with_one_digest_are_told_apart_by_their_bytes(spark):
     docs = documents(spark, ["ab", "ac", "ab", "ac", "xy", "xz", "xz", "ad"])
     marked = mark_copies(docs, older_half(docs), digest=lambda text: F.left(text, F.lit(1)).cast("binary"))
-    assert by_id(marked, "keep_id", "group_size") == [(0, 2), (1, 2), (0, 2), (1, 2), (4, 1), (5, 2), (5, 2), (7, 1)]
+    assert by_id(marked, "keep_id", "group_size") == [
+        (0, 2),
+        (1, 2),
+        (0, 2),
+        (1, 2),
+        (4, 1),
+        (5, 2),
+        (5, 2),
+        (7, 1),
+    ]
 
 
 @pytest.mark.parametrize("history", ["true", "false"])

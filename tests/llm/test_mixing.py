@@ -9,7 +9,9 @@ from tests.builders import frame, values
 
 def corpus(spark, sizes):
     rows = [(source, "w " * size) for source, of_source in sizes.items() for size in of_source]
-    return frame(spark, "doc_id bigint, source string, text string", [(n, *row) for n, row in enumerate(rows)])
+    return frame(
+        spark, "doc_id bigint, source string, text string", [(n, *row) for n, row in enumerate(rows)]
+    )
 
 
 def weights(spark, **shares):
@@ -26,7 +28,12 @@ def test_excess_is_shared_out_until_no_source_is_above_its_cap(spark):
     docs = corpus(spark, {"a": [10], "b": [10] * 5, "c": [10] * 14, "d": [0]})
     planned = plan_mix(docs, weights(spark, a=5, b=2, c=2, d=9), budget=1.5)
     taken = planned.groupBy("source", "target").agg(F.sum("taken"), F.min("copies"), F.max("copies"))
-    assert values(taken) == [("a", 20, 20, 2, 2), ("b", 100, 100, 2, 2), ("c", 180, 180, 1, 2), ("d", 0, 0, 0, 0)]
+    assert values(taken) == [
+        ("a", 20, 20, 2, 2),
+        ("b", 100, 100, 2, 2),
+        ("c", 180, 180, 1, 2),
+        ("d", 0, 0, 0, 0),
+    ]
 
 
 def test_a_budget_beyond_all_caps_takes_what_it_may_and_no_unweighted_source(spark):
@@ -39,7 +46,9 @@ def test_draws_depend_on_the_seed_but_not_on_partitioning(spark):
     docs = corpus(spark, {"hot": [1 + n % 9 for n in range(6000)], "small": [5] * 40})
 
     def taken(partitions, seed):
-        planned = plan_mix(docs.repartition(partitions), weights(spark, hot=1, small=1), budget=0.4, seed=seed)
+        planned = plan_mix(
+            docs.repartition(partitions), weights(spark, hot=1, small=1), budget=0.4, seed=seed
+        )
         return values(planned.where("source = 'hot'"), "doc_id", "taken", "target")
 
     first = taken(1, seed=0)

@@ -18,7 +18,9 @@ INSULTS = ["grobnik", "zwurfel", "plonkard"]
 
 
 @settings(max_examples=200, deadline=None, derandomize=True)
-@given(st.text("abc", min_size=1, max_size=60), st.lists(st.text("abcd", min_size=1, max_size=80), min_size=1))
+@given(
+    st.text("abc", min_size=1, max_size=60), st.lists(st.text("abcd", min_size=1, max_size=80), min_size=1)
+)
 def test_the_automaton_finds_the_longest_matches(known, texts):
     def phrases(text):
         count = 0
@@ -42,8 +44,16 @@ def test_whole_texts_decide_and_texts_without_letters_are_undetermined(spark):
     rows = [(lang, prose(n, 80, SYLLABLES[lang])) for lang in counts for n in range(counts[lang])]
     model = language.learn_languages(labelled(spark, [*rows, (None, "zzz"), ("dd", "123"), ("ee", None)]))
     texts = [prose(99, 12, syllables) for syllables in SYLLABLES.values()]
-    texts += [f"{prose(1, 5000, SYLLABLES['aa'])} {prose(1, 20_000, SYLLABLES['bb'])}", None, "", "12 + 3", "東京都"]
-    judged = by_id(language.identify_languages(documents(spark, texts), model), "lang_pred", "score", "match_length")
+    texts += [
+        f"{prose(1, 5000, SYLLABLES['aa'])} {prose(1, 20_000, SYLLABLES['bb'])}",
+        None,
+        "",
+        "12 + 3",
+        "東京都",
+    ]
+    judged = by_id(
+        language.identify_languages(documents(spark, texts), model), "lang_pred", "score", "match_length"
+    )
     assert [row[0] for row in judged[:4]] == ["aa", "bb", "cc", "bb"]
     assert all(0.9 < score <= 1 and length > 2 for _, score, length in judged[:4])
     assert judged[4:7] == [("und", 0, 0)] * 3

@@ -16,7 +16,9 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
 def assert_matches_brute_force(spark, texts):
     expected = brute_force.near_copies(dict(enumerate(texts)))
     grouped = by_id(group_near_copies(documents(spark, texts)), "n_shingles", "component_id", "kept")
-    assert grouped == [(size, component, component == doc_id) for doc_id, (size, component) in expected.items()]
+    assert grouped == [
+        (size, component, component == doc_id) for doc_id, (size, component) in expected.items()
+    ]
 
 
 def test_the_threshold_is_exact_and_links_chain(spark):
@@ -56,15 +58,22 @@ def test_close_copies_and_texts_that_only_share_a_passage_need_no_blocks(spark,
 
 def test_null_and_repeated_ids(spark):
     one, other = prose(1, 100), prose(2, 100)
-    rows = [(5, one), (5, one), (None, edited(one, [0], 1)), (5, other), (2, edited(other, [0], 1)), (None, "x")]
+    rows = [
+        (5, one),
+        (5, one),
+        (None, edited(one, [0], 1)),
+        (5, other),
+        (2, edited(other, [0], 1)),
+        (None, "x"),
+    ]
     grouped = group_near_copies(frame(spark, "doc_id bigint, text string", rows))
-    assert values(grouped, "doc_id", "component_id", "kept") == [
-        (None, None, True),
-        (None, 5, False),
-        (2, 2, True),
-        (5, 2, False),
-        (5, 5, True),
-        (5, 5, True),
+    assert values(grouped, "doc_id", "component_id", "kept", "chosen") == [
+        (None, None, True, True),
+        (None, 5, False, False),
+        (2, 2, True, True),
+        (5, 2, False, False),
+        (5, 5, True, False),
+        (5, 5, True, True),
     ]
 
 
@@ -73,7 +82,10 @@ def test_table_keys_collide_as_often_as_the_banding_says(spark):
     halves = [prose(n, 124).split() for n in range(600)]
     texts = [" ".join(part) for words in halves for part in (words[:94], words[30:])]
     signed = documents(spark, texts).withColumn("halves", signature(F.col("text"), 5, banding)["halves"])
-    keys = [set(found) for (found,) in by_id(signed.withColumn("keys", banding.table_keys(F.col("halves"))), "keys")]
+    keys = [
+        set(found)
+        for (found,) in by_id(signed.withColumn("keys", banding.table_keys(F.col("halves"))), "keys")
+    ]
     missed = sum(one.isdisjoint(other) for one, other in zip(keys[::2], keys[1::2]))
     assert {len(found) for found in keys} == {9}
     assert missed / 600 == pytest.approx(banding.miss_probability(0.5), abs=0.06)

@@ -18,30 +18,35 @@ from tests.llm.corpora import ODD_TEXTS, by_id, prose
 # Each operator with one of its result columns, and what that holds for a row of nulls.
 OPERATORS = {
     "copies": (lambda docs: mark_copies(docs, older_half(docs)), "group_size", 3),
-    "toxicity": (lambda docs: toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, docs)), "predicted", 0),
+    "toxicity": (
+        lambda docs: toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, docs)), "predicted", 0
+    ),
     "mix": (lambda docs: mixing.plan_mix(docs, mixing.cycled_weights(docs, [2, 1])), "taken", 0),
     "main text": (extract_main_text, "text", ""),
-    "language": (lambda docs: language.identify_languages(docs, language.learn_languages(docs)), "lang_pred", "und"),
+    "language": (
+        lambda docs: language.identify_languages(docs, language.learn_languages(docs)), "lang_pred", "und"
+    ),
     "near copies": (group_near_copies, "kept", True),
     "urls": (lambda docs: judge_urls(docs, URL_RULES), "verdict", "allow"),
-    "contamination": (lambda docs: find_contamination(docs, docs.where("row < 9"), item_col="doc_id"), "n_hit", 0),
+    "contamination": (
+        lambda docs: find_contamination(docs, docs.where("row < 9"), item_col="doc_id"), "n_hit", 0
+    ),
     "words": (remove_repeated_words, "kept_text", ""),
     "bytes": (remove_repeated_bytes, "kept_bytes", b""),
 }
 # Names that the operators use inside.
-CLASHING = "doc tag id _doc _TAG _found _fields _source _words _host _rank count words digest node".split()
+CLASHING = "doc tag id _doc _TAG _found _fields _salt _pieces key found count words variant node".split()
 
 
 def odd_table(spark, empty):
     texts = [(None, None), *enumerate(ODD_TEXTS), (7, prose(1, 60)), (7, prose(1, 60)), (7, prose(2, 60))]
     texts += [(None, prose(1, 60)), (-(2**63), prose(3, 60)), (2**63 - 1, prose(4, 200_000))]
-    rows = [
-        (row, doc_id, text, text and "xx", text and "web", text and 0, text and "http://a.org/", text and f"<p>{text}")
-        for row, (doc_id, text) in enumerate([] if empty else texts)
-        if text != ""
-    ] + ([] if empty else [(2, 1, "", "", "", None, "", "")])
-    ddl = "row int, doc_id bigint, text string, lang string, source string, toxic int, url string, html string"
-    return frame(spark, ddl, rows).withColumns({name: F.lit(name) for name in [*CLASHING, "dotted.name"]})
+    rows = [] if empty else [(row, *document) for row, document in enumerate(texts)]
+    text = F.col("text")
+    filled = {"lang": "xx", "source": "web", "toxic": 0, "url": "http://a.org/", "html": text}
+    docs = frame(spark, "row int, doc_id bigint, text string", rows)
+    docs = docs.withColumns({name: F.when(text.isNotNull(), value) for name, value in filled.items()})
+    return docs.withColumns({name: F.lit(name) for name in [*CLASHING, "dotted.name"]})
 
 
 @pytest.mark.parametrize("name", OPERATORS)

@@ -13,7 +13,9 @@ from tests.llm.corpora import by_id, prose
 
 
 def pages_of(spark, pages):
-    return frame(spark, "doc_id bigint, url string, html string", [(n, *page) for n, page in enumerate(pages)])
+    return frame(
+        spark, "doc_id bigint, url string, html string", [(n, *page) for n, page in enumerate(pages)]
+    )
 
 
 def texts_of(spark, pages):
@@ -28,11 +30,12 @@ def test_markup_and_labelled_furniture_go_on_a_single_page(spark):
         ),
         "<p title='a>b'>one</P><ul><li>two<li>three</ul><table><tr><td>4<td>5</table>": "one two three 4 5",
         "<header>H</header><nav>N</nav><p>body<aside>S</aside><form>F</form><footer>E</footer>": "body",
-        "<div class='cookie-notice'>C</div><div><a href=/>Home</a></div><p>see <a href=/x>this</a>": "see this",
+        "<p class='cookie-bar'>C</p><div><a href=/>Home</a></div><p>see <a href=/x>this</a>": "see this",
         "out<article><header><h1>Title</h1></header><p>text<div class=ad>A</div></article>": "Title text",
         "<main><p>story</p><section id=comments><article>reply</article></section></main>": "story",
         "<form><div class=has-sidebar><h1>Wrapped</h1><p>page</p></div></form>": "Wrapped page",
         "<div>" * 20_000 + "deep</i></p><a href='": "deep",
+        f"<p>&#{'9' * 5000};": "\ufffd",
         "<nav>only a menu</nav><script>never closed": "",
     }
     assert texts_of(spark, [(None, page) for page in cases]) == list(cases.values())
@@ -43,7 +46,10 @@ def test_unlabelled_blocks_go_only_on_the_host_where_they_recur(spark):
         return f"<div id=n{number}><div>Daily Blather</div>since 1901</div><div><p>{prose(number, 20)}</div>"
 
     pages = [(f"http://Many.example/{n}", page(n)) for n in range(4)] + [("http://one.example/", page(4))]
-    assert texts_of(spark, pages) == [*(prose(n, 20) for n in range(4)), f"Daily Blather since 1901 {prose(4, 20)}"]
+    assert texts_of(spark, pages) == [
+        *(prose(n, 20) for n in range(4)),
+        f"Daily Blather since 1901 {prose(4, 20)}",
+    ]
     later = pages_of(spark, [("https://many.example/new", page(9))])
     extracted = extract_main_text(later, find_templates(pages_of(spark, pages)))
     assert values(extracted, "text", "template_chars") == [(prose(9, 20), 23)]
@@ -51,7 +57,9 @@ def test_unlabelled_blocks_go_only_on_the_host_where_they_recur(spark):
 
 def test_an_article_loses_pervasive_blocks_but_not_quotations_or_its_copies(spark):
     stories = [f"{prose(n, 20)}{'<p>A favourite line.' * (n % 2)}" for n in range(10)] + [prose(0, 20)] * 200
-    pages = [("http://site.example/", f"<article><p>{story}<p>Thanks for reading!</article>") for story in stories]
+    pages = [
+        ("http://site.example/", f"<article><p>{story}<p>Thanks for reading!</article>") for story in stories
+    ]
     assert texts_of(spark, pages) == [story.replace("<p>", " ") for story in stories]
 
 
@@ -76,14 +84,30 @@ def test_the_longest_rule_decides(spark):
 def test_links_are_read_between_hosts_only(spark):
     page = """<A class=x HREF="HTTP://B.org/p"><a href=//c.org><a href='/local'><a href="http://a.org/">
         <a data-href="http://no.org"><img src="http://no.org"><a\nhref = 'https://b.org?again'>"""
-    assert values(host_links(pages_of(spark, [("http://a.org/", page)]))) == [("a.org", "b.org"), ("a.org", "c.org")]
+    assert values(host_links(pages_of(spark, [("http://a.org/", page)]))) == [
+        ("a.org", "b.org"),
+        ("a.org", "c.org"),
+    ]
 
 
 def test_linking_to_a_blocked_host_blocks_unless_trust_outweighs_it(spark):
-    links = {"feeder": "farm", "farm": "bad", "bad": "victim", "victim": "", "good": "press", "press": "worse"}
+    links = {
+        "feeder": "farm",
+        "farm": "bad",
+        "bad": "victim",
+        "victim": "",
+        "good": "press",
+        "press": "worse",
+    }
     pages = pages_of(spark, [(f"http://{host}/", f"<a href='http://{to}'>") for host, to in links.items()])
-    seeds = frame(spark, "host string, trust double, distrust double", [("good", 1, 0), ("bad", 0, 1), ("worse", 0, 1)])
-    assert values(judge_urls(pages, [], seeds).where("verdict = 'block'"), "host") == [("bad",), ("farm",), ("feeder",)]
+    seeds = frame(
+        spark, "host string, trust double, distrust double", [("good", 1, 0), ("bad", 0, 1), ("worse", 0, 1)]
+    )
+    assert values(judge_urls(pages, [], seeds).where("verdict = 'block'"), "host") == [
+        ("bad",),
+        ("farm",),
+        ("feeder",),
+    ]
 
 
 @pytest.mark.usefixtures("no_broadcasts")
@@ -92,7 +116,9 @@ def test_ranks_solve_the_pagerank_equations_around_a_hub(spark):
     edges = {(n, 0) for n in range(1, 30)} | {tuple(draw.sample(range(30), 2)) for _ in range(60)}
     links = frame(spark, "source string, target string", [(str(a), str(b)) for a, b in edges])
     seeds = frame(spark, "host string, trust double, distrust double", [("3", 1, 0), ("0", 0, 0.5)])
-    ranks = {int(host): rest for host, *rest in propagate(links, seeds, damping=0.3, tolerance=1e-3).collect()}
+    ranks = {
+        int(host): rest for host, *rest in propagate(links, seeds, damping=0.3, tolerance=1e-3).collect()
+    }
     linked = np.zeros((30, 30))
     linked[tuple(zip(*edges))] = 1
     for side, (matrix, seed, weight) in enumerate([(linked, 3, 1), (linked.T, 0, 0.5)]):

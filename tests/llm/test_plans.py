@@ -26,13 +26,18 @@ def test_plan_matches_its_sql(spark, sample_dir, name):
 
 def test_repeated_bytes_match_brute_force(spark, sample_dir):
     expected = brute_force.without_repeated_bytes(column(sample_dir, "documents", "text"), 200)
-    assert by_id(plans.repeated_bytes(spark, sample_dir), "n_bytes", "n_removed", "n_spans", "kept_sha256") == [
-        (size, removed, len(spans), hashlib.sha256(kept).hexdigest()) for size, removed, spans, kept in expected
+    assert by_id(
+        plans.repeated_bytes(spark, sample_dir), "n_bytes", "n_removed", "n_spans", "kept_sha256"
+    ) == [
+        (size, removed, len(spans), hashlib.sha256(kept).hexdigest())
+        for size, removed, spans, kept in expected
     ]
 
 
 def test_page_texts_are_the_articles(spark, sample_dir):
-    articles = (re.search("(?s)<article>(.*)</article>", page)[1] for page in column(sample_dir, "pages", "html"))
+    articles = (
+        re.search("(?s)<article>(.*)</article>", page)[1] for page in column(sample_dir, "pages", "html")
+    )
     expected = [" ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split()) for article in articles]
     extracted = plans.page_texts(spark, sample_dir)
     assert by_id(extracted, "text", "n_chars", id_col="page_id") == [(text, len(text)) for text in expected]
@@ -48,14 +53,18 @@ def test_held_out_toxic_documents_are_found_with_calibrated_scores(spark, data_r
     labels = plans.read_corpus_table(spark, f"{data_root}/sf0.1", "labels")
     held_out = plans.toxicity_scores(spark, f"{data_root}/sf0.1").where("held_out").join(labels, "doc_id")
     recall, precision, squared_error = held_out.selectExpr(
-        "sum(predicted * toxic) / sum(toxic)", "sum(predicted * toxic) / sum(predicted)", "avg(pow(score - toxic, 2))"
+        "sum(predicted * toxic) / sum(toxic)",
+        "sum(predicted * toxic) / sum(predicted)",
+        "avg(pow(score - toxic, 2))",
     ).first()
     assert recall > 0.9 and precision > 0.95 and squared_error < 0.015
 
 
 def test_the_mix_spends_its_budget_and_meets_each_target(spark, sample_dir):
     sources = plans.source_mix(spark, sample_dir).groupBy("source", "source_size", "target")
-    totals = values(sources.agg({"taken": "sum", "size": "max"}), "source_size", "target", "sum(taken)", "max(size)")
+    totals = values(
+        sources.agg({"taken": "sum", "size": "max"}), "source_size", "target", "sum(taken)", "max(size)"
+    )
     assert sum(row[1] for row in totals) == pytest.approx(1.5 * sum(row[0] for row in totals))
     for size, target, taken, largest in totals:
         assert target <= 2 * size and abs(taken - target) <= largest / 2

@@ -41,13 +41,21 @@ def test_byte_repeats_at_the_edge_of_the_length(spark):
     for size in (199, 200, 201):
         passage = prose(size, 100)[:size]
         texts += [passage, f"({passage})"]
-    texts += [f"é{prose(6, 50)}é", f"©{prose(6, 50)}è", prose(7, 20), prose(8, 20), prose(7, 20) + prose(8, 20)]
+    texts += [
+        f"é{prose(6, 50)}é",
+        f"©{prose(6, 50)}è",
+        prose(7, 20),
+        prose(8, 20),
+        prose(7, 20) + prose(8, 20),
+    ]
     texts += [prose(3, 50), prose(4, 50), prose(3, 50) + prose(4, 50), prose(5, 900)]
     assert_bytes_match(spark, [*texts, edited(prose(5, 900), range(0, 900, 27), 1)], 200)
 
 
 @pytest.mark.parametrize("crowded", [False, True])
-@pytest.mark.parametrize("check, letters, size", [(assert_words_match, ("a ", "b "), 15), (assert_bytes_match, "ab", 17)])
+@pytest.mark.parametrize(
+    "check, letters, size", [(assert_words_match, ("a ", "b "), 15), (assert_bytes_match, "ab", 17)]
+)
 def test_random_texts_of_two_letters(spark, monkeypatch, check, letters, size, crowded):
     if crowded:
         monkeypatch.setattr(super_kmers, "_CROWDED_BETWEEN", (40, 40))
@@ -66,7 +74,9 @@ def test_rows_count_whatever_their_ids(spark, remove):
 def test_a_frequent_phrase_in_many_contexts_is_spread_over_buckets(spark):
     phrase = prose(0, 34)
     rows = [(0, 3, f"left{n} {phrase} right{n}".encode()) for n in range(4000)]
-    packed = super_kmers.pack_super_kmers(frame(spark, "start int, count int, text binary", rows), Scheme(Words, 35, 14))
+    packed = super_kmers.pack_super_kmers(
+        frame(spark, "start int, count int, text binary", rows), Scheme(Words, 35, 14)
+    )
     assert packed.groupBy("bucket").count().agg({"count": "max"}).first()[0] == 1
 
 
