@@ -30,7 +30,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest id, and all without words."""
-    return near_dedup.group_near_copies(_carry(docs)).where("kept").select("row.*")
+    return near_dedup.group_near_copies(_carry(docs)).where("chosen").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document once per copy that the mix takes, with its ``epoch``. Texts without words get none."""
+    """Give each document once per copy taken, with its ``epoch``. Texts without words get none."""
     mixed = mixing.repeat_documents(production_mix(_carry(docs, "source")))
     return mixed.select(F.col("row").withField("epoch", F.col("epoch")).alias("row")).select("row.*")
 
