@@ -30,7 +30,9 @@ def check_weekday(end_of_week: int) -> None:
         raise ValueError(f"end_of_week must be 1 (Sunday) to 7 (Saturday), not {end_of_week}")
 
 
-def weeks_since(day: Column, zero_date: Column | date = EPOCH, end_of_week: Column | int = SATURDAY) -> Column:
+def weeks_since(
+    day: Column, zero_date: Column | date = EPOCH, end_of_week: Column | int = SATURDAY
+) -> Column:
     """Week number, for weeks whose last day is ``end_of_week`` (1 Sunday to 7 Saturday)."""
     if not isinstance(end_of_week, Column):
         check_weekday(end_of_week)

@@ -76,8 +76,9 @@ def log_new_updates(warehouse: Warehouse, update_log: Table, updates: DataFrame)
     """
     sent_week = F.next_day(F.coalesce(F.to_date("sent_at"), F.lit(EPOCH)), "Sunday") - 7
     dated = updates.select(*STATUS_UPDATES.schema.names, sent_week.alias("sent_week"))
-    weeks, lowest, highest = dated.agg(F.collect_set("sent_week"), F.min("update_id"), F.max("update_id")).first()
-    seen = warehouse.read(update_log, weeks).select("update_id").where(F.col("update_id").between(lowest, highest))
+    update_id = F.col("update_id")
+    weeks, lowest, highest = dated.agg(F.collect_set("sent_week"), F.min(update_id), F.max(update_id)).first()
+    seen = warehouse.read(update_log, weeks).select(update_id).where(update_id.between(lowest, highest))
     new = dated.distinct().join(seen, "update_id", "anti")
     return warehouse.append(update_log, statuses.validate_status_updates(new, warehouse.read(LOADS)))
 

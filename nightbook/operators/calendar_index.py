@@ -28,7 +28,9 @@ class CalendarIndex:
     Saturday, or with ``own_weeks`` on the day that a refresh has stored for each calendar.
     """
 
-    def __init__(self, days: DataFrame, max_broadcast_days: int = MAX_BROADCAST_DAYS, own_weeks: bool = False):
+    def __init__(
+        self, days: DataFrame, max_broadcast_days: int = MAX_BROADCAST_DAYS, own_weeks: bool = False
+    ):
         end_of_week = calendars.own_convention(days, "end_of_week") if own_weeks else F.lit(periods.SATURDAY)
         self.days = days.select(*calendars.DAY_KEY, "trade_day", "active", end_of_week.alias("end_of_week"))
         self._max_broadcast_days = max_broadcast_days
@@ -106,8 +108,12 @@ class CalendarIndex:
         day, in_order = F.col("as_of_date"), Window.partitionBy("calendar_id").orderBy("as_of_date")
         whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         stored = spread(self.days, "calendar_id").withColumn("last_stored", F.max(day).over(whole))
-        derived = stored.where("trade_day").withColumns({"number": _number(), "next_open": F.lead(day).over(in_order)})
-        week, next_week = (periods.weeks_since(one, end_of_week=F.col("end_of_week")) for one in (day, "next_open"))
+        derived = stored.where("trade_day").withColumns(
+            {"number": _number(), "next_open": F.lead(day).over(in_order)}
+        )
+        week, next_week = (
+            periods.weeks_since(one, end_of_week=F.col("end_of_week")) for one in (day, "next_open")
+        )
         ends_month = F.coalesce("next_open", "last_stored") > F.last_day(day)
         ended_periods = F.array(
             "number",

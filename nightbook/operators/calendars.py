@@ -137,7 +137,7 @@ def refresh_calendar(
     if end_of_week is not None:
         periods.check_weekday(end_of_week)
     merged = merge_sessions(stored, sessions, windows, run)
-    marked = spread(merged.join(windows.select("calendar_id", "window_start"), "calendar_id", "left"), "calendar_id")
+    marked = merged.join(windows.select("calendar_id", "window_start"), "calendar_id", "left")
     refreshed, whole = F.isnotnull("window_start"), Window.partitionBy("calendar_id")
     conventions = {
         name: F.coalesce(
@@ -148,7 +148,8 @@ def refresh_calendar(
         for name, given in {"zero_date": zero_date, "end_of_week": end_of_week}.items()
     }
     known = [name for name in DERIVED_COLUMNS if name in stored.columns]
-    marked = marked.withColumns(conventions).withColumn("_kept", F.when(~refreshed, F.struct(*known)))
+    marked = spread(marked, "calendar_id").withColumns(conventions)
+    marked = marked.withColumn("_kept", F.when(~refreshed, F.struct(*known)))
     derived = _derive(marked, F.col("zero_date"), F.col("end_of_week"))
     kept = {name: F.coalesce(F.col("_kept")[name], name) for name in known}
     return derived.withColumns(kept).drop("window_start", "_kept")

@@ -22,7 +22,11 @@ from nightbook.session import set_if_unset
 # Spark's parser stops after the first value. Making it read on to a key that no document can know
 # exposes whatever follows.
 _MARK = f"end_{uuid.uuid4().hex}"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_flawed"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_flawed",
+}
 
 
 @dataclass(frozen=True)
@@ -105,7 +109,9 @@ def parse_documents(documents: DataFrame, layout: FeedLayout) -> DataFrame:
     text, path = F.col("file_text"), layout.records_path
 
     def holding(element_type: DataType) -> StructType:
-        return reduce(lambda inner, key: struct_of(**{key: inner}), path.split(".")[::-1], ArrayType(element_type))
+        return reduce(
+            lambda inner, key: struct_of(**{key: inner}), path.split(".")[::-1], ArrayType(element_type)
+        )
 
     marked = F.concat(F.lit(f'{{"{_MARK}":['), quote_long_numbers(text), F.lit(f',{{"{_MARK}":true}}]}}'))
     schema = struct_of(**{_MARK: ArrayType(holding(VariantType()).add(_MARK, FLAG))}, _flawed=TEXT)
@@ -114,10 +120,12 @@ def parse_documents(documents: DataFrame, layout: FeedLayout) -> DataFrame:
     readable = F.when(as_declared, True).otherwise(_is_json(text))
 
     has_array = _at_path(F.from_json(text, holding(TEXT), _STRICT), path).isNotNull()
-    too_large = F.when(has_array, F.raise_error(f"a document has an element of {path} that is too large to parse"))
+    too_large = F.when(has_array, F.raise_error(f"an element of {path} is too large to parse"))
     elements = F.when(F.col("readable"), F.coalesce(_at_path(F.get(values, 0), path), too_large))
-    parsed = documents.withColumn("_parsed", F.from_json(marked, schema, _STRICT)).withColumn("readable", readable)
-    return parsed.withColumn("elements", elements).drop("file_text", "_parsed")
+    parsed = documents.withColumn("_parsed", F.from_json(marked, schema, _STRICT))
+    return parsed.withColumn("readable", readable).withColumn("elements", elements).drop(
+        "file_text", "_parsed"
+    )
 
 
 def record_count(layout: FeedLayout) -> Column:
@@ -125,10 +133,11 @@ def record_count(layout: FeedLayout) -> Column:
     if not layout.parent_fields:
         return F.zeroifnull(F.array_size("elements")).cast("bigint")
 
-    def children(parent: Column) -> Column:
-        return F.zeroifnull(F.array_size(parent.try_cast(struct_of(children=ArrayType(StructType())))["children"]))
+    def add_children(count: Column, parent: Column) -> Column:
+        children = parent.try_cast(struct_of(children=ArrayType(StructType())))["children"]
+        return count + F.zeroifnull(F.array_size(children))
 
-    return F.zeroifnull(F.aggregate("elements", F.lit(0), lambda n, parent: n + children(parent))).cast("bigint")
+    return F.zeroifnull(F.aggregate("elements", F.lit(0), add_children)).cast("bigint")
 
 
 def explode_records(
@@ -163,7 +172,8 @@ def flatten(documents: DataFrame, layout: FeedLayout) -> DataFrame:
 
 def record_texts(parsed: DataFrame, layout: FeedLayout, keep_empty: bool = False) -> DataFrame:
     """``explode_records`` with a text column for each of the layout's fields."""
-    return _as_texts(explode_records(parsed, layout, _declared_schema(layout.fields.values()), keep_empty), layout)
+    record_type = _declared_schema(layout.fields.values())
+    return _as_texts(explode_records(parsed, layout, record_type, keep_empty), layout)
 
 
 def numbered_texts(parsed: DataFrame, layout: FeedLayout, tasks: int | None = None) -> DataFrame:
@@ -210,7 +220,7 @@ def _at_path(holder: Column, path: str) -> Column:
 
 
 def _is_json(text: Column) -> Column:
-    """Whether the text is one JSON value of any shape. Nothing else fits both into an array and after a key."""
+    """Whether the text is one JSON value. Nothing else fits both into an array and after a key."""
 
     def fits(before: str, after: str) -> Column:
         wrapped = F.concat(F.lit(f'{{"skipped":{before}'), text, F.lit(f'{after},"{_MARK}":true}}'))

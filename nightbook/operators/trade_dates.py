@@ -85,9 +85,10 @@ def shift_to_period_end(
 def month_end_of(
     df: DataFrame, calendar: Calendar, trade_day: Column, calendar_id: Column | int, output: str
 ) -> DataFrame:
-    """The last trade day of the month of an active ``trade_day``, which needs no roll and so one lookup less."""
+    """The last trade day in the month of an active ``trade_day``, which needs no lookup to be rolled."""
     index = CalendarIndex.of(calendar)
-    keys = {"calendar_id": calendar_id, "unit": F.lit(periods.MONTH), "period": periods.months_since(trade_day)}
+    month = periods.months_since(trade_day)
+    keys = {"calendar_id": calendar_id, "unit": F.lit(periods.MONTH), "period": month}
     ended = index.attach(df, index.targets, keys, "_end")
     return ended.withColumn(output, F.col("_end.as_of_date")).drop("_end")
 

@@ -94,7 +94,9 @@ def keep_calendar_conventions(
     warehouse = sandbox(spark, data_dir, STG_SESSIONS, CALENDAR_DAYS, LOOKUPS)
     for calendar_id, zero_date, end_of_week in conventions:
         jobs.refresh_calendars(warehouse, run, [calendar_id], zero_date=zero_date, end_of_week=end_of_week)
-    return reports.shifts_by_own_weeks(read_table(spark, data_dir, SHIFT_REQUESTS), warehouse.read(CALENDAR_DAYS))
+    return reports.shifts_by_own_weeks(
+        read_table(spark, data_dir, SHIFT_REQUESTS), warehouse.read(CALENDAR_DAYS)
+    )
 
 
 def calendar_refresh_changes(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

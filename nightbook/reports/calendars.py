@@ -26,12 +26,13 @@ def preview_refresh(
 
 
 def shifts_by_own_weeks(requests: DataFrame, refreshed: DataFrame) -> DataFrame:
-    """Answer shift requests by the weeks of each ``refreshed`` calendar, with the stored offsets of the result."""
+    """Answer shift requests by each ``refreshed`` calendar's own weeks, with the result's stored offsets."""
     index, calendar_id = CalendarIndex(refreshed, own_weeks=True), F.col("calendar_id")
     unit, size, day, adjust = map(F.col, ("shift_unit", "shift_size", "ref_date", "adjust"))
     shifted = trade_date_add(requests, index, unit, size, day, calendar_id, adjust)
-    offsets = refreshed.where("trade_day").select(*DAY_KEY, "week_end", "day_offset", "week_offset", "month_offset")
-    found = index.attach(shifted, offsets, {"calendar_id": calendar_id, "as_of_date": F.col("result_date")}, "_day")
+    offsets = refreshed.select(*DAY_KEY, "week_end", "day_offset", "week_offset", "month_offset")
+    keys = {"calendar_id": calendar_id, "as_of_date": F.col("result_date")}
+    found = index.attach(shifted, offsets, keys, "_day")
     return found.select("request_id", "result_date", "_day.*")
 
 

@@ -38,7 +38,9 @@ def monthly_returns(holdings: DataFrame, calendar: Calendar) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("end_date", "factor")))["factor"]
     start = F.struct(*(F.lit(1.0).alias(name) for name in ("growth_factor", "peak", "trough_ratio")))
     months = factors.groupBy("account_key", F.trunc("end_date", "month").alias("month_start"))
-    months = months.agg(F.count("*").alias("step_count"), F.aggregate(in_order, start, _compound).alias("end"))
+    months = months.agg(
+        F.count("*").alias("step_count"), F.aggregate(in_order, start, _compound).alias("end")
+    )
     return months.select("account_key", "month_start", "step_count", "end.growth_factor", "end.trough_ratio")
 
 

@@ -46,7 +46,7 @@ _FILE = f"regexp_extract(_metadata.file_path, '.*/({_WRITE}.*)')"
 
 
 class _Contents(TypedDict):
-    """A table: the rows of ``source`` outside ``replaced_days``, and of ``folders`` outside ``replaced_files``."""
+    """A table: its ``source`` without ``replaced_days``, and its ``folders`` without ``replaced_files``."""
 
     schema: dict[str, Any]
     source: str | None
@@ -249,7 +249,8 @@ class Warehouse:
             if not due:
                 return written
             merged = self._read_current(table, due).hint("rebalance")
-            self._write(table, merged, _without(contents, due), len(due) > _WRITES_PER_MERGE, f"m{merges + 1}-")
+            several_days = len(due) > _WRITES_PER_MERGE
+            self._write(table, merged, _without(contents, due), several_days, f"m{merges + 1}-")
 
     def _write(
         self, table: Table, rows: DataFrame, kept: _Contents, cluster: bool = False, prefix: str = "w"
@@ -282,7 +283,7 @@ class Warehouse:
         return self._read_folders(table, StructType(known.fields + extra), [write] if folders else [])
 
     def _read_days(self, table: Table, days: Collection[date] | None, located: bool) -> DataFrame:
-        """The rows of ``days``. If ``located``, ``_place`` names each row's file, or its day of the source."""
+        """The rows of ``days``. If ``located``, ``_place`` names a row's file or its day of the source."""
         contents = self._contents(table)
         wanted = None if days is None else {day.isoformat() for day in days}
         folders = [name for name in contents["folders"] if wanted is None or _day(name) in wanted]
@@ -304,7 +305,9 @@ class Warehouse:
 
     def _read_current(self, table: Table, folders: list[str]) -> DataFrame:
         rows = self._read_folders(table, self.schema(table), folders)
-        replaced = [name for name in self._contents(table).get("replaced_files", ()) if _folder(name) in folders]
+        replaced = [
+            name for name in self._contents(table).get("replaced_files", ()) if _folder(name) in folders
+        ]
         return rows.where(~_among(replaced)) if replaced else rows
 
     def _files(self, table: Table, folder: str) -> list[str]:
@@ -325,14 +328,16 @@ def days_of(table: Table, rows: DataFrame) -> list[date]:
 
 
 def _no_rows(schema: StructType) -> _Contents:
-    return {"schema": schema.jsonValue(), "source": None, "replaced_days": [], "folders": [], "replaced_files": []}
+    return _Contents(schema=schema.jsonValue(), source=None, replaced_days=[], folders=[], replaced_files=[])
 
 
 def _without(contents: _Contents, folders: Collection[str]) -> _Contents:
     return {
         **contents,
         "folders": [name for name in contents["folders"] if name not in folders],
-        "replaced_files": [name for name in contents.get("replaced_files", ()) if _folder(name) not in folders],
+        "replaced_files": [
+            name for name in contents.get("replaced_files", ()) if _folder(name) not in folders
+        ],
     }
 
 

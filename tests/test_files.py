@@ -183,7 +183,9 @@ def test_a_file_of_over_128_mb_is_loaded_whole_by_several_tasks(spark, warehouse
     assert len(imported.rows.inputFiles()) > 1
     assert warehouse.read(ACCOUNTS).where("active").count() == 14_000
     files = spark.read.format("binaryFile").load(str(tmp_path))
-    files = files.selectExpr("1 AS file_id", "'accounts' AS kind", "0 AS exported_at", "STRING(content) AS file_text")
+    files = files.selectExpr(
+        "1 AS file_id", "'accounts' AS kind", "0 AS exported_at", "STRING(content) AS file_text"
+    )
     assert values(audit_files(files), "verdict", "record_count") == [("ok", 14_000)]
 
 
@@ -194,7 +196,9 @@ def test_an_element_that_spark_cannot_hold_fails_instead_of_passing_for_broken(w
 
 
 @pytest.mark.usefixtures("no_broadcasts")
-def test_an_import_reads_and_parses_only_new_files_and_shuffles_no_text(warehouse_with, tmp_path, monkeypatch):
+def test_an_import_reads_and_parses_only_new_files_and_shuffles_no_text(
+    warehouse_with, tmp_path, monkeypatch
+):
     warehouse, written, parquet = warehouse_with(), [], DataFrameWriter.parquet
     land(tmp_path, 5, 1, holding_document("A", "2024-02-05", {1: 1}))
     import_files(warehouse, RUN, str(tmp_path), HOLDING_LAYOUT)

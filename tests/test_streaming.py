@@ -256,7 +256,9 @@ def test_the_feed_cycle_obeys_each_feeds_load_step_and_date(warehouse_with, arri
         holding_document("own date", "2024-02-05", {1: 1, 2: 1}).replace("02-05", "01-31", 1),
         holding_document("latest date", "2024-02-02", {1: 1, 2: 1}).replace("02-02", "01-31", 1),
     ]
-    files = [{"file_id": n, "file_path": str(n), "exported_at": at(17), "file_text": texts[n]} for n in range(5)]
+    files = [
+        {"file_id": n, "file_path": str(n), "exported_at": at(17), "file_text": texts[n]} for n in range(5)
+    ]
     updates = [update(n, n, 30, details=str(n)) for n in range(5)]
     streams = arriving(STATUS_UPDATES, updates), arriving(FEED_FILES, files)
 
@@ -290,7 +292,9 @@ def test_the_feed_cycle_imports_every_load_whose_file_can_be_imported(spark, dat
     imported = stream_ledger_driven_loads(spark, data_dir).where("rows_imported IS NOT NULL")
     assert values(imported.selectExpr("load_id", "rows_imported", "status_code > 40 AS ended")) == expected
     assert not imported.where("status_code = 50").isEmpty()
-    assert imported.where("(status_code = 50) <> coalesce(rows_processed BETWEEN 1 AND rows_imported, false)").isEmpty()
+    assert imported.where(
+        "(status_code = 50) <> coalesce(rows_processed BETWEEN 1 AND rows_imported, false)"
+    ).isEmpty()
 
 
 def rows_written(root, table):
@@ -311,7 +315,9 @@ def test_many_small_batches_of_updates_cost_what_they_bring(spark, tmp_path):
     updates = stream_table(spark, str(tmp_path), STATUS_UPDATES, files_per_batch=1)
     statuses.stream_status_updates(warehouse, clock, updates).awaitTermination()
 
-    assert values(reopened(warehouse).read(LOADS).groupBy("status_code").count()) == [(10, 1990), (20, batches)]
+    assert values(
+        reopened(warehouse).read(LOADS).groupBy("status_code").count()
+    ) == [(10, 1990), (20, batches)]
     assert rows_written(tmp_path / "firm", LOADS) - 2000 <= 2 * 100 * batches
     assert folders_read(warehouse, LOADS) <= 4 and folders_read(warehouse, APPLIED_UPDATES) <= 3
     assert Folder(spark, shared_folder(spark)).names() == scratch

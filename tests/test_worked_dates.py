@@ -1,4 +1,4 @@
-"""Reports on calendars and settlement, on cases small enough to work out by hand. 1 January 2024 is a Monday."""
+"""Reports on calendars and settlement, on cases small enough to work out by hand."""
 
 from datetime import datetime
 
@@ -47,7 +47,9 @@ def test_orders_count_for_the_month_in_which_they_settle(spark, request, large_c
 def test_a_preview_keeps_to_its_range_and_its_own_weeks(plan_on):
     sessions = [session(1, "2024-01-30"), session(2, "2024-02-02"), session(3, "2024-01-30", calendar_id=2)]
     preview = plan_on(
-        calendars.preview_calendar_refresh, calendar_days=calendar("2024-01-30", "2024-02-01"), stg_sessions=sessions
+        calendars.preview_calendar_refresh,
+        calendar_days=calendar("2024-01-30", "2024-02-01"),
+        stg_sessions=sessions,
     )
     shown = "as_of_date", "trade_day", "week_end", "month_end", "day_offset", "week_offset", "month_offset"
     assert values(preview, *shown) == [
@@ -59,7 +61,9 @@ def test_a_preview_keeps_to_its_range_and_its_own_weeks(plan_on):
 
 
 REFRESH = {
-    "calendar_days": calendar("2024-01-08", "2024-01-12", ["2024-01-10"]) + calendar("2024-01-08", "2024-01-12", [], 2),
+    "calendar_days": calendar("2024-01-08", "2024-01-12", ["2024-01-10"]) + calendar(
+        "2024-01-08", "2024-01-12", [], 2
+    ),
     "stg_sessions": [
         session(1, "2024-01-08"),
         session(2, "2024-01-10"),
@@ -83,7 +87,9 @@ def test_a_refresh_closes_opens_retimes_and_adds_days(plan_on):
 
 def test_a_refresh_moves_some_answers_and_makes_others_appear(plan_on):
     requests = [shift(1, "2024-01-08"), shift(2, "2024-01-08", size=2), shift(3, "2024-01-12")]
-    moved = plan_on(trade_dates.shifts_moved_by_refresh, shift_requests=[*requests, shift(4, "2024-01-08", 2)], **REFRESH)
+    moved = plan_on(
+        trade_dates.shifts_moved_by_refresh, shift_requests=[*requests, shift(4, "2024-01-08", 2)], **REFRESH
+    )
     assert values(moved, "request_id", "old_date", "new_date", "days_moved") == [
         (1, day("2024-01-09"), day("2024-01-10"), 1),
         (3, None, day("2024-01-14"), None),
@@ -93,7 +99,9 @@ def test_a_refresh_moves_some_answers_and_makes_others_appear(plan_on):
 def test_weeks_follow_only_the_calendars_that_were_refreshed_with_sessions(plan_on):
     answered = plan_on(
         calendars.keep_calendar_conventions,
-        calendar_days=[row for number in (1, 2, 6) for row in calendar("2024-01-08", "2024-01-19", [], number)],
+        calendar_days=[
+            row for number in (1, 2, 6) for row in calendar("2024-01-08", "2024-01-19", [], number)
+        ],
         stg_sessions=[session(1, "2024-01-08", 1), session(2, "2024-01-13", 2)],
         shift_requests=[shift(number, "2024-01-08", number, "Week", 0) for number in (1, 2, 6, 404)],
     )
@@ -106,8 +114,17 @@ def test_weeks_follow_only_the_calendars_that_were_refreshed_with_sessions(plan_
 
 
 def test_joint_days_skip_the_holidays_of_both_markets(plan_on):
-    days = calendar("2024-01-08", "2024-01-15", ["2024-01-09"]) + calendar("2024-01-08", "2024-01-19", ["2024-01-11"], 2)
-    asked = [("2024-01-08", 1), ("2024-01-08", 2), ("2023-06-01", 2), ("2024-01-13", 2), ("2024-01-08", 404), (None, 2)]
+    days = calendar("2024-01-08", "2024-01-15", ["2024-01-09"]) + calendar(
+        "2024-01-08", "2024-01-19", ["2024-01-11"], 2
+    )
+    asked = [
+        ("2024-01-08", 1),
+        ("2024-01-08", 2),
+        ("2023-06-01", 2),
+        ("2024-01-13", 2),
+        ("2024-01-08", 404),
+        (None, 2),
+    ]
     requests = [shift(n, *arguments) for n, arguments in enumerate(asked)]
     joint = plan_on(trade_dates.joint_settlement_dates, calendar_days=days, shift_requests=requests)
     assert values(joint, "request_id", "next_joint_day", "settlement_date") == [
@@ -125,9 +142,13 @@ def test_a_purchase_on_a_holiday_falls_to_the_periods_before_it(plan_on):
     tagged = plan_on(
         trade_dates.tag_period_ends,
         calendar_days=calendar("2023-12-27", "2024-04-02", ["2024-01-01", "2024-03-29"]),
-        holdings=[holding("2024-02-01", "A", n, purchase_date=on, active=False) for n, on in enumerate(bought)],
+        holdings=[
+            holding("2024-02-01", "A", n, purchase_date=on, active=False) for n, on in enumerate(bought)
+        ],
     )
-    assert values(tagged, "entity_id", "week_end_date", "month_end_date", "quarter_end_date", "year_end_date") == [
+    assert values(
+        tagged, "entity_id", "week_end_date", "month_end_date", "quarter_end_date", "year_end_date"
+    ) == [
         (0, *[day("2023-12-29")] * 4),
         (1, day("2024-01-05"), day("2024-01-31"), day("2024-03-28"), None),
         (2, None, None, None, None),
@@ -135,9 +156,15 @@ def test_a_purchase_on_a_holiday_falls_to_the_periods_before_it(plan_on):
 
 
 def test_a_purchase_rolls_forward_and_settles_by_its_asset_class(plan_on):
-    bought = [("equity ", "2024-02-01"), ("Equity", "2024-02-03"), ("Bond", "2024-02-01"), (None, "2024-02-01")]
+    bought = [
+        ("equity ", "2024-02-01"),
+        ("Equity", "2024-02-03"),
+        ("Bond", "2024-02-01"),
+        (None, "2024-02-01"),
+    ]
     positions = [
-        holding("2024-02-05", "A", n, asset_class=kind, purchase_date=day(on)) for n, (kind, on) in enumerate(bought)
+        holding("2024-02-05", "A", n, asset_class=kind, purchase_date=day(on))
+        for n, (kind, on) in enumerate(bought)
     ]
     settled = plan_on(
         trade_dates.settle_purchases,

@@ -22,8 +22,8 @@ from tests.builders import (
 
 
 def export(file_id, on, text, hour=17, **more):
-    times = {"exported_at": datetime(2024, 2, on, hour)}
-    return {"file_id": file_id, "file_path": f"{file_id}.json", "kind": "accounts", "file_text": text} | times | more
+    file = {"file_id": file_id, "file_path": f"{file_id}.json", "file_text": text}
+    return file | {"kind": "accounts", "exported_at": at(on, hour)} | more
 
 
 def at(on, hour=17):
@@ -62,7 +62,11 @@ def test_freshness_expects_the_close_before_the_day_of_staging(plan_on):
         staged_holding(6, "2024-02-02", "A", "1", created_at=at(20)),
         staged_holding(7, "soon", "A", "1"),
     ]
-    checked = plan_on(loads.holdings_freshness_check, stg_holdings=staged, calendar_days=calendar("2024-02-01", "2024-02-09"))
+    checked = plan_on(
+        loads.holdings_freshness_check,
+        stg_holdings=staged,
+        calendar_days=calendar("2024-02-01", "2024-02-09"),
+    )
     friday, monday = day("2024-02-02"), day("2024-02-05")
     assert values(checked, "staged_on", "as_of_date", "row_count", "expected_date", "warning") == [
         (day("2024-02-03"), friday, 1, friday, False),
@@ -91,7 +95,9 @@ def test_a_restatement_differs_by_value_and_only_on_its_own_dates(plan_on):
 def test_a_rejected_row_counts_for_its_first_reason_only(plan_on):
     reasons = plan_on(
         loads.staging_rejection_reasons,
-        stg_accounts=[{"row_id": 1, "active": False}, {"row_id": 2, "row_state": "E"}, {"row_id": 3, "entity_id": "3"}],
+        stg_accounts=[
+            {"row_id": 1, "active": False}, {"row_id": 2, "row_state": "E"}, {"row_id": 3, "entity_id": "3"}
+        ],
         stg_holdings=[
             staged_holding(4, "never", None, "x"),
             staged_holding(5, "never", "A" * 21, "1"),
@@ -108,7 +114,11 @@ def test_a_rejected_row_counts_for_its_first_reason_only(plan_on):
 
 
 def test_failed_and_inactive_loads_leave_a_trade_day_missing(plan_on):
-    feeds = [{"feed_id": 1, "calendar_id": 1}, {"feed_id": 2, "calendar_id": 1, "active": False}, {"feed_id": 3}]
+    feeds = [
+        {"feed_id": 1, "calendar_id": 1},
+        {"feed_id": 2, "calendar_id": 1, "active": False},
+        {"feed_id": 3},
+    ]
     runs = [
         load(1, 99, on="2024-01-31"),
         load(2, 20, on="2024-01-31"),
@@ -116,7 +126,9 @@ def test_failed_and_inactive_loads_leave_a_trade_day_missing(plan_on):
         load(4, 99, on="2024-02-01", modified_at=at(2)),
         load(5, 50, on="2024-02-02", active=False),
     ]
-    missing = plan_on(ledger.missing_loads, feeds=feeds, loads=runs, calendar_days=calendar("2024-01-29", "2024-02-09"))
+    missing = plan_on(
+        ledger.missing_loads, feeds=feeds, loads=runs, calendar_days=calendar("2024-01-29", "2024-02-09")
+    )
     assert values(missing, "feed_id", "as_of_date", "failed_attempts", "last_failed_at") == [
         (1, day("2024-02-01"), 2, EARLIER),
         (1, day("2024-02-02"), 0, None),
@@ -129,7 +141,11 @@ def test_reliability_is_measured_after_the_updates(plan_on):
     runs += [load(4, 50, active=False), load(5, 10, feed_id=2), load(6, 10, feed_id=404)]
     report = plan_on(
         ledger.feed_reliability,
-        feeds=[{"feed_id": 1, "calendar_id": 1}, {"feed_id": 2, "calendar_id": 8}, {"feed_id": 3, "calendar_id": 1}],
+        feeds=[
+            {"feed_id": 1, "calendar_id": 1},
+            {"feed_id": 2, "calendar_id": 8},
+            {"feed_id": 3, "calendar_id": 1},
+        ],
         loads=runs,
         status_updates=[update(1, 1, 50), update(2, 3, 50, details="not a count")],
         calendar_days=calendar("2024-01-29", "2024-02-09"),
@@ -189,8 +205,15 @@ def test_holdings_go_to_whoever_had_their_number_on_that_day(plan_on):
         export(2, 1, document(listing(1, "Ali"), listing(5, "Ali", "LATE")), hour=23),
         export(3, 3, document(listing(1, "Ali", "MOVED"))),
     ]
-    positions = [holding(on, number, 1) for on in ("2024-01-31", "2024-02-01", "2024-02-05") for number in ("n", "late")]
-    positions += [holding("2024-02-05", "N", 2, notional=Decimal(4)), holding("2024-02-05", "N", 3, active=False)]
+    positions = [
+        holding(on, number, 1)
+        for on in ("2024-01-31", "2024-02-01", "2024-02-05")
+        for number in ("n", "late")
+    ]
+    positions += [
+        holding("2024-02-05", "N", 2, notional=Decimal(4)),
+        holding("2024-02-05", "N", 3, active=False),
+    ]
     owned = plan_on(portfolio.holdings_owner_as_of, feed_files=files, holdings=positions).drop("relationship")
     assert values(owned) == [
         (day("2024-01-31"), "LATE", 1, 0, None, None, None, None),
