@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from nightbook.llm.frames import ROW, ascii_lower, attach, keyed_texts, or_empty, row_key, store, store_result
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Written with named classes, which the JVM matches several times faster than a list of ranges.
+_BETWEEN_WORDS = r"[\p{ASCII}&&\P{Alnum}]+"
 _SHINGLE_WORDS = 3
 
 
@@ -46,7 +47,7 @@ def find_contamination(
         return _hits(keyed_texts(docs, id_col, text_col), windows, max_broadcast_rows)
 
     def finish(found: Column) -> Column:
-        n_words = F.regexp_count(or_empty(text_col), F.lit(_WORD)).cast("bigint")
+        n_words = F.size(_words(or_empty(text_col))).cast("bigint")
         spans = F.coalesce(found["spans"], F.array())
         n_hit = F.zeroifnull(found["n_hit"])
         return F.struct(
@@ -61,7 +62,7 @@ def find_contamination(
 
 
 def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+    return F.array_remove(F.split(text, _BETWEEN_WORDS), "")
 
 
 def _shingle(place: Column, width: Column) -> Column:
