@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from nightbook.functions.constants import array_of, count_up_to
+from nightbook.operators.sizing import fits_broadcast
 
 _SLICES_PER_PARTITION = 8
 _MIN_SLICE_ROWS = 50
@@ -24,10 +25,14 @@ def latest_per_key(df: DataFrame, keys: Sequence[Column | str], order: Column |
 def total_before(df: DataFrame, order: Sequence[str], weight: Column, output: str) -> DataFrame:
     """Add the sum of ``weight`` over all earlier rows; a weight of 1 numbers the rows from 0.
 
-    ``order`` names integer columns that are unique together. ``df`` is read several times.
+    ``order`` names integer columns that are unique together. ``df`` is read several times, unless it is
+    small enough to be broadcast and so to be sorted by one task.
     """
-    sliced, _ = _slice_by_range(df, order)
-    totals = dict(sliced.groupBy("_slice").agg(F.sum(weight)).collect())
+    if fits_broadcast(df):
+        sliced, totals = df.coalesce(1).withColumn("_slice", F.spark_partition_id()), {}
+    else:
+        sliced, _ = _slice_by_range(df, order)
+        totals = dict(sliced.groupBy("_slice").agg(F.sum(weight)).collect())
     sizes = (totals.get(number, 0) for number in range(max(totals, default=0)))
     slice_start = F.get(array_of(list(accumulate(sizes, initial=0)), "array<bigint>"), "_slice")
     earlier = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

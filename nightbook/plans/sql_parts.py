@@ -178,7 +178,7 @@ def shifted(
     week = f"floor(({{0}}.as_of_date - {week_start}) / 7)::BIGINT".format
     return f"""(
     WITH numbered AS (
-        SELECT calendar_id, as_of_date, trade_day, active,
+        SELECT *,
             count(*) FILTER (trade_day) OVER (PARTITION BY calendar_id ORDER BY as_of_date) AS n,
             max(as_of_date) OVER (PARTITION BY calendar_id) AS last_stored
         FROM {days}),

@@ -69,8 +69,10 @@ def test_copies_of_one_staged_key_are_scrubbed_across_tasks(spark, many_tasks):
     assert largest_task_share(scrub(copies, ACCOUNT_STAGING, None, RUN)) < 0.1
 
 
-@pytest.mark.parametrize("count", [0, 1, 500])
-def test_running_totals_and_successors_match_sorting(spark, count):
+@pytest.mark.parametrize("count, sliced", [(0, True), (1, True), (500, True), (500, False)])
+def test_running_totals_and_successors_match_sorting(spark, request, count, sliced):
+    if sliced:
+        request.getfixturevalue("no_broadcasts")
     rng = random.Random(count)
     rows = sorted((rng.choice([0, 0, rng.randrange(-(2**63), 2**63)]), n, n % 4) for n in range(count))
     df = frame(spark, "key bigint, id bigint, weight bigint", rng.sample(rows, count))
