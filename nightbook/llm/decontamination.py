@@ -112,13 +112,12 @@ def _hits(texts: DataFrame, windows: DataFrame, max_broadcast_rows: int) -> Data
     vocabulary = store(window_shingles.select("shingle", "width").distinct())
     size, widths = vocabulary.agg(F.count("*"), F.collect_set("width")).first()
     small = size <= max_broadcast_rows
-    strategy = "broadcast" if small else "merge"
 
     words = texts.select(*ROW, _words("text").alias("words")).withColumn("n_words", F.size("words"))
     shingles = _shingles(words.withColumn("width", F.explode(F.lit(widths).cast("array<int>"))))
-    known = vocabulary.select("shingle").hint(strategy)
-    frequencies = shingles.join(known, "shingle", "semi").groupBy("shingle").count()
-    prefixes = store(_prefixes(window_shingles, frequencies)).hint(strategy)
+    counted = shingles.join(F.broadcast(vocabulary), "shingle", "semi") if small else shingles
+    prefixes = store(_prefixes(window_shingles, counted.groupBy("shingle").count()))
+    prefixes = prefixes.hint("broadcast" if small else "merge")
 
     # A broadcast join leaves the words where they are. Through a shuffle, each shingle would carry them all.
     probes = shingles if small else shingles.drop("words")
@@ -135,7 +134,7 @@ def _hits(texts: DataFrame, windows: DataFrame, max_broadcast_rows: int) -> Data
 def _per_document(candidates: DataFrame, windows: DataFrame) -> DataFrame:
     """Verify the candidates, and sum up per document the places and the items of those that are windows."""
     span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
-    by_document = candidates.join(windows.select("passage").distinct(), "passage").groupBy(*ROW)
+    by_document = candidates.join(store(windows.select("passage").distinct()), "passage").groupBy(*ROW)
     spans = by_document.agg(
         F.max("n_words").cast("bigint").alias("n_words"), F.collect_set(span).alias("spans")
     )

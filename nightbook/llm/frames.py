@@ -14,8 +14,14 @@ ROW = ["doc", "tag"]
 # A run of anything but ASCII white space, which is all that the JVM means by \s.
 WORD = r"\S+"
 
-# Once a step is stored its shuffle files are of no use, but Spark would keep them until a collection.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # Once a step is stored its shuffle files are of no use, but Spark would keep them until a collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Spark splits the hot keys of a join between stored tables. It cannot where one side is an aggregate.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def or_empty(text: Column | str) -> Column:
@@ -120,6 +126,6 @@ def store_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFra
 
 def _write_and_read(df: DataFrame, folder: str) -> DataFrame:
     path = f"{folder}/rows"
-    with using_settings(df.sparkSession, _FREE_SHUFFLE_FILES):
+    with using_settings(df.sparkSession, _STEP_SETTINGS):
         df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)

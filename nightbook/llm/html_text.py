@@ -65,7 +65,7 @@ def find_templates(
         hosted = pages.select(url_host(url_col).alias("host"), _markup(html_col).alias("html"))
         outlines = hosted.where("host <> ''").withColumn("page", outline_all("html"))
         outlines = store(outlines.select("host", "page.*"))
-        hosts = outlines.groupBy("host").agg(F.count_distinct("story").alias("total"))
+        hosts = store(outlines.groupBy("host").agg(F.count_distinct("story").alias("total")))
         blocks = outlines.select("host", "story", F.explode("digests").alias("digest"))
         found = F.col("pages")
         counted = blocks.groupBy("host", "digest").agg(F.count_distinct("story").alias("pages"))
