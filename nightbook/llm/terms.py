@@ -16,7 +16,7 @@ from nightbook.llm.arrays import by_chunk, expand, lists_of, offsets_of, owners,
 
 _STEM_LENGTHS = range(4, 8)
 # Log-likelihood ratios: what a term needs by itself, and what it must add to the terms already chosen.
-_MIN_EVIDENCE, _MIN_GAIN = 8.0, 2.0
+_MIN_EVIDENCE, _MIN_GAIN = 9.0, 2.0
 # What an example's weight is multiplied by whenever one of its terms is chosen.
 _EXPLAINED = 0.8
 

@@ -29,8 +29,8 @@ _EVIDENCE = pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("toxic
 _JUDGEMENT = pa.struct(
     [("score", pa.float64()), ("predicted", pa.int32()), ("evidence", pa.list_(_EVIDENCE))]
 )
-# Added to each cosine distance, so that an identical example has a finite vote.
-_LEAST_DISTANCE = 0.05
+# Added to each cosine distance, so that one identical example cannot outvote all the others.
+_LEAST_DISTANCE = 0.25
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,7 @@ class ToxicityModel:
         own = entries == left_out[0]
         examples, toxic = self.examples[entries] - own, self.toxic[entries] - own * left_out[1]
         voters = np.diff(np.minimum(examples.cumsum(), self.neighbours), prepend=0)
-        weights = voters * (cosines / (1 + _LEAST_DISTANCE - cosines)) ** 2
+        weights = voters * cosines / (1 - cosines + _LEAST_DISTANCE)
         return float(weights @ (toxic / np.maximum(examples, 1)) / weights.sum()) if weights.any() else 0.0
 
     def judge(self, bag: Bag) -> tuple[float, int, list[tuple[int | None, float, float]]]:
