@@ -50,20 +50,18 @@ def remove_repeated_bytes(
     counts as empty. Every row counts whatever its id, so repeated rows remove each other.
     """
     spark, scheme = docs.sparkSession, Scheme(Bytes, length, length // 2)
-    first = Scheme(Bytes, -(-length // 4), -(-length // 16))
     texts = keyed_texts(docs, id_col, text_col)
 
     def repeats() -> DataFrame:
         regions = store_result(spark, lambda: _with_positions(suspect_regions(texts, scheme)))
-        ranks, reached = _first_ranks(regions.drop(*ROW).withColumn("start", F.lit(0)), first), first.window
-        while reached < length:
-            offset = min(reached, length - reached)
-            pairs = store(_pair_up(ranks, offset))
-            ranks, reached = _rank_pairs(pairs), reached + offset
-            if pairs.isEmpty():
-                break
-        located = ranks.join(regions.select("region", *ROW, F.col("start").alias("origin")), "region")
-        return spans_per_document(located.withColumn("start", F.expr("origin + start")), "repeated")
+        # Equal regions repeat as a whole, and one of them is enough for the others to be compared with.
+        equal = regions.groupBy("count", "text").agg(F.min("region").alias("region"), F.count("*").alias("copies"))
+        distinct = store(equal.withColumn("start", F.lit(0)))
+        copied = regions.join(distinct.where("copies = 1").select("region"), "region", "anti")
+        origins = regions.select("region", *ROW, F.col("start").alias("origin"))
+        found = _double_until(length, distinct.drop("copies")).join(origins, "region")
+        spans = found.select(*ROW, F.expr("origin + start").alias("start"), "count")
+        return spans_per_document(spans.union(copied.select(spans.columns)), "repeated")
 
     def finish(found: Column) -> Column:
         none = F.lit(None).cast(SPANS)
@@ -78,6 +76,19 @@ def remove_repeated_bytes(
     return attach(docs, row_key(id_col, text_col), store_result(spark, repeats), finish)
 
 
+def _double_until(length: int, regions: DataFrame) -> DataFrame:
+    """The runs of positions whose string of ``length`` bytes is not unique among the regions."""
+    first = Scheme(Bytes, -(-length // 4), -(-length // 16))
+    ranks, reached = _first_ranks(regions, first), first.window
+    while reached < length:
+        offset = min(reached, length - reached)
+        pairs = store(_pair_up(ranks, offset))
+        ranks, reached = _rank_pairs(pairs), reached + offset
+        if pairs.isEmpty():
+            break
+    return ranks
+
+
 def _with_positions(regions: DataFrame) -> DataFrame:
     """Add ``region``, the position of its first byte in the corpus. Positions hold once they are stored."""
 
@@ -141,7 +152,7 @@ def _rerank(
             yield pa.record_batch(parts | {"skipped": skipped, "length": length.astype(np.int32), "rank": ranks[first]})
 
     parts = ordered.mapInArrow(rank, f"{runs.select(keys).schema.toDDL()}, skipped int, length int, rank bigint")
-    ranked = runs.join(parts.hint("merge"), keys)
+    ranked = runs.join(store(parts).hint("merge"), keys)
     return ranked.selectExpr("region", "start + skipped AS start", "length AS count", "rank")
 
 
