@@ -41,7 +41,7 @@ def remove_repeated_words(
     texts = keyed_texts(docs, id_col, text_col)
 
     def judged_windows() -> DataFrame:
-        regions = store_result(spark, lambda: suspect_regions(texts, scheme))
+        regions = store_result(spark, lambda: suspect_regions(texts, scheme).drop("region"))
         unique = _unique_windows(pack_super_kmers(regions, scheme), scheme)
         return spans_per_document(regions, "suspect").join(spans_per_document(unique, "unique"), ROW, "left")
 

@@ -15,11 +15,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightbook.llm.arrays import byte_lengths, equal_runs, expand, group_chunks, offsets_of, owners
+from nightbook.llm.arrays import equal_runs, expand, group_chunks, offsets_of, owners
 from nightbook.llm.frames import ROW, attach, keyed_texts, or_empty, row_key, store, store_result
 from nightbook.llm.super_kmers import (
     SPANS,
@@ -33,7 +32,6 @@ from nightbook.llm.super_kmers import (
     without_windows,
 )
 
-_POSITION_BITS_PER_TASK = 38
 # Runs are cut where their left rank passes a multiple of this. Only runs within one such block can have
 # pairs in common, and it holds at most half its square of different ones, however frequent they are.
 _BLOCK = 256
@@ -53,9 +51,11 @@ def remove_repeated_bytes(
     texts = keyed_texts(docs, id_col, text_col)
 
     def repeats() -> DataFrame:
-        regions = store_result(spark, lambda: _with_positions(suspect_regions(texts, scheme)))
+        regions = store_result(spark, lambda: suspect_regions(texts, scheme))
         # Equal regions repeat as a whole, and one of them is enough for the others to be compared with.
-        equal = regions.groupBy("count", "text").agg(F.min("region").alias("region"), F.count("*").alias("copies"))
+        equal = regions.groupBy("count", "text").agg(
+            F.min("region").alias("region"), F.count("*").alias("copies")
+        )
         distinct = store(equal.withColumn("start", F.lit(0)))
         copied = regions.join(distinct.where("copies = 1").select("region"), "region", "anti")
         origins = regions.select("region", *ROW, F.col("start").alias("origin"))
@@ -89,19 +89,6 @@ def _double_until(length: int, regions: DataFrame) -> DataFrame:
     return ranks
 
 
-def _with_positions(regions: DataFrame) -> DataFrame:
-    """Add ``region``, the position of its first byte in the corpus. Positions hold once they are stored."""
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        free = TaskContext.get().partitionId() << _POSITION_BITS_PER_TASK
-        for rows in batches:
-            positions = free + offsets_of(byte_lengths(rows["text"]) + 1)
-            free = positions[-1]
-            yield rows.append_column("region", pa.array(positions[:-1]))
-
-    return regions.mapInArrow(number, regions.withColumn("region", F.lit(None).cast("bigint")).schema)
-
-
 def _first_ranks(regions: DataFrame, scheme: Scheme) -> DataFrame:
     """Rank all positions by the bytes of their first window."""
     runs = pack_super_kmers(regions, scheme).withColumn("digest", F.xxhash64("text"))
@@ -126,7 +113,9 @@ def _rank_pairs(pairs: DataFrame) -> DataFrame:
 def _distinct(runs: DataFrame) -> DataFrame:
     """Equal runs as one, with the number of ``copies`` and the position of the ``first``."""
     content = [name for name in runs.columns if name not in ("region", "start")]
-    return runs.groupBy(*content).agg(F.count("*").alias("copies"), F.min(F.expr("region + start")).alias("first"))
+    return runs.groupBy(*content).agg(
+        F.count("*").alias("copies"), F.min(F.expr("region + start")).alias("first")
+    )
 
 
 def _rerank(
@@ -134,7 +123,7 @@ def _rerank(
 ) -> DataFrame:
     """Give the parts of ``runs`` that are not unique their new ``rank``.
 
-    ``ordered`` holds the distinct runs by ``bucket``, and ``classify`` tells which of their positions are equal.
+    ``ordered`` holds the distinct runs by ``bucket``; ``classify`` tells which of their positions are equal.
     """
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,17 +136,21 @@ def _rerank(
             ranks, shared = leaders[classes], sizes[classes] > 1
             first, length = equal_runs(row, ranks - positions, shared)
             first, length = first[shared[first]], length[shared[first]]
-            parts = {name: rows[name].take(row[first]) for name in keys}
-            skipped = (first - offsets_of(counts)[row[first]]).astype(np.int32)
-            yield pa.record_batch(parts | {"skipped": skipped, "length": length.astype(np.int32), "rank": ranks[first]})
-
-    parts = ordered.mapInArrow(rank, f"{runs.select(keys).schema.toDDL()}, skipped int, length int, rank bigint")
-    ranked = runs.join(store(parts).hint("merge"), keys)
+            skipped = first - offsets_of(counts)[row[first]]
+            parts = {
+                "skipped": skipped.astype(np.int32),
+                "length": length.astype(np.int32),
+                "rank": ranks[first],
+            }
+            yield pa.record_batch({name: rows[name].take(row[first]) for name in keys} | parts)
+
+    schema = f"{runs.select(keys).schema.toDDL()}, skipped int, length int, rank bigint"
+    ranked = runs.join(store(ordered.mapInArrow(rank, schema)).hint("merge"), keys)
     return ranked.selectExpr("region", "start + skipped AS start", "length AS count", "rank")
 
 
 def _pair_up(ranks: DataFrame, offset: int) -> DataFrame:
-    """The runs of positions that have a rank (``left``) and another ``offset`` further on (``left + gap``)."""
+    """The runs of positions with a rank (``left``) and another ``offset`` further on (``left + gap``)."""
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in group_chunks(batches, "region", "count", 16 * WINDOWS_PER_CHUNK):

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ WINDOWS_PER_CHUNK = 2**17
 
 _BLOCK_WINDOWS = 2**14
 _MAX_WINDOWS = 512
+_POSITION_BITS_PER_TASK = 38
 # A bucket is crowded once its distinct super-k-mers are half of a task's share, within these limits.
 _CROWDED_BETWEEN = (256, 20_000)
 _MAX_CROWDED = 2**20
@@ -113,6 +115,8 @@ def suspect_regions(texts: DataFrame, scheme: Scheme) -> DataFrame:
 
     A window is left out only if its minimiser occurs once in the corpus, which proves it unique. These
     are found by an aggregate of minimisers alone, so a frequent one is counted where it is read.
+
+    ``region`` is the position of a stretch when all are laid out with gaps. It holds once they are stored.
     """
 
     def minimisers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,14 +128,17 @@ def suspect_regions(texts: DataFrame, scheme: Scheme) -> DataFrame:
             yield spans_of(rows.select(ROW), found.row, start, found.count, **marks)
 
     def regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free = TaskContext.get().partitionId() << _POSITION_BITS_PER_TASK
         for rows in arrays.text_chunks(batches):
             units = scheme.units(rows["text"])
             windows = np.maximum(units.counts - scheme.window + 1, 0)
             starts_window = covered(len(units.symbols), units.offsets[:-1], windows)
             row, start, count = _stretches(units, starts_window & ~_in_spans(units, rows["spans"]))
             length = count + scheme.window - 1
-            text = units.pack(expand(start, length), length)
-            yield spans_of(rows.select(ROW), row, start - units.offsets[row], count, text=text)
+            positions = free + offsets_of(length + 1)
+            free = positions[-1]
+            packed = {"text": units.pack(expand(start, length), length), "region": positions[:-1]}
+            yield spans_of(rows.select(ROW), row, start - units.offsets[row], count, **packed)
 
     texts, located = texts.select(*ROW, "text"), "doc bigint, tag bigint, start int, count int"
     found = texts.mapInArrow(minimisers, f"{located}, minimiser bigint, recurs boolean")
@@ -139,7 +146,8 @@ def suspect_regions(texts: DataFrame, scheme: Scheme) -> DataFrame:
     counted = found.groupBy("minimiser").agg(F.sum(F.col("recurs").cast("int") + 1).alias("seen"), *only)
     spans = F.collect_list(F.struct("start", "count")).alias("spans")
     unique = store(counted.where("seen = 1").groupBy(*ROW).agg(spans))
-    return texts.join(as_join_side(unique), ROW, "left").mapInArrow(regions, f"{located}, text binary")
+    marked = texts.join(as_join_side(unique), ROW, "left")
+    return marked.mapInArrow(regions, f"{located}, text binary, region bigint")
 
 
 def pack_super_kmers(regions: DataFrame, scheme: Scheme) -> DataFrame:
