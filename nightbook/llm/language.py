@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nightbook.functions.constants import translate
 from nightbook.llm.arrays import by_chunk, byte_lengths, covered, flat_bytes, offsets_of, owners, struct_of
 from nightbook.llm.frames import with_fields
 
@@ -59,10 +60,15 @@ def learn_languages(
         F.xxhash64(text, id_col).alias("draw"),
         F.substring(text, 1, _EXCERPT_CHARS).cast("binary").alias("excerpt"),
     )
-    if labelled.select(lang_col).dropna().distinct().count() > max_languages:
+    counts = dict(rows.groupBy("lang").count().take(max_languages + 1))
+    if len(counts) > max_languages:
         raise ValueError(f"{lang_col} has more than {max_languages} values")
-    # Spark keeps only the first rows of each language in every task before it shuffles them.
-    ranked = rows.withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+    if not counts:
+        return build_model({})
+    # Only the lowest draws of a language, about twice as many as it needs, are shuffled and ranked.
+    shares = {lang: 2 * texts_per_language / count for lang, count in counts.items()}
+    drawn = rows.where(F.col("draw") / 2.0**64 + 0.5 <= translate(F.col("lang"), shares))
+    ranked = drawn.withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
     excerpts: dict[str, dict[bytes, None]] = {}
     for lang, _, excerpt, _ in sorted(ranked.where(F.col("turn") <= texts_per_language).collect()):
         excerpts.setdefault(lang, {})[bytes(excerpt)] = None
