@@ -87,7 +87,7 @@ def _stage_files(
     warehouse: Warehouse, run: Run, loads: DataFrame, steps: Mapping[str, FeedLayout]
 ) -> DataFrame:
     """Stage each load's file and return the receipts."""
-    receipts = warehouse.read(FILE_LOG).select(FILE_LOG.schema.names).limit(0)
+    receipts = frame_of(warehouse.spark, [], FILE_LOG.schema)
     for step in sorted(step for (step,) in loads.select("import_step").distinct().collect()):
         of_step = loads.where(F.col("import_step") == step)
         documents = warehouse.read(FEED_FILES, days_of(FEED_FILES, of_step))

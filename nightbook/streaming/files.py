@@ -1,9 +1,12 @@
 """Keeping the accounts and holdings current as JSON files land."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nightbook.jobs.exports import load_files
 from nightbook.operators.flatten import FeedLayout
+from nightbook.schemas import FILE_LOG
 from nightbook.sources.landing import Landing
 from nightbook.sources.warehouse import Warehouse
 from nightbook.streaming.batches import Clock, start_batches
@@ -21,13 +24,13 @@ def incremental_load(
 
     There is no watermark, because no file is too late to count: a late one completes its export,
     and one from an older export never undoes a newer. Empty, broken and unlisted files get a receipt
-    that says so, and stop nothing.
+    that says so, and stop nothing. Unlisted ones are looked up again with every batch.
     """
     landing = Landing(folder) if isinstance(folder, str) else folder
-    return start_batches(
-        warehouse,
-        f"{layout.kind}_files",
-        landing.arrivals(warehouse.spark, files_per_batch),
-        lambda arrived: load_files(warehouse, clock(), landing.batch_of(arrived), layout),
-        every,
-    )
+
+    def load(arrived: DataFrame) -> None:
+        unlisted = warehouse.read(FILE_LOG).where(F.isnull("file_id")).select("file_path")
+        load_files(warehouse, clock(), landing.batch_of(arrived.union(unlisted)), layout)
+
+    arrivals = landing.arrivals(warehouse.spark, files_per_batch)
+    return start_batches(warehouse, f"{layout.kind}_files", arrivals, load, every)

@@ -151,7 +151,8 @@ def test_empty_and_stray_files_are_reported_and_stop_nothing(spark, warehouse_wi
     first = [("empty.json", "empty"), (good, None), ("stray.txt", "unlisted")]
     assert receipts_with(good, "empty.json") == first
     (tmp_path / "today.json").write_text("")
-    assert receipts_with(good, "empty.json", "today.json") == [*first, ("today.json", "empty")]
+    later = [("stray.txt", "not valid JSON"), ("today.json", "empty")]
+    assert receipts_with(good, "empty.json", "today.json", "stray.txt") == sorted(first + later)
     assert values(warehouse.read(STG_ACCOUNTS), "source_file", "row_state") == [(good, "C")]
 
 
