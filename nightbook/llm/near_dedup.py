@@ -20,6 +20,7 @@ from nightbook.llm.frames import (
     is_first_of_repeats,
     keyed_texts,
     row_key,
+    shuffle_partitions,
     store,
     store_result,
 )
@@ -85,9 +86,11 @@ def group_near_copies(
 
 def _shared_buckets(nodes: DataFrame, banding: Banding) -> DataFrame:
     """The members of all buckets that have more than one, each with its bucket's ``lowest`` node."""
-    members = nodes.select("node", F.explode(banding.table_keys(F.col("halves"))).alias("bucket"))
+    # A node becomes a row per table, so tasks sized by the nodes' files would be far too large.
+    dealt = nodes.select("node", "halves").repartition(shuffle_partitions(nodes), "node")
+    members = dealt.select("node", F.explode(banding.table_keys(F.col("halves"))).alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("lowest"), F.count("*").alias("members"))
-    return members.join(buckets.where("members > 1").drop("members"), "bucket")
+    return members.join(store(buckets.where("members > 1").drop("members")).hint("merge"), "bucket")
 
 
 def _with_component(nodes: DataFrame, roots: DataFrame, name: str = "component") -> DataFrame:
@@ -98,7 +101,7 @@ def _with_component(nodes: DataFrame, roots: DataFrame, name: str = "component")
 def _in_open_buckets(members: DataFrame) -> DataFrame:
     """The members of the buckets that span more than one component."""
     spans = members.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("open"))
-    return members.join(spans.where("open"), "bucket", "semi")
+    return members.join(store(spans.where("open")).hint("merge"), "bucket", "semi")
 
 
 @dataclass(frozen=True)
