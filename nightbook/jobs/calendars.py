@@ -8,17 +8,20 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightbook.functions.constants import frame_of
 from nightbook.jobs.staging import StagingArea
 from nightbook.operators import calendars
 from nightbook.operators.staging import SESSION_STAGING, typed_fields
 from nightbook.reports.calendars import refresh_summary
 from nightbook.run import Run
-from nightbook.schemas import CALENDAR_DAYS, LOOKUPS
+from nightbook.schemas import BIGINT, CALENDAR_DAYS, DATE, LOOKUPS, struct_of
 from nightbook.session import materialize
 from nightbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_WINDOWS = struct_of(calendar_id=BIGINT, window_start=DATE, window_end=DATE)
+
 
 @dataclass(frozen=True)
 class CalendarRefresh:
@@ -54,18 +57,19 @@ def refresh_calendars(
     with warehouse.transaction():
         area = StagingArea(warehouse, SESSION_STAGING, run)
         if preview:
-            winners = area.loadable()
+            sessions = materialize(area.loadable().where(chosen))
         else:
-            settled = area.settle(chosen & in_range(SESSION_STAGING.typed_date()), among=chosen)
-            winners = typed_fields(settled, SESSION_STAGING)
-        sessions = materialize(winners.where(chosen))
-        windows = calendars.clamp_window(sessions, start, end)
+            winners = area.settle(chosen & in_range(SESSION_STAGING.typed_date()), among=chosen)
+            sessions = typed_fields(winners.where(chosen), SESSION_STAGING)
+        # One row per calendar. As constants, the windows are not computed again for each of their uses.
+        taken = F.count_if(in_range(F.col("as_of_date")))
+        found = sorted(calendars.clamp_window(sessions, start, end, taken=taken).collect())
+        windows = frame_of(warehouse.spark, [row.asDict() for row in found], _WINDOWS)
         stored = warehouse.read(CALENDAR_DAYS)
         refreshed = calendars.refresh_calendar(stored, sessions, windows, run, zero_date, end_of_week)
         if not preview:
             refreshed = warehouse.overwrite(CALENDAR_DAYS, refreshed)
-        taken = sessions.where(in_range(F.col("as_of_date")))
-        loaded = dict(sorted(taken.groupBy("calendar_id").count().collect()))
+    loaded = {row.calendar_id: row.taken for row in found if row.taken}
     log.info("calendars: sessions %s per calendar: %s", "to load" if preview else "loaded", loaded)
     summary = refresh_summary(stored, refreshed, sessions, windows)
     return CalendarRefresh(loaded, summary, refreshed.join(windows, "calendar_id", "semi"))

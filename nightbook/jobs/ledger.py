@@ -1,11 +1,11 @@
 """Queueing loads and changing their status. Only the ledger's affected files are rewritten."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightbook.functions.periods import EPOCH
@@ -59,9 +59,14 @@ def apply_status_updates(warehouse: Warehouse, run: Run, updates: DataFrame | No
     with warehouse.transaction():
         updates = warehouse.read(STATUS_UPDATES) if updates is None else updates
         new = log_new_updates(warehouse, APPLIED_UPDATES, updates)
-        refusals = dict(new.where(~statuses.is_accepted()).groupBy("outcome").count().collect())
-        latest = materialize(statuses.latest_updates(new.where(statuses.is_accepted())))
-        updated = _rewrite_loads(warehouse, latest, lambda loads: statuses.advance_loads(loads, latest, run))
+        by_outcome = new.groupBy("outcome", statuses.is_accepted())
+        refusals, updated = {}, 0
+        for outcome, accepted, count, *ids in by_outcome.agg(F.count("*"), *_id_range()).collect():
+            if accepted:
+                latest = materialize(statuses.latest_updates(new.where(statuses.is_accepted())))
+                updated = _rewrite_loads(warehouse, run, latest, ids, statuses.advance_loads)
+            else:
+                refusals[outcome] = count
     log.info("loads: updated %d", updated)
     if refusals:
         log.warning("loads: refused updates %s; see %s", refusals, APPLIED_UPDATES.name)
@@ -85,16 +90,25 @@ def log_new_updates(warehouse: Warehouse, update_log: Table, updates: DataFrame)
 
 def record_changes(warehouse: Warehouse, run: Run, changes: DataFrame) -> None:
     """Write one row of new values per ``load_id`` to the ledger."""
-    _rewrite_loads(warehouse, changes, lambda loads: statuses.apply_changes(loads, changes, run))
+    ids = tuple(changes.agg(*_id_range()).first())
+    if None not in ids:
+        _rewrite_loads(warehouse, run, changes, ids, statuses.apply_changes)
 
 
-def _rewrite_loads(warehouse: Warehouse, named: DataFrame, change: Callable[[DataFrame], DataFrame]) -> int:
-    """Pass the files that hold any ``named`` load through ``change``, and count those loads."""
-    lowest, highest = named.agg(F.min("load_id"), F.max("load_id")).first()
-    if lowest is None:
-        return 0
+def _id_range() -> tuple[Column, Column]:
+    return F.min("load_id"), F.max("load_id")
+
+
+def _rewrite_loads(
+    warehouse: Warehouse,
+    run: Run,
+    named: DataFrame,
+    ids: Sequence[int],
+    change: Callable[[DataFrame, DataFrame, Run], DataFrame],
+) -> int:
+    """``change`` the files that hold a ``named`` load, all within ``ids``, and count those loads."""
 
     def touched(loads: DataFrame) -> DataFrame:
-        return loads.where(F.col("load_id").between(lowest, highest)).join(named, "load_id", "semi")
+        return loads.where(F.col("load_id").between(*ids)).join(named, "load_id", "semi")
 
-    return warehouse.rewrite(LOADS, touched, change).touched
+    return warehouse.rewrite(LOADS, touched, lambda loads: change(loads, named, run)).touched

@@ -59,16 +59,20 @@ def refresh_windows(
     return listed
 
 
-def clamp_window(sessions: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
+def clamp_window(
+    sessions: DataFrame, start: date | None = None, end: date | None = None, **measures: Column
+) -> DataFrame:
     """Per calendar, the requested range narrowed to its first and last session.
 
-    Gives ``window_start`` and ``window_end``. A calendar with an empty window has no row.
+    Gives ``window_start``, ``window_end`` and any further ``measures`` of the sessions. A calendar with an
+    empty window has no row.
     """
     return (
         sessions.groupBy("calendar_id")
         .agg(
             F.greatest(F.min("as_of_date"), F.lit(start)).alias("window_start"),
             F.least(F.max("as_of_date"), F.lit(end)).alias("window_end"),
+            *(measure.alias(name) for name, measure in measures.items()),
         )
         .where("window_start <= window_end")
     )

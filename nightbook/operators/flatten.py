@@ -123,9 +123,8 @@ def parse_documents(documents: DataFrame, layout: FeedLayout) -> DataFrame:
     too_large = F.when(has_array, F.raise_error(f"an element of {path} is too large to parse"))
     elements = F.when(F.col("readable"), F.coalesce(_at_path(F.get(values, 0), path), too_large))
     parsed = documents.withColumn("_parsed", F.from_json(marked, schema, _STRICT))
-    return parsed.withColumn("readable", readable).withColumn("elements", elements).drop(
-        "file_text", "_parsed"
-    )
+    parsed = parsed.withColumn("readable", readable).withColumn("elements", elements)
+    return parsed.drop("file_text", "_parsed")
 
 
 def record_count(layout: FeedLayout) -> Column:
