@@ -47,8 +47,8 @@ def group_near_copies(
     Words are split at ASCII white space, with A to Z lower-cased. A text's set holds its distinct
     shingles, or all its words as one shingle if it has too few. Two texts are linked if they share
     ``percent`` of their union. Every link is confirmed on the full sets, and one is overlooked with at
-    most ``banding.miss_probability``.
-    ``component_id`` is the smallest id that links reach, and the rows with that id are ``kept``.
+    most ``banding.miss_probability``. ``component_id`` is the smallest id that links reach, and the rows
+    with that id are ``kept``.
 
     A text that is null or has no words is linked with nothing. Null ids count last: they name a component
     only if it has no other id. Where ids tie, several rows are ``kept``, but exactly one is ``chosen``.

@@ -90,7 +90,10 @@ def _double_until(length: int, regions: DataFrame) -> DataFrame:
 
 
 def _first_ranks(regions: DataFrame, scheme: Scheme) -> DataFrame:
-    """Rank all positions by the bytes of their first window."""
+    """Rank all positions by the bytes of their first window.
+
+    Ranks find their way back by ``bucket`` and ``digest``, so that the bytes need not be shuffled again.
+    """
     runs = pack_super_kmers(regions, scheme).withColumn("digest", F.xxhash64("text"))
     ordered = _distinct(runs).repartition("bucket").sortWithinPartitions("bucket")
     return _rerank(runs.drop("text"), ordered, ["bucket", "digest"], partial(window_classes, scheme=scheme))
@@ -158,11 +161,13 @@ def _pair_up(ranks: DataFrame, offset: int) -> DataFrame:
             starts = region + start
             ends, shift = starts + count, rank - starts
 
+            # Between two cuts, neither the run at a position nor the one at its offset changes.
             cuts = np.sort(np.concatenate([starts, ends, starts - offset, ends - offset]))
             at, length = cuts[:-1], np.diff(cuts)
             here, there = (np.searchsorted(starts, at + step, "right") - 1 for step in (0, offset))
             both = (length > 0) & (here >= 0) & (at < ends[here]) & (at + offset < ends[there])
             at, length, here, there = at[both], length[both], here[both], there[both]
+            # Pieces that go on where the last one ended, with both ranks, become one run.
             first, _ = equal_runs(at - offsets_of(length)[:-1], shift[here], shift[there])
             at, length, here, there = at[first], np.add.reduceat(length, first), here[first], there[first]
 

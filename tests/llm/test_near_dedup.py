@@ -2,11 +2,12 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from nightbook.llm import near_dedup
-from nightbook.llm.minhash import Banding, signature
+from nightbook.llm.minhash import Banding, signature, spanning_links
 from nightbook.llm.near_dedup import group_near_copies
 from tests.builders import frame, values
 from tests.llm import brute_force
@@ -56,6 +57,13 @@ def test_close_copies_and_texts_that_only_share_a_passage_need_no_blocks(spark,
     assert left_over == [0]
 
 
+def test_blocks_report_only_spanning_links_and_may_be_empty():
+    block = pa.table({"component": [7, 5, 9, 9, 3], "set": [[1, 2, 3, 4]] * 4 + [[1, 2, 3, 5]]})
+    assert spanning_links(block, block, 75).to_pydict() == {"node": [7, 9], "root": [5, 5]}
+    empty = block.filter([False] * 5)
+    assert len(spanning_links(block, empty, 75)) == len(spanning_links(empty, block, 75)) == 0
+
+
 def test_null_and_repeated_ids(spark):
     one, other = prose(1, 100), prose(2, 100)
     rows = [
