@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightbook.llm.arrays import by_chunk, expand, lists_of, offsets_of, owners, split_words, struct_of
+from nightbook.llm.frames import store
 
 _STEM_LENGTHS = range(4, 8)
 # Log-likelihood ratios: what a term needs by itself, and what it must add to the terms already chosen.
@@ -51,12 +52,15 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array | None) -> tuple[pa.ListAr
     return lists_of(struct_of(term=cells & 0xFFFFFFFF, count=counts), per_text), vocabulary
 
 
-def telling_terms(examples: DataFrame, max_terms: int, min_precision: float) -> list[str]:
+def telling_terms(
+    examples: DataFrame, max_terms: int, min_precision: float, terms_per_fetch: int = 4000
+) -> list[str]:
     """At most ``max_terms`` terms that speak for ``label`` 1 in a bounded table of ``text``s.
 
+    Texts with the same ``component_id`` and label are one example, which has the terms of them all.
     A term must occur with the label far more often than chance allows, in at least ``min_precision`` of
-    its examples. An example that repeats it counts up to twice. Terms are then taken greedily while they
-    still add something, which keeps a group of near copies from filling the vocabulary with its words.
+    its examples. An example that repeats it counts up to twice. From all such terms, the best are then
+    taken greedily while they still add something. ``terms_per_fetch`` bounds memory, not the choice.
     """
 
     def named_counts(texts: pa.Array) -> pa.Array:
@@ -68,28 +72,28 @@ def telling_terms(examples: DataFrame, max_terms: int, min_precision: float) ->
     def all_terms(texts: pa.Array) -> pa.Array:
         return by_chunk(named_counts, texts)
 
-    rate = examples.agg(F.avg("label")).first()[0]
-    if rate in (None, 0, 1):
+    groups = examples.select("component_id", "label").distinct().collect()
+    positives = np.array(sorted(component for component, label in groups if label))
+    if len(positives) in (0, len(groups)):
         return []
-    occurrences = examples.select("label", F.inline(all_terms(lowered("text"))))
+    rate = len(positives) / len(groups)
+    occurrences = examples.select("component_id", "label", F.inline(all_terms(lowered("text"))))
+    occurrences = occurrences.groupBy("term", "component_id", "label").agg(F.max("count").alias("count"))
     counted = occurrences.groupBy("term").agg(
         F.count("*").alias("total"),
         F.sum("label").alias("hits"),
         F.sum(F.col("label") * F.least((F.col("count") + 1) / 2, F.lit(2))).alias("weight"),
+        F.sort_array(F.collect_list(F.when(F.col("label") == 1, F.col("component_id")))).alias("cover"),
     )
     precision, misses = F.col("hits") / F.col("total"), F.col("total") - F.col("hits")
     credit, penalty = F.log(precision / rate), F.zeroifnull(misses * F.log((1 - precision) / (1 - rate)))
     evidence = F.col("weight") * credit + penalty
     strong = counted.where((F.col("hits") > 1) & (precision >= min_precision) & (precision > rate))
     strong = strong.where(evidence >= _MIN_EVIDENCE)
-    strong = strong.orderBy(evidence.desc(), F.col("term").endswith("*"), F.desc(F.length("term")), "term")
-    candidates = strong.limit(4 * max_terms).select("term", credit, penalty).collect()
-    if not candidates:
-        return []
-    terms, credits, penalties = map(list, zip(*candidates))
-    positives = examples.where("label = 1").select(term_counts("text", terms)["term"])
-    found = sorted(row[0] for row in positives.collect())
-    return [terms[number] for number in _choose(found, np.array(credits), np.array(penalties), max_terms)]
+    # Of terms with equal gain, the one with most evidence wins, then a word over a stem, then the longest.
+    rank = F.struct(-evidence, F.col("term").endswith("*"), -F.length("term"), "term")
+    candidates = strong.select(rank, "cover", credit, penalty).toDF("rank", "cover", "credit", "penalty")
+    return _choose(store(candidates), positives, max_terms, terms_per_fetch)
 
 
 def _terms_of(tokens: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -104,19 +108,49 @@ def _terms_of(tokens: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return np.concatenate(sources), pa.concat_arrays(terms)
 
 
-def _choose(positives: list[list[int]], credits: np.ndarray, penalties: np.ndarray, limit: int) -> list[int]:
-    example = owners(np.array([len(terms) for terms in positives]))
-    term = np.concatenate(positives).astype(np.int64)
-    weights, chosen, covers = np.ones(len(positives)), [], set()
+def _choose(candidates: DataFrame, positives: np.ndarray, limit: int, per_fetch: int) -> list[str]:
+    """The greedy choice among all ``candidates``, of which only the best ``per_fetch`` are held at a time.
+
+    Gains only fall, so no term left in Spark can pass the place that the last fetched one had. Once the
+    best fetched term has sunk below that place, all candidates are ranked again.
+    """
+    weights, chosen = np.ones(len(positives)), {}
+    candidates = candidates.withColumn("digest", F.sha2(F.col("cover").cast("string"), 256))
     while len(chosen) < limit:
-        gains = np.bincount(term, weights[example], len(credits)) * credits + penalties
-        best = int(gains.argmax())
-        if gains[best] < _MIN_GAIN:
+        fetched = _best_terms(candidates.where(~F.col("digest").isin(*chosen)), positives, weights, per_fetch)
+        if not len(fetched):
             break
-        penalties[best], explained = -math.inf, example[term == best]
-        # A stem with just the examples of its word says nothing new.
-        if explained.tobytes() not in covers:
-            covers.add(explained.tobytes())
-            chosen.append(best)
-            weights[explained] *= _EXPLAINED
-    return chosen
+        bound, last = min(zip(fetched["gain"].to_pylist(), -np.arange(len(fetched))))
+        term, example = _cells(fetched["cover"].combine_chunks(), positives)
+        credits, penalties, digests = (np.array(fetched[name]) for name in ("credit", "penalty", "digest"))
+        while len(chosen) < limit:
+            gains = np.bincount(term, weights[example], len(credits)) * credits + penalties
+            best = int(gains.argmax())
+            overtaken = len(fetched) == per_fetch and (gains[best], -best) < (bound, last)
+            if overtaken or gains[best] < _MIN_GAIN:
+                break
+            chosen[digests[best]] = fetched["rank"][best]["term"].as_py()
+            weights[example[term == best]] *= _EXPLAINED
+            # A stem with just the examples of its word says nothing new.
+            penalties = np.where(digests == digests[best], -math.inf, penalties)
+        if len(fetched) < per_fetch:
+            break
+    return list(chosen.values())
+
+
+def _best_terms(candidates: DataFrame, positives: np.ndarray, weights: np.ndarray, count: int) -> pa.Table:
+    """Up to ``count`` candidates with the highest ``gain`` under these weights, in order of ``rank``."""
+
+    @F.arrow_udf("double")
+    def unexplained(covers: pa.Array) -> pa.Array:
+        term, example = _cells(covers, positives)
+        return pa.array(np.bincount(term, weights[example], len(covers)), pa.float64())
+
+    rated = candidates.withColumn("gain", unexplained("cover") * F.col("credit") + F.col("penalty"))
+    best = rated.orderBy(F.desc("gain"), "rank").limit(count)
+    return best.where(F.col("gain") >= _MIN_GAIN).orderBy("rank").toArrow()
+
+
+def _cells(covers: pa.ListArray, positives: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each example in the ``covers``, the number of its term and its place among the ``positives``."""
+    return owners(covers.value_lengths().to_numpy()), np.searchsorted(positives, covers.flatten().to_numpy())

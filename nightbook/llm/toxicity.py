@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from nightbook.llm.arrays import by_chunk
 from nightbook.llm.block_max import BlockMaxIndex, Vector
 from nightbook.llm.frames import or_empty, store, with_fields
+from nightbook.llm.near_dedup import group_near_copies
 from nightbook.llm.terms import count_terms, lowered, telling_terms, term_counts
 from nightbook.session import scratch_scope
 
@@ -83,6 +84,8 @@ def learn_toxicity(
     Document frequencies are counted over all ``docs``. Scores are calibrated on the votes that each
     example gets from the others (Platt, 1999). Labels that are null or name no document are ignored;
     where labels of one id or text disagree, toxic wins. Without any example, every score is 0.
+
+    Near copies with one label count once: as evidence for a term, and as voters with the same terms.
     """
     label = F.max((F.col(label_col) > 0).cast("int")).alias("label")
     known = labels.groupBy(F.col(id_col).cast("bigint").alias("id")).agg(label).dropna()
@@ -91,8 +94,10 @@ def learn_toxicity(
     by_id = texts.join(F.broadcast(sample), "id").groupBy("id", "label").agg(F.max("text").alias("text"))
     with scratch_scope():
         examples = store(by_id.groupBy("text").agg(F.min("id").alias("id"), F.max("label").alias("label")))
+        examples = store(group_near_copies(examples, id_col="id").select(*examples.columns, "component_id"))
         vocabulary = telling_terms(examples, max_terms, min_precision)
-        by_bag = examples.groupBy(term_counts("text", vocabulary).alias("bag"))
+        voters = examples.groupBy(term_counts("text", vocabulary).alias("bag"), "component_id", "label")
+        by_bag = voters.agg(F.min("id").alias("id")).groupBy("bag")
         found = by_bag.agg(F.min("id"), F.count("*"), F.sum("label")).collect()
     entries = sorted((tuple(map(tuple, bag)), *rest) for bag, *rest in found)
     bags, ids, sizes, toxic = zip(*entries or [((), None, 0, 0)])

@@ -9,9 +9,10 @@ from hypothesis import strategies as st
 
 from nightbook.llm import language
 from nightbook.llm.block_max import BlockMaxIndex
+from nightbook.llm.terms import telling_terms
 from nightbook.llm.toxicity import learn_toxicity, score_toxicity
 from tests.builders import frame
-from tests.llm.corpora import by_id, documents, prose
+from tests.llm.corpora import by_id, documents, edited, prose
 
 SYLLABLES = {"aa": "ba ko mi ru te la", "bb": "sch ö tz ung ei pf", "cc": "ba ru ñi que os la"}
 INSULTS = ["grobnik", "zwurfel", "plonkard"]
@@ -100,6 +101,40 @@ def test_one_insult_anywhere_finds_toxic_neighbours(spark):
     assert nearest.doc_id % 8 == 0 and nearest.cosine == pytest.approx(1) and nearest.toxic_share == 1
 
 
+def test_many_long_toxic_near_copies_count_as_one_example(spark):
+    docs, labels = toxicity_corpus(spark, lambda n: int(n % 8 == 0))
+    long_text = " ".join(f"w{n}" for n in range(4500))
+    rows = [(1000 + n, edited(long_text, [n], n), 1) for n in range(100)]
+    copies = frame(spark, "doc_id bigint, text string, toxic int", rows)
+    one, many = (
+        learn_toxicity(docs.union(added.drop("toxic")), labels.union(added.drop("text")))
+        for added in (copies.where("doc_id = 1000"), copies)
+    )
+    assert sorted(many.vocabulary) == sorted(INSULTS)
+    assert many.toxic.tolist() == one.toxic.tolist()
+    scored = score_toxicity(documents(spark, [f"{prose(500, 50)} grobnik", "w7 w4000", ""]), many)
+    assert by_id(scored, "predicted") == [(1,), (0,), (0,)]
+
+
+def separate_examples(spark, toxic, clean):
+    rows = [(n, text, int(n < len(toxic))) for n, text in enumerate(toxic + clean)]
+    return frame(spark, "component_id bigint, text string, label int", rows)
+
+
+def test_a_term_is_chosen_however_many_redundant_ones_rank_above_it(spark):
+    passage = " ".join(f"w{n}" for n in range(4500))
+    examples = separate_examples(spark, [passage] * 20 + ["grobnik"] * 10, ["fine"] * 200)
+    assert telling_terms(examples, 1000, 0.6) == ["w100*", "grobnik"]
+
+
+def test_the_size_of_a_fetch_does_not_change_the_terms(spark):
+    draw, words = random.Random(0), [f"w{n}" for n in range(12)]
+    toxic = [" ".join(draw.sample(words, 4)) for _ in range(40)] + INSULTS * 8
+    examples = separate_examples(spark, toxic, words[:5] + ["fine"] * 300)
+    at_once = telling_terms(examples, 1000, 0.6)
+    assert len(at_once) > 10 and telling_terms(examples, 1000, 0.6, terms_per_fetch=3) == at_once
+
+
 def test_labels_that_teach_nothing_give_the_base_rate_or_zero(spark):
     docs, labels = toxicity_corpus(spark, lambda n: int(n % 5 == 1))
     (rate,) = score_toxicity(docs, learn_toxicity(docs, labels)).select("score").distinct().collect()
