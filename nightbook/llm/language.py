@@ -22,7 +22,8 @@ UNDETERMINED = "und"
 
 # An automaton has at most two states per byte, and states are numbered with 16 bits.
 _MAX_BYTES_PER_LANGUAGE = 32_000
-_EXCERPT_CHARS = 2000
+# Labelled texts are cut into passages of up to 128 characters, at white space where there is some.
+_PASSAGE = r"(?s)\s*+(.{64,128}(?!\S)|.{1,128})"
 # Parsing starts afresh after this many bytes, in every language alike.
 _PIECE_BYTES = 256
 _PADDING, _UNSEEN = 0, 1
@@ -49,16 +50,15 @@ def learn_languages(
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> LanguageModel:
-    """Build the automata from excerpts of at most ``texts_per_language`` texts, drawn by hash.
+    """Build the automata from passages of at most ``texts_per_language`` texts, both drawn by hash.
 
-    All languages together keep at most ``model_bytes`` of text. Rows without a language or without a
-    letter teach nothing, and copies count once. More than ``max_languages`` are an error.
+    Passages come from the whole length of the texts, one from each in turn, until a language has 32,000
+    bytes or its even share of ``model_bytes``. Rows without a language or without a letter teach nothing,
+    and copies of a passage count once. More than ``max_languages`` are an error.
     """
     text = F.col(text_col)
     rows = labelled.where(F.col(lang_col).isNotNull() & text.rlike(_LETTER)).select(
-        F.col(lang_col).alias("lang"),
-        F.xxhash64(text, id_col).alias("draw"),
-        F.substring(text, 1, _EXCERPT_CHARS).cast("binary").alias("excerpt"),
+        F.col(lang_col).alias("lang"), F.xxhash64(text, id_col).alias("draw"), text.alias("text")
     )
     counts = dict(rows.groupBy("lang").count().take(max_languages + 1))
     if len(counts) > max_languages:
@@ -69,11 +69,12 @@ def learn_languages(
     shares = {lang: 2 * texts_per_language / count for lang, count in counts.items()}
     drawn = rows.where(F.col("draw") / 2.0**64 + 0.5 <= translate(F.col("lang"), shares))
     ranked = drawn.withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-    excerpts: dict[str, dict[bytes, None]] = {}
-    for lang, _, excerpt, _ in sorted(ranked.where(F.col("turn") <= texts_per_language).collect()):
-        excerpts.setdefault(lang, {})[bytes(excerpt)] = None
-    size = min(_MAX_BYTES_PER_LANGUAGE, model_bytes // max(len(excerpts), 1))
-    return build_model({lang: _share_out(list(found), size) for lang, found in excerpts.items()})
+    size = min(_MAX_BYTES_PER_LANGUAGE, model_bytes // len(counts))
+    passages = _draw_passages(ranked.where(F.col("turn") <= texts_per_language), size)
+    texts: dict[str, bytes] = {}
+    for lang, _, passage in sorted(passages.collect()):
+        texts[lang] = (texts.get(lang, b"") + passage)[:size]
+    return build_model(texts)
 
 
 def build_model(texts: dict[str, bytes]) -> LanguageModel:
@@ -142,13 +143,18 @@ def count_phrases(symbols: np.ndarray, lengths: np.ndarray, automata: Sequence[n
     return np.column_stack(counts)
 
 
-def _share_out(excerpts: list[bytes], size: int) -> bytes:
-    """At most ``size`` bytes, taken as evenly from the excerpts as their lengths allow."""
-    parts = []
-    for waiting, excerpt in zip(range(len(excerpts), 0, -1), sorted(excerpts, key=len)):
-        parts.append((b" " + excerpt)[: size // waiting])
-        size -= len(parts[-1])
-    return b"".join(parts)
+def _draw_passages(texts: DataFrame, size: int) -> DataFrame:
+    """Per ``lang``, the distinct passages that fill ``size`` bytes, each after the place where it starts."""
+    found = F.array_distinct(F.regexp_extract_all("text", F.lit(_PASSAGE)))
+    shuffled = F.sort_array(
+        F.transform(found, lambda part: F.struct(F.xxhash64(part).alias("draw"), part.alias("text")))
+    )
+    dealt = texts.select("lang", F.posexplode(shuffled).alias("turn", "part"))
+    passage = F.concat(F.lit(" "), "part.text").cast("binary").alias("passage")
+    distinct = dealt.groupBy("lang", passage).agg(F.min(F.struct("turn", "part.draw")).alias("first"))
+    length, in_turn = F.length("passage"), Window.partitionBy("lang").orderBy("first", "passage")
+    placed = distinct.select("lang", (F.sum(length).over(in_turn) - length).alias("start"), "passage")
+    return placed.where(F.col("start") < size)
 
 
 def _suffix_automaton(text: list[int]) -> list[dict[int, int]]:

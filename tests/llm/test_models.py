@@ -69,6 +69,22 @@ def test_a_tie_goes_to_the_first_language_and_too_many_are_refused(spark):
         language.learn_languages(rows, max_languages=1)
 
 
+@pytest.mark.parametrize("header_words", [30, 400])
+def test_a_shared_header_does_not_hide_the_language(spark, header_words):
+    header = prose(0, header_words, "lic en se per mit")
+    rows = [(lang, f"{header} {prose(n, 80, SYLLABLES[lang])}") for lang in SYLLABLES for n in range(250)]
+    model = language.learn_languages(labelled(spark, rows))
+    docs = documents(spark, [prose(999, 30, syllables) for syllables in SYLLABLES.values()])
+    judged = by_id(language.identify_languages(docs, model), "lang_pred", "match_length")
+    assert [(lang, length > 5) for lang, length in judged] == [(lang, True) for lang in SYLLABLES]
+
+
+def test_the_end_of_a_long_labelled_text_is_learned(spark):
+    text = f"{prose(0, 2000)} {prose(1, 200, SYLLABLES['bb'])}"
+    model = language.learn_languages(labelled(spark, [("bb", text)]))
+    assert language.identify_languages(documents(spark, [text[-500:]]), model).first().match_length > 20
+
+
 def test_block_max_search_is_exact_and_skips_blocks():
     draw, dense = np.random.default_rng(0), np.zeros((600, 30))
     for number, row in enumerate(dense):
