@@ -87,14 +87,22 @@ def seed_hosts(
 
 
 def propagate(
-    links: DataFrame, seeds: DataFrame, damping: float = 0.85, steps: int = 20, tolerance: float = 1e-3
+    links: DataFrame,
+    seeds: DataFrame,
+    damping: float = 0.85,
+    steps: int | None = None,
+    tolerance: float = 1e-3,
 ) -> DataFrame:
     """The ``trust`` and ``distrust`` of each ``host`` that a seed reaches, by personalised PageRank.
 
     Ranks are scaled so that a seed starts with its own weight, whatever the size of the graph. In each
-    step a host passes ``damping`` of what it last received evenly on to its neighbours. That ends after
-    ``steps``, or when no host receives ``tolerance``. Sums are decimal, so they do not depend on order.
+    step a host passes ``damping`` of what it last received evenly on to its neighbours. That ends when
+    all hosts together receive less than ``tolerance``, so all ranks together lack less than ``tolerance``
+    times ``damping / (1 - damping)``. A caller may end it sooner, after ``steps``. Sums are decimal, so
+    they do not depend on order.
     """
+    if steps is None and (damping >= 1 or tolerance <= 0):
+        raise ValueError("without steps, damping must be below 1 and tolerance above 0")
     forward = links.selectExpr("source AS host", "target AS next", "true AS trusting")
     edges = store(forward.union(links.selectExpr("target", "source", "false")))
     degrees = store(edges.groupBy("host", "trusting").count())
@@ -105,7 +113,9 @@ def propagate(
     node, amount = ["host", "trusting"], F.col("amount")
     stacked = seeds.selectExpr("host", "stack(2, true, trust, false, distrust) AS (trusting, amount)")
     received = [store(stacked.where(amount > 0).select(*node, exact(amount)))]
-    while len(received) <= steps and not received[-1].where(amount >= tolerance).isEmpty():
+    while steps is None or len(received) <= steps:
+        if received[-1].agg(F.zeroifnull(F.sum(amount))).first()[0] < tolerance:
+            break
         share = amount.cast("double") * damping / F.col("count")
         shares = received[-1].join(degrees, node).select(*node, exact(share))
         passed = join_lookup(edges, shares, node, "inner").withColumn("host", F.col("next"))

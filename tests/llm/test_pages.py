@@ -125,3 +125,22 @@ def test_ranks_solve_the_pagerank_equations_around_a_hub(spark):
         moves = matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
         exact = np.linalg.solve(np.eye(30) - 0.3 * moves.T, np.eye(30)[seed] * weight)
         assert [ranks.get(host, (0, 0))[side] for host in range(30)] == pytest.approx(exact, abs=1e-3)
+
+
+def distrust_from(spark, edges, seeds, **options):
+    links = frame(spark, "source string, target string", edges)
+    blocked = frame(spark, "host string, trust double, distrust double", [(host, 0, 1) for host in seeds])
+    return {row.host: row.distrust for row in propagate(links, blocked, **options).collect()}
+
+
+def test_rank_that_fans_out_thinly_is_followed_until_it_converges_again(spark):
+    edges = [edge for n in range(1000) for edge in (("hub", f"host{n}"), (f"host{n}", "seed"))]
+    assert distrust_from(spark, edges, ["seed"]).get("hub") == pytest.approx(0.85**2)
+
+
+def test_rank_is_followed_for_as_many_steps_as_it_lasts(spark):
+    seeds = [f"seed{n}" for n in range(20)]
+    edges = [("host1", seed) for seed in seeds] + [(f"host{n + 1}", f"host{n}") for n in range(1, 21)]
+    assert distrust_from(spark, edges, seeds).get("host21") == pytest.approx(20 * 0.85**21)
+    with pytest.raises(ValueError, match="damping must be below 1"):
+        distrust_from(spark, edges, seeds, damping=1)
