@@ -1,8 +1,9 @@
-"""Preparing a text corpus for training: extraction, filtering, deduplication and mixing.
+"""Preparing a text corpus for training: extraction, filtering, deduplication, mixing and vector search.
 
-Every operator takes a DataFrame and returns the same rows with result columns added. Other columns
-pass through whatever their names; one that is named like a result column is replaced. An empty table
-gives an empty result. Ids are integers and may be null or repeated.
+Every operator on texts takes a DataFrame and returns the same rows with result columns added. Other
+columns pass through whatever their names; one that is named like a result column is replaced. The vector
+searches return ids and scores. An empty table gives an empty result. Ids are integers and may be null or
+repeated.
 """
 
 import sys

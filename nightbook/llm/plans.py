@@ -1,13 +1,14 @@
 """Each corpus operator with its production settings, as a function of ``(spark, data_dir)``.
 
-The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages``. Where an operator gives texts,
-its plan returns their digests, so that the results of two runs are cheap to keep and to compare.
+The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``. Where an operator
+gives texts, its plan returns their digests, so that results are cheap to keep and to compare.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightbook.llm import decontamination, exact_dedup, html_text, language, mixing, near_dedup, toxicity
+from nightbook.llm.nearest_neighbours import index_vectors, nearest_neighbours
 from nightbook.llm.substring_dedup import remove_repeated_words
 from nightbook.llm.suffix_dedup import remove_repeated_bytes
 from nightbook.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
@@ -111,6 +112,13 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest among all other embeddings, for each one whose id is divisible by 20."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    found = nearest_neighbours(embeddings.where("vec_id % 20 = 0"), index_vectors(embeddings))
+    return found.withColumnRenamed("neighbour_id", "vec_id")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a document falls into this fold by its id. One without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

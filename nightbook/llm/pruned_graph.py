@@ -50,7 +50,9 @@ def beam_search(
 
     ``with_route`` adds the points by which the search set out and that have left the beam since.
     """
-    parts = (queries[first : first + _SEARCHES_AT_ONCE] for first in range(0, len(queries), _SEARCHES_AT_ONCE))
+    parts = (
+        queries[first : first + _SEARCHES_AT_ONCE] for first in range(0, len(queries), _SEARCHES_AT_ONCE)
+    )
     return np.vstack([_search(points, edges, part, beam, with_route) for part in parts])
 
 
@@ -69,7 +71,9 @@ def robust_prune(
     return kept
 
 
-def _search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, width: int, route: bool) -> np.ndarray:
+def _search(
+    points: np.ndarray, edges: np.ndarray, queries: np.ndarray, width: int, route: bool
+) -> np.ndarray:
     count, stride = len(queries), len(points) + 1
     unseen = np.ones(count * stride, bool)
     unseen[stride - 1 :: stride] = False
@@ -132,26 +136,36 @@ def _prune_into(
             rows = rows[taken[rows] < kept.shape[1]]
 
 
-def _link_back(points: np.ndarray, edges: np.ndarray, batch: np.ndarray, kept: int, relaxation: float) -> None:
+def _link_back(
+    points: np.ndarray, edges: np.ndarray, batch: np.ndarray, kept: int, relaxation: float
+) -> None:
     """Answer each new edge by one in the other direction, and prune the rows that have no room for theirs."""
     row, column = np.nonzero(edges[batch] != NONE)
-    targets, sources = np.divmod(np.sort(edges[batch[row], column] * np.int64(len(points)) + batch[row]), len(points))
+    targets, sources = np.divmod(
+        np.sort(edges[batch[row], column] * np.int64(len(points)) + batch[row]), len(points)
+    )
     while len(targets):
         starts, gained = equal_runs(targets)
         rows, gained = targets[starts], np.minimum(gained, kept)
         full = rows[(edges[rows] != NONE).sum(axis=1) + gained > edges.shape[1]]
-        edges[full, :kept], edges[full, kept:] = robust_prune(points, full, edges[full], kept, relaxation), NONE
+        edges[full, :kept], edges[full, kept:] = robust_prune(
+            points, full, edges[full], kept, relaxation
+        ), NONE
         placed = expand(starts, gained)
         edges[targets[placed], expand((edges[rows] != NONE).sum(axis=1), gained)] = sources[placed]
         targets, sources = np.delete(targets, placed), np.delete(sources, placed)
 
 
-def _products(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
+def _products(
+    left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray
+) -> np.ndarray:
     """Pairwise products, in pieces that stay in the processor's cache."""
     products = np.empty(len(left_rows), np.float32)
     for first in range(0, len(products), _PRODUCTS_AT_ONCE):
         part = slice(first, first + _PRODUCTS_AT_ONCE)
-        np.einsum("ij,ij->i", left.take(left_rows[part], 0), right.take(right_rows[part], 0), out=products[part])
+        np.einsum(
+            "ij,ij->i", left.take(left_rows[part], 0), right.take(right_rows[part], 0), out=products[part]
+        )
     return products
 
 

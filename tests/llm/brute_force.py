@@ -1,8 +1,11 @@
 """The corpus operators' results, computed the plain and slow way."""
 
+import math
+import operator
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import reduce
 from itertools import combinations, groupby
 
 
@@ -83,3 +86,58 @@ def contamination(texts: Sequence[str | None], items: Sequence[tuple], window: i
         contaminated = bool(hit) and 20 * len(hit) >= len(document)
         results.append((len(document), len(hit), sorted(map(str, found - {None})), contaminated))
     return results
+
+
+def periodic_runs(words: Sequence, min_length: int = 12) -> tuple[list[tuple[int, int, int]], list]:
+    """Start, length and period of every run, by start and period, and the words that are kept."""
+    periods: dict[tuple[int, int], int] = {}
+    for period in range(1, len(words) // 2 + 1):
+        start = 0
+        for equal, stretch in groupby(map(operator.eq, words, words[period:])):
+            length = len(list(stretch))
+            if equal and length + period >= max(min_length, 2 * period):
+                periods.setdefault((start, length + period), period)
+            start += length
+    runs = sorted(((*span, period) for span, period in periods.items()), key=lambda run: run[::2])
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return runs, [word for at, word in enumerate(words) if at not in dropped]
+
+
+def is_finite(vector: Sequence[float | None] | None) -> bool:
+    return vector is not None and all(x is not None and math.isfinite(x) for x in vector)
+
+
+def inner_product(one: Sequence, other: Sequence) -> float:
+    return reduce(operator.add, map(operator.mul, one, other), 0)
+
+
+def hard_negatives(rows: Sequence[tuple], anchors: Collection[int]) -> list[tuple]:
+    """The triples, with their ranks and scores, for rows of id, vector and label."""
+    usable = {
+        vec_id: ([math.floor(256 * x) for x in vector], label)
+        for vec_id, vector, label in rows
+        if None not in (vec_id, label) and is_finite(vector)
+    }
+    triples = []
+    for anchor in usable.keys() & anchors:
+        vector, label = usable[anchor]
+        ranked = sorted(
+            (-inner_product(vector, row[0]), vec_id, row[1] == label) for vec_id, row in usable.items()
+        )
+        ranked = [(vec_id, -negated, same) for negated, vec_id, same in ranked if vec_id != anchor]
+        for positive, high, _ in [row for row in ranked if row[2]][:5]:
+            fitting = [row for row in ranked if not row[2] and 50 * high <= 100 * row[1] <= 95 * high]
+            triples += [(anchor, positive, n, row[0], high, row[1]) for n, row in enumerate(fitting[:3], 1)]
+    return sorted(triples)
+
+
+def nearest(rows: Sequence[tuple], queries: Collection[int], count: int = 20) -> list[tuple]:
+    """Query, rank, neighbour and score, for rows that start with an id and a vector."""
+    usable = {row[0]: row[1] for row in rows if row[0] is not None and is_finite(row[1]) and any(row[1])}
+    found = []
+    for query in usable.keys() & queries:
+        ranked = sorted(
+            (-inner_product(usable[query], usable[other]), other) for other in usable if other != query
+        )
+        found += [(query, rank, other, -negated) for rank, (negated, other) in enumerate(ranked[:count], 1)]
+    return sorted(found)

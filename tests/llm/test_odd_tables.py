@@ -8,6 +8,7 @@ from nightbook.llm.decontamination import find_contamination
 from nightbook.llm.exact_dedup import mark_copies, older_half
 from nightbook.llm.html_text import extract_main_text
 from nightbook.llm.near_dedup import group_near_copies
+from nightbook.llm.periodic_runs import collapse_periodic_runs
 from nightbook.llm.plans import URL_RULES
 from nightbook.llm.substring_dedup import remove_repeated_words
 from nightbook.llm.suffix_dedup import remove_repeated_bytes
@@ -33,6 +34,7 @@ OPERATORS = {
     ),
     "words": (remove_repeated_words, "kept_text", ""),
     "bytes": (remove_repeated_bytes, "kept_bytes", b""),
+    "runs": (collapse_periodic_runs, "runs", []),
 }
 # Names that the operators use inside.
 CLASHING = "doc tag id _doc _TAG _found _fields _salt _pieces key found count words variant node".split()
