@@ -63,7 +63,7 @@ class WaveletTree:
             values = np.concatenate([values.compress(goes_left), values.compress(~goes_left)])
 
     def count_below(self, bounds: np.ndarray, limit: np.ndarray) -> np.ndarray:
-        """How many values are below ``limit`` in each range, whose start and end are the rows of ``bounds``."""
+        """How many values are below ``limit`` in each range, from ``bounds[0]`` up to ``bounds[1]``."""
         limit, count = np.minimum(limit, self._size), np.zeros(len(limit), np.int64)
         for bit, left_before in self._levels:
             left, goes_right = left_before[bounds], limit & bit > 0
