@@ -78,13 +78,28 @@ def _refresh_calendars(warehouse: Warehouse, run: Run, preview: bool = False, **
         refresh.summary.orderBy("calendar_id").show(refresh.summary.count())
 
 
+def _set_week(warehouse: Warehouse, run: Run, calendar_id: int, end_of_week: int) -> None:
+    """Store the last weekday of a calendar's weeks, from 1 for Sunday to 7 for Saturday."""
+    calendars.set_calendar_weeks(warehouse, run, {calendar_id: end_of_week})
+
+
+def _set_default(warehouse: Warehouse, _: Run, name: str, column: str, expression: str) -> None:
+    """Give a column a SQL default for all later inserts."""
+    upkeep.set_defaults(warehouse, TABLES[name], {column: expression})
+
+
+def _name_tables(warehouse: Warehouse, _: Run, names: Sequence[str]) -> None:
+    """Copy tables from their sources into the database."""
+    warehouse.name_tables(*(TABLES[name] for name in names))
+
+
 def _compact(warehouse: Warehouse, _: Run, name: str, days: Sequence[date] | None = None) -> None:
     """Rewrite a table, or some of its days, into fewer files."""
     upkeep.compact_table(warehouse, TABLES[name], days)
 
 
 def _print_unused_folders(warehouse: Warehouse, _: Run) -> None:
-    """List the folders that only earlier versions of the tables need."""
+    """List the folders of changes that no table needs any more."""
     for folder in warehouse.unused_folders():
         print(folder)
 
@@ -123,13 +138,17 @@ COMMANDS: dict[str, tuple[Callable[..., object], dict[str, dict[str, Any]]]] = {
         calendars.refresh_listed_calendars,
         {"--days-back": _NUMBER, "--days-forward": _NUMBER},
     ),
+    "set-week": (_set_week, {"calendar_id": _NUMBER, "end_of_week": _NUMBER}),
     "queue-loads": (
         ledger.queue_loads,
         {"--as-of-date": _DATE, "--force": _SWITCH, "--feed-id": _NUMBER, "--feed-name": {}},
     ),
+    "queue-missed-checks": (ledger.queue_missed_checks, {"--feed-id": _NUMBER, "--feed-name": {}}),
     "apply-status-updates": (ledger.apply_status_updates, {}),
     "import-downloaded-loads": (feed_steps.import_downloaded_loads, {"--wait-for-files": _SWITCH}),
     "complete-imported-loads": (feed_steps.complete_imported_loads, {}),
+    "set-default": (_set_default, {"name": {"choices": list(TABLES)}, "column": {}, "expression": {}}),
+    "name-tables": (_name_tables, {"names": {"choices": list(TABLES), "nargs": "+"}}),
     "compact": (_compact, {"name": {"choices": list(TABLES)}, "--days": _DATE | {"nargs": "+"}}),
     "unused-folders": (_print_unused_folders, {}),
 }
@@ -138,6 +157,7 @@ COMMANDS: dict[str, tuple[Callable[..., object], dict[str, dict[str, Any]]]] = {
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="nightbook", description="Run one job on a warehouse.")
     parser.add_argument("--warehouse", required=True, help="folder that holds the written tables")
+    parser.add_argument("--database", help="keep them as named tables in this database; needed only once")
     parser.add_argument("--data-dir", help="folder of <name>.parquet tables to start from")
     parser.add_argument("--table", **_PATHS, default=[], help="one Parquet table to start from")
     parser.add_argument("--now", type=datetime.fromisoformat, help="time of the run; repeat it to restart")
@@ -161,7 +181,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("nightbook").setLevel(logging.INFO)
     spark = spark or build_session()
     sources = _tables_in(spark, options.pop("data_dir")) | dict(options.pop("table"))
-    warehouse = Warehouse(spark, options.pop("warehouse"), sources)
+    warehouse = Warehouse(spark, options.pop("warehouse"), sources, options.pop("database"))
     run = Run(options.pop("now") or datetime.now(), options.pop("user") or getpass.getuser())
     job = options.pop("job")
     job(warehouse, run, **options)

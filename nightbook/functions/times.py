@@ -36,6 +36,13 @@ def hour_start(timestamp: Column | str) -> Column:
     )
 
 
+def time_of_day(timestamp: Column | str) -> Column:
+    """The time as ``HH:mm:ss.SSS``. ``date_format`` would move hours that daylight saving skips."""
+    millis = F.floor(F.extract(F.lit("SECOND"), timestamp) * 1000).cast("int") % 1000
+    clock = F.hour(timestamp), F.minute(timestamp), F.second(timestamp)
+    return F.format_string("%02d:%02d:%02d.%03d", *clock, millis)
+
+
 def seconds_of_day(text: Column) -> Column:
     """Seconds since midnight of a time written exactly ``HH:mm:ss``; null for anything else."""
     hours, minutes, seconds = (F.substring(text, start, 2).try_cast("int") for start in (1, 4, 7))

@@ -2,9 +2,12 @@
 
 import logging
 
+from pyspark.sql import functions as F
+
 from nightbook.jobs.staging import StagingArea
 from nightbook.operators.merge import sync_snapshot
 from nightbook.operators.staging import ACCOUNT_STAGING
+from nightbook.operators.tally import Tally
 from nightbook.run import Run
 from nightbook.schemas import ACCOUNTS
 from nightbook.sources.warehouse import Warehouse
@@ -19,14 +22,18 @@ def load_accounts(warehouse: Warehouse, run: Run, reactivate: bool = False, allo
     action per account afterwards. With ``reactivate``, a returning account becomes active again.
 
     An empty snapshot would deactivate the whole firm. It is refused, with 0 actions, unless
-    ``allow_empty`` is set.
+    ``allow_empty`` is set. A named table is bucketed by ``entity_id``, so only the snapshot is shuffled.
     """
-    with warehouse.transaction():
+
+    def merge() -> int:
         snapshot = StagingArea(warehouse, ACCOUNT_STAGING, run).take()
         if not allow_empty and snapshot.isEmpty():
             log.warning("accounts: no staged row can be loaded; the table stays as it is")
             return 0
         merged = sync_snapshot(warehouse.read(ACCOUNTS), snapshot, ["entity_id"], run, reactivate)
-        actions = warehouse.overwrite(ACCOUNTS, merged).count()
-    log.info("accounts: %d merge actions", actions)
-    return actions
+        written = Tally(actions=F.count("*"))
+        warehouse.overwrite(ACCOUNTS, merged, written)
+        log.info("accounts: %d merge actions", written["actions"])
+        return written["actions"]
+
+    return warehouse.resumable(f"load accounts at {run.now}", merge)

@@ -1,7 +1,7 @@
 """Refreshing the trading calendars from downloaded sessions."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -66,6 +66,9 @@ def refresh_calendars(
         found = sorted(calendars.clamp_window(sessions, start, end, taken=taken).collect())
         windows = frame_of(warehouse.spark, [row.asDict() for row in found], _WINDOWS)
         stored = warehouse.read(CALENDAR_DAYS)
+        if warehouse.database:
+            # The summary compares with these rows after the named table has been overwritten.
+            stored = materialize(stored)
         refreshed = calendars.refresh_calendar(stored, sessions, windows, run, zero_date, end_of_week)
         if not preview:
             refreshed = warehouse.overwrite(CALENDAR_DAYS, refreshed)
@@ -88,3 +91,10 @@ def refresh_listed_calendars(
     calendar_ids = [calendar_id for (calendar_id,) in listed.collect()]
     summary = refresh_calendars(warehouse, run, calendar_ids, start, end).summary
     return listed.join(summary, "calendar_id", "left").fillna(0)
+
+
+def set_calendar_weeks(warehouse: Warehouse, run: Run, ends_of_week: Mapping[int, int]) -> None:
+    """Store a last weekday (1 Sunday to 7 Saturday) for some calendars, without loading any session."""
+    with warehouse.transaction():
+        days = calendars.with_own_weeks(warehouse.read(CALENDAR_DAYS), ends_of_week, run)
+        warehouse.overwrite(CALENDAR_DAYS, days)

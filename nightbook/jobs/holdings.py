@@ -1,17 +1,18 @@
 """Loading staged holdings. Only the partitions of the loaded dates are read or written."""
 
 import logging
-from collections import Counter
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nightbook.jobs.staging import StagingArea
 from nightbook.operators.columns import with_audit_columns
 from nightbook.operators.merge import upsert
 from nightbook.operators.staging import HOLDING_STAGING
+from nightbook.operators.tally import Tally
 from nightbook.operators.trade_dates import previous_close
 from nightbook.run import Run
 from nightbook.schemas import CALENDAR_DAYS, HOLDING_KEY, HOLDINGS
@@ -39,16 +40,22 @@ def load_holdings(
     """Replace the holdings of ``dates``, by default the latest pending one, with the staged rows.
 
     Staged rows of other dates stay pending. A named date without staged rows is refused and keeps
-    its holdings, unless ``allow_empty`` is set.
+    its holdings, unless ``allow_empty`` is set. A restart with the same ``run.now`` finishes the dates of a
+    load that was stopped between its two tables, and does not move on to an older one.
     """
-    with warehouse.transaction():
+
+    def load() -> list[tuple]:
         area = StagingArea(warehouse, HOLDING_STAGING, run)
         pending = area.pending_dates()
         wanted = set(pending[-1:] if dates is None else dates)
         refused = set() if allow_empty else wanted.difference(pending)
         for day in sorted(refused):
             log.warning("holdings: no staged row can be loaded for %s; the date stays as it is", day)
-        return _load_dates(warehouse, run, area, sorted(wanted - refused))
+        loads = _load_dates(warehouse, run, area, sorted(wanted - refused))
+        return [(day.isoformat(), *figures) for day, *figures in map(astuple, loads)]
+
+    call = f"load holdings of {dates and sorted(map(str, dates))} at {run.now}"
+    return [DateLoad(date.fromisoformat(day), *figures) for day, *figures in warehouse.resumable(call, load)]
 
 
 def backfill_holdings(warehouse: Warehouse, run: Run, dates_per_commit: int = 31) -> list[DateLoad]:
@@ -90,11 +97,12 @@ def replace_holdings(
     if not dates:
         return []
     expected = previous_close(warehouse.read(CALENDAR_DAYS), run.today)
-    stored = warehouse.read(HOLDINGS, dates).selectExpr("as_of_date", "false AS new")
-    written = warehouse.replace_days(HOLDINGS, dates, with_audit_columns(positions, run))
-    both = stored.union(written.selectExpr("as_of_date", "true")).groupBy("as_of_date", "new")
-    rows = Counter({(day, new): count for day, new, count in both.count().collect()})
-    loads = [DateLoad(day, rows[day, False], rows[day, True], expected not in (None, day)) for day in dates]
+    deleted = dict(warehouse.read(HOLDINGS, dates).groupBy("as_of_date").count().collect())
+    inserted = Tally(**{str(day): F.count_if(F.col("as_of_date") == day) for day in dates})
+    warehouse.replace_days(HOLDINGS, dates, with_audit_columns(positions, run), inserted)
+    loads = [
+        DateLoad(day, deleted.get(day, 0), inserted[str(day)], expected not in (None, day)) for day in dates
+    ]
     for load in loads:
         log.info("holdings: %s", load)
         if load.warning:

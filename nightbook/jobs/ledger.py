@@ -1,7 +1,6 @@
-"""Queueing loads and changing their status. Only the ledger's affected files are rewritten."""
+"""Queueing loads and changing their status. Only the ledger's affected days are rewritten."""
 
 import logging
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,14 +8,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightbook.functions.periods import EPOCH
+from nightbook.functions.times import epoch_micros
 from nightbook.operators import statuses
 from nightbook.operators.columns import with_audit_columns
-from nightbook.operators.ledger import due_loads
+from nightbook.operators.ledger import as_queued, due_loads
 from nightbook.operators.ordering import total_before
+from nightbook.operators.queue_checks import due_at_checks, kind_number
+from nightbook.operators.tally import Tally
 from nightbook.run import Run
-from nightbook.schemas import APPLIED_UPDATES, CALENDAR_DAYS, FEEDS, LOADS, STATUS_UPDATES, Table
+from nightbook.schemas import (
+    APPLIED_UPDATES,
+    CALENDAR_DAYS,
+    FEEDS,
+    LOADS,
+    QUEUE_CHECKS,
+    REFUSED_UPDATES,
+    STATUS_UPDATES,
+    Table,
+)
 from nightbook.session import materialize
-from nightbook.sources.warehouse import Warehouse
+from nightbook.sources.warehouse import Warehouse, days_of
 
 log = logging.getLogger(__name__)
 
@@ -39,15 +50,31 @@ def queue_loads(
 ) -> Queued:
     """Append a queued load for every feed that ``due_loads`` finds, with ids after the highest."""
     with warehouse.transaction():
-        feeds, loads, days = (warehouse.read(table) for table in (FEEDS, LOADS, CALENDAR_DAYS))
-        due = materialize(due_loads(feeds, loads, days, run, as_of_date, force, feed_id, feed_name))
-        first_id = (loads.agg(F.max("load_id")).first()[0] or 0) + 1
-        numbered = total_before(due, ["feed_id"], F.lit(1), "load_id")
-        new = numbered.withColumn("load_id", F.col("load_id") + first_id)
-        rows = warehouse.append(LOADS, with_audit_columns(new, run))
-        queued = Queued(rows, rows.count())
-    log.info("loads: queued %d", queued.count)
-    return queued
+        tables = (warehouse.read(table) for table in (FEEDS, LOADS, CALENDAR_DAYS))
+        return _queue(warehouse, run, due_loads(*tables, run, as_of_date, force, feed_id, feed_name), {})
+
+
+def queue_missed_checks(
+    warehouse: Warehouse,
+    run: Run,
+    checks: DataFrame | None = None,
+    feed_id: int | None = None,
+    feed_name: str | None = None,
+) -> Queued:
+    """Queue in one run what ``checks``, by default the ``queue_checks`` table, would have queued in turn.
+
+    This makes up for a time in which the scheduler was down. A rerun queues only the forced ones again.
+    """
+    with warehouse.transaction():
+        tables = (warehouse.read(table) for table in (FEEDS, LOADS, CALENDAR_DAYS))
+        checks = warehouse.read(QUEUE_CHECKS) if checks is None else checks
+        due = due_at_checks(*tables, checks, feed_id, feed_name).where("would_queue")
+        turn = {
+            "_time": epoch_micros("checked_at"),
+            "_kind": kind_number(),
+            "_day": F.unix_date("as_of_date"),
+        }
+        return _queue(warehouse, run, as_queued(due), turn)
 
 
 def apply_status_updates(warehouse: Warehouse, run: Run, updates: DataFrame | None = None) -> int:
@@ -57,58 +84,70 @@ def apply_status_updates(warehouse: Warehouse, run: Run, updates: DataFrame | No
     its outcome. So a rerun never moves a load back to a status that it has since left.
     """
     with warehouse.transaction():
-        updates = warehouse.read(STATUS_UPDATES) if updates is None else updates
-        new = log_new_updates(warehouse, APPLIED_UPDATES, updates)
-        by_outcome = new.groupBy("outcome", statuses.is_accepted())
-        refusals, updated = {}, 0
-        for outcome, accepted, count, *ids in by_outcome.agg(F.count("*"), *_id_range()).collect():
-            if accepted:
-                latest = materialize(statuses.latest_updates(new.where(statuses.is_accepted())))
-                updated = _rewrite_loads(warehouse, run, latest, ids, statuses.advance_loads)
-            else:
-                refusals[outcome] = count
-    log.info("loads: updated %d", updated)
-    if refusals:
-        log.warning("loads: refused updates %s; see %s", refusals, APPLIED_UPDATES.name)
-    return updated
-
-
-def log_new_updates(warehouse: Warehouse, update_log: Table, updates: DataFrame) -> DataFrame:
-    """Validate the updates that a log does not have yet, add them to it and return them.
-
-    A log is partitioned by the week in which updates were sent. A repeat has the same week as its
-    original, so new updates are compared only with the log of their own few weeks and range of ids.
+        dated = _with_week(warehouse.read(STATUS_UPDATES) if updates is None else updates)
+        # A repeat has the week and id of its original, so only those weeks and that range are compared.
+        update_id = F.col("update_id")
+        weeks, *ids = dated.agg(F.collect_set("sent_week"), F.min(update_id), F.max(update_id)).first()
+        seen = warehouse.read(APPLIED_UPDATES, weeks).select(update_id).where(update_id.between(*ids))
+        judged, outcomes = _judge(warehouse, dated.distinct().join(seen, "update_id", "anti"))
+        judged = warehouse.append(APPLIED_UPDATES, judged, outcomes)
+        return _advance(warehouse, run, judged, outcomes, APPLIED_UPDATES)
+
+
+def apply_new_updates(warehouse: Warehouse, run: Run, updates: DataFrame) -> int:
+    """As ``apply_status_updates``, for a stream whose own state has dropped the repeats.
+
+    Nothing is looked up or logged, except that refused updates are reported in ``refused_updates``.
     """
-    sent_week = F.next_day(F.coalesce(F.to_date("sent_at"), F.lit(EPOCH)), "Sunday") - 7
-    dated = updates.select(*STATUS_UPDATES.schema.names, sent_week.alias("sent_week"))
-    update_id = F.col("update_id")
-    weeks, lowest, highest = dated.agg(F.collect_set("sent_week"), F.min(update_id), F.max(update_id)).first()
-    seen = warehouse.read(update_log, weeks).select(update_id).where(update_id.between(lowest, highest))
-    new = dated.distinct().join(seen, "update_id", "anti")
-    return warehouse.append(update_log, statuses.validate_status_updates(new, warehouse.read(LOADS)))
+    with warehouse.transaction():
+        judged, outcomes = _judge(warehouse, _with_week(updates))
+        judged = materialize(outcomes.watch(judged))
+        if any(outcomes[reason] for reason in statuses.REFUSALS):
+            warehouse.append(REFUSED_UPDATES, judged.where(~statuses.is_accepted()))
+        return _advance(warehouse, run, judged, outcomes, REFUSED_UPDATES)
 
 
 def record_changes(warehouse: Warehouse, run: Run, changes: DataFrame) -> None:
     """Write one row of new values per ``load_id`` to the ledger."""
-    ids = tuple(changes.agg(*_id_range()).first())
-    if None not in ids:
-        _rewrite_loads(warehouse, run, changes, ids, statuses.apply_changes)
+    if days := days_of(LOADS, warehouse.read(LOADS).join(changes, "load_id", "semi")):
+        warehouse.replace_days(LOADS, days, statuses.apply_changes(warehouse.read(LOADS, days), changes, run))
 
 
-def _id_range() -> tuple[Column, Column]:
-    return F.min("load_id"), F.max("load_id")
+def _queue(warehouse: Warehouse, run: Run, due: DataFrame, turn: dict[str, Column]) -> Queued:
+    """Append ``due`` rows, numbered by the integers of their ``turn`` and then by feed."""
+    first_id = (warehouse.read(LOADS).agg(F.max("load_id")).first()[0] or 0) + 1
+    numbered = total_before(materialize(due.withColumns(turn)), [*turn, "feed_id"], F.lit(1), "_before")
+    load_id = (F.col("_before") + first_id).alias("load_id")
+    new = numbered.select(load_id, "feed_id", "as_of_date", "status_code", "details")
+    written = Tally(rows=F.count("*"))
+    rows = warehouse.append(LOADS, with_audit_columns(new, run), written)
+    log.info("loads: queued %d", written["rows"])
+    return Queued(rows, written["rows"])
 
 
-def _rewrite_loads(
-    warehouse: Warehouse,
-    run: Run,
-    named: DataFrame,
-    ids: Sequence[int],
-    change: Callable[[DataFrame, DataFrame, Run], DataFrame],
-) -> int:
-    """``change`` the files that hold a ``named`` load, all within ``ids``, and count those loads."""
-
-    def touched(loads: DataFrame) -> DataFrame:
-        return loads.where(F.col("load_id").between(*ids)).join(named, "load_id", "semi")
-
-    return warehouse.rewrite(LOADS, touched, lambda loads: change(loads, named, run)).touched
+def _with_week(updates: DataFrame) -> DataFrame:
+    sent_week = F.next_day(F.coalesce(F.to_date("sent_at"), F.lit(EPOCH)), "Sunday") - 7
+    return updates.select(*STATUS_UPDATES.schema.names, sent_week.alias("sent_week"))
+
+
+def _judge(warehouse: Warehouse, updates: DataFrame) -> tuple[DataFrame, Tally]:
+    """The judged updates, and a tally for their write: the refusals, and the ledger's ``days`` to change."""
+    loads = warehouse.read(LOADS).select("load_id", F.col("as_of_date").alias("_load_date"))
+    refusals = {reason: F.count_if(F.col("outcome") == reason) for reason in statuses.REFUSALS}
+    days = F.collect_set(F.when(statuses.is_accepted(), F.col("_load_date").cast("string")))
+    return statuses.judge_updates(updates, loads), Tally(days=days, **refusals)
+
+
+def _advance(warehouse: Warehouse, run: Run, judged: DataFrame, outcomes: Tally, report: Table) -> int:
+    if refusals := {reason: count for reason in statuses.REFUSALS if (count := outcomes[reason])}:
+        log.warning("loads: refused updates %s; see %s", refusals, report.name)
+    days = [date.fromisoformat(day) for day in outcomes["days"]]
+    if not days:
+        return 0
+    latest = statuses.latest_updates(judged.where(statuses.is_accepted()))
+    written = Tally(updated=F.count_if("_updated"))
+    warehouse.replace_days(
+        LOADS, days, statuses.advance_loads(warehouse.read(LOADS, days), latest, run), written
+    )
+    log.info("loads: updated %d", written["updated"])
+    return written["updated"]

@@ -13,7 +13,7 @@ from nightbook.operators.sizing import spread
 from nightbook.operators.staging import ALL_STAGING, StagingSpec
 from nightbook.run import Run
 from nightbook.schemas import LOOKUPS
-from nightbook.sources.warehouse import Warehouse
+from nightbook.sources.warehouse import Warehouse, days_of
 
 log = logging.getLogger(__name__)
 
@@ -24,12 +24,16 @@ class StagingArea:
     def __init__(self, warehouse: Warehouse, spec: StagingSpec, run: Run):
         self._warehouse, self._spec, self._run = warehouse, spec, run
         self._retention = staging.retention_days(warehouse.read(LOOKUPS), spec)
+        self._unsettled_days: list[date] | None = None
 
     def pending_dates(self) -> list[date]:
-        """The dates that have rows to load, oldest first."""
-        rows = self._warehouse.read(self._spec.table)
-        dates = staging.pending_dates(rows, self._spec, self._retention, self._run)
-        return sorted(day for (day,) in dates.collect())
+        """The dates that have rows to load, oldest first. The same scan finds the days to ``settle`` next."""
+        spec = self._spec
+        to_load = F.when(staging.is_candidate(spec, self._retention, self._run), spec.typed_date())
+        rows = self._warehouse.read(spec.table).where(self._is_unsettled())
+        found = rows.select(F.to_date(spec.table.dated_by), to_load).distinct().collect()
+        self._unsettled_days = sorted({day for day, _ in found})
+        return sorted({pending for _, pending in found} - {None})
 
     def loadable(self) -> DataFrame:
         """The typed rows that a load could take. Nothing is written."""
@@ -45,33 +49,34 @@ class StagingArea:
     ) -> DataFrame:
         """Scrub the table, mark the winners in ``scope`` complete and write it.
 
-        Only files with pending, stale or expired rows are rewritten. Rows supersede each other only
+        Only days with pending, stale or expired rows are rewritten. Rows supersede each other only
         if they agree in the ``per`` columns, and only ``among`` those that meet that condition.
         ``prepare`` may add helper columns for these arguments. Returns all winners from the new files,
         with ``_taken`` true for those in scope, so a load needs no second shuffle. Call it in the
         transaction that writes the target.
         """
-        run = self._run
-        unsettled = (
-            staging.is_pending()
-            | (F.col("row_state") == staging.IN_PROGRESS)
-            | staging.is_expired(self._retention, run)
-        )
-
-        def change(rows: DataFrame) -> DataFrame:
-            rows = prepare(spread(rows, "row_id"))
-            rows = staging.scrub(rows, self._spec, self._retention, run, per, among)
-            rows = rows.withColumn("_taken", staging.is_pending() & scope.eqNullSafe(True))
-            return staging.mark_complete(rows, run, F.col("_taken"))
-
-        settled = self._warehouse.rewrite(self._spec.table, lambda rows: rows.where(unsettled), change).rows
-        return settled.where(F.col("_taken") | staging.is_pending())
+        table, run, unsettled = self._spec.table, self._run, self._is_unsettled()
+        days, self._unsettled_days = self._unsettled_days, None
+        if days is None:
+            days = days_of(table, self._warehouse.read(table).where(unsettled))
+        stored = self._warehouse.read(table, days)
+        rows = prepare(spread(stored.where(unsettled), "row_id"))
+        rows = staging.scrub(rows, self._spec, self._retention, run, per, among)
+        rows = rows.withColumn("_taken", staging.is_pending() & scope.eqNullSafe(True))
+        rows = staging.mark_complete(rows, run, F.col("_taken"))
+        # The rows that earlier runs settled are copied without passing through the scrub's shuffle.
+        rows = rows.unionByName(stored.where(~unsettled), allowMissingColumns=True)
+        return self._warehouse.replace_days(table, days, rows).where(F.col("_taken") | staging.is_pending())
 
     def take(self, scope: Column | None = None) -> DataFrame:
         """Settle the table and return the typed fields of the winners in ``scope``, by default all."""
         winners = self.settle(F.lit(True) if scope is None else scope)
         return staging.typed_fields(winners.where("_taken"), self._spec)
 
+    def _is_unsettled(self) -> Column:
+        stale = F.col("row_state") == staging.IN_PROGRESS
+        return staging.is_pending() | stale | staging.is_expired(self._retention, self._run)
+
 
 @dataclass(frozen=True)
 class Purge:

@@ -16,6 +16,15 @@ from nightbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# What other writers get for the audit columns that they omit. Jobs stamp rows with their run instead.
+AUDIT_DEFAULTS = {
+    "created_at": "localtimestamp()",
+    "created_by": "current_user()",
+    "modified_at": "localtimestamp()",
+    "modified_by": "current_user()",
+    "active": "true",
+}
+
 
 @dataclass(frozen=True)
 class NewColumn:
@@ -50,8 +59,13 @@ def create_table(
 
 
 def set_defaults(warehouse: Warehouse, table: Table, defaults: Mapping[str, str]) -> None:
-    """Set the SQL defaults of columns for later inserts. Unknown columns are ignored."""
-    warehouse.set_schema(table, columns.with_defaults(warehouse.schema(table), defaults))
+    """Set the SQL defaults of columns for later inserts. Stored rows do not change.
+
+    A named table keeps them in Spark's catalog, so they hold for every writer, and an expression such as
+    ``localtimestamp()`` is evaluated at each insert. A table or column that does not exist is ignored.
+    """
+    if warehouse.exists(table):
+        warehouse.set_schema(table, columns.with_defaults(warehouse.schema(table), defaults))
 
 
 def insert_rows(warehouse: Warehouse, run: Run, table: Table, rows: DataFrame) -> DataFrame:
@@ -63,8 +77,10 @@ def insert_rows(warehouse: Warehouse, run: Run, table: Table, rows: DataFrame) -
     unknown = [name for name in rows.columns if not columns.find_column(schema, name)]
     if unknown:
         raise ValueError(f"{table.name} has no column {', '.join(unknown)}")
-    defaulted = columns.apply_defaults(rows, StructType(list(filter(columns.has_default, schema))))
-    audited = columns.with_audit_columns(defaulted, run)
+    own = [
+        one for one in schema if one.metadata.get(columns.DEFAULT) not in (None, AUDIT_DEFAULTS.get(one.name))
+    ]
+    audited = columns.with_audit_columns(columns.apply_defaults(rows, StructType(own)), run)
     wanted = [name for name in audited.columns if columns.find_column(schema, name)]
     return warehouse.append(table, audited.select(wanted))
 
@@ -80,15 +96,17 @@ def add_audit_columns(warehouse: Warehouse, run: Run, table: Table) -> None:
 def _with_required_audit_columns(rows: DataFrame, run: Run) -> DataFrame:
     audited = columns.with_audit_columns(rows, run, backfill=True)
     for name in audited.columns[len(rows.columns) :]:
-        audited = columns.alter_column(audited, name, nullable=False)
+        defaulted = audited.withMetadata(name, {columns.DEFAULT: AUDIT_DEFAULTS[name]})
+        audited = columns.alter_column(defaulted, name, nullable=False)
     return audited
 
 
 def add_columns(warehouse: Warehouse, table: Table, new: Sequence[NewColumn]) -> dict[str, str]:
-    """Add columns in one rewrite and return the reason for each that was refused.
+    """Add columns and return the reason for each that was refused.
 
     A column that exists, ignoring case, is left alone. A not-null column is refused if any present
-    row would leave it empty.
+    row would leave it empty. Computed columns take one rewrite of the table. Other columns of a named table
+    take none, since Spark gives their default to the rows of files that lack them.
     """
     stored = rows = warehouse.read(table)
     refusals = {}
@@ -101,7 +119,10 @@ def add_columns(warehouse: Warehouse, table: Table, new: Sequence[NewColumn]) ->
             rows = columns.add_column(rows, *definition, nullable=column.nullable)
         else:
             refusals[column.name] = "existing rows would leave it null"
-    if rows is not stored:
+    added = rows.schema.fields[len(stored.columns) :]
+    if added and warehouse.is_named(table) and not any(map(columns.is_computed, added)):
+        warehouse.set_schema(table, StructType(warehouse.schema(table).fields + added))
+    elif added:
         warehouse.redefine(table, rows)
     return _reported(table, refusals)
 

@@ -4,16 +4,19 @@ All calendars are built in one plan. Every window is partitioned by ``calendar_i
 row per day, however many sessions were downloaded.
 """
 
+from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nightbook.functions import periods
+from nightbook.functions.constants import translate
 from nightbook.functions.parsing import to_integer
 from nightbook.functions.periods import EPOCH, SATURDAY
 from nightbook.functions.text import fold
 from nightbook.functions.times import wall_clock
+from nightbook.operators.columns import update_where
 from nightbook.operators.merge import upsert
 from nightbook.operators.sizing import spread
 from nightbook.run import Run
@@ -159,6 +162,18 @@ def refresh_calendar(
     return derived.withColumns(kept).drop("window_start", "_kept")
 
 
+def with_own_weeks(days: DataFrame, ends_of_week: Mapping[int, int], run: Run) -> DataFrame:
+    """The calendars with a new last weekday for some of them, and their derived columns to match."""
+    for end_of_week in ends_of_week.values():
+        periods.check_weekday(end_of_week)
+    own = spread(days, "calendar_id").withColumns(
+        {name: own_convention(days, name) for name in DEFAULT_CONVENTIONS}
+    )
+    given = translate(F.col("calendar_id"), ends_of_week)
+    changed = update_where(own, given != F.col("end_of_week"), {"end_of_week": given, **run.modified()})
+    return _derive(changed, F.col("zero_date"), F.col("end_of_week"))
+
+
 def own_convention(days: DataFrame, name: str) -> Column:
     """Each day's ``zero_date`` or ``end_of_week`` as a refresh has stored it, or else the default."""
     default = F.lit(DEFAULT_CONVENTIONS[name])

@@ -1,7 +1,8 @@
 """Adding and converting columns, and the rules that later inserts follow.
 
 A column's default, its formula and whether it refuses nulls are kept in its metadata, so they are
-stored with the table and applied to every write by ``conform``.
+stored with the table and applied to every write by ``conform``. The defaults of a named table are also
+Spark's own, and so hold for every writer.
 """
 
 from collections.abc import Mapping
@@ -15,7 +16,9 @@ from nightbook.run import Run
 
 BACKFILL_USER = "historical"
 
-_DEFAULT = "nightbook.default"
+# The keys under which Spark's catalog keeps a column's default, and its value in files that lack it.
+DEFAULT = "CURRENT_DEFAULT"
+DEFAULT_OF_OLDER_ROWS = "EXISTS_DEFAULT"
 _FORMULA = "nightbook.formula"
 _NOT_NULL = "nightbook.not_null"
 
@@ -30,11 +33,6 @@ def is_computed(field: StructField) -> bool:
     return _FORMULA in field.metadata
 
 
-def has_default(field: StructField) -> bool:
-    """Whether the column was given a default."""
-    return _DEFAULT in field.metadata
-
-
 def update_where(df: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
     """Set columns to ``values`` in the rows where ``condition`` is true, as SQL's UPDATE does."""
     chosen = F.col("_chosen")
@@ -66,7 +64,7 @@ def add_column(
     """
     if find_column(df.schema, name):
         return df
-    rules = {_FORMULA: formula, _DEFAULT: default, _NOT_NULL: not nullable}
+    rules = {_FORMULA: formula, DEFAULT: default, _NOT_NULL: not nullable}
     value = F.expr(formula).try_cast(dtype) if formula else F.expr(default or "NULL").cast(dtype)
     if not nullable:
         value = _refusing_null(value, name)
@@ -85,6 +83,7 @@ def alter_column(
     if not nullable:
         value = _refusing_null(value, name)
     metadata = {**field.metadata, _NOT_NULL: not nullable}
+    metadata.pop(DEFAULT_OF_OLDER_ROWS, None)
     return df.withColumn(field.name, value).withMetadata(field.name, metadata)
 
 
@@ -95,7 +94,7 @@ def is_unconvertible(name: str, dtype: DataType | str) -> Column:
 
 def with_defaults(schema: StructType, defaults: Mapping[str, str]) -> StructType:
     """The schema with SQL defaults for some columns. Defaults for unknown columns are ignored."""
-    rules = {name.lower(): {_DEFAULT: default} for name, default in defaults.items()}
+    rules = {name.lower(): {DEFAULT: default} for name, default in defaults.items()}
     return StructType(
         [
             StructField(
@@ -113,7 +112,7 @@ def apply_defaults(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give columns that ``rows`` omits their default, or null. A supplied null stays null."""
     return rows.withColumns(
         {
-            field.name: F.expr(field.metadata.get(_DEFAULT, "NULL")).cast(field.dataType)
+            field.name: F.expr(field.metadata.get(DEFAULT, "NULL")).cast(field.dataType)
             for field in schema
             if not find_column(rows.schema, field.name)
         }

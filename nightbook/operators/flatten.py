@@ -175,21 +175,18 @@ def record_texts(parsed: DataFrame, layout: FeedLayout, keep_empty: bool = False
     return _as_texts(explode_records(parsed, layout, record_type, keep_empty), layout)
 
 
-def numbered_texts(parsed: DataFrame, layout: FeedLayout, tasks: int | None = None) -> DataFrame:
+def numbered_texts(parsed: DataFrame, layout: FeedLayout, also_kept: Column | None = None) -> DataFrame:
     """``record_texts`` with a ``_sequence`` that rises by one from each record of a document to the next.
 
-    Every document has at least one row; one that is no record has a null ``_sequence``. With ``tasks``,
-    records are dealt out to that many before their fields are read.
+    Every document has at least one row; ``also_kept`` may keep one for its first and last parents. A row
+    that is no record has a null ``_sequence``.
     """
     record_type, positions = _declared_schema(layout.fields.values()), layout.position_columns
     is_record = F.isnotnull(positions[-1])
-    rows = explode_records(parsed, layout, VariantType() if tasks else record_type, keep_empty=True)
-    rows = rows.where(is_record | (F.coalesce(positions[0], F.lit(1)) == 1))
+    also_kept = F.coalesce(positions[0], F.lit(1)) == 1 if also_kept is None else also_kept
+    rows = explode_records(parsed, layout, record_type, keep_empty=True).where(is_record | also_kept)
     # One task explodes a whole document in order, so differences within it are the same in every attempt.
     rows = rows.withColumn("_sequence", F.monotonically_increasing_id())
-    if tasks:
-        rows = rows.repartition(tasks, "file_path", *positions)
-        rows = rows.withColumn("record", F.col("record").try_cast(record_type))
     return _as_texts(rows, layout).withColumn("_sequence", F.when(is_record, F.col("_sequence")))
 
 

@@ -28,6 +28,21 @@ def with_feed(loads: DataFrame, feeds: DataFrame, *columns: str) -> DataFrame:
     return join_lookup(loads, feeds.select("feed_id", *columns), ["feed_id"])
 
 
+def active_feeds(feeds: DataFrame, feed_id: int | None = None, feed_name: str | None = None) -> DataFrame:
+    """The active feeds, or only those of an id and of a name, which is compared folded."""
+    chosen = feeds.where("active")
+    if feed_id is not None:
+        chosen = chosen.where(F.col("feed_id") == feed_id)
+    if feed_name is not None:
+        chosen = chosen.where(fold("feed_name") == fold(F.lit(feed_name)))
+    return chosen
+
+
+def as_queued(due: DataFrame) -> DataFrame:
+    """Add the status and details of a new load."""
+    return due.withColumns({"status_code": F.lit(statuses.QUEUED), "details": F.lit(QUEUED_DETAILS)})
+
+
 def due_loads(
     feeds: DataFrame,
     loads: DataFrame,
@@ -42,14 +57,10 @@ def due_loads(
 
     A feed is due once its start time has passed on a trade day of its calendar, unless it already
     has a load for that day. Naming ``as_of_date`` skips the time and the calendar; ``force`` also
-    ignores earlier loads.
+    ignores earlier loads. ``queue_checks.due_at_checks`` answers many such checks at once.
     """
     on_date = F.col("as_of_date") == F.lit(as_of_date or run.today)
-    due = feeds.where("active")
-    if feed_id is not None:
-        due = due.where(F.col("feed_id") == feed_id)
-    if feed_name is not None:
-        due = due.where(fold("feed_name") == fold(F.lit(feed_name)))
+    due = active_feeds(feeds, feed_id, feed_name)
     if as_of_date is None and not force:
         started = due.where(F.col("start_time") < run.now.time().isoformat("milliseconds"))
         open_today = calendar_days.where(on_date & F.col("trade_day")).select("calendar_id")
@@ -57,12 +68,7 @@ def due_loads(
     if not force:
         ran = loads.where(on_date & counts_as_run()).select("feed_id").distinct()
         due = due.join(ran, "feed_id", "anti")
-    return due.select(
-        "feed_id",
-        F.lit(as_of_date or run.today).alias("as_of_date"),
-        F.lit(statuses.QUEUED).alias("status_code"),
-        F.lit(QUEUED_DETAILS).alias("details"),
-    )
+    return as_queued(due.select("feed_id", F.lit(as_of_date or run.today).alias("as_of_date")))
 
 
 def open_loads(

@@ -12,10 +12,12 @@ from nightbook.operators.trade_dates import Calendar
 
 _SPAN = "STRUCT<day_before DATE, day_after DATE>"
 _POSITION = """STRUCT<number INT, trade_day BOOLEAN, active BOOLEAN, back_date DATE,
-                      back_number INT, forward_date DATE, forward_number INT>"""
-_BASIS = "STRUCT<day DATE, number INT>"
+                      back_number INT, forward_date DATE, forward_number INT, end_of_week INT>"""
+_BASIS = "STRUCT<day DATE, number INT, end_of_week INT>"
 
 # In order of use. {hint} chooses the join of a lookup, which each subquery calls "entry".
+# The last function adds a zero that Spark takes for unpredictable. Without it, a filter on the result would
+# be pushed down with all three lookups folded into one subquery, which Spark then fails to run.
 _SHIFT_FUNCTIONS = (
     f"""
     nightbook_span(calendar BIGINT) RETURNS {_SPAN}
@@ -29,19 +31,20 @@ _SHIFT_FUNCTIONS = (
     f"""
     nightbook_position(calendar BIGINT, day DATE) RETURNS {_POSITION}
     RETURN SELECT {{hint}} struct(number, trade_day, active, back_date, back_number,
-                                  forward_date, forward_number)
+                                  forward_date, forward_number, end_of_week)
            FROM nightbook_positions entry WHERE calendar_id = calendar AND as_of_date = day
     """,
     f"""
     nightbook_basis(start {_POSITION}, day DATE, size BIGINT, adjust INT) RETURNS {_BASIS}
     RETURN CASE
         WHEN adjust = -1 AND start.back_date IS NOT NULL
-            THEN named_struct('day', start.back_date, 'number', start.back_number)
+            THEN struct(start.back_date AS day, start.back_number AS number, start.end_of_week)
         WHEN adjust = 1 AND start.forward_date IS NOT NULL
-            THEN named_struct('day', start.forward_date, 'number', start.forward_number)
+            THEN struct(start.forward_date AS day, start.forward_number AS number, start.end_of_week)
         WHEN coalesce(adjust, 0) IN (-1, 0, 1) AND start.active
-            THEN named_struct('day', day, 'number',
-                start.number + int(size < 0 AND adjust <=> 0 AND NOT start.trade_day))
+            THEN struct(day AS day,
+                start.number + int(size < 0 AND adjust <=> 0 AND NOT start.trade_day) AS number,
+                start.end_of_week)
     END
     """,
     """
@@ -53,7 +56,7 @@ _SHIFT_FUNCTIONS = (
     nightbook_period(unit INT, basis {_BASIS}) RETURNS BIGINT
     RETURN CASE unit
         WHEN 0 THEN basis.number
-        WHEN 1 THEN ceil(datediff(basis.day, DATE '1970-01-03') / 7)
+        WHEN 1 THEN ceil(datediff(basis.day, DATE '1970-01-01' + pmod(basis.end_of_week - 5, 7)) / 7)
         WHEN 2 THEN (year(basis.day) - 1970) * 12 + month(basis.day) - 1
         WHEN 3 THEN (year(basis.day) - 1970) * 4 + quarter(basis.day) - 1
         WHEN 4 THEN year(basis.day) - 1970
@@ -66,12 +69,12 @@ _SHIFT_FUNCTIONS = (
     """,
     """
     trade_date_add(unit STRING, size BIGINT, day DATE, calendar BIGINT, adjust INT DEFAULT -1)
-    RETURNS DATE
+    RETURNS DATE DETERMINISTIC
     RETURN nightbook_target(calendar, nightbook_unit(unit), try_add(size, nightbook_period(
         nightbook_unit(unit),
         nightbook_basis(
             nightbook_position(calendar, nightbook_clamp(day, nightbook_span(calendar))),
-            day, size, adjust))))
+            day, size, adjust))) + 0 * spark_partition_id())
     """,
 )
 
@@ -88,7 +91,10 @@ _SETTING_FUNCTIONS = (
 
 
 def register_trade_date_add(calendar: Calendar) -> None:
-    """Define ``trade_date_add(unit, size, day, calendar[, adjust])`` in the calendar's session."""
+    """Define ``trade_date_add(unit, size, day, calendar[, adjust])`` in the calendar's session.
+
+    It gives the dates that the DataFrame operator gives for the same ``calendar``, own weeks included.
+    """
     index = CalendarIndex.of(calendar)
     index.spans.createOrReplaceTempView("nightbook_spans")
     index.positions.createOrReplaceTempView("nightbook_positions")

@@ -26,6 +26,7 @@ OPEN_STATUSES = [QUEUED, POSTED, DOWNLOADED, IMPORTED]
 NUMBERED_STATUSES = [POSTED, IMPORTED, COMPLETED]
 
 ACCEPTED = "accepted"
+REFUSALS = ("no_status", "unknown_status", "back_to_queued", "bad_details", "unknown_load")
 
 # What a load remembers of its updates. Both are null until one is accepted.
 UPDATE_TRACKING = struct_of(last_update_id=BIGINT, updates_applied=BIGINT)
@@ -68,10 +69,15 @@ def validate_status_updates(updates: DataFrame, loads: DataFrame) -> DataFrame:
     first of ``no_status``, ``unknown_status``, ``back_to_queued``, ``bad_details`` and
     ``unknown_load`` that applies, or else ``accepted``. A load's present status plays no role.
     """
-    known = loads.select("load_id", F.lit(True).alias("_known"))
-    checked = join_lookup(check_updates(updates.distinct()), known, ["load_id"])
+    return judge_updates(updates.distinct(), loads.select("load_id"))
+
+
+def judge_updates(updates: DataFrame, loads: DataFrame) -> DataFrame:
+    """``validate_status_updates`` for updates without repeats, with the other columns of their ``loads``."""
+    checked = join_lookup(check_updates(updates), loads.withColumn("_known", F.lit(True)), ["load_id"])
     outcome = F.when(is_accepted() & F.isnull("_known"), "unknown_load").otherwise(F.col("outcome"))
-    return checked.select(*updates.columns, "target_status", outcome.alias("outcome"))
+    of_load = loads.drop("load_id").columns
+    return checked.select(*updates.columns, "target_status", outcome.alias("outcome"), *of_load)
 
 
 def latest_updates(accepted: DataFrame) -> DataFrame:
@@ -83,10 +89,11 @@ def latest_updates(accepted: DataFrame) -> DataFrame:
 def advance_loads(loads: DataFrame, latest: DataFrame, run: Run) -> DataFrame:
     """Apply ``latest_updates`` to the loads, which remember them in ``UPDATE_TRACKING``.
 
-    An update that arrives after a higher one is counted but changes nothing else.
+    An update that arrives after a higher one is counted but changes nothing else. ``_updated`` marks the
+    loads that had one.
     """
     tracked = apply_defaults(loads, UPDATE_TRACKING)
-    is_newer = F.col("_last.update_id") == F.greatest("_last.update_id", "last_update_id")
+    is_newer = F.coalesce(F.col("_last.update_id") > F.col("last_update_id"), F.isnotnull("_last"))
     values = {
         "status_code": F.col("_last.target_status"),
         "details": F.col("_last.details"),
@@ -94,7 +101,8 @@ def advance_loads(loads: DataFrame, latest: DataFrame, run: Run) -> DataFrame:
     }
     applied = F.nullifzero(F.zeroifnull("updates_applied") + F.zeroifnull("_count"))
     advanced = update_where(tracked.join(latest, "load_id", "left"), is_newer, values | run.modified())
-    return advanced.withColumn("updates_applied", applied).select(tracked.columns)
+    updated = F.isnotnull("_count").alias("_updated")
+    return advanced.withColumn("updates_applied", applied).select(*tracked.columns, updated)
 
 
 def apply_status_updates(loads: DataFrame, updates: DataFrame, run: Run) -> DataFrame:

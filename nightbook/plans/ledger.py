@@ -7,17 +7,21 @@ from pyspark.sql import functions as F
 
 from nightbook.jobs import daily, feed_steps
 from nightbook.jobs import ledger as jobs
+from nightbook.jobs.holdings import load_holdings
 from nightbook.operators import ledger, statuses
 from nightbook.operators.columns import apply_defaults
-from nightbook.plans.sandbox import DEFAULT_RUN, report_frame, sandbox
+from nightbook.plans.sandbox import DEFAULT_RUN, named_sandbox, report_frame, sandbox
 from nightbook.reports import ledger as reports
+from nightbook.reports.tables import SECTIONS, section_counts
 from nightbook.run import Run
 from nightbook.schemas import (
     ACCOUNTS,
     BIGINT,
     CALENDAR_DAYS,
+    DOWNLOAD_MATCHES,
     FEED_FILES,
     FEEDS,
+    FILE_ARRIVALS,
     HOLDINGS,
     HOURLY_STATUS_COUNTS,
     INT,
@@ -29,7 +33,7 @@ from nightbook.schemas import (
     TEXT,
 )
 from nightbook.sources.tables import read_tables, stream_table
-from nightbook.streaming import feed_cycle, stalls
+from nightbook.streaming import downloads, feed_cycle, stalls
 from nightbook.streaming import statuses as status_streams
 
 _STEP_TABLES = (LOADS, FEEDS, CALENDAR_DAYS, LOOKUPS, STG_ACCOUNTS, STG_HOLDINGS, ACCOUNTS, HOLDINGS)
@@ -94,6 +98,17 @@ def run_daily_cycle(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
     return report_frame(spark, results, step_no=INT, step_name=TEXT, rows_affected=BIGINT, table_rows=BIGINT)
 
 
+def publish_queryable_tables(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, day: date = date(2024, 2, 2)
+) -> DataFrame:
+    """What SQL finds in the named tables after the daily cycle, once ``day`` is restated or emptied."""
+    warehouse = named_sandbox(spark, data_dir, *daily.INPUTS)
+    warehouse.name_tables(*(table for table, _ in SECTIONS))
+    daily.run_daily_cycle(warehouse, run)
+    load_holdings(warehouse, run, [day], allow_empty=True)
+    return section_counts(spark, warehouse.database, run.now)
+
+
 def missing_loads(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The past trade days on which an active feed should have run and did not."""
     return reports.missing_loads(*read_tables(spark, data_dir, FEEDS, LOADS, CALENDAR_DAYS), run.today)
@@ -137,6 +152,14 @@ def stream_stalled_loads(spark: SparkSession, data_dir: str, run: Run = DEFAULT_
     return stalls.read_stalls(warehouse, run.now).drop("as_of_date")
 
 
+def stream_match_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reported or landed path with its verdict, after updates and files have arrived as streams."""
+    warehouse = sandbox(spark, data_dir, LOADS)
+    updates, files = (stream_table(spark, data_dir, table) for table in (STATUS_UPDATES, FILE_ARRIVALS))
+    downloads.stream_match_downloads(warehouse, updates, files).awaitTermination()
+    return warehouse.read(DOWNLOAD_MATCHES).drop("seen_on")
+
+
 def stream_ledger_driven_loads(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The ledger after the continuous feed cycle, with the rows it imported and loaded per load."""
     warehouse = sandbox(spark, data_dir, *_STEP_TABLES)

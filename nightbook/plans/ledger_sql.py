@@ -1,6 +1,13 @@
 """The results of ``plans.ledger`` in DuckDB SQL."""
 
-from nightbook.plans.loads_sql import ACCOUNT_MERGE_ACTIONS, LOAD_ACCOUNTS, LOAD_HOLDINGS
+from nightbook.plans.loads_sql import (
+    ACCOUNT_MERGE_ACTIONS,
+    LOAD_ACCOUNTS,
+    LOAD_HOLDINGS,
+    SCRUBBED_ACCOUNTS,
+    SCRUBBED_HOLDINGS,
+    SCRUBBED_SESSIONS,
+)
 from nightbook.plans.sql_parts import (
     ACCOUNT_RECORDS,
     HOLDING_RECORDS,
@@ -11,6 +18,7 @@ from nightbook.plans.sql_parts import (
     STATUSES,
     TODAY,
     VALIDATED_UPDATES,
+    day,
     shifted,
 )
 
@@ -134,6 +142,32 @@ RUN_DAILY_CYCLE = f"""
         (SELECT count(*) FROM due), (SELECT count(*) FROM loads) + (SELECT count(*) FROM due)
 """
 
+PUBLISH_QUERYABLE_TABLES = f"""
+    WITH refreshed AS {REFRESHED_CALENDARS},
+    updated AS ({APPLY_STATUS_UPDATES}),
+    pending AS {PENDING_HOLDINGS},
+    replaced(as_of_date) AS (SELECT max(as_of_date) FROM pending UNION SELECT DATE '2024-02-02'),
+    staged(table_name, new_state, marked, active, modified_at, in_scope) AS (
+        SELECT 'stg_accounts', new_state, marked, active, modified_at, true FROM {SCRUBBED_ACCOUNTS}
+        UNION ALL SELECT 'stg_sessions', new_state, marked, active, modified_at, true FROM {SCRUBBED_SESSIONS}
+        UNION ALL SELECT 'stg_holdings', new_state, marked, active, modified_at,
+            {day("as_of_date")} IN (SELECT * FROM replaced) FROM {SCRUBBED_HOLDINGS}),
+    found(table_name, section, active, modified_at) AS (
+        SELECT 'calendar_days', calendar_id::VARCHAR, active, modified_at FROM refreshed
+        UNION ALL SELECT 'accounts', 'all', active, modified_at FROM ({LOAD_ACCOUNTS})
+        UNION ALL SELECT 'holdings', as_of_date::VARCHAR, active, modified_at
+            FROM holdings ANTI JOIN replaced USING (as_of_date)
+        UNION ALL SELECT 'holdings', as_of_date::VARCHAR, true, {NOW}
+            FROM pending SEMI JOIN replaced USING (as_of_date)
+        UNION ALL SELECT 'loads', status_code::VARCHAR, active, modified_at FROM updated
+        UNION ALL SELECT 'loads', '10', true, {NOW} FROM {_due_feeds("updated", "refreshed")}
+        UNION ALL SELECT table_name, coalesce(new_state, if(in_scope, 'C', 'pending')), active,
+            if(marked OR (new_state IS NULL AND in_scope), {NOW}, modified_at) FROM staged)
+    SELECT table_name, section, count(*) AS row_count, count(*) FILTER (active) AS active_count,
+        count(*) FILTER (modified_at = {NOW}) AS changed_count
+    FROM found GROUP BY 1, 2
+"""
+
 MISSING_LOADS = f"""
     SELECT feed_id, as_of_date, count(load_id) AS failed_attempts, max(l.modified_at) AS last_failed_at
     FROM feeds f JOIN calendar_days USING (calendar_id)
@@ -195,3 +229,19 @@ STREAM_STALLED_LOADS = f"""
     FROM {_WITH_NEXT_UPDATE}
     WHERE target_status IN (20, 30, 40) AND coalesce(next_at, {NOW}) > sent_at + INTERVAL 60 MINUTE
 """
+
+STREAM_MATCH_DOWNLOADS = f"""
+    WITH reports AS (
+        SELECT details AS file_path, count(*) AS report_count, min(load_id) AS load_id,
+            min(modified_at) AS reported_at
+        FROM (SELECT details, load_id, modified_at FROM loads WHERE status_code = 30
+              UNION ALL SELECT details, load_id, sent_at FROM {_ACCEPTED} WHERE target_status = 30)
+        WHERE details IS NOT NULL GROUP BY 1),
+    files AS (
+        SELECT file_path, file_id, received_at, status_code FROM feed_files LEFT JOIN loads USING (load_id)
+        QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY file_id DESC) = 1)
+    SELECT file_path, coalesce(r.report_count, 0) AS report_count, load_id, reported_at, file_id, received_at,
+        CASE WHEN file_id IS NULL THEN 'no_file' WHEN r.report_count > 0 THEN 'matched'
+            WHEN status_code IN (40, 50, 99) THEN 'handled' ELSE 'unreported' END AS verdict
+    FROM reports r FULL JOIN files USING (file_path)
+"""

@@ -13,7 +13,14 @@ from nightbook.jobs.staging import purge_staging
 from nightbook.operators import staging
 from nightbook.operators.merge import merge_actions
 from nightbook.operators.staging import ACCOUNT_STAGING, ALL_STAGING, HOLDING_STAGING, SESSION_STAGING
-from nightbook.plans.sandbox import DEFAULT_RUN, read_loadable, read_staging, report_frame, sandbox
+from nightbook.plans.sandbox import (
+    DEFAULT_RUN,
+    named_sandbox,
+    read_loadable,
+    read_staging,
+    report_frame,
+    sandbox,
+)
 from nightbook.reports import staging as reports
 from nightbook.run import Run
 from nightbook.schemas import (
@@ -113,6 +120,14 @@ def load_accounts(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
     return warehouse.read(ACCOUNTS).select(ACCOUNTS.schema.names)
 
 
+def load_bucketed_accounts(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """The named accounts table after the merge, which shuffles only the snapshot into its buckets."""
+    warehouse = named_sandbox(spark, data_dir, STG_ACCOUNTS, ACCOUNTS, LOOKUPS)
+    warehouse.name_tables(ACCOUNTS)
+    account_jobs.load_accounts(warehouse, run)
+    return spark.table(f"{warehouse.database}.{ACCOUNTS.name}").select(ACCOUNTS.schema.names)
+
+
 def load_accounts_reactivating(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The accounts after a merge that reactivates returning ones, with those marked."""
     warehouse = sandbox(spark, data_dir, STG_ACCOUNTS, ACCOUNTS, LOOKUPS)

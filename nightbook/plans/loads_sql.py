@@ -37,6 +37,8 @@ def _scrubbed(name: str, *keys: str) -> str:
 _STATE_AND_STAMPS = f"""row_id, new_state AS row_state, if(marked, {NOW}, modified_at) AS modified_at,
     if(marked, 'loader', modified_by) AS modified_by"""
 
+SCRUBBED_ACCOUNTS = _scrubbed("accounts", integer("entity_id"))
+SCRUBBED_SESSIONS = _scrubbed("sessions", "calendar_id", day("as_of_date"))
 SCRUBBED_HOLDINGS = _scrubbed(
     "holdings",
     day("as_of_date"),
@@ -45,11 +47,11 @@ SCRUBBED_HOLDINGS = _scrubbed(
 )
 
 SCRUB_ACCOUNT_STAGING = f"""
-    SELECT {_STATE_AND_STAMPS} FROM {_scrubbed("accounts", integer("entity_id"))}
+    SELECT {_STATE_AND_STAMPS} FROM {SCRUBBED_ACCOUNTS}
 """
 
 SCRUB_SESSION_STAGING = f"""
-    SELECT {_STATE_AND_STAMPS} FROM {_scrubbed("sessions", "calendar_id", day("as_of_date"))}
+    SELECT {_STATE_AND_STAMPS} FROM {SCRUBBED_SESSIONS}
 """
 
 SCRUB_HOLDING_STAGING = f"""
@@ -147,6 +149,8 @@ LOAD_ACCOUNTS = f"""
     SELECT * FROM accounts WHERE NOT EXISTS (SELECT 1 FROM s)
 """
 
+LOAD_BUCKETED_ACCOUNTS = LOAD_ACCOUNTS
+
 LOAD_ACCOUNTS_REACTIVATING = f"""
     SELECT entity_id, account_number, account_value, senior_advisor, created_at,
         m.active OR listed AS active, listed AND NOT m.active AS reactivated

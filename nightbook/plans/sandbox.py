@@ -1,5 +1,6 @@
 """The run and the warehouse that plans work in."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import datetime
@@ -20,10 +21,15 @@ from nightbook.sources.warehouse import Warehouse
 DEFAULT_RUN = Run(datetime(2024, 2, 6, 19), "loader")
 
 
-def sandbox(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
+def sandbox(spark: SparkSession, data_dir: str, *tables: Table, database: str | None = None) -> Warehouse:
     """A new warehouse in the shared scratch folder that starts from some tables of ``data_dir``."""
     sources = {table.name: table_path(data_dir, table.name) for table in tables}
-    return Warehouse(spark, scratch_folder(spark), sources)
+    return Warehouse(spark, scratch_folder(spark), sources, database)
+
+
+def named_sandbox(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
+    """A ``sandbox`` with a new database. A catalog that outlives the application keeps that name."""
+    return sandbox(spark, data_dir, *tables, database=f"sandbox_{uuid.uuid4().hex}")
 
 
 def read_staging(spark: SparkSession, data_dir: str, spec: StagingSpec) -> tuple[DataFrame, int | None]:

@@ -1,13 +1,17 @@
 """Trade-date arithmetic and settings over the large tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightbook.functions.periods import THURSDAY, WEDNESDAY
+from nightbook.jobs.calendars import set_calendar_weeks
 from nightbook.operators import calendars
 from nightbook.operators.settings import lookup_value
 from nightbook.operators.staging import SESSION_STAGING
 from nightbook.operators.trade_dates import roll_dates
-from nightbook.plans.sandbox import DEFAULT_RUN, read_loadable
+from nightbook.plans.sandbox import DEFAULT_RUN, read_loadable, sandbox
 from nightbook.reports import trade_dates as reports
 from nightbook.run import Run
 from nightbook.schemas import CALENDAR_DAYS, FEEDS, HOLDING_KEY, HOLDINGS, LOADS, LOOKUPS, SHIFT_REQUESTS
@@ -15,6 +19,9 @@ from nightbook.session import materialize, scratch_folder
 from nightbook.sources.tables import read_table, read_tables, stream_table, table_path
 from nightbook.streaming import trade_dates as streams
 
+# The calendars whose weeks do not end on Saturday.
+ENDS_OF_WEEK = {1: WEDNESDAY, 6: THURSDAY}
+
 
 def trade_date_add(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every requested date shifted by trade days, or to a period end, on its own calendar."""
@@ -81,6 +88,16 @@ def trade_dates_from_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.load_reporting_dates(*tables)
 
 
+def weekly_feed_report_from_sql(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, ends_of_week: Mapping[int, int] = ENDS_OF_WEEK
+) -> DataFrame:
+    """Every feed's loads by trading week, computed by SQL text from the weeks stored with each calendar."""
+    warehouse = sandbox(spark, data_dir, CALENDAR_DAYS)
+    set_calendar_weeks(warehouse, run, ends_of_week)
+    loads, feeds = read_tables(spark, data_dir, LOADS, FEEDS)
+    return reports.weekly_feed_report(loads, feeds, warehouse.read(CALENDAR_DAYS))
+
+
 def lookup_setting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every position with the report group and settlement lag set for its asset class."""
     holdings, lookups = read_tables(spark, data_dir, HOLDINGS, LOOKUPS)

@@ -92,3 +92,22 @@ LOOKUP_SETTING = f"""
         {setting("SettlementDays", "asset_class")} AS settlement_text
     FROM holdings
 """
+
+# A Thursday, a Friday and a Sunday.
+_WEEK_START = "(DATE '1899-12-31' - CASE {0}.calendar_id WHEN 1 THEN 3 WHEN 6 THEN 2 ELSE 0 END)"
+
+
+def _by_own_weeks(rows: str, output: str, size: int, start: str) -> str:
+    return shifted(rows, output, "'W'", size, start, "calendar_id", 0, week_start=_WEEK_START)
+
+
+WEEKLY_FEED_REPORT_FROM_SQL = f"""
+    WITH runs AS (SELECT l.*, calendar_id FROM loads l JOIN feeds USING (feed_id) WHERE l.active),
+    weekly AS (
+        SELECT feed_id, week_close, calendar_id, count(*) AS load_count,
+            count(*) FILTER (status_code = 99) AS failed_count,
+            count(DISTINCT as_of_date) FILTER (status_code = 50) AS completed_dates
+        FROM {_by_own_weeks("runs", "week_close", 0, "as_of_date")}
+        WHERE week_close IS NOT NULL GROUP BY 1, 2, 3)
+    SELECT * FROM {_by_own_weeks("weekly", "previous_close", -1, "week_close")}
+"""

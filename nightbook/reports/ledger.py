@@ -11,6 +11,7 @@ from nightbook.operators.joins import join_lookup
 from nightbook.operators.ledger import counts_as_run
 from nightbook.operators.ordering import with_successor
 from nightbook.operators.trade_dates import Calendar, trade_days_between
+from nightbook.schemas import STATUS_COUNTS
 from nightbook.session import materialize
 
 
@@ -118,12 +119,24 @@ def _steps(updates: DataFrame, loads: DataFrame) -> DataFrame:
     )
 
 
-def hourly_status_counts(validated: DataFrame) -> DataFrame:
-    """Per clock hour: the validated updates, and the refusals, completions and errors among them."""
+def counts_per_load_and_hour(updates: DataFrame) -> DataFrame:
+    """The ``STATUS_COUNTS`` of distinct updates that have a time, as they are if their load exists."""
     accepted, target = statuses.is_accepted(), F.col("target_status")
-    return validated.groupBy(hour_start("sent_at").alias("hour_start")).agg(
+    checked = statuses.check_updates(updates.where(F.isnotnull("sent_at")))
+    return checked.groupBy(hour_start("sent_at").alias("hour_start"), "load_id").agg(
         F.count("*").alias("update_count"),
         F.count_if(~accepted).alias("refused_count"),
         F.count_if(accepted & (target == statuses.COMPLETED)).alias("completed_count"),
         F.count_if(accepted & (target == statuses.ERROR)).alias("error_count"),
     )
+
+
+def hourly_status_counts(per_load: DataFrame, loads: DataFrame) -> DataFrame:
+    """Total ``counts_per_load_and_hour`` per clock hour. All updates of an unknown load count as refused."""
+    known = loads.select("load_id", F.lit(True).alias("known"))
+    if_unknown = dict.fromkeys(("update_count", "refused_count"), F.col("update_count"))
+    totals = (
+        F.sum(F.when(F.col("known"), F.col(name)).otherwise(if_unknown.get(name, 0))).alias(name)
+        for name in STATUS_COUNTS
+    )
+    return per_load.join(known, "load_id", "left").groupBy("hour_start").agg(*totals)

@@ -12,6 +12,7 @@ from nightbook.operators.ledger import with_feed
 from nightbook.operators.settings import lookup_value
 from nightbook.operators.sizing import as_join_side, fits_broadcast
 from nightbook.operators.sql_functions import register_lookup_value, register_trade_date_add
+from nightbook.operators.statuses import COMPLETED, ERROR
 from nightbook.operators.trade_dates import ROLL_FORWARD, Calendar, Shift
 from nightbook.schemas import HOLDING_KEY, HOME_CALENDAR
 
@@ -32,6 +33,25 @@ _REPORTING_DATES = """
     )
 """
 
+_WEEKLY_LOADS = f"""
+    WITH daily AS (
+        SELECT feed_id, as_of_date, count(*) AS loads, count_if(status_code = {ERROR}) AS failed,
+               bool_or(status_code = {COMPLETED}) AS completed
+        FROM {{loads}} WHERE active GROUP BY feed_id, as_of_date
+    ), dated AS (
+        SELECT daily.*, calendar_id, trade_date_add('Week', 0, as_of_date, calendar_id, 0) AS week_close
+        FROM daily JOIN {{feeds}} USING (feed_id)
+    ), weekly AS (
+        SELECT feed_id, week_close, calendar_id, sum(loads) AS load_count, sum(failed) AS failed_count,
+               count_if(completed) AS completed_dates
+        FROM dated WHERE week_close IS NOT NULL GROUP BY feed_id, week_close, calendar_id
+    )
+    SELECT feed_id, week_close, calendar_id,
+           trade_date_add('Week', -1, week_close, calendar_id, 0) AS previous_close,
+           load_count, failed_count, completed_dates
+    FROM weekly
+"""
+
 
 def answer_requests(requests: DataFrame, calendar: Calendar, output: str = "result_date") -> DataFrame:
     """Add the shifted date to rows of ``shift_requests``, each on its own calendar."""
@@ -141,3 +161,13 @@ def load_reporting_dates(
     register_lookup_value(lookups)
     dated = with_feed(loads.select("load_id", "feed_id", "as_of_date"), feeds, "calendar_id")
     return loads.sparkSession.sql(_REPORTING_DATES, loads=dated)
+
+
+def weekly_feed_report(loads: DataFrame, feeds: DataFrame, days: DataFrame) -> DataFrame:
+    """Every feed's active loads per trading week of its calendar, by that calendar's own weeks, in SQL.
+
+    Loads are totalled per feed and date before they are shifted. Those of an unknown feed, or of a week
+    without a trade day, are left out.
+    """
+    register_trade_date_add(CalendarIndex(days, own_weeks=True))
+    return loads.sparkSession.sql(_WEEKLY_LOADS, loads=loads, feeds=feeds)

@@ -1,6 +1,7 @@
 """The tables of the firm's nightly loads and their declared columns."""
 
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql.types import (
     BooleanType,
@@ -32,12 +33,30 @@ class Table:
     """A table's name and the columns it must have; a stored table may have more.
 
     ``dated_by`` names a never-null date or timestamp column. Such a table is partitioned by that
-    day, so that a job rewrites only the days it changes.
+    day, so that a job rewrites only the days it changes. A named table is bucketed by its ``bucketed_by``,
+    so that a merge on that key does not shuffle it. A table that ``records_progress`` says what has been
+    loaded into others, and so is published after them.
     """
 
     name: str
     schema: StructType
     dated_by: str | None = None
+    bucketed_by: str | None = None
+    records_progress: bool = False
+
+    @property
+    def day_column(self) -> str | None:
+        """The column that partitions the table: ``dated_by`` itself, or for a timestamp one beside it."""
+        is_timestamp = self.dated_by and self.schema[self.dated_by].dataType != DATE
+        return f"{self.dated_by}_day" if is_timestamp else self.dated_by
+
+    def to_json(self, schema: StructType) -> dict[str, Any]:
+        """The table with its present ``schema``."""
+        return vars(self) | {"schema": schema.jsonValue()}
+
+    @classmethod
+    def from_json(cls, fields: dict[str, Any]) -> "Table":
+        return cls(**fields | {"schema": StructType.fromJson(fields["schema"])})
 
     def extended(self, name: str, dated_by: str | None = None, **types: DataType) -> "Table":
         """Another table with this one's columns and some more."""
@@ -105,10 +124,10 @@ SESSION_FIELDS = {
 
 def _staging(name: str, **fields: DataType) -> Table:
     schema = struct_of(row_id=BIGINT, **fields, row_state=TEXT, **AUDIT)
-    return Table(name, schema, dated_by="created_at")
+    return Table(name, schema, dated_by="created_at", records_progress=True)
 
 
-ACCOUNTS = Table("accounts", struct_of(**ACCOUNT_FIELDS, **AUDIT))
+ACCOUNTS = Table("accounts", struct_of(**ACCOUNT_FIELDS, **AUDIT), bucketed_by="entity_id")
 HOLDINGS = Table("holdings", struct_of(**HOLDING_FIELDS, **AUDIT), dated_by="as_of_date")
 
 STG_ACCOUNTS = _staging("stg_accounts", **dict.fromkeys(ACCOUNT_FIELDS, TEXT), source_file=TEXT)
@@ -144,6 +163,9 @@ FEED_FILES = Table(
     dated_by="received_at",
 )
 
+# The same table without its texts. A stream reads every column that it declares.
+FILE_ARRIVALS = Table(FEED_FILES.name, FEED_FILES.schema[:-1])
+
 FEEDS = Table(
     "feeds",
     struct_of(
@@ -165,6 +187,7 @@ LOADS = Table(
     "loads",
     struct_of(load_id=BIGINT, feed_id=BIGINT, as_of_date=DATE, status_code=INT, details=TEXT, **AUDIT),
     dated_by="as_of_date",
+    records_progress=True,
 )
 
 STATUS_UPDATES = Table(
@@ -191,6 +214,9 @@ SHIFT_REQUESTS = Table(
     ),
 )
 
+# Moments at which the scheduler asks which feeds are due. It may name another date, or force all feeds.
+QUEUE_CHECKS = Table("queue_checks", struct_of(checked_at=TIME, override_date=DATE, force=FLAG))
+
 # The tables below are made and kept by the jobs themselves.
 
 # One receipt per imported file. Where readable is false, problem says why.
@@ -207,23 +233,24 @@ FILE_LOG = Table(
         record_count=BIGINT,
         imported_at=TIME,
     ),
+    dated_by="imported_at",
 )
 
 # Which export lists which account, so that a re-sent file is not counted as a second listing.
 ACCOUNT_LISTINGS = Table("account_listings", struct_of(entity_id=BIGINT, exported_at=TIME), "exported_at")
 
-# Every status update once, with its outcome: "accepted", or the reason for refusing it. The ledger
-# and the hourly counts each have a log of their own, so that they can run independently.
-_UPDATE_LOG = {"sent_week": DATE, "target_status": INT, "outcome": TEXT}
-APPLIED_UPDATES = STATUS_UPDATES.extended("applied_updates", "sent_week", **_UPDATE_LOG)
-COUNTED_UPDATES = STATUS_UPDATES.extended("counted_updates", "sent_week", **_UPDATE_LOG)
+# Every status update that the batch job has handled, with its outcome: "accepted", or the reason for
+# refusing it. The streams report only those that they refuse.
+_OUTCOME = {"sent_week": DATE, "target_status": INT, "outcome": TEXT}
+APPLIED_UPDATES = STATUS_UPDATES.extended("applied_updates", "sent_week", **_OUTCOME)
+REFUSED_UPDATES = STATUS_UPDATES.extended("refused_updates", "sent_week", **_OUTCOME)
 
+STATUS_COUNTS = dict.fromkeys(("update_count", "refused_count", "completed_count", "error_count"), BIGINT)
 HOURLY_STATUS_COUNTS = Table(
-    "hourly_status_counts",
-    struct_of(
-        hour_start=TIME, update_count=BIGINT, refused_count=BIGINT, completed_count=BIGINT, error_count=BIGINT
-    ),
+    "hourly_status_counts", struct_of(hour_start=TIME, **STATUS_COUNTS), "hour_start"
 )
+# The same counts per load, as they are if that load exists.
+LOAD_HOURS = HOURLY_STATUS_COUNTS.extended("load_hours", "hour_start", load_id=BIGINT)
 
 # Per load and hour with updates, the time of the first and the last update itself.
 LOAD_ACTIVITY = Table(
@@ -255,11 +282,43 @@ LOAD_STALLS = Table(
 )
 
 # Every status that the continuous feed cycle gave a load. The ledger keeps only the last.
-LOAD_STEPS = Table("load_steps", struct_of(load_id=BIGINT, status_code=INT, details=TEXT, recorded_at=TIME))
+LOAD_STEPS = Table(
+    "load_steps", struct_of(load_id=BIGINT, status_code=INT, details=TEXT, recorded_at=TIME), "recorded_at"
+)
 
 # The winning streamed session of each calendar and day. Repeated downloads do not make it grow.
 LATEST_SESSIONS = Table("latest_sessions", struct_of(**SESSION_FIELDS, row_id=BIGINT))
 
+# What is known of each path from one origin: per load its reports in the ledger and in updates, and its file.
+DOWNLOAD_SIGHTINGS = Table(
+    "download_sightings",
+    struct_of(
+        file_path=TEXT,
+        origin=TEXT,
+        load_id=BIGINT,
+        report_count=BIGINT,
+        reported_at=TIME,
+        file=struct_of(file_id=BIGINT, received_at=TIME, load_id=BIGINT),
+        seen_on=DATE,
+    ),
+    dated_by="seen_on",
+)
+
+DOWNLOAD_MATCHES = Table(
+    "download_matches",
+    struct_of(
+        file_path=TEXT,
+        report_count=BIGINT,
+        load_id=BIGINT,
+        reported_at=TIME,
+        file_id=BIGINT,
+        received_at=TIME,
+        verdict=TEXT,
+        seen_on=DATE,
+    ),
+    dated_by="seen_on",
+)
+
 TABLES = {
     table.name: table
     for table in (
@@ -275,14 +334,18 @@ TABLES = {
         LOADS,
         STATUS_UPDATES,
         SHIFT_REQUESTS,
+        QUEUE_CHECKS,
         FILE_LOG,
         ACCOUNT_LISTINGS,
         APPLIED_UPDATES,
-        COUNTED_UPDATES,
+        REFUSED_UPDATES,
+        LOAD_HOURS,
         HOURLY_STATUS_COUNTS,
         LOAD_ACTIVITY,
         LOAD_STALLS,
         LOAD_STEPS,
         LATEST_SESSIONS,
+        DOWNLOAD_SIGHTINGS,
+        DOWNLOAD_MATCHES,
     )
 }

@@ -71,9 +71,15 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside the shared one. It lasts as long as the enclosing scope or the application."""
     folder = TemporaryFolder(spark, shared_folder(spark))
+    release_later(folder)
+    return folder.path
+
+
+def release_later(folder: TemporaryFolder) -> None:
+    """Have a folder removed at the end of the enclosing scope, or else of the application."""
+    folder.release_at_exit()
     if scope := _SCOPE.get():
         scope.callback(folder.release)
-    return folder.path
 
 
 @contextmanager
@@ -84,11 +90,11 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder and read it back.
+def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``df`` once into the shared folder and read it back, in its own session or in ``reader``.
 
     This cuts the lineage, survives the loss of executors and tells the optimizer the true size.
     """
     path = f"{scratch_folder(df.sparkSession)}/rows"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return (reader or df.sparkSession).read.schema(df.schema).parquet(path)

@@ -1,6 +1,7 @@
 """Small files and listings on any file system that Spark can write to."""
 
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,23 @@ class Folder:
         self._folder = self._fs.makeQualified(self._to_path(path))
         self.path: str = self._folder.toString()
 
+    @classmethod
+    def at_uri(cls, spark: SparkSession, uri: str) -> "Folder":
+        return cls(spark, spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri)).toString())
+
+    @property
+    def uri(self) -> str:
+        """The path with its special characters escaped."""
+        return quote(self.path, safe="/:@")
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def parent(self) -> str:
+        return self._folder.getParent().toString()
+
     @property
     def bare_path(self) -> str:
         """The path without scheme and host."""
@@ -25,6 +43,9 @@ class Folder:
     def is_file(self) -> bool:
         return self._fs.isFile(self._folder)
 
+    def file_length(self) -> int:
+        return self._fs.getFileStatus(self._folder).getLen()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries, without hidden ones."""
         if not self.exists():
@@ -55,13 +76,20 @@ class Folder:
 class TemporaryFolder(Folder):
     """A new folder inside ``parent`` that is removed when released, or else when the application ends."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "scratch-"):
+        super().__init__(spark, f"{parent}/{prefix}{uuid.uuid4().hex}")
         if self.exists():
             raise FileExistsError(self.path)
         self._fs.mkdirs(self._folder)
+        self.release_at_exit()
+
+    def keep(self) -> None:
+        """Let the folder outlive the application."""
+        self._fs.cancelDeleteOnExit(self._folder)
+
+    def release_at_exit(self) -> None:
         self._fs.deleteOnExit(self._folder)
 
     def release(self) -> None:
         self._fs.delete(self._folder, True)
-        self._fs.cancelDeleteOnExit(self._folder)
+        self.keep()

@@ -1,78 +1,70 @@
-"""Publishing several written Parquet tables at once.
+"""The tables that jobs read and write, and the one step that publishes a job's writes together.
 
-A load changes a target and its staging table together, and Parquet has no transactions. So Spark
-writes every change to a new folder, and one small JSON file per version then names the folders that
-make up each table::
+A load changes a target and its staging table, and Spark cannot overwrite what it is reading. So a job has
+Spark write the partitions that it changes to new folders, and then one small JSON file names them all::
 
+    <root>/changes/holdings/write=w3f2a.../as_of_date=2024-02-05/
     <root>/versions/00000007.json
-    <root>/tables/holdings/write=w3f2a.../as_of_date=2024-02-05/part-*.parquet
+    <root>/tables/holdings/as_of_date=2024-02-05/
 
-Until that file exists, readers and restarted jobs see the previous version. Nothing is overwritten
-or removed, so a DataFrame keeps showing the version it was read from. One application should write
-at a time; a second one fails when it tries to publish a version that exists.
+A job that fails before that file exists has changed nothing. After it, the partitions are inserted into the
+named tables. That can be repeated, so whoever next opens the warehouse finishes an interrupted insert. One
+application should run jobs at a time; a second one fails when it tries to publish a version that exists.
 """
 
 import copy
 import json
 import threading
-import uuid
-from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date
 from functools import reduce
-from itertools import count
-from typing import Any, NamedTuple, TypedDict
+from typing import Any, TypedDict
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightbook.functions.constants import frame_of
-from nightbook.operators.columns import conform
+from nightbook.operators.columns import apply_defaults, conform
 from nightbook.operators.sizing import is_small, spread
-from nightbook.schemas import DATE, Table
-from nightbook.sources.folders import Folder
+from nightbook.operators.tally import Tally
+from nightbook.schemas import Table
+from nightbook.session import release_later
+from nightbook.sources.catalog import Database, on_days, with_day
+from nightbook.sources.folders import Folder, TemporaryFolder
 from nightbook.sources.tables import check_schema
 
 # A task writes one file per day that it holds. Beyond this many days, rows are grouped by day first.
 _DAYS_PER_TASK = 8
-# This many additions to a day are merged into one, and so are that many merged ones. The folders of a
-# day, and the times that a row is rewritten, thus grow only with the logarithm of the additions.
-_WRITES_PER_MERGE = 8
-_WRITE = "write="
-# A row's file, from its table's folder on. Spark applies conditions on it before it opens any file.
-_FILE = f"regexp_extract(_metadata.file_path, '.*/({_WRITE}.*)')"
+# As a source, this stands for the named table.
+_NAMED = "named table"
 
 
 class _Contents(TypedDict):
-    """A table: its ``source`` without ``replaced_days``, and its ``folders`` without ``replaced_files``."""
+    """A ``table`` as jobs have left it: its ``source`` without ``replaced_days``, and the new ``folders``."""
 
-    schema: dict[str, Any]
+    table: dict[str, Any]
     source: str | None
     replaced_days: list[str]
     folders: list[str]
-    replaced_files: list[str]
-
-
-class Rewritten(NamedTuple):
-    """The ``rows`` that a rewrite wrote, and how many stored ones it was told were ``touched``."""
-
-    rows: DataFrame
-    touched: int
 
 
 class Warehouse:
     """The tables that jobs read and write, kept under ``root``.
 
-    ``sources`` maps table names to existing Parquet tables to start from. They are read in place
-    and never written to, so replacing one day of a large table copies none of the others. They are
-    remembered, so a restart needs only ``root``. A source may keep growing only as long as no job
-    writes its table, as with the settings or the feeds. Without a source, a table starts empty.
+    With a ``database``, they are ordinary named tables in Spark's catalog, and ``buckets`` is the number of
+    buckets of those that have a bucket key. Without one, the written partitions stay where they are and only
+    ``read`` shows them. That suits trial runs, since no unchanged day of a source is copied.
+
+    ``sources`` maps table names to existing Parquet tables to start from. They are never written to, and
+    may keep growing only as long as no job writes their table, as with the settings or the feeds. Without a
+    source, a table starts empty. The sources and the database are remembered, so a restart needs only
+    ``root``, even where the catalog does not outlive its application.
 
-    Every write returns its rows as read back from their new files. Columns that the table lacks
-    widen it, except those named with a leading underscore, which only the writer gets back. A file
-    holds at most ``rows_per_file``, which bounds what it costs to change one row.
+    Every write returns its rows as read back from their new files, and can fill a ``tally`` on its way.
+    Columns that the table lacks widen it, except those named with a leading underscore, which only the
+    writer gets back.
     """
 
     def __init__(
@@ -80,22 +72,33 @@ class Warehouse:
         spark: SparkSession,
         root: str,
         sources: Mapping[str, str] | None = None,
-        rows_per_file: int = 1_000_000,
+        database: str | None = None,
+        buckets: int = 32,
     ):
         self.spark = spark
-        self._rows_per_file = rows_per_file
         self.root = Folder(spark, root).path
         self._versions = Folder(spark, f"{self.root}/versions")
         published = self._versions.names()
         self._state = (
             json.loads(self._versions.read_text(published[-1]))
             if published
-            else {"version": 0, "sources": {}, "tables": {}, "notes": {}}
+            else {"version": 0, "database": None, "sources": {}, "named": {}, "changed": {}, "notes": {}}
         )
         self._unwritten: dict[str, _Contents] = {}
+        self._new_folders: list[TemporaryFolder] = []
+        self._calls: list[str] = []
         self._lock = threading.RLock()
         self._in_transaction = False
+
+        self.database, buckets = self._state["database"] or (database, buckets)
+        if database not in (None, self.database):
+            raise ValueError(f"the tables in {self.root} belong to the database {self.database}")
+        self._catalog = self.database and Database(spark, self.database, f"{self.root}/tables", buckets)
+        for table in map(Table.from_json, self._state["named"].values()):
+            if not self._catalog.has(table):
+                self._catalog.define(table)
         with self.transaction():
+            self._state["database"] = self.database and [self.database, buckets]
             for name, path in (sources or {}).items():
                 self._adopt(name, Folder(spark, path).path)
 
@@ -111,18 +114,37 @@ class Warehouse:
         Reads inside the block see its writes. Nested blocks publish with the outermost one.
         """
         with self._lock:
-            before, nested = copy.deepcopy(self._state), self._in_transaction
-            self._in_transaction = True
+            nested = self._in_transaction
+            if not nested:
+                self._new_folders, self._calls = [], []
+                self._insert_changes()
+            before, self._in_transaction = copy.deepcopy(self._state), True
             try:
                 yield
                 if not nested and self._state != before:
-                    self._state["version"] += 1
-                    self._versions.publish_text(f"{self.version:08}.json", json.dumps(self._state))
+                    self._publish()
             except BaseException:
                 self._state = before
                 raise
             finally:
                 self._in_transaction = nested
+            if not nested:
+                self._insert_changes()
+
+    def resumable[Result](self, call: str, job: Callable[[], Result]) -> Result:
+        """Run ``job``, whose result must fit JSON, in a transaction.
+
+        If the same ``call`` was stopped while its changes were being inserted, it is not run again: that
+        insert is finished, and its result returned.
+        """
+        with self.transaction():
+            if call in self._state["notes"]:
+                return self._state["notes"].pop(call)
+            result = job()
+            if self._catalog and self._state["changed"]:
+                self._state["notes"][call] = result
+                self._calls.append(call)
+            return result
 
     def note(self, key: str, default: Any = None) -> Any:
         """What a job recorded about its progress under ``key``."""
@@ -135,85 +157,83 @@ class Warehouse:
 
     def exists(self, table: Table) -> bool:
         """Whether the table has been written or has a source."""
-        return table.name in self._state["tables"] or table.name in self._state["sources"]
+        return any(table.name in self._state[part] for part in ("named", "changed", "sources"))
+
+    def is_named(self, table: Table) -> bool:
+        """Whether the catalog's table of that name holds exactly this table's rows."""
+        return table.name in self._state["named"] and table.name not in self._state["changed"]
+
+    def name_tables(self, *tables: Table) -> None:
+        """Copy tables from their sources into the database now, rather than when a job first writes them."""
+        if not self._catalog:
+            raise ValueError("this warehouse has no database")
+        with self.transaction():
+            for table in tables:
+                self.set_schema(table, self.schema(table))
 
     def schema(self, table: Table) -> StructType:
         """The table's present columns. A source is first checked against the declared ones."""
-        return StructType.fromJson(self._contents(table)["schema"])
+        return _schema(self._contents(table))
 
     def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
-        """The table's rows, or only those of some ``days`` of a dated table."""
-        return self._read_days(table, days, located=False)
+        """The table's rows, or only those of some ``days`` of a dated table.
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows."""
-        with self.transaction():
-            return self._add(table, rows, self._contents(table))
-
-    def rewrite(
-        self,
-        table: Table,
-        touched: Callable[[DataFrame], DataFrame],
-        change: Callable[[DataFrame], DataFrame],
-        days: Collection[date] | None = None,
-    ) -> Rewritten:
-        """Replace the files that hold a ``touched`` row by what ``change`` makes of all their rows.
-
-        ``touched`` filters the table, or its ``days``. All other files stay. A source counts as one file
-        per day, or as a single one if the table is not dated.
+        What is read from a named table must be used before a change to those rows is published.
         """
+        return self._read(self._contents(table), None if days is None else {day.isoformat() for day in days})
+
+    def append(self, table: Table, rows: DataFrame, tally: Tally | None = None) -> DataFrame:
+        """Add rows."""
         with self.transaction():
+            written = self._write(rows, self._contents(table), tally)
             contents = self._contents(table)
-            found = touched(self._read_days(table, days, located=True))
-            places = dict(found.groupBy("_place").count().collect())
-            files = {place for place in places if place.startswith(_WRITE)}
-            source_days, folders = places.keys() - files, sorted(set(map(_folder, files)))
-            rows = self._read_folders(table, self.schema(table), folders)
-            rows = rows.where(_among(files)) if files else rows
-
-            replaced = files.union(contents.get("replaced_files", ()))
-            emptied = [name for name in folders if replaced.issuperset(self._files(table, name))]
-            kept = _without({**contents, "replaced_files": sorted(replaced)}, emptied)
-            if source_days and table.dated_by:
-                rows = rows.union(self._read_source(table, source_days))
-                kept["replaced_days"] = sorted(source_days.union(kept["replaced_days"]))
-            elif source_days:
-                rows, kept["source"] = rows.union(self._read_source(table, None)), None
-            many_days = len(source_days.union(map(_day, folders))) > _DAYS_PER_TASK
-            return Rewritten(self._add(table, change(rows), kept, many_days), sum(places.values()))
-
-    def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
+            # An insert that may have to be repeated must overwrite, so it needs its partitions whole.
+            if contents["source"] == _NAMED and not table.dated_by:
+                self._write(self._read_source(contents, None), contents | {"source": None})
+            elif contents["source"] == _NAMED:
+                if days := set(map(_day, contents["folders"])).difference(contents["replaced_days"]):
+                    replaced = sorted(days.union(contents["replaced_days"]))
+                    self._write(self._read_source(contents, days), contents | {"replaced_days": replaced})
+            return written
+
+    def overwrite(self, table: Table, rows: DataFrame, tally: Tally | None = None) -> DataFrame:
         """Replace all rows, keeping the table's columns and their rules."""
         with self.transaction():
-            return self._write(table, rows, _no_rows(self.schema(table)))
+            return self._write(rows, _starting_from(None, table, self.schema(table)), tally)
 
     def redefine(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace all rows and take the table's columns and their rules from ``rows``."""
         with self.transaction():
-            return self._write(table, rows, _no_rows(rows.schema))
+            return self._write(rows, _starting_from(None, table, rows.schema))
 
-    def replace_days(self, table: Table, days: Collection[date], rows: DataFrame) -> DataFrame:
-        """Drop the rows of ``days`` from a dated table, even where ``rows`` has none, and add these."""
+    def replace_days(
+        self, table: Table, days: Collection[date], rows: DataFrame, tally: Tally | None = None
+    ) -> DataFrame:
+        """Make ``rows``, which must fall on ``days``, all that a dated table has on those days."""
         dropped = {day.isoformat() for day in days}
         with self.transaction():
             contents = self._contents(table)
-            kept = _without(contents, [name for name in contents["folders"] if _day(name) in dropped])
-            if kept["source"]:
-                kept["replaced_days"] = sorted(dropped.union(kept["replaced_days"]))
-            return self._write(table, rows, kept, cluster=len(dropped) > _DAYS_PER_TASK)
+            kept = {
+                "folders": [name for name in contents["folders"] if _day(name) not in dropped],
+                "replaced_days": sorted(dropped.union(contents["replaced_days"])),
+            }
+            written = self._write(rows, contents | kept, tally, cluster=len(dropped) > _DAYS_PER_TASK)
+            new = self._contents(table)["folders"][len(kept["folders"]) :]
+            if strays := set(map(_day, new)) - dropped:
+                raise ValueError(f"{table.name}: rows of {min(strays)} are not among the days to replace")
+            return written
 
     def set_schema(self, table: Table, schema: StructType) -> None:
         """Change the rules of the table's columns without rewriting a row."""
         with self.transaction():
-            contents = {**self._contents(table), "schema": schema.jsonValue()}
-            self._state["tables"][table.name] = contents
+            self._state["changed"][table.name] = self._contents(table) | {"table": table.to_json(schema)}
 
     def unused_folders(self) -> list[str]:
-        """Folders that the current version does not need, for the owner's clean-up to remove."""
+        """Folders of changes that no table needs any more, for the owner's clean-up to remove."""
         unused = []
-        for table in Folder(self.spark, f"{self.root}/tables").names():
-            home = f"{self.root}/tables/{table}"
-            used = set(self._state["tables"].get(table, {}).get("folders", []))
+        for table in Folder(self.spark, f"{self.root}/changes").names():
+            home = f"{self.root}/changes/{table}"
+            used = set(self._state["changed"].get(table, {}).get("folders", []))
             for write in Folder(self.spark, home).names():
                 days = [name for name in Folder(self.spark, f"{home}/{write}").names() if "=" in name]
                 folders = [f"{write}/{day}" for day in days] or [write]
@@ -221,105 +241,113 @@ class Warehouse:
         return unused
 
     def _adopt(self, name: str, source: str) -> None:
-        if name in self._state["tables"] and self._state["sources"].get(name) != source:
+        written = name in self._state["changed"] or name in self._state["named"]
+        if written and self._state["sources"].get(name) != source:
             raise ValueError(f"{name} has been written here and can no longer start from {source}")
         self._state["sources"][name] = source
 
+    def _publish(self) -> None:
+        if self._catalog:
+            for contents in self._state["changed"].values():
+                self._catalog.check(Table.from_json(contents["table"]))
+        for folder in self._new_folders:
+            folder.keep()
+        state = self._state | {"version": self.version + 1}
+        self._versions.publish_text(f"{state['version']:08}.json", json.dumps(state))
+        self._state = state
+
+    def _insert_changes(self) -> None:
+        """Bring the named tables up to the published changes. Those that record progress come last."""
+        changed = self._state["changed"]
+        if not (self._catalog and changed):
+            return
+        tables = [Table.from_json(contents["table"]) for contents in changed.values()]
+        for table in sorted(tables, key=lambda one: one.records_progress):
+            self._catalog.define(table)
+            self._insert(table, changed[table.name])
+            self._state["named"][table.name] = table.to_json(self._catalog.schema(table))
+        notes = {key: note for key, note in self._state["notes"].items() if key not in self._calls}
+        self._state |= {"changed": {}, "notes": notes}
+        self._publish()
+        for folder in self._new_folders:
+            release_later(folder)
+
+    def _insert(self, table: Table, contents: _Contents) -> None:
+        if contents["source"] != _NAMED:
+            self._catalog.overwrite(table, self._read(contents, None), arranged=contents["source"] is None)
+            return
+        days, filled = set(contents["replaced_days"]), set(map(_day, contents["folders"]))
+        if len(filled) > 1:
+            self._catalog.overwrite_days_of(table, self._read(contents, filled))
+            days -= filled
+        for day in sorted(days):
+            self._catalog.overwrite_day(table, day, self._read(contents, {day}))
+
     def _contents(self, table: Table) -> _Contents:
         # The lock keeps other threads from seeing the writes of an unfinished transaction.
         with self._lock:
-            if table.name in self._state["tables"]:
-                return self._state["tables"][table.name]
+            if table.name in self._state["changed"]:
+                return self._state["changed"][table.name]
+            if table.name in self._state["named"]:
+                named = Table.from_json(self._state["named"][table.name])
+                return _starting_from(_NAMED, named, self._catalog.schema(named))
             if table.name not in self._unwritten:
+                if self._catalog and self._catalog.has(table):
+                    raise ValueError(f"{self.database}.{table.name} was not made by this warehouse")
                 source = self._state["sources"].get(table.name)
                 schema = self.spark.read.parquet(source).schema if source else table.schema
                 check_schema(table, schema)
-                self._unwritten[table.name] = {**_no_rows(schema), "source": source}
+                self._unwritten[table.name] = _starting_from(source, table, schema)
             return self._unwritten[table.name]
 
-    def _add(self, table: Table, rows: DataFrame, kept: _Contents, cluster: bool = False) -> DataFrame:
-        """Write an addition, and merge it with earlier ones of its day once there are enough."""
-        written = self._write(table, rows, kept, cluster, "m0-")
-        for merges in count():
-            contents, peers = self._contents(table), defaultdict(list)
-            for name in contents["folders"]:
-                if name.startswith(f"{_WRITE}m{merges}-"):
-                    peers[name.partition("/")[2]].append(name)
-            due = [name for names in peers.values() if len(names) >= _WRITES_PER_MERGE for name in names]
-            if not due:
-                return written
-            merged = self._read_current(table, due).hint("rebalance")
-            several_days = len(due) > _WRITES_PER_MERGE
-            self._write(table, merged, _without(contents, due), several_days, f"m{merges + 1}-")
-
     def _write(
-        self, table: Table, rows: DataFrame, kept: _Contents, cluster: bool = False, prefix: str = "w"
+        self, rows: DataFrame, kept: _Contents, tally: Tally | None = None, cluster: bool = False
     ) -> DataFrame:
         """Write ``rows`` to a new folder beside the ``kept`` ones."""
-        known = StructType.fromJson(kept["schema"])
-        rows = conform(rows, known)
-        extra = rows.schema.fields[len(known) :]
-        schema = StructType(known.fields + [new for new in extra if not new.name.startswith("_")])
-        write = f"{_WRITE}{prefix}{uuid.uuid4().hex}"
-        path = f"{self.root}/tables/{table.name}/{write}"
-        if table.dated_by is None:
-            rows.write.option("maxRecordsPerFile", self._rows_per_file).parquet(path)
-            folders = [write]
+        table = Table.from_json(kept["table"])
+        rows = conform(rows, table.schema)
+        known, extra = table.schema.fields, rows.schema.fields[len(table.schema) :]
+        rows, by_day = with_day(table, rows), [table.day_column] if table.dated_by else []
+        if cluster:
+            # Rebalancing gives few files per day and still splits a large day over many tasks.
+            rows = spread(rows, *by_day) if is_small(rows) else rows.hint("rebalance", *by_day)
+        target = TemporaryFolder(self.spark, f"{self.root}/changes/{table.name}", "write=w")
+        self._new_folders.append(target)
+        (tally.watch(rows) if tally else rows).write.mode("append").partitionBy(by_day).parquet(target.path)
+
+        folders = [f"{target.name}/{day}" for day in target.names()] if by_day else [target.name]
+        widened = StructType(known + [new for new in extra if not new.name.startswith("_")])
+        added = {"table": table.to_json(widened), "folders": kept["folders"] + folders}
+        self._state["changed"][table.name] = kept | added
+        return self._read_folders(table.name, StructType(known + extra), [target.name] if folders else [])
+
+    def _read(self, contents: _Contents, days: set[str] | None) -> DataFrame:
+        folders = [name for name in contents["folders"] if days is None or _day(name) in days]
+        parts = []
+        if contents["source"] and (days is None or not days.issubset(contents["replaced_days"])):
+            parts.append(self._read_source(contents, days))
+        if folders or not parts:
+            parts.insert(0, self._read_folders(contents["table"]["name"], _schema(contents), folders))
+        return reduce(DataFrame.union, parts)
+
+    def _read_source(self, contents: _Contents, days: set[str] | None) -> DataFrame:
+        table, replaced = Table.from_json(contents["table"]), contents["replaced_days"]
+        if contents["source"] == _NAMED:
+            rows, day = apply_defaults(self._catalog.read(table), table.schema), table.day_column
         else:
-            day = table.dated_by
-            if schema[day].dataType != DATE:
-                day = f"{table.dated_by}_day"
-                rows = rows.withColumn(day, F.to_date(table.dated_by))
-            if cluster:
-                # Rebalancing gives few files per day and still splits a large day over many tasks.
-                rows = spread(rows, day) if is_small(rows) else rows.hint("rebalance", day)
-            rows.write.option("maxRecordsPerFile", self._rows_per_file).partitionBy(day).parquet(path)
-            folders = [f"{write}/{name}" for name in Folder(self.spark, path).names()]
-        self._state["tables"][table.name] = {
-            **kept,
-            "schema": schema.jsonValue(),
-            "folders": kept["folders"] + folders,
-        }
-        return self._read_folders(table, StructType(known.fields + extra), [write] if folders else [])
-
-    def _read_days(self, table: Table, days: Collection[date] | None, located: bool) -> DataFrame:
-        """The rows of ``days``. If ``located``, ``_place`` names a row's file or its day of the source."""
-        contents = self._contents(table)
-        wanted = None if days is None else {day.isoformat() for day in days}
-        folders = [name for name in contents["folders"] if wanted is None or _day(name) in wanted]
-        parts = [(self._read_current(table, folders), _FILE)] if folders else []
-        if contents["source"]:
-            day = f"STRING(DATE(`{table.dated_by}`))" if table.dated_by else "''"
-            parts.append((self._read_source(table, wanted), day))
-        parts = parts or [(self._read_folders(table, self.schema(table), []), "''")]
-        frames = (rows.withColumn("_place", F.expr(place)) if located else rows for rows, place in parts)
-        return reduce(DataFrame.union, frames)
-
-    def _read_source(self, table: Table, wanted: set[str] | None) -> DataFrame:
-        contents, schema = self._contents(table), self.schema(table)
-        rows = self.spark.read.schema(schema).parquet(contents["source"]).to(schema.toNullable())
-        replaced = contents["replaced_days"]
-        if wanted is not None:
-            return rows.where(_on_days(table, wanted.difference(replaced)))
-        return rows.where(~_on_days(table, replaced)) if replaced else rows
-
-    def _read_current(self, table: Table, folders: list[str]) -> DataFrame:
-        rows = self._read_folders(table, self.schema(table), folders)
-        replaced = [
-            name for name in self._contents(table).get("replaced_files", ()) if _folder(name) in folders
-        ]
-        return rows.where(~_among(replaced)) if replaced else rows
-
-    def _files(self, table: Table, folder: str) -> list[str]:
-        names = Folder(self.spark, f"{self.root}/tables/{table.name}/{folder}").names()
-        return [f"{folder}/{name}" for name in names]
-
-    def _read_folders(self, table: Table, schema: StructType, folders: list[str]) -> DataFrame:
+            rows, day = self.spark.read.schema(table.schema).parquet(contents["source"]), table.dated_by
+        if days is not None:
+            rows = rows.where(on_days(day, days.difference(replaced)))
+        elif replaced:
+            rows = rows.where(~on_days(day, replaced))
+        return rows.to(table.schema.toNullable())
+
+    def _read_folders(self, name: str, schema: StructType, folders: list[str]) -> DataFrame:
         if not folders:
             return frame_of(self.spark, [], schema).limit(0)
-        home = f"{self.root}/tables/{table.name}"
+        home = f"{self.root}/changes/{name}"
         reader = self.spark.read.schema(schema).option("basePath", home)
-        return reader.parquet(*(f"{home}/{name}" for name in folders)).to(schema.toNullable())
+        return reader.parquet(*(f"{home}/{folder}" for folder in folders)).to(schema.toNullable())
 
 
 def days_of(table: Table, rows: DataFrame) -> list[date]:
@@ -327,35 +355,13 @@ def days_of(table: Table, rows: DataFrame) -> list[date]:
     return sorted(day for (day,) in rows.select(F.to_date(table.dated_by)).distinct().collect())
 
 
-def _no_rows(schema: StructType) -> _Contents:
-    return _Contents(schema=schema.jsonValue(), source=None, replaced_days=[], folders=[], replaced_files=[])
+def _starting_from(source: str | None, table: Table, schema: StructType) -> _Contents:
+    return _Contents(table=table.to_json(schema), source=source, replaced_days=[], folders=[])
 
 
-def _without(contents: _Contents, folders: Collection[str]) -> _Contents:
-    return {
-        **contents,
-        "folders": [name for name in contents["folders"] if name not in folders],
-        "replaced_files": [
-            name for name in contents.get("replaced_files", ()) if _folder(name) not in folders
-        ],
-    }
-
-
-def _among(files: Collection[str]) -> Column:
-    return F.expr(f"{_FILE} IN ({', '.join(map(repr, files))})")
-
-
-def _folder(file: str) -> str:
-    return file.rpartition("/")[0]
+def _schema(contents: _Contents) -> StructType:
+    return Table.from_json(contents["table"]).schema
 
 
 def _day(folder: str) -> str:
     return folder.rpartition("=")[2]
-
-
-def _on_days(table: Table, days: Collection[str]) -> Column:
-    """The range is implied by the list, but for a timestamp only a range reaches the Parquet scan."""
-    if not days:
-        return F.lit(False)
-    day, dates = f"CAST(`{table.dated_by}` AS DATE)", [f"DATE '{text}'" for text in sorted(days)]
-    return F.expr(f"{day} >= {dates[0]} AND {day} <= {dates[-1]} AND {day} IN ({', '.join(dates)})")

@@ -1,17 +1,29 @@
 """Feeding the batches of a stream into a warehouse exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from nightbook.run import Run
-from nightbook.session import scratch_scope
-from nightbook.sources.warehouse import Warehouse
+from nightbook.schemas import Table
+from nightbook.session import materialize, scratch_scope, using_settings
+from nightbook.sources.warehouse import Warehouse, days_of
 
 # Gives the time and user of each batch, such as ``lambda: Run(datetime.now(), "loader")``.
 Clock = Callable[[], Run]
 
+# Nothing is too late to count, so state is never trimmed. It is kept on the executors' disks rather than in
+# their heaps, and a batch checkpoints only what it changed. A session's own choices take precedence.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def with_trigger(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
     """Run ``every`` interval, such as ``"1 minute"``, or else take what has arrived and stop."""
@@ -24,21 +36,43 @@ def start_batches(
     stream: DataFrame,
     load_batch: Callable[[DataFrame], object],
     every: str | None = None,
+    stateful: bool = False,
 ) -> StreamingQuery:
     """Start, or resume, the warehouse's stream of that ``name``.
 
     A batch's writes are published together with its number. Spark replays the last batch after a
     stop, and the number tells whether it must be loaded or was already. What a batch sets aside in the
     shared folder is removed when it ends.
+
+    A ``stateful`` stream drops repeats or aggregates. Its batch holds the rows that are new or changed, and
+    is computed exactly once, even if it is not loaded, because that is what advances the state.
     """
-    progress = f"stream {name}"
+    progress, spark = f"stream {name}", stream.sparkSession
 
     def load_once(batch: DataFrame, number: int) -> None:
-        with warehouse.transaction(), scratch_scope():
+        with scratch_scope(), warehouse.transaction():
+            rows = materialize(batch, warehouse.spark) if stateful else batch
             if number > warehouse.note(progress, -1):
-                load_batch(batch)
+                load_batch(rows)
                 warehouse.set_note(progress, number)
 
-    writer = stream.writeStream.foreachBatch(load_once)
+    writer = stream.writeStream.outputMode("update").foreachBatch(load_once)
     writer = writer.option("checkpointLocation", f"{warehouse.root}/streams/{name}")
-    return with_trigger(writer, every).start()
+    with using_settings(spark, {key: spark.conf.get(key, value) for key, value in _STATE_STORE.items()}):
+        return with_trigger(writer, every).start()
+
+
+def replace_keys(warehouse: Warehouse, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Put ``rows`` in place of a dated table's rows with the same ``keys``, on whichever day those lie.
+
+    Returns all rows of the days that were rewritten. ``rows`` is read several times.
+    """
+    key = F.struct(*keys).alias("_key")
+
+    def stored(how: str, days: list[date] | None = None) -> DataFrame:
+        return warehouse.read(table, days).select("*", key).join(rows.select(key), "_key", how).drop("_key")
+
+    days = days_of(table, stored("semi").select(table.dated_by).union(rows.select(table.dated_by)))
+    return warehouse.replace_days(
+        table, days, stored("anti", days).unionByName(rows, allowMissingColumns=True)
+    )

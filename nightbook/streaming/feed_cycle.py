@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nightbook.functions.times import wall_clock
 from nightbook.jobs import feed_steps
-from nightbook.jobs.ledger import apply_status_updates
+from nightbook.jobs.ledger import apply_new_updates
 from nightbook.operators.statuses import COMPLETED, IMPORTED
 from nightbook.run import Run
 from nightbook.schemas import BIGINT, FEED_FILES, LOAD_STEPS, STATUS_UPDATES
@@ -34,9 +34,11 @@ def stream_feed_cycle(
     4. Run the load steps of those loads, each for its own target date. Their files are merged into
        their exports, because the few files of one batch are not the whole firm.
     """
-    arrivals = updates.unionByName(files, allowMissingColumns=True)
+    arrivals = updates.dropDuplicates(["update_id"]).unionByName(files, allowMissingColumns=True)
     return start_batches(
-        warehouse, "feed_cycle", arrivals, lambda batch: _advance(warehouse, clock(), batch), every
+        warehouse, "feed_cycle", arrivals, lambda batch: _advance(
+            warehouse, clock(), batch
+        ), every, stateful=True
     )
 
 
@@ -61,7 +63,7 @@ def _advance(warehouse: Warehouse, run: Run, batch: DataFrame) -> None:
     if file_count:
         warehouse.append(FEED_FILES, files)
     if update_count:
-        apply_status_updates(warehouse, run, updates)
+        apply_new_updates(warehouse, run, updates)
     reported = feed_steps.complete_imported_loads(warehouse, run)
     imported = feed_steps.import_downloaded_loads(warehouse, run, wait_for_files=True)
     merged = feed_steps.complete_from_exports(warehouse, run, imported)

@@ -1,11 +1,14 @@
 """Keeping the accounts and holdings current as JSON files land."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nightbook.jobs.exports import load_files
 from nightbook.operators.flatten import FeedLayout
+from nightbook.operators.sizing import pack_small_files
 from nightbook.schemas import FILE_LOG
 from nightbook.sources.landing import Landing
 from nightbook.sources.warehouse import Warehouse
@@ -30,7 +33,9 @@ def incremental_load(
 
     def load(arrived: DataFrame) -> None:
         unlisted = warehouse.read(FILE_LOG).where(F.isnull("file_id")).select("file_path")
-        load_files(warehouse, clock(), landing.batch_of(arrived.union(unlisted)), layout)
+        load_files(
+            warehouse, clock(), replace(landing, only=unlisted.union(pack_small_files(arrived))), layout
+        )
 
     arrivals = landing.arrivals(warehouse.spark, files_per_batch)
     return start_batches(warehouse, f"{layout.kind}_files", arrivals, load, every)

@@ -1,13 +1,12 @@
 """Detecting loads that sit in an open status for more than an hour."""
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from nightbook.operators import stalls
-from nightbook.schemas import LOAD_ACTIVITY, LOAD_STALLS, LOADS, Table
+from nightbook.schemas import LOAD_ACTIVITY, LOAD_STALLS, LOADS
 from nightbook.session import materialize
 from nightbook.sources.warehouse import Warehouse, days_of
 from nightbook.streaming.batches import start_batches
@@ -27,19 +26,7 @@ def read_stalls(warehouse: Warehouse, now: datetime) -> DataFrame:
 
 def _track(warehouse: Warehouse, batch: DataFrame) -> None:
     arrived = materialize(stalls.hourly_activity(batch, warehouse.read(LOADS)))
-    days = days_of(LOAD_ACTIVITY, arrived)
-    if not days:
-        return
-    named = arrived.select("load_id")
-
-    def touched(rows: DataFrame) -> DataFrame:
-        return rows.join(named, "load_id", "semi")
-
-    def replace_loads(table: Table, new_rows: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        def change(rows: DataFrame) -> DataFrame:
-            return rows.join(named, "load_id", "anti").unionByName(new_rows(touched(rows)))
-
-        return touched(warehouse.rewrite(table, touched, change, days).rows)
-
-    activity = replace_loads(LOAD_ACTIVITY, lambda stored: stalls.merge_activity(stored.unionByName(arrived)))
-    replace_loads(LOAD_STALLS, lambda _: stalls.silences(activity))
+    if days := days_of(LOAD_ACTIVITY, arrived):
+        merged = stalls.merge_activity(warehouse.read(LOAD_ACTIVITY, days).unionByName(arrived))
+        activity = warehouse.replace_days(LOAD_ACTIVITY, days, merged)
+        warehouse.replace_days(LOAD_STALLS, days, stalls.silences(activity))

@@ -1,18 +1,17 @@
 """The ledger and hourly traffic counts, from a stream of status updates.
 
-Updates come twice and days late, so no watermark could bound a state store of their ids. These
-streams drop repeats with a log table instead; see ``jobs.ledger.log_new_updates``.
+Updates come twice and days late. Spark's state store remembers their ids, without a watermark. Whether a
+load exists is asked of the ledger in each batch, so loads that are queued meanwhile are known.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from nightbook.jobs.ledger import apply_status_updates, log_new_updates
-from nightbook.reports.ledger import hourly_status_counts
-from nightbook.schemas import COUNTED_UPDATES, HOURLY_STATUS_COUNTS
-from nightbook.sources.warehouse import Warehouse
-from nightbook.streaming.batches import Clock, start_batches
+from nightbook.jobs.ledger import apply_new_updates
+from nightbook.reports.ledger import counts_per_load_and_hour, hourly_status_counts
+from nightbook.schemas import HOURLY_STATUS_COUNTS, LOAD_HOURS, LOADS
+from nightbook.sources.warehouse import Warehouse, days_of
+from nightbook.streaming.batches import Clock, replace_keys, start_batches
 
 
 def stream_status_updates(
@@ -20,10 +19,11 @@ def stream_status_updates(
 ) -> StreamingQuery:
     """Keep each load at its accepted update with the highest id, in whatever order they arrive."""
 
-    def apply(batch: DataFrame) -> None:
-        apply_status_updates(warehouse, clock(), batch)
+    def apply(new: DataFrame) -> None:
+        apply_new_updates(warehouse, clock(), new)
 
-    return start_batches(warehouse, "status_updates", updates, apply, every)
+    once = updates.dropDuplicates(["update_id"])
+    return start_batches(warehouse, "status_updates", once, apply, every, stateful=True)
 
 
 def stream_hourly_status_counts(
@@ -31,10 +31,10 @@ def stream_hourly_status_counts(
 ) -> StreamingQuery:
     """Keep ``hourly_status_counts`` current. An update counts once, in its own hour, however late."""
 
-    def add_counts(batch: DataFrame) -> None:
-        new = log_new_updates(warehouse, COUNTED_UPDATES, batch.where(F.isnotnull("sent_at")))
-        both = warehouse.read(HOURLY_STATUS_COUNTS).unionByName(hourly_status_counts(new))
-        sums = (F.sum(name).alias(name) for name in both.columns if name != "hour_start")
-        warehouse.overwrite(HOURLY_STATUS_COUNTS, both.groupBy("hour_start").agg(*sums))
+    def take_counts(changed: DataFrame) -> None:
+        of_days = replace_keys(warehouse, LOAD_HOURS, changed, ["hour_start", "load_id"])
+        counts = hourly_status_counts(of_days, warehouse.read(LOADS))
+        warehouse.replace_days(HOURLY_STATUS_COUNTS, days_of(LOAD_HOURS, changed), counts)
 
-    return start_batches(warehouse, "hourly_counts", updates, add_counts, every)
+    running = counts_per_load_and_hour(updates.dropDuplicates(["update_id"]))
+    return start_batches(warehouse, "hourly_counts", running, take_counts, every, stateful=True)

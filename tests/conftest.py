@@ -49,6 +49,20 @@ def warehouse_with(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
     return make
 
 
+@pytest.fixture
+def named_warehouse_with(
+    spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
+) -> Callable[..., Warehouse]:
+    """As ``warehouse_with``, with a database of its own."""
+
+    def make(**tables: list[dict]) -> Warehouse:
+        folder = tmp_path_factory.mktemp("firm")
+        sources = write_tables(folder, **tables)
+        return Warehouse(spark, str(folder / "the firm's"), sources, database=folder.name, buckets=3)
+
+    return make
+
+
 @pytest.fixture
 def plan_on(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., DataFrame]:
     """Runs a plan on the rows given per table name. All other tables are empty."""

@@ -206,15 +206,16 @@ def test_an_import_reads_and_parses_only_new_files_and_shuffles_no_text(
     land(tmp_path, 5, 2, holding_document("B", "2024-02-05", {1: 1}))
 
     def record(writer, *arguments):
-        written.append(writer._df)
+        if "content" in (plan := physical_plan(writer._df)):
+            written.append((plan, values(writer._df, "file_path")))
         parquet(writer, *arguments)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", record)
     assert import_files(warehouse, RUN, str(tmp_path), HOLDING_LAYOUT).rows_staged == 1
-    (reading,) = (df for df in written if "binaryFile" in physical_plan(df))
-    assert [name.rpartition("_")[2] for name in reading.inputFiles()] == ["2.json"]
-    assert "Exchange" not in physical_plan(reading)
-    assert physical_plan(reading).count("regexp_replace") == 1
+    ((reading, paths),) = written
+    assert paths == [("20240205T170000_2.json",)]
+    assert "Exchange" not in reading.partition("MapInArrow")[0]
+    assert reading.count("regexp_replace") == 1
 
 
 def test_an_import_appends_each_file_once_with_rising_ids(warehouse_with, tmp_path, caplog):

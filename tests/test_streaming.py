@@ -1,5 +1,7 @@
 """Each stream is stopped and restarted between deliveries that come late, twice or out of order."""
 
+import random
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -8,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from nightbook import Warehouse
+from nightbook.jobs.ledger import apply_status_updates
 from nightbook.operators.flatten import ACCOUNT_LAYOUT, HOLDING_LAYOUT
 from nightbook.plans.ledger import stream_ledger_driven_loads
 from nightbook.plans.ledger_sql import APPLY_STATUS_UPDATES, IMPORT_DOWNLOADED_LOADS
@@ -15,11 +18,13 @@ from nightbook.schemas import (
     ACCOUNTS,
     APPLIED_UPDATES,
     CALENDAR_DAYS,
+    DOWNLOAD_MATCHES,
     FEED_FILES,
     FILE_LOG,
     HOLDINGS,
     HOURLY_STATUS_COUNTS,
     LOADS,
+    REFUSED_UPDATES,
     SHIFT_REQUESTS,
     STATUS_UPDATES,
     STG_ACCOUNTS,
@@ -31,9 +36,11 @@ from nightbook.sources.tables import stream_table
 from nightbook.streaming import feed_cycle, stalls, statuses
 from nightbook.streaming.batches import start_batches
 from nightbook.streaming.calendars import stream_calendar_refresh
+from nightbook.streaming.downloads import stream_match_downloads
 from nightbook.streaming.files import incremental_load
 from nightbook.streaming.trade_dates import stream_trade_date_add
 from tests.builders import (
+    EARLIER,
     RUN,
     account_document,
     calendar,
@@ -173,8 +180,72 @@ def test_a_late_or_repeated_update_does_not_move_a_load_back(warehouse_with, arr
     warehouse = reopened(warehouse)
     shown = "load_id", "status_code", "details", "last_update_id", "updates_applied"
     assert values(warehouse.read(LOADS), *shown) == [(1, 50, "12", 5, 2), (2, 10, None, None, None)]
-    outcomes = values(warehouse.read(APPLIED_UPDATES), "update_id", "outcome")
-    assert outcomes == [(2, "accepted"), (5, "accepted"), (7, "back_to_queued")]
+    assert values(warehouse.read(REFUSED_UPDATES), "update_id", "outcome") == [(7, "back_to_queued")]
+    assert not warehouse.exists(APPLIED_UPDATES)
+
+
+@pytest.mark.parametrize("published", [False, True])
+def test_shuffled_repeated_updates_and_a_stop_give_the_batch_result(
+    spark, warehouse_with, tmp_path, monkeypatch, published
+):
+    draw, loads = random.Random(1), [load(n, 10, on=f"2024-02-0{n % 3 + 1}") for n in range(20)]
+    updates = [
+        update(n, draw.randrange(24), draw.choice([10, 20, 30, 50, 70]), details=str(n)) for n in range(150)
+    ]
+    streamed, at_once = warehouse_with(loads=loads), warehouse_with(loads=loads, status_updates=updates)
+    deliveries = draw.sample(updates * 2, 300)
+    for first in range(0, 300, 100):
+        write_tables(tmp_path, status_updates=deliveries[first : first + 100])
+    stream, publish_text = stream_table(spark, str(tmp_path), STATUS_UPDATES, 1), Folder.publish_text
+
+    def stop_in_second_batch(folder, name, text):
+        second = '"stream status_updates": 1' in text
+        if published or not second:
+            publish_text(folder, name, text)
+        if second:
+            raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Folder, "publish_text", stop_in_second_batch)
+        statuses.stream_status_updates(streamed, clock, stream).awaitTermination()
+    streamed = reopened(streamed)
+    query = statuses.stream_status_updates(streamed, clock, stream)
+    query.awaitTermination()
+
+    apply_status_updates(at_once, RUN)
+    assert values(streamed.read(LOADS)) == values(at_once.read(LOADS))
+    refused = at_once.read(APPLIED_UPDATES).where("outcome <> 'accepted'")
+    assert values(streamed.read(REFUSED_UPDATES)) == values(refused)
+    assert query.lastProgress.stateOperators[0].numRowsTotal == len(updates)
+
+
+def test_a_match_is_corrected_when_its_other_side_arrives(warehouse_with, arriving):
+    warehouse = warehouse_with(
+        loads=[load(1, 30, details="stored", active=False), load(2, 20), load(3, 50), load(4, 30)]
+    )
+
+    def matches_after(updates, *files):
+        landed = [dict(zip(("file_path", "file_id", "load_id", "received_at"), file)) for file in files]
+        streams = arriving(STATUS_UPDATES, updates), arriving(FEED_FILES, landed)
+        stream_match_downloads(reopened(warehouse), *streams).awaitTermination()
+        return values(reopened(warehouse).read(DOWNLOAD_MATCHES).drop("seen_on"))
+
+    reported = update(1, 2, 30, details="late", sent_at=at(9))
+    first = [reported, reported, update(2, 404, 30, details="unknown load"), update(3, 2, 30, details=None)]
+    assert matches_after(first, ("early", 7, 2, at(8)), ("old", 8, 3, at(8))) == [
+        ("early", 0, None, None, 7, at(8), "unreported"),
+        ("late", 1, 2, at(9), None, None, "no_file"),
+        ("old", 0, None, None, 8, at(8), "handled"),
+        ("stored", 1, 1, EARLIER, None, None, "no_file"),
+    ]
+    next_year = at(9) + timedelta(days=365)
+    then = [reported, update(4, 3, 30, details="early"), update(5, 2, 30, details="stored", sent_at=at(1))]
+    assert matches_after(then, ("late", 9, None, next_year), ("old", 6, None, at(9))) == [
+        ("early", 1, 3, None, 7, at(8), "matched"),
+        ("late", 1, 2, at(9), 9, next_year, "matched"),
+        ("old", 0, None, None, 8, at(8), "handled"),
+        ("stored", 2, 1, EARLIER, None, None, "no_file"),
+    ]
 
 
 def test_updates_count_once_in_their_own_hour(warehouse_with, arriving):
@@ -298,16 +369,17 @@ def test_the_feed_cycle_imports_every_load_whose_file_can_be_imported(spark, dat
 
 
 def rows_written(root, table):
-    return sum(pq.read_metadata(file).num_rows for file in (root / "tables" / table.name).rglob("*.parquet"))
+    return sum(pq.read_metadata(file).num_rows for file in (root / "changes" / table.name).rglob("*.parquet"))
 
 
 def folders_read(warehouse, table):
     return len({Path(file).parent for file in warehouse.read(table).inputFiles()})
 
 
-def test_many_small_batches_of_updates_cost_what_they_bring(spark, tmp_path):
-    warehouse, batches = Warehouse(spark, str(tmp_path / "firm"), rows_per_file=100), 10
-    warehouse.overwrite(LOADS, table_of(spark, LOADS, [load(n, 10) for n in range(2000)]))
+def test_a_small_batch_of_updates_rewrites_only_its_own_day(spark, tmp_path):
+    warehouse, batches = Warehouse(spark, str(tmp_path / "firm")), 5
+    loads = [load(n, 10, on=f"2024-01-{n // 100 + 1:02}") for n in range(2000)]
+    warehouse.overwrite(LOADS, table_of(spark, LOADS, loads))
     for n in range(batches):
         write_tables(tmp_path, status_updates=[update(n, n * 150, 20)])
     scratch = Folder(spark, shared_folder(spark)).names()
@@ -317,21 +389,22 @@ def test_many_small_batches_of_updates_cost_what_they_bring(spark, tmp_path):
 
     assert values(
         reopened(warehouse).read(LOADS).groupBy("status_code").count()
-    ) == [(10, 1990), (20, batches)]
-    assert rows_written(tmp_path / "firm", LOADS) - 2000 <= 2 * 100 * batches
-    assert folders_read(warehouse, LOADS) <= 4 and folders_read(warehouse, APPLIED_UPDATES) <= 3
+    ) == [(10, 2000 - batches), (20, batches)]
+    assert rows_written(tmp_path / "firm", LOADS) - 2000 == 100 * batches
+    assert folders_read(warehouse, LOADS) == 20
     assert Folder(spark, shared_folder(spark)).names() == scratch
 
 
 @pytest.mark.parametrize("layout, table", [(ACCOUNT_LAYOUT, ACCOUNTS), (HOLDING_LAYOUT, HOLDINGS)])
-def test_more_files_of_an_export_do_not_rewrite_the_earlier_ones(spark, tmp_path, layout, table):
-    warehouse, landing = Warehouse(spark, str(tmp_path / "firm"), rows_per_file=50), tmp_path / "landing"
+def test_more_files_of_an_export_extend_it_and_leave_other_rows_unstamped(spark, tmp_path, layout, table):
+    warehouse, landing = Warehouse(spark, str(tmp_path / "firm")), tmp_path / "landing"
     landing.mkdir()
     for file_id, ids in enumerate([range(500), [500], [7, 501]]):
         accounts = account_document(**{f"account {n}": n for n in ids})
         positions = holding_document("A", "2024-02-05", dict.fromkeys(ids, 1))
         land(landing, 5, file_id, accounts if table is ACCOUNTS else positions)
-        incremental_load(warehouse, clock, str(landing), layout).awaitTermination()
+        run = replace(RUN, now=RUN.now + timedelta(days=file_id))
+        incremental_load(warehouse, lambda: run, str(landing), layout).awaitTermination()
     assert values(warehouse.read(table), "entity_id", "active") == [(n, True) for n in range(502)]
-    assert rows_written(tmp_path / "firm", table) <= 502 + 50
+    assert values(warehouse.read(table).where("day(modified_at) > 6"), "entity_id") == [(7,), (500,), (501,)]
     assert rows_written(tmp_path / "firm", layout.staging.table) == 2 * 503

@@ -180,6 +180,21 @@ def test_sql_callers_get_the_same_shifts(spark, ragged):
     assert values(answers) == list(enumerate(cases.values()))
 
 
+def test_sql_callers_get_each_calendars_own_weeks_and_can_filter_on_them(spark, ragged):
+    days, cases = ragged
+    own = materialize(calendars.with_own_weeks(days, {1: 4, 2: 1}, RUN))
+    index, requests = CalendarIndex(own, own_weeks=True), requests_of(spark, cases)
+    expected = values(
+        answer_requests(requests, index).dropna(subset="result_date"), "request_id", "result_date"
+    )
+    assert not set(expected) <= set(enumerate(cases.values()))
+
+    register_trade_date_add(index)
+    call = "trade_date_add(shift_unit, shift_size, ref_date, calendar_id, adjust)"
+    statement = f"SELECT request_id, max({call}) AS result FROM {{rows}} WHERE {call} IS NOT NULL GROUP BY 1"
+    assert values(spark.sql(statement, rows=requests)) == expected
+
+
 def test_previous_close_is_one_day_back_without_rolling(ragged):
     days, _ = ragged
     home = {row.as_of_date: row.asDict() for row in days.where("calendar_id = 1").collect()}

@@ -86,21 +86,12 @@ def test_replacing_days_leaves_other_days_and_earlier_readers_alone(spark, wareh
     assert "PartitionFilters: [isnotnull(as_of_date" in physical_plan(one_day)
 
 
-@pytest.mark.parametrize("table, key", [(LOADS, "load_id"), (FEEDS, "feed_id")])
-def test_rewrites_and_merges_lose_and_double_no_row(spark, tmp_path, table, key):
-    def rows(ids):
-        return [{key: n, "as_of_date": day(f"2024-02-0{n % 2 + 1}")} for n in ids]
-
-    sources = write_tables(tmp_path, **{table.name: rows(range(20))})
-    warehouse, expected = Warehouse(spark, str(tmp_path / "a firm"), sources, rows_per_file=3), set(range(20))
-    for gone in (0, 2, 1, 102, 4, 404, 10, 110, 6, 8, 18):
-        new = table_of(spark, table, rows([gone + 100]))
-        rewritten = warehouse.rewrite(
-            table, lambda old: old.where(old[key] == gone), lambda old: old.where(old[key] != gone).union(new)
-        )
-        assert rewritten.touched == (gone in expected)
-        expected = expected - {gone} | {gone + 100}
-    assert values(Warehouse(spark, warehouse.root).read(table), key) == [(n,) for n in sorted(expected)]
+def test_rows_outside_the_replaced_days_are_refused(spark, warehouse_with):
+    warehouse = warehouse_with(holdings=[holding("2024-02-01", "source", 1)])
+    stray = table_of(spark, HOLDINGS, [holding("2024-02-02", "stray", 1)])
+    with pytest.raises(ValueError, match="2024-02-02 are not among"):
+        warehouse.replace_days(HOLDINGS, [day("2024-02-01")], stray)
+    assert values(warehouse.read(HOLDINGS), "account_number") == [("source",)]
 
 
 def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
