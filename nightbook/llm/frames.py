@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from nightbook.operators.joins import join_lookup
 from nightbook.operators.sizing import as_join_side
-from nightbook.session import scratch_folder, scratch_scope, using_settings
+from nightbook.session import release_later, scratch_folder, scratch_scope, shared_folder, using_settings
+from nightbook.sources.folders import TemporaryFolder
 
 # The names of the two columns that ``row_key`` gives.
 ROW = ["doc", "tag"]
@@ -124,6 +125,21 @@ def store_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFra
         return _write_and_read(build(), folder)
 
 
+def store_in_turn(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """A ``store`` for the steps of an iteration, which removes each step once the next one is stored."""
+    folders: list[TemporaryFolder] = []
+
+    def store_step(df: DataFrame) -> DataFrame:
+        folders.append(TemporaryFolder(spark, shared_folder(spark)))
+        release_later(folders[-1])
+        stored = _write_and_read(df, folders[-1].path)
+        if len(folders) > 1:
+            folders.pop(0).release()
+        return stored
+
+    return store_step
+
+
 def _write_and_read(df: DataFrame, folder: str) -> DataFrame:
     path = f"{folder}/rows"
     with using_settings(df.sparkSession, _STEP_SETTINGS):

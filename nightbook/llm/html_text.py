@@ -1,36 +1,20 @@
 """The main text of web pages, by removing each site's template.
 
 Every block's subtree is hashed and counted per host (Gibson et al., "The Volume and Evolution of Web Page
-Templates", 2005), and those that recur across many of its pages are deleted. Recurrence cannot show
-reader comments, one-off adverts or anything on a host with few pages, so what the markup itself labels as
-such is deleted afterwards.
+Templates", 2005), and those that recur across many of its pages are deleted. A template also has slots whose
+text changes, such as adverts, so blocks without paragraphs are hashed a second time, by place and tags alone.
 """
 
-import re
-from collections import Counter
-from collections.abc import Mapping
-from itertools import compress
-
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from nightbook.llm.frames import attach_shared, or_empty, store, store_result
-from nightbook.llm.html_tree import HEADINGS, Page, Subtree
+from nightbook.llm.html_article import ArticleFinder, Template
+from nightbook.llm.html_tree import Page
 from nightbook.llm.url_filter import url_host
 
-# Elements, and words in a class, id or role, that mark the furniture around an article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select svg template".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter notice popup promo "
-    "related share sidebar social sponsor sponsored subscribe".split()
-)
-_LABELS = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
-# A subtree with more than this share of an article is the article, however often it recurs.
-_MOST_OF_ARTICLE = 0.8
 _OUTLINE = pa.struct([("story", pa.int64()), ("digests", pa.list_(pa.int64()))])
 _EXTRACT = pa.struct([("text", pa.string()), ("template_chars", pa.int64())])
 
@@ -39,27 +23,20 @@ def find_templates(
     pages: DataFrame,
     min_pages: int = 3,
     min_share: float = 0.02,
-    pervasive_pages: int = 8,
-    pervasive_share: float = 0.9,
     url_col: str = "url",
     html_col: str = "html",
 ) -> DataFrame:
-    """Per ``host``, its ``template``: a map from the digest of a subtree to whether it is pervasive.
+    """Per ``host``, its ``total`` of pages and its ``template``: a map from a subtree's digest to its pages.
 
     A subtree belongs to the template if it is on ``min_pages`` and on ``min_share`` of the host's pages,
-    so a template has at most ``1 / min_share`` times the blocks of an average page. It is pervasive if
-    it also reaches the two higher marks. Pages with the same main text count once, and pages without a
-    host not at all.
+    so a template has at most ``1 / min_share`` times the digests of an average page. Pages with the same
+    story count once, and pages without a host not at all.
     """
 
-    def outline(html: pa.Scalar) -> tuple[int, list[int]]:
-        page = Page(html.as_py())
-        story = xxhash.xxh3_64_intdigest(_main_text(page, {})[0].strip().encode()) >> 1
-        return story, list({subtree.digest for subtree in page.subtrees if subtree.is_block})
-
     @F.arrow_udf(from_arrow_type(_OUTLINE))
     def outline_all(htmls: pa.Array) -> pa.Array:
-        return pa.array(map(outline, htmls), _OUTLINE)
+        finder = ArticleFinder()
+        return pa.array((finder.outline(Page(html.as_py())) for html in htmls), _OUTLINE)
 
     def templates() -> DataFrame:
         hosted = pages.select(url_host(url_col).alias("host"), _markup(html_col).alias("html"))
@@ -71,112 +48,50 @@ def find_templates(
         counted = blocks.groupBy("host", "digest").agg(F.count_distinct("story").alias("pages"))
         recurring = counted.where(found >= min_pages).join(hosts, "host")
         frequent = recurring.where(found >= min_share * F.col("total"))
-        pervasive = (found >= pervasive_pages) & (found >= pervasive_share * F.col("total"))
-        template = F.map_from_entries(F.collect_list(F.struct("digest", pervasive)))
-        return frequent.groupBy("host").agg(template.alias("template"))
+        template = F.map_from_entries(F.collect_list(F.struct("digest", found)))
+        return frequent.groupBy("host", "total").agg(template.alias("template"))
 
     return store_result(pages.sparkSession, templates)
 
 
 def extract_main_text(
-    pages: DataFrame, templates: DataFrame | None = None, url_col: str = "url", html_col: str = "html"
+    pages: DataFrame,
+    templates: DataFrame | None = None,
+    pervasive_pages: int = 8,
+    pervasive_share: float = 0.9,
+    url_col: str = "url",
+    html_col: str = "html",
 ) -> DataFrame:
     """Add the main ``text`` of every page, and the ``template_chars`` that its site's template took away.
 
-    ``templates`` defaults to ``find_templates`` of these pages. Authors repeat themselves too, so inside
-    the article only pervasive subtrees are deleted. Character references are decoded, and blocks and
-    runs of white space are joined by one blank. Null html and pages without main text give an empty text.
-    A page without a host has no template, and repeated pages get the same result.
-    """
+    ``templates`` defaults to ``find_templates`` of these pages. Authors repeat themselves too, so inside the
+    article a subtree is deleted only if it is on ``pervasive_pages`` and ``pervasive_share`` of its host's.
+    Character references are decoded, and blocks and runs of white space are joined by one blank.
 
-    def extract(html: pa.Scalar, template: pa.MapScalar) -> tuple[str, int]:
-        entries = template.values.flatten() if template.is_valid else ()
-        known = dict(zip(*(field.to_numpy(zero_copy_only=False).tolist() for field in entries)))
-        text, template_chars = _main_text(Page(html.as_py()), known)
-        return " ".join(text.split()), template_chars
+    Null html and pages without main text give an empty text. A page without a host has no template, and
+    repeated pages get the same result. Of blocks with equally much prose, the first to end is the article. A
+    page is held whole by one task, at about 500 bytes an element, and takes linear time however broken.
+    """
 
     @F.arrow_udf(from_arrow_type(_EXTRACT))
-    def extract_all(htmls: pa.Array, known: pa.Array) -> pa.Array:
-        return pa.array(map(extract, htmls, known), _EXTRACT)
+    def extract_all(htmls: pa.Array, counts: pa.Array, totals: pa.Array) -> pa.Array:
+        finder = ArticleFinder()
+
+        def extract(html: pa.Scalar, count: pa.MapScalar, total: int) -> tuple[str, int]:
+            entries = count.values.flatten() if count.is_valid else ()
+            known = dict(zip(*(field.to_numpy().tolist() for field in entries)))
+            pervasive = max(pervasive_pages, pervasive_share * total)
+            return finder.main_text(Page(html.as_py()), Template(known, total, pervasive))
+
+        return pa.array(map(extract, htmls, counts, totals.to_pylist()), _EXTRACT)
 
     def finish(site: Column) -> Column:
-        return extract_all(_markup(html_col), site["template"])
+        return extract_all(_markup(html_col), site["template"], F.zeroifnull(site["total"]))
 
     if templates is None:
         templates = find_templates(pages, url_col=url_col, html_col=html_col)
-    return attach_shared(pages, url_host(url_col), templates.select("host", "template"), finish)
+    return attach_shared(pages, url_host(url_col), templates.select("host", "template", "total"), finish)
 
 
 def _markup(html_col: str) -> Column:
     return F.make_valid_utf8(or_empty(html_col))
-
-
-def _main_text(page: Page, template: Mapping[int, bool]) -> tuple[str, int]:
-    furniture = [subtree for subtree in page.subtrees if _is_furniture(subtree, page)]
-    marked = [subtree for subtree in page.subtrees if subtree.tag in ("article", "main")]
-    article = _mask(page, [one for one in marked if one.tag == "article"], furniture)
-    if not _chars(page, article):
-        article = _mask(page, marked, furniture)
-    scope = article
-    if not _chars(page, article):
-        furniture += [subtree for subtree in page.subtrees if _is_navigation(subtree)]
-        scope, article = _mask(page, None, furniture), _mask(page, _main_paragraphs(page), furniture)
-
-    limit = _MOST_OF_ARTICLE * _chars(page, article)
-
-    def is_template(subtree: Subtree) -> bool:
-        in_article = 1 in article[subtree.first : subtree.end]
-        return not in_article or (template[subtree.digest] and subtree.chars <= limit)
-
-    recurring = [subtree for subtree in page.subtrees if subtree.digest in template and is_template(subtree)]
-    left = _mask(page, None, recurring)
-    text = "".join(compress(page.pieces, map(min, left, scope)))
-    return text, _chars(page, _mask(page, recurring, []))
-
-
-def _mask(page: Page, inside: list[Subtree] | None, outside: list[Subtree]) -> bytearray:
-    """Which pieces lie in one of the subtrees ``inside``, by default anywhere, and in none ``outside``."""
-    mask = bytearray([inside is None]) * len(page.pieces)
-    for subtrees, value in ((inside or [], b"\1"), (outside, b"\0")):
-        for subtree in subtrees:
-            mask[subtree.first : subtree.end] = value * (subtree.end - subtree.first)
-    return mask
-
-
-def _chars(page: Page, mask: bytearray) -> int:
-    return sum(map(len, map(str.strip, compress(page.pieces, mask))))
-
-
-def _labels(subtree: Subtree) -> list[str]:
-    if not subtree.attributes:
-        return []
-    return re.findall("[a-z0-9]+", " ".join(_LABELS.findall(subtree.attributes.lower())))
-
-
-def _is_furniture(subtree: Subtree, page: Page) -> bool:
-    if subtree.tag in _FURNITURE_TAGS:
-        return True
-    labelled = subtree.tag == "form" or not _FURNITURE_WORDS.isdisjoint(_labels(subtree))
-    if not labelled or subtree.tag in ("html", "body", "main"):
-        return False
-    # Some sites wrap the whole page in a form, or in a class such as "has-sidebar".
-    return 2 * subtree.chars < page.chars or not any(
-        other.tag in ("h1", "main") and subtree.first <= other.first < subtree.end for other in page.subtrees
-    )
-
-
-def _is_navigation(subtree: Subtree) -> bool:
-    """Headers and lists of links, which are furniture on a page that does not mark its article."""
-    if subtree.tag == "header" or "header" in _labels(subtree):
-        return True
-    return subtree.is_block and subtree.tag not in HEADINGS and subtree.link_chars > 0.9 * subtree.chars
-
-
-def _main_paragraphs(page: Page) -> list[Subtree]:
-    """The paragraphs and headings of the block that directly holds the most of their text."""
-    prose = [subtree for subtree in page.subtrees if subtree.tag == "p" or subtree.tag in HEADINGS]
-    sizes: Counter[int] = Counter()
-    for subtree in prose:
-        sizes[id(subtree.container)] += subtree.chars
-    largest = max(sizes, key=sizes.get, default=None)
-    return [subtree for subtree in prose if id(subtree.container) == largest]

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -14,6 +15,8 @@ _BLOCKS = HEADINGS | frozenset(
     "figure footer form head header hgroup hr html legend li main menu nav ol p pre section summary table "
     "tbody td tfoot th thead tr ul".split()
 )
+_BITS = {tag: 2**number for number, tag in enumerate(sorted(_BLOCKS))}
+_HEADING_BITS = sum(_BITS[tag] for tag in HEADINGS)
 # HTML's elements without content.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # HTML's elements whose content is neither markup nor shown as text, each with the pattern of its end.
@@ -38,26 +41,58 @@ _MARKUP = re.compile(
 )
 # A character reference with more digits than Python agrees to read.
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{4000,};?")
+_LETTER_OR_DIGIT = re.compile(r"\w")
 
 
-@dataclass(slots=True)
+def digest_of(parts: Iterable[str]) -> int:
+    return xxhash.xxh3_64_intdigest("<".join(parts).encode()) >> 1
+
+
+@dataclass(slots=True, eq=False)
 class Subtree:
-    """An element with the pieces of text from ``first`` up to ``end``.
+    """An element with the pieces of text from ``first`` up to ``end``, in the block ``container``.
 
-    Its ``digest`` covers its tags and text but no attributes, which often differ from page to page.
+    Its ``digest`` covers its tags and text but no attributes, which often differ from page to page. Prose is
+    text with a letter or digit outside links; a block's ``own_chars`` are that outside its inner blocks.
     """
 
     tag: str
     attributes: str
     first: int
+    parent: "Subtree | None"
     container: "Subtree | None"
     is_block: bool
+    depth: int = 0
+    in_main: bool = False
+    in_header: bool = False
     end: int = 0
-    chars: int = 0
     link_chars: int = 0
+    prose_chars: int = 0
+    own_chars: int = 0
+    tags: int = 0
     digest: int = 0
     content: list[str] = field(default_factory=list)
 
+    @property
+    def shape(self) -> int:
+        """A digest of the element's place and of the kinds of blocks in it, whatever their text."""
+        return digest_of(("", self.container.tag, self.tag, str(self.depth), str(self.tags)))
+
+    @property
+    def has_heading(self) -> bool:
+        return self.tags & _HEADING_BITS > 0
+
+    @property
+    def has_paragraph(self) -> bool:
+        return self.tags & _BITS["p"] > 0
+
+    @property
+    def has_article(self) -> bool:
+        return self.tags & (_BITS["article"] | _BITS["main"]) > 0
+
+    def holds(self, other: "Subtree") -> bool:
+        return self.first <= other.first and other.end <= self.end
+
 
 class Page:
     """The ``pieces`` of text of a page, with a blank between blocks, and its ``subtrees`` that have text."""
@@ -65,7 +100,8 @@ class Page:
     def __init__(self, html: str):
         self.pieces: list[str] = []
         self.subtrees: list[Subtree] = []
-        self._open = [Subtree("", "", 0, None, True)]
+        self.root = Subtree("", "", 0, None, None, True)
+        self._open = [self.root]
         self._open_tags: Counter[str] = Counter()
         at = 0
         while found := _MARKUP.search(html, at):
@@ -85,14 +121,18 @@ class Page:
         self._add_text(html[at:])
         while len(self._open) > 1:
             self._close_innermost()
-        self.chars = self._open[0].chars
+        self.root.end = len(self.pieces)
 
     def _add_text(self, text: str) -> None:
         text = unescape(_ENDLESS_NUMBER.sub("\ufffd", text)) if "&" in text else text
         self.pieces.append(text)
         if text := text.strip():
             self._open[-1].content.append(text)
-            self._open[-1].chars += len(text)
+            if self._open_tags["a"]:
+                self._open[-1].link_chars += len(text)
+            elif _LETTER_OR_DIGIT.search(text):
+                self._open[-1].prose_chars += len(text)
+                self._innermost_block().own_chars += len(text)
 
     def _innermost_block(self) -> Subtree:
         return self._open[-1] if self._open[-1].is_block else self._open[-1].container
@@ -102,8 +142,10 @@ class Page:
         while is_block and self._innermost_block().tag in _ENDS.get(tag, ("p",)):
             self._close(self._innermost_block().tag)
         if tag not in _VOID and not (tag in ("svg", "math") and attributes.endswith("/")):
-            self._open.append(Subtree(tag, attributes, len(self.pieces), self._innermost_block(), is_block))
             self._open_tags[tag] += 1
+            place = len(self.pieces), self._open[-1], self._innermost_block(), is_block, len(self._open)
+            within = self._open_tags["main"] > 0, self._open_tags["header"] > 0
+            self._open.append(Subtree(tag, attributes, *place, *within))
 
     def _close(self, tag: str) -> None:
         if self._open_tags[tag]:
@@ -113,11 +155,13 @@ class Page:
     def _close_innermost(self) -> str:
         element, parent = self._open.pop(), self._open[-1]
         self._open_tags[element.tag] -= 1
-        if element.chars:
+        if element.content:
             element.end = len(self.pieces)
-            element.digest = xxhash.xxh3_64_intdigest("<".join([element.tag, *element.content]).encode()) >> 1
+            element.digest = digest_of([element.tag, *element.content])
+            element.tags |= _BITS.get(element.tag, 0)
             parent.content.append(str(element.digest))
-            parent.chars += element.chars
-            parent.link_chars += element.chars if element.tag == "a" else element.link_chars
+            parent.tags |= element.tags
+            parent.link_chars += element.link_chars
+            parent.prose_chars += element.prose_chars
             self.subtrees.append(element)
         return element.tag

@@ -6,19 +6,26 @@ Trust flows from trusted seeds along links, as in Gyongyi et al., "Combating Web
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightbook.llm.frames import ascii_lower, attach_shared, or_empty, store, store_result
-from nightbook.operators.joins import join_lookup
+from nightbook.llm.frames import (
+    ascii_lower,
+    attach_shared,
+    or_empty,
+    shuffle_partitions,
+    store,
+    store_in_turn,
+    store_result,
+)
+from nightbook.operators.tally import Tally
 
 ALLOW, BLOCK = "allow", "block"
 
-# Words that mark a host name as gambling, adult, pill, spam or tracking business.
-SUSPECT_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "xxx")
-
+# A host with more links than this has them split into pieces of about this many.
+_LINKS_PER_PIECE = 4096
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s<>]+)"""
 
@@ -66,24 +73,14 @@ def host_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     return links.where("source <> '' AND source <> target").distinct()
 
 
-def seed_hosts(
-    pages: DataFrame,
-    rules: Sequence[Rule],
-    suspect_words: Sequence[str] = SUSPECT_WORDS,
-    url_col: str = "url",
-) -> DataFrame:
-    """Per ``host``, the shares of its pages that rules allow (``trust``) and block (``distrust``).
-
-    A host with one of the ``suspect_words`` in its name has full distrust.
-    """
+def seed_hosts(pages: DataFrame, rules: Sequence[Rule], url_col: str = "url") -> DataFrame:
+    """Per ``host``, the shares of its pages that rules allow (``trust``) and block (``distrust``)."""
     host = url_host(url_col)
     verdict = matching_rule(host, url_path(url_col), rules)["verdict"]
-    hosts = pages.groupBy(host.alias("host")).agg(
+    return pages.groupBy(host.alias("host")).agg(
         (F.count_if(verdict == ALLOW) / F.count("*")).alias("trust"),
         (F.count_if(verdict == BLOCK) / F.count("*")).alias("distrust"),
     )
-    suspect = F.exists(F.split("host", "[^a-z]+"), lambda word: word.isin(*suspect_words))
-    return hosts.withColumn("distrust", F.when(suspect, 1.0).otherwise(F.col("distrust")))
 
 
 def propagate(
@@ -93,41 +90,56 @@ def propagate(
     steps: int | None = None,
     tolerance: float = 1e-3,
 ) -> DataFrame:
-    """The ``trust`` and ``distrust`` of each ``host`` that a seed reaches, by personalised PageRank.
+    """The ``trust`` and ``distrust`` of each ``host`` that is a seed or has links, by personalised PageRank.
 
     Ranks are scaled so that a seed starts with its own weight, whatever the size of the graph. In each
     step a host passes ``damping`` of what it last received evenly on to its neighbours. That ends when
-    all hosts together receive less than ``tolerance``, so all ranks together lack less than ``tolerance``
+    all hosts together have less than ``tolerance`` to pass on, so all ranks together lack less than that
     times ``damping / (1 - damping)``. A caller may end it sooner, after ``steps``. Sums are decimal, so
-    they do not depend on order.
+    they do not depend on order. The links are partitioned once; a step shuffles only amounts per host.
     """
     if steps is None and (damping >= 1 or tolerance <= 0):
         raise ValueError("without steps, damping must be below 1 and tolerance above 0")
-    forward = links.selectExpr("source AS host", "target AS next", "true AS trusting")
-    edges = store(forward.union(links.selectExpr("target", "source", "false")))
-    degrees = store(edges.groupBy("host", "trusting").count())
-
-    def exact(amount: Column) -> Column:
-        return amount.cast("decimal(28, 15)").alias("amount")
+    node, amount, pieces = ["host", "trusting"], F.col("amount"), F.ceil(F.col("degree") / _LINKS_PER_PIECE)
+    edges = store(
+        links.selectExpr("stack(2, source, target, true, target, source, false) AS (host, next, trusting)")
+    )
+    degrees = store(edges.groupBy(node).agg(F.count("*").alias("degree")))
+    split = edges.join(degrees, node).withColumn("piece", F.pmod(F.xxhash64("next"), pieces))
+    neighbours = store(split.groupBy(*node, "piece").agg(F.collect_list("next").alias("next")))
+    # If an executor is lost, its part is read again from the stored table.
+    neighbours = neighbours.repartition(
+        shuffle_partitions(links), *node, "piece"
+    ).persist(StorageLevel.DISK_ONLY)
+    store_step = store_in_turn(links.sparkSession)
+
+    def exact(value: Column, name: str = "amount") -> Column:
+        return value.cast("decimal(28, 15)").alias(name)
+
+    def receive(before: DataFrame, amounts: DataFrame) -> tuple[DataFrame, float]:
+        both = before.unionByName(amounts.withColumn("total", amount), allowMissingColumns=True)
+        sums = F.max("degree").alias("degree"), exact(F.sum(amount)), exact(F.sum("total"), "total")
+        tally = Tally(moving=F.zeroifnull(F.sum(F.when(F.isnotnull("degree"), amount))).cast("double"))
+        return store_step(tally.watch(both.groupBy(node).agg(*sums))), tally["moving"]
 
-    node, amount = ["host", "trusting"], F.col("amount")
     stacked = seeds.selectExpr("host", "stack(2, true, trust, false, distrust) AS (trusting, amount)")
-    received = [store(stacked.where(amount > 0).select(*node, exact(amount)))]
-    while steps is None or len(received) <= steps:
-        if received[-1].agg(F.zeroifnull(F.sum(amount))).first()[0] < tolerance:
-            break
-        share = amount.cast("double") * damping / F.col("count")
-        shares = received[-1].join(degrees, node).select(*node, exact(share))
-        passed = join_lookup(edges, shares, node, "inner").withColumn("host", F.col("next"))
-        received.append(store(passed.groupBy(node).agg(exact(F.sum(amount)))))
+    (ranks, moving), taken = receive(degrees, stacked.where(amount > 0).select(*node, exact(amount))), 0
+    try:
+        while moving >= tolerance and taken != steps:
+            share = exact(amount.cast("double") * damping / F.col("degree"))
+            every_piece = F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece")
+            shares = ranks.where(amount > 0).select(*node, share, every_piece)
+            passed = neighbours.join(shares.hint("shuffle_hash"), [*node, "piece"])
+            passed = passed.select(F.explode("next").alias("host"), "trusting", amount)
+            (ranks, moving), taken = receive(ranks.drop("amount"), passed), taken + 1
+    finally:
+        neighbours.unpersist()
 
     def total(side: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(side, F.col("amount")))).cast("double")
+        return F.zeroifnull(F.sum(F.when(side, F.col("total")))).cast("double")
 
-    everything = reduce(DataFrame.unionByName, received).groupBy("host")
-    return everything.agg(
-        total(F.col("trusting")).alias("trust"), total(~F.col("trusting")).alias("distrust")
-    )
+    trusting = F.col("trusting")
+    return ranks.groupBy("host").agg(total(trusting).alias("trust"), total(~trusting).alias("distrust"))
 
 
 def judge_urls(
@@ -143,7 +155,7 @@ def judge_urls(
     The longest rule that fits decides. Without one, a page is blocked if its host's distrust exceeds its
     trust by more than ``threshold``. ``seeds`` defaults to ``seed_hosts``. A URL that is null or has no
     ``://`` has an empty host and path and is allowed. Null html has no links, and a link counts once
-    however many pages repeat it.
+    however many pages repeat it. A page is held whole by one task, with its links.
     """
     seeds = seed_hosts(pages, rules, url_col=url_col) if seeds is None else seeds
     ranks = store_result(pages.sparkSession, lambda: propagate(host_links(pages, url_col, html_col), seeds))

@@ -1,11 +1,16 @@
 """Main text and URL verdicts. All pages and hosts are made up, the broken markup on purpose."""
 
 import random
+import time
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from nightbook.llm import url_filter
+from nightbook.llm.html_article import ArticleFinder, Template
 from nightbook.llm.html_text import extract_main_text, find_templates
+from nightbook.llm.html_tree import Page, digest_of
 from nightbook.llm.plans import URL_RULES
 from nightbook.llm.url_filter import host_links, judge_urls, propagate
 from tests.builders import frame, values
@@ -41,6 +46,57 @@ def test_markup_and_labelled_furniture_go_on_a_single_page(spark):
     assert texts_of(spark, [(None, page) for page in cases]) == list(cases.values())
 
 
+def test_a_word_in_a_class_name_does_not_cost_the_article(spark):
+    story = "<h2>Head</h2><p>The story itself.</p>"
+    menu = "<a href=/>Home</a> | <a href=/news>News</a>"
+    pages = [
+        f'<article class="post category-social">{story}</article>',
+        f'<div class="content has-sidebar"><article>{story}</article><div class=site-sidebar>more</div>',
+        '<main><h1>Head</h1><div class="entry has-comments"><p>The story itself.</div></main>',
+        f"<main>{story}</main><article><h3>Teaser</h3><p>{prose(1, 50)}</article>",
+        '<article><h2 id="social-impact">Head</h2><p>The story<section id="related-work">itself.</section>',
+        '<article><h2 id="social">Head</h2><p>The story itself.',
+        f"<article><header>{menu}</header>{story}</article>",
+        f"<article><header><h1><a>Head</a></h1><a>Up</a><ul><li>{menu}</ul></header>The story itself.",
+        f'<div class="layout sidebar"><article class=sponsored>{story}</article></div>',
+        f"<div>{story}</div><div class=comment-list><h3>Replies</h3><p>{prose(2, 900)}</div>",
+    ]
+    assert texts_of(spark, [(None, page) for page in pages]) == ["Head The story itself."] * len(pages)
+
+
+def test_a_long_broken_page_takes_linear_time():
+    def seconds(depth):
+        page = "<p>story</p>" + "<div class=comment>reply<form><h1>x</h1>" * depth
+        started = time.process_time()
+        assert ArticleFinder().main_text(Page(page), Template({}, 0, 8)) == ("story", 0)
+        return time.process_time() - started
+
+    assert seconds(32_000) < 100 * seconds(1000)
+
+
+def test_templates_equal_a_count_of_the_blocks_per_host(spark):
+    draw, pages, counts = random.Random(3), [], Counter()
+    for number, host in enumerate("a" * 300 + "b" * 20 + "c" * 2):
+        notices = {f"notice {int(draw.paretovariate(0.6))}" for _ in range(4)}
+        counts.update((host, digest_of(["dd", notice])) for notice in notices)
+        blocks = "".join(f"<dd id=n{number}>{notice}</dd>" * 2 for notice in notices)
+        pages += [(f"http://{host}/", f"<p>{prose(number, 9)}</p>{blocks}")] * draw.choice([1, 1, 5])
+    found = find_templates(pages_of(spark, pages)).selectExpr("host", "explode(template)")
+    assert values(found) == sorted((*key, n) for key, n in counts.items() if n >= (6 if key[0] == "a" else 3))
+
+
+def test_the_template_tells_the_article_from_longer_small_print_and_changing_adverts(spark):
+    small_print = f"<div><p>{prose(99, 300)}</div>"
+    pages = [
+        (
+            "http://site.example/",
+            f"<div>Buy {prose(50 + n, 5)}</div><div><p>{prose(n, 20)}</div>{small_print}",
+        )
+        for n in range(5)
+    ]
+    assert texts_of(spark, pages) == [prose(n, 20) for n in range(5)]
+
+
 def test_unlabelled_blocks_go_only_on_the_host_where_they_recur(spark):
     def page(number):
         return f"<div id=n{number}><div>Daily Blather</div>since 1901</div><div><p>{prose(number, 20)}</div>"
@@ -73,7 +129,7 @@ def test_the_longest_rule_decides(spark):
         "http://bare.net?next=http://x.org/fr/": ("bare.net", "", None, "allow"),
         "ftp://É.org/fr/\nx": ("É.org", "/fr/\nx", "org/fr/", "allow"),
         "http://port.net:80/": ("port.net:80", "/", None, "allow"),
-        "http://big-casino.example/": ("big-casino.example", "/", None, "block"),
+        "http://adult-education.example/": ("adult-education.example", "/", None, "allow"),
         "example.net/de/": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
@@ -127,6 +183,34 @@ def test_ranks_solve_the_pagerank_equations_around_a_hub(spark):
         assert [ranks.get(host, (0, 0))[side] for host in range(30)] == pytest.approx(exact, abs=1e-3)
 
 
+def test_verdicts_equal_those_of_the_solved_pagerank_equations(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "_LINKS_PER_PIECE", 4)
+    draw, linked = random.Random(4), np.zeros((40, 40))
+    hosts = [f"h{n}.{['net', 'org'][n % 2] if n < 8 else 'com'}" for n in range(40)]
+    pages = []
+    for n, host in enumerate(hosts):
+        targets = list(
+            {*draw.sample(range(40), draw.randrange(3)), *[0] * (n % 3 == 0), *[2, 4, 6] * (n == 39)} - {n}
+        )
+        linked[n, targets] = 1
+        html = "".join(f'<a href="http://{hosts[target]}/">' for target in targets)
+        pages += [(f"http://{host}/fr/", html)] * 2
+
+    def solved(matrix, suffix):
+        moves = matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
+        return np.linalg.solve(np.eye(40) - 0.85 * moves.T, [host.endswith(suffix) for host in hosts])
+
+    trust, distrust = solved(linked, "org"), solved(linked.T, "net")
+    judged = by_id(judge_urls(pages_of(spark, pages), URL_RULES), "trust", "distrust", "verdict")[::2]
+    assert np.array([row[:2] for row in judged]) == pytest.approx(
+        np.column_stack([trust, distrust]), abs=2e-3
+    )
+    blocked = [
+        host.endswith("net") if n < 8 else distrust[n] - trust[n] > 0.5 for n, host in enumerate(hosts)
+    ]
+    assert [verdict == "block" for *_, verdict in judged] == blocked and any(blocked[8:])
+
+
 def distrust_from(spark, edges, seeds, **options):
     links = frame(spark, "source string, target string", edges)
     blocked = frame(spark, "host string, trust double, distrust double", [(host, 0, 1) for host in seeds])
