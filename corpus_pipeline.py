@@ -2,9 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and works
 on all that the stage before it kept. The filters return the columns they were given, extra ones too.
-An empty table stays empty.
+An empty table stays empty. A text of any length is judged whole, by one task; each operator says what
+memory that takes.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,19 +15,34 @@ from nightbook.llm import decontamination, exact_dedup, language, mixing, near_d
 from nightbook.llm.frames import store_result
 from nightbook.llm.plans import production_mix, read_corpus_table
 
+log = logging.getLogger(__name__)
+
 # Below this mean length of its matches, hardly two bytes in a row of a text occur in any known language.
 MIN_MATCH_LENGTH = 1.5
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or resemble none of the languages that ``lang`` names."""
-    judged = language.identify_languages(_carry(docs), language.learn_languages(docs))
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: language.LanguageModel | None = None
+) -> DataFrame:
+    """Drop texts that are null, have no letter, or resemble none of the ``model``'s languages.
+
+    By default those are learned from ``lang``. If that names none, nothing can be called foreign: every text
+    with a letter stays, with a warning.
+    """
+    model = model or language.learn_languages(docs)
+    if not model.languages:
+        log.warning("no language is known, so only texts without a letter are dropped")
+        return docs.where(F.col("text").rlike(language.LETTER))
+    judged = language.identify_languages(_carry(docs), model)
     known = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("match_length") >= MIN_MATCH_LENGTH)
     return judged.where(known).select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, the one with the smallest id. Of repeated rows, one stays."""
+    """Keep one row of each text, the one with the smallest id. Of repeated rows, one stays.
+
+    Null and empty texts are equal, so one of them stays too. A null id counts as the largest.
+    """
     return exact_dedup.mark_copies(_carry(docs), exact_dedup.older_half(docs)).where("kept").select("row.*")
 
 

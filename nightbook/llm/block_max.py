@@ -2,51 +2,102 @@
 
 Each term's postings are cut into blocks of vectors, and each block keeps its highest weight (Ding and
 Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes", 2011). These bound what any vector of
-a block can score, so a search reads the most promising blocks first and stops when no other can win.
+a block can score, so a query reads its most promising block first and then only those that can still win.
 """
 
-from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
-from nightbook.llm.arrays import expand, owners
+from nightbook.llm.arrays import chunks, expand, offsets_of, owners
 
-# A sparse vector: its term numbers and their weights, none negative.
-Vector = tuple[np.ndarray, np.ndarray]
+# Cosines are compared in steps of one part in this, so that the order of a sum cannot decide a tie.
+_STEPS = 2**40
+_POSTINGS_AT_ONCE = 2**16
+# The postings of a term that more than this share of a block has are kept as one full row.
+_COMMON_SHARE = 1 / 16
 
-_ROUNDING = 1e-9
+
+class Vectors(NamedTuple):
+    """Sparse vectors laid end to end: how many terms each has, their numbers and their positive weights."""
+
+    lengths: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+
+    def take(self, numbers: np.ndarray) -> "Vectors":
+        cells = expand(offsets_of(self.lengths)[numbers], self.lengths[numbers])
+        return Vectors(self.lengths[numbers], self.terms[cells], self.weights[cells])
 
 
 class BlockMaxIndex:
-    """An index over at least one vector. It prunes best when similar vectors stand side by side."""
-
-    def __init__(self, vectors: Sequence[Vector], terms: int, block_size: int = 128):
-        self._size, self._block_size = len(vectors), block_size
-        blocks = -(-len(vectors) // block_size)
-        term, weight = map(np.concatenate, zip(*vectors))
-        vector = owners(np.array([len(found) for found, _ in vectors]))
-        cell = term * blocks + vector // block_size
-        order = np.argsort(cell, kind="stable")
-        self._places, self._weights = (vector % block_size)[order], weight[order]
-        self._counts = np.bincount(cell, minlength=terms * blocks).reshape(terms, blocks)
-        self._starts = self._counts.cumsum().reshape(terms, blocks) - self._counts
-        self._maxima = np.zeros((terms, blocks))
-        np.maximum.at(self._maxima.ravel(), cell, weight)
-
-    def nearest(self, query: Vector, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers and cosines of the ``count`` nearest vectors, best first. Ties go to the lower number."""
-        terms, weights = query
-        bounds = weights @ self._maxima[terms]
-        best, cosines = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds):
-            if len(best) == count and bounds[block] + _ROUNDING < cosines[-1]:
-                break
-            numbers = np.arange(block * self._block_size, min((block + 1) * self._block_size, self._size))
-            lengths = self._counts[terms, block]
-            postings = expand(self._starts[terms, block], lengths)
-            products = self._weights[postings] * np.repeat(weights, lengths)
-            best = np.concatenate([best, numbers])
-            cosines = np.concatenate([cosines, np.bincount(self._places[postings], products, len(numbers))])
-            top = np.lexsort((best, -cosines))[:count]
-            best, cosines = best[top], cosines[top]
-        return best, cosines
+    """An index over vectors of so many ``terms``. It prunes best when similar vectors stand side by side."""
+
+    def __init__(self, vectors: Vectors, terms: int, block_size: int = 512):
+        self._size = len(vectors.lengths)
+        self._members = [
+            np.arange(self._size)[at : at + block_size] for at in range(0, self._size, block_size)
+        ]
+        self._blocks = [Block(vectors.take(members), terms) for members in self._members]
+
+    def nearest(self, queries: Vectors, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per query, the numbers and cosines of its ``count`` nearest vectors, best first.
+
+        Ties go to the lower number. Where fewer share a term with the query, the other cosines are 0.
+        """
+        owner, asked, size = owners(queries.lengths), len(queries.lengths), max(self._size, 1)
+        bounds = [
+            np.bincount(owner, queries.weights * one.maxima[queries.terms], asked) for one in self._blocks
+        ]
+        most_promising = np.argmax(bounds or [np.zeros(asked)], axis=0)
+        # One integer holds both a cosine and a number, and the lowest is the best.
+        best = np.zeros((asked, count), np.int64)
+        for first_turn in (True, False):
+            for number, (block, members, bound) in enumerate(zip(self._blocks, self._members, bounds)):
+                can_win = (bound > 0) & (bound * _STEPS + 1 >= -(best[:, -1] // size))
+                asking = np.flatnonzero(can_win & ((most_promising == number) == first_turn))
+                if len(asking):
+                    steps = np.rint(block.products(queries.take(asking)) * _STEPS).astype(np.int64)
+                    both = np.hstack([best[asking], members - steps * size])
+                    best[asking] = np.partition(both, count - 1)[:, :count]
+        negated, numbers = np.divmod(np.sort(best), size)
+        return numbers, np.minimum(-negated / _STEPS, 1)
+
+
+class Block:
+    """The postings of some vectors by term, and the highest weight of each term among them."""
+
+    def __init__(self, vectors: Vectors, terms: int):
+        self._size, place = len(vectors.lengths), owners(vectors.lengths)
+        self.maxima = np.zeros(terms, np.float16)
+        np.maximum.at(self.maxima, vectors.terms, np.nextafter(vectors.weights.astype(np.float16), 2))
+
+        is_common = np.bincount(vectors.terms, minlength=terms) > max(_COMMON_SHARE * self._size, 8)
+        self._row_of = np.where(is_common, is_common.cumsum(), 0).astype(np.min_scalar_type(is_common.sum()))
+        self._rows = np.zeros((is_common.sum() + 1, self._size))
+        common = is_common[vectors.terms]
+        self._rows[self._row_of[vectors.terms[common]], place[common]] = vectors.weights[common]
+
+        rare = np.flatnonzero(~common)[np.argsort(vectors.terms[~common], kind="stable")]
+        self._places, self._weights = place[rare].astype(
+            np.min_scalar_type(self._size)
+        ), vectors.weights[rare]
+        self._starts = offsets_of(np.bincount(vectors.terms[rare], minlength=terms)).astype(np.int32)
+
+    def products(self, queries: Vectors) -> np.ndarray:
+        """The product of every query with every vector of the block."""
+        owner = owners(queries.lengths)
+        of_common = np.zeros((len(queries.lengths), len(self._rows)))
+        of_common[owner, self._row_of[queries.terms]] = queries.weights
+        products = of_common @ self._rows
+
+        starts = self._starts[queries.terms]
+        lengths = self._starts[queries.terms + 1] - starts
+        found = np.flatnonzero(lengths)
+        for part in chunks(lengths[found], _POSTINGS_AT_ONCE):
+            cells = found[part]
+            postings = expand(starts[cells], lengths[cells])
+            places = np.repeat(owner[cells] * self._size, lengths[cells]) + self._places[postings]
+            weights = np.repeat(queries.weights[cells], lengths[cells]) * self._weights[postings]
+            np.add.at(products.ravel(), places, weights)
+        return products

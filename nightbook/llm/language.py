@@ -8,6 +8,7 @@ of text at once.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +21,12 @@ from nightbook.llm.frames import with_fields
 
 UNDETERMINED = "und"
 
-# An automaton has at most two states per byte, and states are numbered with 16 bits.
-_MAX_BYTES_PER_LANGUAGE = 32_000
 # Labelled texts are cut into passages of up to 128 characters, at white space where there is some.
 _PASSAGE = r"(?s)\s*+(.{64,128}(?!\S)|.{1,128})"
-# Parsing starts afresh after this many bytes, in every language alike.
-_PIECE_BYTES = 256
+# Pieces of this size are parsed side by side, for at most so many rounds. Neither changes a result.
+_PIECE_BYTES, _ROUNDS = 256, 4
 _PADDING, _UNSEEN = 0, 1
-_LETTER = r"\p{L}"
+LETTER = r"\p{L}"
 _FOLDED = bytes.maketrans(b"\t\n\v\f\r123456789", b"     000000000").lower()
 
 
@@ -44,6 +43,7 @@ class LanguageModel:
 def learn_languages(
     labelled: DataFrame,
     texts_per_language: int = 250,
+    bytes_per_language: int = 32_000,
     model_bytes: int = 256_000,
     max_languages: int = 250,
     id_col: str = "doc_id",
@@ -52,12 +52,12 @@ def learn_languages(
 ) -> LanguageModel:
     """Build the automata from passages of at most ``texts_per_language`` texts, both drawn by hash.
 
-    Passages come from the whole length of the texts, one from each in turn, until a language has 32,000
-    bytes or its even share of ``model_bytes``. Rows without a language or without a letter teach nothing,
-    and copies of a passage count once. More than ``max_languages`` are an error.
+    Passages come from the whole length of the texts, one from each in turn, until a language has
+    ``bytes_per_language`` or its even share of ``model_bytes``. Rows without a language or without a letter
+    teach nothing, and copies of a passage count once. More than ``max_languages`` are an error.
     """
     text = F.col(text_col)
-    rows = labelled.where(F.col(lang_col).isNotNull() & text.rlike(_LETTER)).select(
+    rows = labelled.where(F.col(lang_col).isNotNull() & text.rlike(LETTER)).select(
         F.col(lang_col).alias("lang"), F.xxhash64(text, id_col).alias("draw"), text.alias("text")
     )
     counts = dict(rows.groupBy("lang").count().take(max_languages + 1))
@@ -69,7 +69,7 @@ def learn_languages(
     shares = {lang: 2 * texts_per_language / count for lang, count in counts.items()}
     drawn = rows.where(F.col("draw") / 2.0**64 + 0.5 <= translate(F.col("lang"), shares))
     ranked = drawn.withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-    size = min(_MAX_BYTES_PER_LANGUAGE, model_bytes // len(counts))
+    size = min(bytes_per_language, model_bytes // len(counts))
     passages = _draw_passages(ranked.where(F.col("turn") <= texts_per_language), size)
     texts: dict[str, bytes] = {}
     for lang, _, passage in sorted(passages.collect()):
@@ -80,8 +80,6 @@ def learn_languages(
 def build_model(texts: dict[str, bytes]) -> LanguageModel:
     """The model of one text per language. ASCII case, digits and kinds of white space do not count."""
     folded = [np.frombuffer(text.translate(_FOLDED), np.uint8) for text in texts.values()]
-    if any(len(text) > _MAX_BYTES_PER_LANGUAGE for text in folded):
-        raise ValueError(f"a language's text may have at most {_MAX_BYTES_PER_LANGUAGE} bytes")
     seen = sorted(set().union(*(text.tolist() for text in folded)))
     symbols = np.full(256, _UNSEEN, np.uint8)
     symbols[seen] = np.arange(len(seen)) + 2
@@ -96,7 +94,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     ``score`` is the winner's share, from 0 to 1, when each phrase more divides a language's odds by e.
     ``match_length`` is the mean length of the winner's phrases in bytes, which is near 1 for a script
     that was not learned. A tie goes to the first language in order. A text that is null or has no
-    letter, and every text if no language was learned, gets ``und`` with both numbers 0.
+    letter, and every text if no language was learned, gets ``und`` with both numbers 0. A text is held
+    whole by one task, at about five times its size.
     """
     names = np.array([*model.languages, UNDETERMINED])
     symbol_of_byte, costs = model.symbol_of_byte, model.phrase_costs
@@ -119,7 +118,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
         return by_chunk(judge, texts, limit=2**22)
 
     text = F.col(text_col)
-    return with_fields(docs, identify(F.when(text.rlike(_LETTER), text).otherwise("").cast("binary")))
+    return with_fields(docs, identify(F.when(text.rlike(LETTER), text).otherwise("").cast("binary")))
 
 
 def count_phrases(symbols: np.ndarray, lengths: np.ndarray, automata: Sequence[np.ndarray]) -> np.ndarray:
@@ -128,19 +127,38 @@ def count_phrases(symbols: np.ndarray, lengths: np.ndarray, automata: Sequence[n
     starts = offsets_of(pieces) * _PIECE_BYTES
     padded = np.full(starts[-1], _PADDING, np.uint8)
     padded[covered(len(padded), starts[:-1], lengths)] = symbols
-    steps = np.ascontiguousarray(padded.reshape(-1, _PIECE_BYTES).T)
-    counts = []
-    for moves in automata:
-        width = moves.shape[1]
-        state = np.zeros(steps.shape[1], np.uint16)
-        restarts = np.zeros_like(state)
-        for step in steps:
+    padded, owner = padded.reshape(-1, _PIECE_BYTES), owners(pieces)
+    continues = np.diff(owner, prepend=-1) == 0
+    restarts = (_restarts_per_piece(padded, continues, moves) for moves in automata)
+    return np.column_stack([np.bincount(owner, per_piece, len(lengths)) + 1 for per_piece in restarts])
+
+
+def _restarts_per_piece(pieces: np.ndarray, continues: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Parse each piece from the state in which the one before it ends, if it ``continues`` that one.
+
+    That state is first guessed, and a piece is parsed again when the guess proves wrong. Two parses of a text
+    soon fall into step, so few pieces are left after two rounds. The last are taken one after another.
+    """
+    width, first_restart = moves.shape[1], len(moves) - moves.shape[1]
+    start, end, restarts = (np.zeros(len(pieces), dtype) for dtype in (moves.dtype, moves.dtype, np.uint16))
+    stale = np.arange(len(pieces))
+    for _ in range(_ROUNDS):
+        state = start[stale] = end[stale - 1] * continues[stale]
+        counted = np.zeros(len(stale), np.uint16)
+        for step in np.ascontiguousarray(pieces[stale].T):
             place = np.multiply(state, width, dtype=np.intp)
             place += step
             state = moves.take(place)
-            restarts += state >= len(moves) - width
-        counts.append(np.bincount(owners(pieces), restarts, len(lengths)) + 1)
-    return np.column_stack(counts)
+            counted += state >= first_restart
+        end[stale], restarts[stale] = state, counted
+        stale = np.flatnonzero(continues & (start != np.roll(end, 1)))
+    for piece in stale.tolist():
+        while piece < len(pieces) and continues[piece] and start[piece] != end[piece - 1]:
+            start[piece] = end[piece - 1]
+            states = np.array(list(accumulate(pieces[piece].tolist(), moves.item, initial=int(start[piece]))))
+            end[piece], restarts[piece] = states[-1], (states[1:] >= first_restart).sum()
+            piece += 1
+    return restarts
 
 
 def _draw_passages(texts: DataFrame, size: int) -> DataFrame:
@@ -193,7 +211,8 @@ def _parsing_moves(text: list[int], width: int) -> np.ndarray:
     """
     edges = _suffix_automaton(text)
     restarts = [edges[edges[0][symbol]] if symbol in edges[0] else {} for symbol in range(width)]
-    moves = np.tile(np.arange(len(edges), len(edges) + width, dtype=np.uint16), (len(edges) + width, 1))
+    states = len(edges) + width
+    moves = np.tile(np.arange(len(edges), states, dtype=np.min_scalar_type(states)), (states, 1))
     for state, out in enumerate(edges + restarts):
         for symbol, target in out.items():
             moves[state, symbol] = target

@@ -22,14 +22,19 @@ _MIN_EVIDENCE, _MIN_GAIN = 9.0, 2.0
 _EXPLAINED = 0.8
 
 
-def term_counts(text: Column | str, vocabulary: list[str]) -> Column:
-    """The ``term`` numbers of the ``vocabulary`` that a text has, in order, each with its ``count``."""
+def named_term_counts(text: Column | str) -> Column:
+    """Every ``term`` that a text has, with its ``count``."""
 
-    @F.arrow_udf("array<struct<term: bigint, count: bigint>>")
-    def count(texts: pa.Array) -> pa.Array:
-        return by_chunk(lambda chunk: count_terms(chunk, pa.array(vocabulary, pa.string()))[0], texts)
+    def named_counts(texts: pa.Array) -> pa.Array:
+        counts, terms = count_terms(texts, None)
+        term, count = counts.flatten().flatten()
+        return lists_of(struct_of(term=terms.take(term), count=count), counts.value_lengths().to_numpy())
 
-    return count(lowered(text))
+    @F.arrow_udf("array<struct<term: string, count: bigint>>")
+    def all_terms(texts: pa.Array) -> pa.Array:
+        return by_chunk(named_counts, texts)
+
+    return all_terms(lowered(text))
 
 
 def lowered(text: Column | str) -> Column:
@@ -37,7 +42,7 @@ def lowered(text: Column | str) -> Column:
 
 
 def count_terms(texts: pa.Array, vocabulary: pa.Array | None) -> tuple[pa.ListArray, pa.Array]:
-    """As ``term_counts``, for ``lowered`` texts. Also returns the vocabulary, by default all terms found."""
+    """Each ``lowered`` text's ``term`` numbers and ``count``s, and the vocabulary, by default all found."""
     tokens, sizes = split_words(texts)
     source, terms = _terms_of(tokens.dictionary)
     vocabulary = terms.unique() if vocabulary is None else vocabulary
@@ -62,22 +67,12 @@ def telling_terms(
     its examples. An example that repeats it counts up to twice. From all such terms, the best are then
     taken greedily while they still add something. ``terms_per_fetch`` bounds memory, not the choice.
     """
-
-    def named_counts(texts: pa.Array) -> pa.Array:
-        counts, terms = count_terms(texts, None)
-        term, count = counts.flatten().flatten()
-        return lists_of(struct_of(term=terms.take(term), count=count), counts.value_lengths().to_numpy())
-
-    @F.arrow_udf("array<struct<term: string, count: bigint>>")
-    def all_terms(texts: pa.Array) -> pa.Array:
-        return by_chunk(named_counts, texts)
-
     groups = examples.select("component_id", "label").distinct().collect()
     positives = np.array(sorted(component for component, label in groups if label))
     if len(positives) in (0, len(groups)):
         return []
     rate = len(positives) / len(groups)
-    occurrences = examples.select("component_id", "label", F.inline(all_terms(lowered("text"))))
+    occurrences = examples.select("component_id", "label", F.inline(named_term_counts("text")))
     occurrences = occurrences.groupBy("term", "component_id", "label").agg(F.max("count").alias("count"))
     counted = occurrences.groupBy("term").agg(
         F.count("*").alias("total"),

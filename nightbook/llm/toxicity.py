@@ -1,172 +1,180 @@
 """Toxicity scores from the votes of the nearest labelled examples, by exact TF-IDF cosine.
 
-Abuse is a few words in a long text, so over all words the nearest examples would merely share a topic.
-The vectors therefore hold the terms that tell the labels apart, and one more that every text has, which
-makes texts without any such term neighbours of each other.
+The vectors hold every word of the examples. Abuse is a few words in a long text, so with equal weights the
+nearest examples would merely share a topic. The terms that tell the labels apart therefore weigh more.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from nightbook.llm.arrays import by_chunk
-from nightbook.llm.block_max import BlockMaxIndex, Vector
+from nightbook.llm.arrays import byte_lengths, chunks, lists_of, owners, struct_of, text_chunks
+from nightbook.llm.block_max import BlockMaxIndex, Vectors
 from nightbook.llm.frames import or_empty, store, with_fields
 from nightbook.llm.near_dedup import group_near_copies
-from nightbook.llm.terms import count_terms, lowered, telling_terms, term_counts
+from nightbook.llm.terms import count_terms, lowered, named_term_counts, telling_terms
 from nightbook.session import scratch_scope
 
-# The pairs of term number and count that a text has.
-Bag = tuple[tuple[int, int], ...]
-
-_EVIDENCE = pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("toxic_share", pa.float64())])
-_JUDGEMENT = pa.struct(
-    [("score", pa.float64()), ("predicted", pa.int32()), ("evidence", pa.list_(_EVIDENCE))]
-)
+_JUDGEMENT = """score double, predicted int,
+    evidence array<struct<doc_id: bigint, cosine: double, toxic: boolean>>"""
 # Added to each cosine distance, so that one identical example cannot outvote all the others.
 _LEAST_DISTANCE = 0.25
+# The weight of one more vote for "clean", so that examples which are hardly similar cannot condemn a text.
+_BENEFIT_OF_DOUBT = 0.1
+# However short a text is, its search takes about as much memory as counting this many bytes of text.
+_BYTES_PER_SEARCH = 512
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Examples with the same bag of terms are one entry, with their number and how many are toxic."""
+    """The ``index`` holds one vector per example. A term's weight is its IDF, raised if it is ``telling``."""
 
-    vocabulary: list[str]
-    idf: np.ndarray
+    vocabulary: pa.Array
+    telling: list[str]
+    term_weights: np.ndarray
     index: BlockMaxIndex
-    example_ids: list[int | None]
-    examples: np.ndarray
+    example_ids: np.ndarray
     toxic: np.ndarray
     neighbours: int
-    calibration: tuple[float, float] = (0.0, 0.0)
-
-    def vote(self, entries: np.ndarray, cosines: np.ndarray, left_out: tuple[int, int] = (-1, 0)) -> float:
-        """The distance-weighted share of toxic among the nearest examples, less one by entry and label."""
-        own = entries == left_out[0]
-        examples, toxic = self.examples[entries] - own, self.toxic[entries] - own * left_out[1]
-        voters = np.diff(np.minimum(examples.cumsum(), self.neighbours), prepend=0)
-        weights = voters * cosines / (1 - cosines + _LEAST_DISTANCE)
-        return float(weights @ (toxic / np.maximum(examples, 1)) / weights.sum()) if weights.any() else 0.0
-
-    def judge(self, bag: Bag) -> tuple[float, int, list[tuple[int | None, float, float]]]:
-        entries, cosines = self.index.nearest(_unit_vector(bag, self.idf), self.neighbours)
+    calibration: tuple[float, float] = (0.0, -np.inf)
+
+    def vote(self, examples: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+        """For each row of nearest examples, the distance-weighted share of toxic ones; 0 without any."""
+        weights, near = cosines / (1 - cosines + _LEAST_DISTANCE), cosines > 0
+        for_toxic = np.bincount(np.nonzero(near)[0], weights[near] * self.toxic[examples[near]], len(near))
+        return for_toxic / (weights.sum(axis=1) + _BENEFIT_OF_DOUBT)
+
+    def judge(self, texts: pa.Array) -> pa.StructArray:
+        queries = _unit_vectors(count_terms(texts, self.vocabulary)[0], self.term_weights)
+        examples, cosines = self.index.nearest(queries, self.neighbours)
         slope, intercept = self.calibration
-        score = float(_logistic(slope * self.vote(entries, cosines) + intercept))
-        examples = self.examples[entries]
-        voted = (examples > 0) & (examples.cumsum() - examples < self.neighbours)
-        evidence = [
-            (self.example_ids[entry], min(cosine, 1.0), self.toxic[entry] / self.examples[entry])
-            for entry, cosine in zip(entries[voted], cosines[voted])
-        ]
-        return score, int(score >= 0.5), evidence
+        score, near = _logistic(slope * self.vote(examples, cosines) + intercept), cosines > 0
+        voters = examples[near]
+        evidence = struct_of(doc_id=self.example_ids[voters], cosine=cosines[near], toxic=self.toxic[voters])
+        predicted = (score >= 0.5).astype(np.int32)
+        return struct_of(score=score, predicted=predicted, evidence=lists_of(evidence, near.sum(axis=1)))
 
 
 def learn_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_terms: int = 1000,
+    max_indexed: int = 4096,
+    emphasis: float = 100.0,
+    max_telling: int = 1000,
     min_precision: float = 0.6,
     neighbours: int = 7,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
 ) -> ToxicityModel:
-    """Index at most ``max_examples`` labelled documents, drawn by hash, by at most ``max_terms`` terms.
+    """Learn from at most ``max_examples`` labelled documents and index ``max_indexed``, both drawn by hash.
 
-    Document frequencies are counted over all ``docs``. Scores are calibrated on the votes that each
-    example gets from the others (Platt, 1999). Labels that are null or name no document are ignored;
-    where labels of one id or text disagree, toxic wins. Without any example, every score is 0.
+    Every word of the indexed examples is a term. Up to ``max_telling`` words and stems that speak for the
+    label weigh ``emphasis`` times more. Document frequencies are counted over all ``docs``. Scores are
+    calibrated on the votes that each example gets from the others (Platt, 1999).
 
-    Near copies with one label count once: as evidence for a term, and as voters with the same terms.
+    Labels that are null or name no document are ignored; where labels of one id or text disagree, toxic
+    wins. Near copies with one label count once. Without any example, every score is 0.
     """
     label = F.max((F.col(label_col) > 0).cast("int")).alias("label")
     known = labels.groupBy(F.col(id_col).cast("bigint").alias("id")).agg(label).dropna()
     sample = known.orderBy(F.xxhash64("id"), "id").limit(max_examples)
-    texts = docs.select(F.col(id_col).alias("id"), or_empty(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), or_empty(text_col).alias("text"))
     by_id = texts.join(F.broadcast(sample), "id").groupBy("id", "label").agg(F.max("text").alias("text"))
     with scratch_scope():
         examples = store(by_id.groupBy("text").agg(F.min("id").alias("id"), F.max("label").alias("label")))
         examples = store(group_near_copies(examples, id_col="id").select(*examples.columns, "component_id"))
-        vocabulary = telling_terms(examples, max_terms, min_precision)
-        voters = examples.groupBy(term_counts("text", vocabulary).alias("bag"), "component_id", "label")
-        by_bag = voters.agg(F.min("id").alias("id")).groupBy("bag")
-        found = by_bag.agg(F.min("id"), F.count("*"), F.sum("label")).collect()
-    entries = sorted((tuple(map(tuple, bag)), *rest) for bag, *rest in found)
-    bags, ids, sizes, toxic = zip(*entries or [((), None, 0, 0)])
-    idf = _inverse_frequencies(texts, vocabulary)
-    vectors = [_unit_vector(bag, idf) for bag in bags]
-    index = BlockMaxIndex(vectors, len(idf))
-    model = ToxicityModel(vocabulary, idf, index, list(ids), np.array(sizes), np.array(toxic), neighbours)
-    return replace(model, calibration=_calibrate(model, vectors))
+        telling = telling_terms(examples, max_telling, min_precision)
+        distinct = examples.groupBy("component_id", "label").agg(F.min("id").alias("id"))
+        drawn = distinct.select("id").orderBy(F.xxhash64("id"), "id").limit(max_indexed)
+        terms = F.filter(
+            named_term_counts("text"), lambda one: ~one.term.endswith("*") | one.term.isin(telling)
+        )
+        voters = examples.join(F.broadcast(drawn), "id").select("id", "label", terms.alias("terms")).toArrow()
+    voters = voters.sort_by([("label", "descending"), ("id", "ascending")])
+    bags = voters["terms"].combine_chunks()
+    names, counts = bags.flatten().flatten()
+    encoded = names.dictionary_encode()
+    vocabulary = encoded.dictionary
+    is_telling = pc.is_in(vocabulary, pa.array(telling, pa.string())).to_numpy(zero_copy_only=False)
+    weights = _inverse_frequencies(texts, vocabulary) * np.where(is_telling, emphasis, 1)
+    numbered = lists_of(struct_of(term=encoded.indices, count=counts), bags.value_lengths().to_numpy())
+    vectors = _unit_vectors(numbered, weights)
+    ids, toxic = voters["id"].to_numpy(), voters["label"].to_numpy() > 0
+    index = BlockMaxIndex(vectors, len(vocabulary))
+    model = ToxicityModel(vocabulary, telling, weights, index, ids, toxic, neighbours)
+    return replace(model, calibration=_calibrate(model, vectors)) if len(ids) else model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """Add ``score`` from 0 to 1, ``predicted`` and ``evidence`` from each whole text, without a shuffle.
 
-    ``evidence`` lists the entries that voted, nearest first: the ``doc_id`` of one example, the
-    ``cosine`` and the ``toxic_share``. Equally near entries are taken in the order of their terms. A null
-    or empty text scores like any text without a telling term, and equal texts score alike.
+    ``evidence`` lists the examples that voted, nearest first and ties toxic first, then by id: their
+    ``doc_id``, ``cosine`` and whether they are ``toxic``. Words that no example has are ignored. A text that
+    is null, empty or has no other word has no evidence and scores as if all voters were clean. Equal texts
+    score alike. A text is held whole by one task, at about 200 bytes a word.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
 
-    @F.arrow_udf(from_arrow_type(_JUDGEMENT))
-    def score(texts: pa.Array) -> pa.Array:
-        vocabulary = pa.array(model.vocabulary, pa.string())
-        counts = by_chunk(lambda chunk: count_terms(chunk, vocabulary)[0], texts)
-        return pa.array(map(cache(model.judge), _bags(counts)), _JUDGEMENT)
+    @F.arrow_udf(_JUDGEMENT)
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        judge = cloudpickle.loads(shared.value).judge
+        for texts in batches:
+            yield pa.concat_arrays(
+                [judge(texts[part]) for part in chunks(byte_lengths(texts) + _BYTES_PER_SEARCH)]
+            )
 
     return with_fields(docs, score(lowered(text_col)))
 
 
-def _bags(counts: pa.ListArray) -> Iterator[Bag]:
-    pairs = list(zip(*(field.to_pylist() for field in counts.flatten().flatten())))
-    return (tuple(pairs[start:end]) for start, end in pairwise(counts.offsets.to_pylist()))
+def _unit_vectors(counted: pa.ListArray, term_weights: np.ndarray) -> Vectors:
+    terms, counts = (field.to_numpy() for field in counted.flatten().flatten())
+    lengths, weights = counted.value_lengths().to_numpy(), (1 + np.log(counts)) * term_weights[terms]
+    owner = owners(lengths)
+    return Vectors(lengths, terms, weights / np.sqrt(np.bincount(owner, weights**2))[owner])
 
 
-def _unit_vector(bag: Bag, idf: np.ndarray) -> Vector:
-    terms, counts = np.array([*bag, (len(idf) - 1, 1)]).T
-    weights = (1 + np.log(counts)) * idf[terms]
-    return terms, weights / np.linalg.norm(weights)
+def _inverse_frequencies(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
+    """The smoothed IDF of each term. Tasks count it, with the texts themselves as one more term."""
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(len(shared.value) + 1, np.int64)
+        for rows in text_chunks(batches):
+            np.add.at(found, count_terms(rows["text"], shared.value)[0].flatten().field("term").to_numpy(), 1)
+            found[-1] += len(rows)
+        yield pa.record_batch({"term": np.flatnonzero(found), "texts": found[found > 0]})
 
-def _inverse_frequencies(texts: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """The smoothed IDF of each term, and last that of the term which every text has."""
-    terms = F.array_append(term_counts("text", vocabulary)["term"], len(vocabulary))
-    found = dict(texts.select(F.explode(terms).alias("term")).groupBy("term").count().collect())
-    frequencies = np.array([found.get(term, 0) for term in range(len(vocabulary) + 1)])
-    return np.log((1 + frequencies[-1]) / (1 + frequencies)) + 1
+    per_task = texts.select(lowered("text").alias("text")).mapInArrow(count, "term bigint, texts bigint")
+    term, total = per_task.groupBy("term").sum("texts").toArrow().columns
+    frequencies = np.bincount(term.to_numpy(), total.to_numpy(), len(vocabulary) + 1)
+    return np.log((1 + frequencies[-1]) / (1 + frequencies[:-1])) + 1
 
 
-def _logistic(values: np.ndarray | float) -> np.ndarray:
+def _logistic(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 
 
-def _calibrate(model: ToxicityModel, vectors: list[Vector]) -> tuple[float, float]:
+def _calibrate(model: ToxicityModel, vectors: Vectors) -> tuple[float, float]:
     """Slope and intercept of the logistic curve from leave-one-out votes to labels, by Newton's method."""
-    cases = []
-    for entry, vector in enumerate(vectors):
-        nearest = model.index.nearest(vector, model.neighbours + 1)
-        for label, count in enumerate((model.examples[entry] - model.toxic[entry], model.toxic[entry])):
-            if count:
-                cases.append((model.vote(*nearest, (entry, label)), label, count))
-    if not cases:
-        return 0.0, -np.inf
-    votes, labels, counts = np.array(cases).T
-    toxic, clean = counts @ labels, counts @ (1 - labels)
-    targets = np.where(labels == 1, (toxic + 1) / (toxic + 2), 1 / (clean + 2))
-    # Leaving an example out tilts the vote against its label. Where that is all there is, votes say nothing.
-    informative = counts @ (votes * labels) * clean > counts @ (votes * (1 - labels)) * toxic
+    examples, cosines = model.index.nearest(vectors, model.neighbours + 1)
+    other = examples != np.arange(len(examples))[:, None]
+    votes = model.vote(examples, cosines * (other & (other.cumsum(axis=1) <= model.neighbours)))
+    labels, toxic, clean = model.toxic, model.toxic.sum(), (~model.toxic).sum()
+    targets = np.where(labels, (toxic + 1) / (toxic + 2), 1 / (clean + 2))
+    # Votes say nothing unless they agree with the labels by two standard deviations more than chance.
+    informative = (votes - votes.mean()) @ labels > 2 * votes.std() * labels.std() * np.sqrt(len(votes)) > 0
     inputs, fitted = np.column_stack([votes * informative, np.ones(len(votes))]), np.zeros(2)
     for _ in range(100):
         scores = _logistic(inputs @ fitted)
-        curvature = inputs.T * (counts * scores * (1 - scores)) @ inputs + 1e-3 * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (counts * (targets - scores)))
+        curvature = inputs.T * (scores * (1 - scores)) @ inputs + 1e-3 * np.eye(2)
+        step = np.linalg.solve(curvature, inputs.T @ (targets - scores))
         fitted += step / max(1.0, np.abs(step).max())
     return float(fitted[0]), float(fitted[1])

@@ -1,6 +1,7 @@
 """Language identification and toxicity. The languages and the insults are made up."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from nightbook.llm import language
-from nightbook.llm.block_max import BlockMaxIndex
+from nightbook.llm.block_max import Block, BlockMaxIndex, Vectors
 from nightbook.llm.terms import telling_terms
 from nightbook.llm.toxicity import learn_toxicity, score_toxicity
 from tests.builders import frame
@@ -18,22 +19,54 @@ SYLLABLES = {"aa": "ba ko mi ru te la", "bb": "sch ö tz ung ei pf", "cc": "ba r
 INSULTS = ["grobnik", "zwurfel", "plonkard"]
 
 
+def phrases(text, known):
+    count = start = 0
+    while start < len(text):
+        end = start + 1
+        while end < len(text) and text[start : end + 1] in known:
+            end += 1
+        start, count = end, count + 1
+    return count
+
+
+def assert_longest_matches(known, texts):
+    model = language.build_model({"xx": known.encode()})
+    symbols = model.symbol_of_byte[list("".join(texts).encode())]
+    counted = language.count_phrases(symbols, np.array([len(text) for text in texts]), model.moves)
+    assert counted.ravel().tolist() == [phrases(text, known) + (text[0] not in known) for text in texts]
+
+
 @settings(max_examples=200, deadline=None, derandomize=True)
 @given(
     st.text("abc", min_size=1, max_size=60), st.lists(st.text("abcd", min_size=1, max_size=80), min_size=1)
 )
 def test_the_automaton_finds_the_longest_matches(known, texts):
-    def phrases(text):
-        count = 0
-        while text:
-            longest = max(size for size in range(len(text) + 1) if text[:size] in known)
-            text, count = text[max(longest, 1) :], count + 1
-        return count
+    assert_longest_matches(known, texts)
 
-    model = language.build_model({"xx": known.encode()})
-    symbols = model.symbol_of_byte[list("".join(texts).encode())]
-    counted = language.count_phrases(symbols, np.array([len(text) for text in texts]), model.moves)
-    assert counted.ravel().tolist() == [phrases(text) + (text[0] not in known) for text in texts]
+
+def test_matches_are_longest_in_texts_of_any_length():
+    known = prose(0, 9000)
+    assert len(known) > 2**16
+    assert_longest_matches(
+        known, [prose(1, 900), known[100:5000], f"{prose(2, 90)}?{known[:700]}", known[:256]]
+    )
+    # Parses of these that start at different places never fall into step.
+    assert_longest_matches("a" * 7, ["a" * 9000, "b" + "a" * 5000])
+
+
+def test_the_language_with_the_fewest_normalised_phrases_wins(spark):
+    known = {"aa": prose(0, 900, SYLLABLES["aa"]), "dd": prose(0, 200)}
+    texts = [f"{prose(n, 50 * n, SYLLABLES['aa'])} {prose(n, 400 - 50 * n)}".strip() for n in range(9)]
+    costs = [
+        {lang: phrases(text, one) * np.log2(len(one) + 1) for lang, one in known.items()} for text in texts
+    ]
+    best = [min(cost, key=cost.get) for cost in costs]
+    model = language.build_model({lang: text.encode() for lang, text in known.items()})
+    assert by_id(
+        language.identify_languages(documents(spark, texts), model), "lang_pred", "match_length"
+    ) == [
+        (lang, (len(text) + 1) / phrases(text, known[lang])) for lang, text in zip(best, texts)
+    ]
 
 
 def labelled(spark, rows):
@@ -85,18 +118,25 @@ def test_the_end_of_a_long_labelled_text_is_learned(spark):
     assert language.identify_languages(documents(spark, [text[-500:]]), model).first().match_length > 20
 
 
-def test_block_max_search_is_exact_and_skips_blocks():
+def test_block_max_search_is_exact_and_skips_blocks(monkeypatch):
     draw, dense = np.random.default_rng(0), np.zeros((600, 30))
     for number, row in enumerate(dense):
         row[[number // 20, *draw.choice(30, 2)]] = 5, draw.integers(1, 3), 1
     dense /= np.linalg.norm(dense, axis=1, keepdims=True)
-    vectors = [(np.flatnonzero(row), row[row > 0]) for row in dense]
-    index = BlockMaxIndex(vectors, terms=30, block_size=16)
-    for number in range(0, 600, 7):
-        nearest, cosines = index.nearest(vectors[number], 5)
-        exact = dense @ dense[number]
-        assert cosines == pytest.approx(np.sort(exact)[::-1][:5]) and cosines == pytest.approx(exact[nearest])
-    assert len(index.nearest(vectors[0], 1000)[0]) == 600
+    vectors = Vectors((dense > 0).sum(axis=1), np.nonzero(dense)[1], dense[dense > 0])
+    index, reads, products = BlockMaxIndex(vectors, terms=30, block_size=16), [], Block.products
+
+    def counting(block, queries):
+        reads.append(len(queries.lengths))
+        return products(block, queries)
+
+    monkeypatch.setattr(Block, "products", counting)
+    nearest, cosines = index.nearest(vectors, 5)
+    exact = (dense @ dense.T).round(11)
+    assert (nearest == np.argsort(-exact, kind="stable")[:, :5]).all()
+    assert cosines == pytest.approx(-np.sort(-exact)[:, :5])
+    assert sum(reads) < 600 * 38 / 10
+    assert ((index.nearest(vectors, 1000)[1] > 0).sum(axis=1) == (exact > 0).sum(axis=1)).all()
 
 
 def toxicity_corpus(spark, toxic):
@@ -110,11 +150,30 @@ def test_one_insult_anywhere_finds_toxic_neighbours(spark):
     model = learn_toxicity(*toxicity_corpus(spark, lambda n: int(n % 8 == 0)))
     texts = [f"{prose(500, 30_000)} (GROBNIK!)", "plonkard zwurfel", prose(501, 300), "", None]
     scored = by_id(score_toxicity(documents(spark, texts), model), "score", "predicted", "evidence")
-    assert sorted(model.vocabulary) == sorted(INSULTS)
+    assert sorted(model.telling) == sorted(INSULTS)
     assert [predicted for _, predicted, _ in scored] == [1, 1, 0, 0, 0]
-    assert scored[1][0] > 0.9 and scored[2][0] < 0.05 and scored[2] == scored[3] == scored[4]
+    assert scored[1][0] > 0.9 and scored[2][0] < 0.05 and scored[3] == scored[4] == (scored[2][0], 0, [])
     nearest = scored[1][2][0]
-    assert nearest.doc_id % 8 == 0 and nearest.cosine == pytest.approx(1) and nearest.toxic_share == 1
+    assert nearest.doc_id % 8 == 0 and nearest.cosine > 0.99 and nearest.toxic
+    assert len(scored[2][2]) == 7 and all(example.cosine < 0.3 for example in scored[2][2])
+
+
+def test_scores_and_evidence_equal_a_search_of_all_examples(spark):
+    docs, labels = toxicity_corpus(spark, lambda n: int(n % 8 == 0))
+    model = learn_toxicity(docs, labels.where("doc_id < 160"))
+    bags = [Counter(text.split()) for (text,) in by_id(docs, "text")]
+    words = sorted(set().union(*bags[:160]))
+    counts = np.array([[bag[word] for word in words] for bag in bags])
+    weights = (np.log(241 / (1 + (counts > 0).sum(axis=0))) + 1) * np.where(np.isin(words, INSULTS), 100, 1)
+    vectors = (1 + np.log(np.maximum(counts, 1))) * (counts > 0) * weights
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    scored = by_id(score_toxicity(docs, model), "score", "evidence")
+    for cosines, (score, evidence) in zip(vectors @ vectors[:160].T, scored, strict=True):
+        nearest = np.argsort(-cosines)[:7]
+        assert evidence == [(n, pytest.approx(cosines[n]), n % 8 == 0) for n in nearest]
+        vote = np.average([*(nearest % 8 == 0), 0], weights=[*(cosines / (1.25 - cosines))[nearest], 0.1])
+        assert score == pytest.approx(1 / (1 + np.exp(-np.dot(model.calibration, [vote, 1]))))
 
 
 def test_many_long_toxic_near_copies_count_as_one_example(spark):
@@ -126,7 +185,7 @@ def test_many_long_toxic_near_copies_count_as_one_example(spark):
         learn_toxicity(docs.union(added.drop("toxic")), labels.union(added.drop("text")))
         for added in (copies.where("doc_id = 1000"), copies)
     )
-    assert sorted(many.vocabulary) == sorted(INSULTS)
+    assert sorted(many.telling) == sorted(INSULTS)
     assert many.toxic.tolist() == one.toxic.tolist()
     scored = score_toxicity(documents(spark, [f"{prose(500, 50)} grobnik", "w7 w4000", ""]), many)
     assert by_id(scored, "predicted") == [(1,), (0,), (0,)]

@@ -45,7 +45,13 @@ def odd_table(spark, empty):
     texts += [(None, prose(1, 60)), (-(2**63), prose(3, 60)), (2**63 - 1, prose(4, 200_000))]
     rows = [] if empty else [(row, *document) for row, document in enumerate(texts)]
     text = F.col("text")
-    filled = {"lang": "xx", "source": "web", "toxic": 0, "url": "http://a.org/", "html": text}
+    filled = {
+        "lang": "xx",
+        "source": "web",
+        "toxic": F.expr("int(row > 10)"),
+        "url": "http://a.org/",
+        "html": text,
+    }
     docs = frame(spark, "row int, doc_id bigint, text string", rows)
     docs = docs.withColumns({name: F.when(text.isNotNull(), value) for name, value in filled.items()})
     return docs.withColumns({name: F.lit(name) for name in [*CLASHING, "dotted.name"]})

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from nightbook.llm.language import build_model
 from tests.builders import frame, values
 from tests.llm.corpora import edited, prose
 
@@ -40,6 +41,35 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_columns(spark, data_dir):
     assert values(mixed.where("doc_id = 0"), "epoch", *clashing) == [(1, *clashing), (2, *clashing)]
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("language_id", [4, 4]),
+        ("exact_dedup", [1, 3, 4]),
+        ("near_dedup", [1, 2, 3, 4]),
+        ("decontamination", [1, 2, 3, 4, 4]),
+        ("mixing", [4]),
+    ],
+)
+def test_each_stage_alone_has_a_result_for_null_empty_and_repeated_texts(spark, data_dir, name, kept):
+    rows = [(1, None, None, None), (2, "", "xx", "web"), (3, " ", None, "web")]
+    docs = frame(spark, DOCUMENTS, rows + [(4, prose(4, 100), "xx", None)] * 2)
+    ids = [
+        doc_id for (doc_id,) in values(dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir), "doc_id")
+    ]
+    assert (sorted(set(ids)) if name == "mixing" else ids) == kept
+
+
+def test_an_unlabelled_corpus_is_judged_by_a_given_model_or_else_kept(spark, data_dir, caplog):
+    docs = frame(
+        spark, DOCUMENTS, [(n, text, None, None) for n, text in enumerate([prose(1, 50), "東京都", "1"])]
+    )
+    assert values(corpus_pipeline.keep_known_languages(spark, docs, data_dir), "doc_id") == [(0,), (1,)]
+    assert "no language is known" in caplog.text
+    model = build_model({"xx": prose(2, 500).encode()})
+    assert values(corpus_pipeline.keep_known_languages(spark, docs, data_dir, model), "doc_id") == [(0,)]
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, data_dir):
     frame(spark, DOCUMENTS, []).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).collect() == []

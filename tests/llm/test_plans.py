@@ -6,8 +6,10 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from nightbook.llm import plans, plans_sql
+from nightbook.llm.html_text import extract_main_text, find_templates
 from tests.builders import values
 from tests.comparison import assert_matches_sql
 from tests.llm import brute_force
@@ -34,12 +36,28 @@ def test_repeated_bytes_match_brute_force(spark, sample_dir):
     ]
 
 
+def article_texts(data_dir):
+    pages = column(data_dir, "pages", "html")
+    articles = (re.search("(?s)<article>(.*)</article>", page)[1] for page in pages)
+    return [" ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split()) for article in articles]
+
+
+def test_without_any_labels_the_template_still_finds_the_articles(spark, data_root):
+    unlabelled = "regexp_replace(replace(html, ' class=\"ad\"', ''), '(</?)(nav|article|footer)>', '$1div>')"
+    pages = plans.read_corpus_table(
+        spark, f"{data_root}/sf0.1", "pages"
+    ).withColumn("html", F.expr(unlabelled))
+    expected, templates = article_texts(f"{data_root}/sf0.1"), find_templates(pages)
+
+    def share_right(known):
+        found = by_id(extract_main_text(pages, known), "text", id_col="page_id")
+        return sum(text == wanted for (text,), wanted in zip(found, expected)) / len(expected)
+
+    assert share_right(templates) > 0.98 and share_right(templates.limit(0)) < 0.01
+
+
 def test_page_texts_are_the_articles(spark, sample_dir):
-    articles = (
-        re.search("(?s)<article>(.*)</article>", page)[1] for page in column(sample_dir, "pages", "html")
-    )
-    expected = [" ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split()) for article in articles]
-    extracted = plans.page_texts(spark, sample_dir)
+    expected, extracted = article_texts(sample_dir), plans.page_texts(spark, sample_dir)
     assert by_id(extracted, "text", "n_chars", id_col="page_id") == [(text, len(text)) for text in expected]
 
 
@@ -58,7 +76,7 @@ def test_held_out_toxic_documents_are_found_with_calibrated_scores(spark, data_r
         "avg(pow(score - toxic, 2))",
     ).first()
     # About one in sixteen of the toxic texts here has no abusive word left, so no model could find it.
-    assert recall > 0.85 and precision > 0.95 and squared_error < 0.015
+    assert recall > 0.9 and precision > 0.95 and squared_error < 0.015
 
 
 def test_the_mix_spends_its_budget_and_meets_each_target(spark, sample_dir):
