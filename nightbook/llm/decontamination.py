@@ -39,6 +39,7 @@ def find_contamination(
     Null texts have no words. Repeated items count once, an item without an id gives hits but is not
     listed, and repeated documents get the same result. The corpus is shuffled only if the benchmark has
     more than ``max_broadcast_rows`` distinct shingles, or to join a large result back.
+    A text is held whole by one task, in memory proportional to its words.
     """
 
     def hits() -> DataFrame:

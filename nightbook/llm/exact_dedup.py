@@ -28,6 +28,7 @@ Digest = Callable[[Column], Column]
 
 # Every run of white space except a single blank, which would only be replaced by itself.
 _WHITE_SPACE = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]++|(?<!\x20))"
+_MERGING_TASKS = 32
 
 
 def normalised(text: Column | str) -> Column:
@@ -61,7 +62,8 @@ def mark_copies(
     Texts are equal when their ``normalised`` forms are; null counts as empty. If ``history`` has the
     text, its winner stays; otherwise the smallest id does. ``history`` may overlap ``docs``, and
     ``index`` is its ``index_history`` from an earlier run. ``group_size`` counts the rows of ``docs``.
-    Null ids come last, and of rows that tie on text and id exactly one is kept.
+    Null ids come last, and of rows that tie on text and id exactly one is kept. A text is held whole by
+    one task, at a few times its size.
     """
 
     def verdicts() -> DataFrame:
@@ -91,8 +93,12 @@ def _verdicts(texts: DataFrame, history: DataFrame, index: DigestIndex, digest:
     suspected = store(suspected.select("digest", "slot"))
 
     members = join_lookup(prints.select(*ROW, "digest"), suspected.select("digest"), ["digest"], "semi")
-    by_bytes = _texts_at(texts, store(members)).groupBy("digest", "text")
-    equal = by_bytes.agg(first_row().alias("first"), F.count("*").alias("group_size"))
+    # Each task sends one row per text. Those of a text that all tasks have are merged in two levels.
+    by_bytes = _texts_at(texts, store(members)).groupBy(
+        "digest", "text", F.spark_partition_id() % _MERGING_TASKS
+    )
+    partly = by_bytes.agg(first_row().alias("first"), F.count("*").alias("rows")).groupBy("digest", "text")
+    equal = partly.agg(F.min("first").alias("first"), F.sum("rows").alias("group_size"))
     locators = suspected.where("slot IS NOT NULL").select("digest", "slot.doc", "slot.tag")
     winners = _texts_at(history, locators).select("digest", "text", F.struct("id").alias("winner"))
     checked = equal.join(store(winners.distinct()).hint("merge"), ["digest", "text"], "left")

@@ -39,6 +39,7 @@ def plan_mix(
 
     Null is a source like any other. A source without a positive weight, and a null or empty text, get
     no copies. Weights that are listed twice add up. Rows with the same id and text are drawn together.
+    A very long text needs memory only for itself and its list of words.
     """
     source = _source_key(source_col)
     size = F.regexp_count(or_empty(text_col), F.lit(WORD)).cast("bigint")

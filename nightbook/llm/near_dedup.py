@@ -51,7 +51,8 @@ def group_near_copies(
     with that id are ``kept``.
 
     A text that is null or has no words is linked with nothing. Null ids count last: they name a component
-    only if it has no other id. Where ids tie, several rows are ``kept``, but exactly one is ``chosen``.
+    only if it has no other id. Where ids tie, several rows are ``kept``, but exactly one is ``chosen``. A
+    text is held whole by one task, at about 200 bytes a word while it is compared.
     """
 
     def components() -> DataFrame:
@@ -131,13 +132,23 @@ class _Linker:
         return store(both.where(similar).select("node", "root"))
 
     def _within_reach(self, members: DataFrame) -> DataFrame:
-        """The ``set`` of each member that has enough of its shingles in other components to link to one."""
+        """The ``set`` of each member that has enough of its shingles in other components to link to one.
+
+        A shingle that no other component has is *private*. A pair shares none of those, so its union is at
+        least one set and the private shingles of the other, who must be a member of the same bucket.
+        """
         nodes = members.select("node", "component").distinct().join(self.texts.hint("merge"), "node")
         sets = store(nodes.withColumn("set", shingle_hashes(F.col("text"), self.words)).drop("text"))
-        shingles = sets.select("node", "component", F.explode("set").alias("bucket"))
-        shared = _in_open_buckets(shingles).groupBy("node").count()
-        sized = sets.withColumn("size", F.size("set").cast("bigint")).join(shared, "node")
-        return sized.where(100 * F.col("count") >= self.percent * F.col("size")).drop("count")
+        size = F.size("set").cast("bigint").alias("size")
+        shingles = sets.select("node", "component", size, "set").withColumn("bucket", F.explode("set"))
+        shared = _in_open_buckets(shingles.drop("set")).groupBy("node", "size").count()
+        # How many private shingles a partner may have, times the percentage.
+        room = (100 * F.col("count") - self.percent * F.col("size")).alias("room")
+        hopeful = shared.select("node", "size", (F.col("size") - F.col("count")).alias("private"), room)
+        hopeful = store(members.join(hopeful.where("room >= 0").hint("merge"), "node"))
+        fewest = store(hopeful.groupBy("bucket").agg(F.min("private").alias("fewest")))
+        partnered = hopeful.join(fewest.hint("merge"), "bucket").where(f"{self.percent} * fewest <= room")
+        return sets.join(partnered.select("node", "size").distinct(), "node")
 
 
 def _link_in_blocks(nodes: DataFrame, percent: int) -> DataFrame:

@@ -35,7 +35,8 @@ def remove_repeated_words(
     A word is removed if it lies in ``window`` consecutive words that also start anywhere else, in the
     same document too. All occurrences go, judged on the input. Words are split at ASCII white space and
     compared unchanged; those kept are joined by one blank. A null or empty text has no words. Every row
-    counts whatever its id, so repeated rows remove each other.
+    counts whatever its id, so repeated rows remove each other. A text is held whole by one task, in memory
+    proportional to its words.
     """
     spark, scheme = docs.sparkSession, Scheme(Words, window, (2 * window + 4) // 5)
     texts = keyed_texts(docs, id_col, text_col)

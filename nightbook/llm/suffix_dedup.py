@@ -45,7 +45,8 @@ def remove_repeated_bytes(
     A byte of the UTF-8 text is removed if it lies in a string of ``length`` bytes, at least 5, that also
     starts anywhere else, in the same document and overlapping too. All occurrences go, judged on the
     input, and no string crosses documents. A cut may split a character, so what is kept is binary. Null
-    counts as empty. Every row counts whatever its id, so repeated rows remove each other.
+    counts as empty. Every row counts whatever its id, so repeated rows remove each other. A text is held
+    whole by one task, in memory proportional to its bytes.
     """
     spark, scheme = docs.sparkSession, Scheme(Bytes, length, length // 2)
     texts = keyed_texts(docs, id_col, text_col)

@@ -1,9 +1,13 @@
 """The perfect hash, and deduplication against a history."""
 
+import hashlib
+import random
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from nightbook.llm import perfect_hash
+from nightbook.llm import perfect_hash, plans
 from nightbook.llm.exact_dedup import index_history, mark_copies, older_half
 from nightbook.llm.perfect_hash import DigestIndex, build_index, look_up
 from tests.builders import frame, values
@@ -73,3 +77,14 @@ def test_exactly_one_row_stays_among_null_and_repeated_ids(spark, history):
         *[(4, 1, False)] * 3,
         (4, 1, True),
     ]
+
+
+def test_the_plan_equals_comparing_every_text_with_every_other(spark, tmp_path):
+    draw = random.Random(2)
+    texts = [None, *("".join(draw.choices("aé \t\n\v\x85", k=draw.randrange(6))) for _ in range(600))]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    levelled = [re.sub(r"[ \t-\r]+", " ", text or "").encode() for text in texts]
+    assert values(plans.exact_copies(spark, str(tmp_path))) == [
+        (n, first := levelled.index(text), levelled.count(text), first == n, hashlib.sha256(text).hexdigest())
+        for n, text in enumerate(levelled)
+    ]

@@ -1,9 +1,12 @@
 """Water-filling and drawing copies."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from nightbook.llm.mixing import cycled_weights, plan_mix, repeat_documents
+from nightbook.llm.plans import production_mix
 from tests.builders import frame, values
 
 
@@ -54,3 +57,23 @@ def test_draws_depend_on_the_seed_but_not_on_partitioning(spark):
     first = taken(1, seed=0)
     assert sum(row[1] for row in first) == pytest.approx(first[0][2], abs=4.5)
     assert taken(7, seed=0) == first != taken(7, seed=1)
+
+
+def test_the_production_mix_equals_resharing_the_excess_until_none_is_left(spark):
+    draw = random.Random(6)
+    sizes = {f"s{n:02}": [draw.randrange(30) for _ in range(draw.randint(1, 60))] for n in range(14)}
+    shares, capped = {source: [5, 2, 1][n % 3] for n, source in enumerate(sizes)}, {}
+    while True:
+        left = 1.5 * sum(map(sum, sizes.values())) - sum(capped.values())
+        free = {source: share for source, share in shares.items() if source not in capped}
+        targets = {source: left * share / sum(free.values()) for source, share in free.items()}
+        over = {source: 2 * sum(sizes[source]) for source in free if targets[source] > 2 * sum(sizes[source])}
+        if not over:
+            break
+        capped |= over
+    mixed = production_mix(corpus(spark, sizes)).groupBy("source", "target").agg(
+        F.sum("taken"), F.max("copies")
+    )
+    for source, target, taken, copies in values(mixed):
+        assert target == pytest.approx((targets | capped)[source])
+        assert abs(taken - target) <= max(sizes[source]) / 2 and copies <= 2

@@ -42,7 +42,8 @@ def test_no_link_is_lost_in_crowded_buckets(spark, monkeypatch, block_nodes):
     assert_matches_brute_force(spark, texts)
 
 
-def test_close_copies_and_texts_that_only_share_a_passage_need_no_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("shared, own", [(100, 40), (84, 20), (94, 16)])
+def test_close_copies_and_texts_that_only_share_a_passage_need_no_blocks(spark, monkeypatch, shared, own):
     left_over, link_in_blocks = [], near_dedup._link_in_blocks
 
     def counting(nodes, percent):
@@ -50,9 +51,9 @@ def test_close_copies_and_texts_that_only_share_a_passage_need_no_blocks(spark,
         return link_in_blocks(nodes, percent)
 
     monkeypatch.setattr(near_dedup, "_link_in_blocks", counting)
-    base, passage = prose(1, 150), prose(2, 100)
+    base, passage = prose(1, 150), prose(2, shared)
     texts = [edited(base, [n % 150], n) for n in range(1000)]
-    texts += [f"{passage} {prose(n, 40)}" for n in range(1000, 2000)]
+    texts += [f"{passage} {n} {prose(n, own - 1)}" for n in range(1000, 2000)]
     assert group_near_copies(documents(spark, texts)).where("kept").count() == 1001
     assert left_over == [0]
 
