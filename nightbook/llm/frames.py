@@ -1,6 +1,6 @@
 """What the corpus operators share on the Spark side: row keys, stored steps and joining results back."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -125,6 +125,13 @@ def store_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFra
         return _write_and_read(build(), folder)
 
 
+def store_each(spark: SparkSession, parts: Iterable[DataFrame]) -> DataFrame:
+    """Store at least one part, one after another, and read them back as one table."""
+    folder = scratch_folder(spark)
+    stored = [_write_and_read(part, f"{folder}/{number}") for number, part in enumerate(parts)]
+    return spark.read.schema(stored[0].schema).parquet(folder, recursiveFileLookup=True)
+
+
 def store_in_turn(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
     """A ``store`` for the steps of an iteration, which removes each step once the next one is stored."""
     folders: list[TemporaryFolder] = []

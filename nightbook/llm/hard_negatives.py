@@ -51,15 +51,15 @@ def mine_hard_negatives(
         shards = vectors.parts_for(row_count, shard_rows)
 
         def search(windows: DataFrame, per_anchor: int, keys: list[str], same: bool, count: int) -> DataFrame:
-            found = vectors.search_shards(
+            return vectors.search_shards(
                 vectors.with_shard(usable.drop("is_anchor"), shards),
                 shards,
-                windows,
+                store(windows),
                 vectors.parts_for(anchor_count * per_anchor, block_rows),
                 partial(_search_shard, keys=keys, same_label=same, count=count, scale=scale),
-                dict.fromkeys([*keys, "id", "score"], "bigint"),
+                pa.schema(dict.fromkeys([*keys, "id", "score"], pa.int64())),
+                count,
             )
-            return vectors.best_of(found, keys, count)
 
         anchors = usable.where("is_anchor").select(F.col("id").alias("anchor_id"), "id", "vector", "label")
         unbounded = anchors.withColumns({"lowest": F.lit(-LIMIT), "highest": F.lit(LIMIT)})

@@ -76,15 +76,15 @@ def nearest_neighbours(
     """
     asked = store(_with_direction(queries, id_col, vector_col))
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    found = vectors.search_shards(
+    nearest = vectors.search_shards(
         index,
         shards,
         asked,
         vectors.parts_for(asked.count(), block_rows),
         partial(_search_shard, count=count, beam=beam, exclude_own=exclude_own),
-        {"query_id": "bigint", "id": "bigint", "score": "double"},
+        pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()}),
+        count,
     )
-    nearest = vectors.best_of(found, ["query_id"], count)
     return nearest.select("query_id", "rank", F.col("id").alias("neighbour_id"), "score")
 
 

@@ -7,11 +7,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from nightbook.llm.arrays import expand, owners
+from nightbook.llm.frames import store_each
 
 # Beyond this many, a task takes several groups one after another.
 _MAX_TASKS = 100_000
+_BLOCKS_PER_TURN = 2
 
 
 def usable_rows(df: DataFrame, id_col: str, vector_col: str, wanted: Column, **more: Column) -> DataFrame:
@@ -48,37 +51,35 @@ def search_shards(
     queries: DataFrame,
     blocks: int,
     search: Callable[[pa.Table, pa.Table], dict[str, np.ndarray]],
-    schema: dict[str, str],
+    found: pa.Schema,
+    count: int,
 ) -> DataFrame:
-    """Call ``search`` with the rows of each shard and each block of the queries, which are dealt by ``id``.
+    """Each query's ``count`` best rows of all shards, by ``score`` and then ``id``, with their ``rank``.
 
-    It returns the columns of ``schema``, each of type bigint or double.
+    ``search`` gets the rows of one shard and one block of the stored ``queries``, which are dealt by their
+    ``id``. It returns the columns ``found``: those that name a query, then a row's ``id`` and ``score``.
+    Blocks take turns, so the shuffled copies of the shards never exceed a few times their size.
     """
-    types = pa.schema(
-        {name: pa.int64() if dtype == "bigint" else pa.float64() for name, dtype in schema.items()}
-    )
+    in_order = Window.partitionBy(*found.names[:-2]).orderBy(F.desc("score"), "id")
 
     def meet(rows: pa.Table, asked: pa.Table) -> pa.Table:
-        return pa.table(search(rows, asked), types) if len(rows) and len(asked) else types.empty_table()
-
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
-
-    dealt = queries.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-    rows, asked = (
-        one_per_task(side, F.col("shard") * blocks + F.col("block"), shards * blocks)
-        for side in (sharded.withColumn("block", every(blocks)), dealt.withColumn("shard", every(shards)))
-    )
-    return rows.cogroup(asked).applyInArrow(meet, ", ".join(map(" ".join, schema.items())))
-
-
-def best_of(found: DataFrame, query: list[str], count: int) -> DataFrame:
-    """Per ``query`` the ``count`` rows of highest ``score``, ties by smaller ``id``, with their ``rank``.
-
-    Spark keeps only that many per task before it shuffles them.
-    """
-    in_order = Window.partitionBy(*query).orderBy(F.desc("score"), "id")
-    return found.withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= count)
+        return pa.table(search(rows, asked), found) if len(rows) and len(asked) else found.empty_table()
+
+    def every(parts: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1)))
+
+    def turn(first: int) -> DataFrame:
+        width = min(_BLOCKS_PER_TURN, blocks - first)
+        dealt = queries.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)) - first)
+        dealt = dealt.where(F.col("block").between(0, width - 1))
+        rows, asked = (
+            one_per_task(side, F.col("shard") * width + F.col("block"), shards * width)
+            for side in (sharded.withColumn("block", every(width)), dealt.withColumn("shard", every(shards)))
+        )
+        candidates = rows.cogroup(asked).applyInArrow(meet, from_arrow_schema(found))
+        return candidates.withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= count)
+
+    return store_each(queries.sparkSession, map(turn, range(0, blocks, _BLOCKS_PER_TURN)))
 
 
 def matrix_of(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
