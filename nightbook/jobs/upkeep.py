@@ -108,6 +108,8 @@ def add_columns(warehouse: Warehouse, table: Table, new: Sequence[NewColumn]) ->
     row would leave it empty. Computed columns take one rewrite of the table. Other columns of a named table
     take none, since Spark gives their default to the rows of files that lack them.
     """
+    if not warehouse.exists(table):
+        return _reported(table, {column.name: "there is no such table" for column in new})
     stored = rows = warehouse.read(table)
     refusals = {}
     for column in new:

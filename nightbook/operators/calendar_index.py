@@ -14,7 +14,7 @@ from nightbook.operators.sizing import spread
 
 # About 55 calendars of a century each, or 200 MB as a hash table.
 MAX_BROADCAST_DAYS = 2_000_000
-_SALTS = 32
+SALTS = 32
 
 
 class CalendarIndex:
@@ -160,7 +160,7 @@ class CalendarIndex:
         calendar_id = keys["calendar_id"]
         if self.fits_broadcast(None if isinstance(calendar_id, Column) else calendar_id):
             return keyed.join(F.broadcast(entries), on, how).drop(*on)
-        return join_salted(keyed, entries, on, how, _SALTS).drop(*on)
+        return join_salted(keyed, entries, on, how, SALTS).drop(*on)
 
     def locate(self, df: DataFrame, day: Column | date, calendar_id: Column | int, output: str) -> DataFrame:
         """Add each row's entry of ``positions``; null for a null date or an unknown calendar."""

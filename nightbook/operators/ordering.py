@@ -42,7 +42,7 @@ def total_before(df: DataFrame, order: Sequence[str], weight: Column, output: st
 def with_successor(df: DataFrame, output: str) -> DataFrame:
     """Add, as a struct, the next row when ``df`` is sorted by all its columns.
 
-    The columns must be integers and the rows distinct. ``df`` is read several times.
+    The columns must be integers or wall-clock times, and the rows distinct. ``df`` is read several times.
     """
     sliced, next_slice_start = _slice_by_range(df, df.columns)
     in_slice = F.lead(F.struct(*df.columns)).over(Window.partitionBy("_slice").orderBy(*df.columns))

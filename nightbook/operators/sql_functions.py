@@ -5,8 +5,9 @@ subqueries into the same equality joins that the DataFrame operators use.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from nightbook.operators.calendar_index import CalendarIndex
+from nightbook.operators.calendar_index import SALTS, CalendarIndex
 from nightbook.operators.settings import settings_of
 from nightbook.operators.trade_dates import Calendar
 
@@ -16,23 +17,24 @@ _POSITION = """STRUCT<number INT, trade_day BOOLEAN, active BOOLEAN, back_date D
 _BASIS = "STRUCT<day DATE, number INT, end_of_week INT>"
 
 # In order of use. {hint} chooses the join of a lookup, which each subquery calls "entry".
-# The last function adds a zero that Spark takes for unpredictable. Without it, a filter on the result would
-# be pushed down with all three lookups folded into one subquery, which Spark then fails to run.
+# Each task asks one of the {copies} of a lookup, so that the home calendar is no hot key of a shuffle. That
+# number also keeps filters on the result from being pushed into the subqueries, which Spark cannot run.
 _SHIFT_FUNCTIONS = (
     f"""
-    nightbook_span(calendar BIGINT) RETURNS {_SPAN}
+    nightbook_span(calendar BIGINT, task INT) RETURNS {_SPAN}
     RETURN SELECT {{hint}} struct(day_before, day_after)
-           FROM nightbook_spans entry WHERE calendar_id = calendar
+           FROM nightbook_spans entry WHERE calendar_id = calendar AND copy = task % {{copies}}
     """,
     f"""
     nightbook_clamp(day DATE, span {_SPAN}) RETURNS DATE
     RETURN if(day IS NULL, NULL, least(greatest(day, span.day_before), span.day_after))
     """,
     f"""
-    nightbook_position(calendar BIGINT, day DATE) RETURNS {_POSITION}
+    nightbook_position(calendar BIGINT, day DATE, task INT) RETURNS {_POSITION}
     RETURN SELECT {{hint}} struct(number, trade_day, active, back_date, back_number,
                                   forward_date, forward_number, end_of_week)
-           FROM nightbook_positions entry WHERE calendar_id = calendar AND as_of_date = day
+           FROM nightbook_positions entry
+           WHERE calendar_id = calendar AND as_of_date = day AND copy = task % {{copies}}
     """,
     f"""
     nightbook_basis(start {_POSITION}, day DATE, size BIGINT, adjust INT) RETURNS {_BASIS}
@@ -63,9 +65,10 @@ _SHIFT_FUNCTIONS = (
     END
     """,
     """
-    nightbook_target(calendar BIGINT, target_unit INT, target_period BIGINT) RETURNS DATE
+    nightbook_target(calendar BIGINT, target_unit INT, target_period BIGINT, task INT) RETURNS DATE
     RETURN SELECT {hint} as_of_date FROM nightbook_targets entry
            WHERE calendar_id = calendar AND unit = target_unit AND period = target_period
+               AND copy = task % {copies}
     """,
     """
     trade_date_add(unit STRING, size BIGINT, day DATE, calendar BIGINT, adjust INT DEFAULT -1)
@@ -73,8 +76,11 @@ _SHIFT_FUNCTIONS = (
     RETURN nightbook_target(calendar, nightbook_unit(unit), try_add(size, nightbook_period(
         nightbook_unit(unit),
         nightbook_basis(
-            nightbook_position(calendar, nightbook_clamp(day, nightbook_span(calendar))),
-            day, size, adjust))) + 0 * spark_partition_id())
+            nightbook_position(
+                calendar,
+                nightbook_clamp(day, nightbook_span(calendar, spark_partition_id())),
+                spark_partition_id()),
+            day, size, adjust))), spark_partition_id())
     """,
 )
 
@@ -96,12 +102,14 @@ def register_trade_date_add(calendar: Calendar) -> None:
     It gives the dates that the DataFrame operator gives for the same ``calendar``, own weeks included.
     """
     index = CalendarIndex.of(calendar)
-    index.spans.createOrReplaceTempView("nightbook_spans")
-    index.positions.createOrReplaceTempView("nightbook_positions")
-    index.targets.createOrReplaceTempView("nightbook_targets")
-    hint = "/*+ BROADCAST(entry) */" if index.fits_broadcast() else "/*+ SHUFFLE_HASH(entry) */"
+    hint, copies = ("BROADCAST", 1) if index.fits_broadcast() else ("SHUFFLE_HASH", SALTS)
+    every_copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
+    lookups = {"spans": index.spans, "positions": index.positions, "targets": index.targets}
+    for name, lookup in lookups.items():
+        lookup.withColumn("copy", every_copy).createOrReplaceTempView(f"nightbook_{name}")
     for definition in _SHIFT_FUNCTIONS:
-        statement = f"CREATE OR REPLACE TEMPORARY FUNCTION {definition.format(hint=hint)}"
+        body = definition.format(hint=f"/*+ {hint}(entry) */", copies=copies)
+        statement = f"CREATE OR REPLACE TEMPORARY FUNCTION {body}"
         index.days.sparkSession.sql(statement)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nightbook.jobs import upkeep
 from nightbook.jobs.upkeep import ColumnChange, NewColumn
-from nightbook.plans.sandbox import DEFAULT_RUN, sandbox
+from nightbook.plans.sandbox import DEFAULT_RUN, named_sandbox, sandbox
 from nightbook.run import Run
 from nightbook.schemas import AUDIT, FEEDS, HOLDING_KEY, HOLDINGS, SHIFT_REQUESTS, Table
 
@@ -45,6 +45,14 @@ def add_computed_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(HOLDINGS).select(*HOLDING_KEY, "price", "valuation_gap", "review_note")
 
 
+def add_column_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The named holdings with a new review state, which all rows have although no file is rewritten."""
+    warehouse = named_sandbox(spark, data_dir, HOLDINGS)
+    warehouse.name_tables(HOLDINGS)
+    upkeep.add_columns(warehouse, HOLDINGS, [NewColumn("review_state", "string", default="'unreviewed'")])
+    return spark.table(f"{warehouse.database}.{HOLDINGS.name}").select(*HOLDING_KEY, "review_state")
+
+
 def alter_column_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdings with prices in cents and purchase times; notional becomes not-null if it can."""
     warehouse = sandbox(spark, data_dir, HOLDINGS)

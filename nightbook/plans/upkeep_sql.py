@@ -26,6 +26,10 @@ ADD_COMPUTED_COLUMN = """
     FROM holdings
 """
 
+ADD_COLUMN_IN_PLACE = """
+    SELECT as_of_date, account_number, entity_id, 'unreviewed' AS review_state FROM holdings
+"""
+
 ALTER_COLUMN_TYPE = """
     SELECT as_of_date, account_number, entity_id, round(price, 2)::DECIMAL(21,2) AS price,
         purchase_date::TIMESTAMP AS purchase_date, notional

@@ -1,20 +1,17 @@
 """How the accounts change from one export to the next."""
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nightbook.functions.amounts import total
-from nightbook.functions.constants import frame_of
 from nightbook.operators import staging
 from nightbook.operators.flatten import ACCOUNT_LAYOUT, FeedLayout, flatten
 from nightbook.operators.joins import join_lookup
-from nightbook.operators.ordering import latest_per_key
+from nightbook.operators.ordering import latest_per_key, with_successor
 from nightbook.operators.sizing import spread
 from nightbook.reports.positions import account_key, active_positions
-from nightbook.schemas import TIME, struct_of
 from nightbook.session import materialize
 
 TRACKED_FIELDS = ("account_number", "senior_advisor", "risk_profile", "discretionary")
@@ -90,10 +87,9 @@ def _listings(documents: DataFrame, tracked: Sequence[str], layout: FeedLayout)
     cleaned = staging.null_sentinels(typed, set(spec.dash_columns).intersection(fields))
     listings = materialize(cleaned.select("exported_at", *fields))
 
-    times = sorted(time for (time,) in listings.select("exported_at").distinct().collect())
-    successions = [{"exported_at": time, "next_export": after} for time, after in pairwise(times)]
-    exports = frame_of(documents.sparkSession, successions, struct_of(exported_at=TIME, next_export=TIME))
-    return join_lookup(listings, exports, ["exported_at"])
+    times = with_successor(listings.select("exported_at").distinct(), "next")
+    exports = times.select("exported_at", F.col("next.exported_at").alias("next_export"))
+    return join_lookup(listings, materialize(exports), ["exported_at"])
 
 
 def _in_order() -> WindowSpec:

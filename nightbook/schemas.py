@@ -236,6 +236,9 @@ FILE_LOG = Table(
     dated_by="imported_at",
 )
 
+# Every export that has listed an account.
+ACCOUNT_EXPORTS = Table("account_exports", struct_of(exported_at=TIME))
+
 # Which export lists which account, so that a re-sent file is not counted as a second listing.
 ACCOUNT_LISTINGS = Table("account_listings", struct_of(entity_id=BIGINT, exported_at=TIME), "exported_at")
 
@@ -336,6 +339,7 @@ TABLES = {
         SHIFT_REQUESTS,
         QUEUE_CHECKS,
         FILE_LOG,
+        ACCOUNT_EXPORTS,
         ACCOUNT_LISTINGS,
         APPLIED_UPDATES,
         REFUSED_UPDATES,

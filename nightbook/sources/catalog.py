@@ -1,16 +1,16 @@
 """Ordinary Parquet tables in Spark's catalog, which any reader can query by name or from their folders."""
 
 from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from nightbook.operators.columns import DEFAULT, DEFAULT_OF_OLDER_ROWS, find_column
+from nightbook.operators.columns import DEFAULT, DEFAULT_OF_OLDER_ROWS, apply_defaults, find_column
 from nightbook.schemas import DATE, Table
 from nightbook.session import using_settings
 from nightbook.sources.folders import Folder
-from nightbook.sources.tables import SchemaError
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
@@ -53,9 +53,8 @@ class Database:
 
     def check(self, table: Table) -> None:
         """Raise if Spark would refuse one of the table's defaults. Nothing is created."""
-        if columns := [
-            _definition(one, one.metadata[DEFAULT]) for one in table.schema if DEFAULT in one.metadata
-        ]:
+        defaulted = [field for field in table.schema if DEFAULT in field.metadata]
+        if columns := [_definition(field, field.metadata[DEFAULT]) for field in defaulted]:
             state = self._spark._jsparkSession.sessionState()
             statement = f"CREATE TABLE {self._name(table)} ({', '.join(columns)}) USING parquet"
             only_analyse = self._spark._jvm.org.apache.spark.sql.execution.CommandExecutionMode.SKIP()
@@ -64,8 +63,13 @@ class Database:
     def define(self, table: Table) -> None:
         """Give the catalog the table's columns and defaults. No file changes, and those there are found."""
         name = self._name(table)
-        if self.has(table) and not self._can_be_altered(table):
-            self._spark.sql(f"DROP TABLE {name}")
+        if self.has(table):
+            present = self.schema(table)
+            of_others = [field for field in present if not find_column(table.schema, field.name)]
+            table = replace(table, schema=StructType(table.schema.fields + of_others))
+            if not all(_can_be_altered(field, table) for field in present):
+                # The table has its own location, so this removes only its entry in the catalog.
+                self._spark.sql(f"DROP TABLE {name}")
         if not self.has(table):
             self._create(table)
         stored = self._spark.table(name).schema
@@ -103,7 +107,8 @@ class Database:
             self._in_stored_order(table, rows).write.insertInto(self._name(table), overwrite=True)
 
     def _in_stored_order(self, table: Table, rows: DataFrame) -> DataFrame:
-        return with_day(table, rows).select(*map(_quoted, self._spark.table(self._name(table)).columns))
+        stored = self._spark.table(self._name(table)).schema
+        return apply_defaults(with_day(table, rows), stored).select(*map(_quoted, stored.names))
 
     def _create(self, table: Table) -> None:
         def initial_default(field: StructField) -> str | None:
@@ -123,17 +128,6 @@ class Database:
         if table.dated_by and Folder(self._spark, folder).names():
             self._spark.catalog.recoverPartitions(name)
 
-    def _can_be_altered(self, table: Table) -> bool:
-        """Spark can neither change a Parquet column's type nor a partition column's default in place."""
-        for stored in self.schema(table):
-            wanted = find_column(table.schema, stored.name)
-            if wanted is None:
-                raise SchemaError(f"{table.name}: another writer has just added the column {stored.name}")
-            other_default = wanted.metadata.get(DEFAULT) != stored.metadata.get(DEFAULT)
-            if wanted.dataType != stored.dataType or (other_default and stored.name == table.day_column):
-                return False
-        return True
-
     def _fresh(self, table: Table) -> DataFrame:
         """The session would otherwise keep the columns and files that it saw last."""
         self._spark.catalog.refreshTable(self._name(table))
@@ -158,6 +152,13 @@ def on_days(column: str, days: Collection[str]) -> Column:
     return F.expr(f"{day} >= {dates[0]} AND {day} <= {dates[-1]} AND {day} IN ({', '.join(dates)})")
 
 
+def _can_be_altered(stored: StructField, table: Table) -> bool:
+    """Spark can change neither a Parquet column's type nor a partition column's default in place."""
+    wanted = find_column(table.schema, stored.name)
+    same_default = wanted.metadata.get(DEFAULT) == stored.metadata.get(DEFAULT)
+    return wanted.dataType == stored.dataType and (same_default or stored.name != table.day_column)
+
+
 def _definition(field: StructField, default: str | None) -> str:
     return f"{_quoted(field.name)} {field.dataType.simpleString()}" + (
         f" DEFAULT {default}" if default else ""

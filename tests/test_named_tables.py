@@ -146,6 +146,9 @@ def test_defaults_hold_for_plain_inserts_and_change_no_stored_row(named_warehous
     own = {"DETAILS": "'Created'", "as_of_date": "DATE '2024-03-01'", "priority": "0"}
     upkeep.set_defaults(warehouse, LOADS, upkeep.AUDIT_DEFAULTS | own)
     upkeep.set_defaults(warehouse, FEEDS, {"feed_name": "'none'"})
+    assert upkeep.add_columns(
+        warehouse, FEEDS, [NewColumn("desk", "int")]
+    ) == {"desk": "there is no such table"}
     assert files_in(folder_of(warehouse, LOADS)) == stored and not warehouse.exists(FEEDS)
 
     warehouse = in_a_new_application(warehouse)

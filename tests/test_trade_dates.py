@@ -172,9 +172,10 @@ def test_shifts_match_walking_the_calendar(spark, ragged, broadcast_limit):
     assert_shifts(spark, index, cases)
 
 
-def test_sql_callers_get_the_same_shifts(spark, ragged):
+@pytest.mark.parametrize("broadcast_limit", [10_000, 0])
+def test_sql_callers_get_the_same_shifts(spark, ragged, broadcast_limit):
     days, cases = ragged
-    register_trade_date_add(days)
+    register_trade_date_add(CalendarIndex(days, broadcast_limit))
     call = "trade_date_add(shift_unit, shift_size, ref_date, calendar_id, adjust) AS result"
     answers = spark.sql(f"SELECT request_id, {call} FROM {{rows}}", rows=requests_of(spark, cases))
     assert values(answers) == list(enumerate(cases.values()))
