@@ -107,10 +107,9 @@ def propagate(
     degrees = store(edges.groupBy(node).agg(F.count("*").alias("degree")))
     split = edges.join(degrees, node).withColumn("piece", F.pmod(F.xxhash64("next"), pieces))
     neighbours = store(split.groupBy(*node, "piece").agg(F.collect_list("next").alias("next")))
+    neighbours = neighbours.repartition(shuffle_partitions(links), *node, "piece")
     # If an executor is lost, its part is read again from the stored table.
-    neighbours = neighbours.repartition(
-        shuffle_partitions(links), *node, "piece"
-    ).persist(StorageLevel.DISK_ONLY)
+    neighbours.persist(StorageLevel.DISK_ONLY)
     store_step = store_in_turn(links.sparkSession)
 
     def exact(value: Column, name: str = "amount") -> Column:

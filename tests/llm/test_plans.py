@@ -44,9 +44,8 @@ def article_texts(data_dir):
 
 def test_without_any_labels_the_template_still_finds_the_articles(spark, data_root):
     unlabelled = "regexp_replace(replace(html, ' class=\"ad\"', ''), '(</?)(nav|article|footer)>', '$1div>')"
-    pages = plans.read_corpus_table(
-        spark, f"{data_root}/sf0.1", "pages"
-    ).withColumn("html", F.expr(unlabelled))
+    pages = plans.read_corpus_table(spark, f"{data_root}/sf0.1", "pages")
+    pages = pages.withColumn("html", F.expr(unlabelled))
     expected, templates = article_texts(f"{data_root}/sf0.1"), find_templates(pages)
 
     def share_right(known):
