@@ -1,5 +1,6 @@
 """Ordinary Parquet tables in Spark's catalog, which any reader can query by name or from their folders."""
 
+import secrets
 from collections.abc import Collection
 from dataclasses import replace
 
@@ -13,6 +14,7 @@ from nightbook.session import using_settings
 from nightbook.sources.folders import Folder
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+_JOB_ATTEMPT = "mapreduce.job.application.attempt.id"
 
 
 class Database:
@@ -94,9 +96,10 @@ class Database:
         """Replace one partition. Naming it in the statement is what empties it where there are no rows."""
         values = self._in_stored_order(table, rows).drop(table.day_column)
         partition = f"PARTITION ({_quoted(table.day_column)} = DATE '{day}')"
-        self._spark.sql(
-            f"INSERT OVERWRITE {self._name(table)} {partition} SELECT * FROM {{rows}}", rows=values
-        )
+        statement = f"INSERT OVERWRITE {self._name(table)} {partition} SELECT * FROM {{rows}}"
+        # Under the usual number 0, the job would also commit what the tasks of a killed one left behind.
+        with using_settings(self._spark, {_JOB_ATTEMPT: str(1 + secrets.randbelow(2**30))}):
+            self._spark.sql(statement, rows=values)
 
     def overwrite_days_of(self, table: Table, rows: DataFrame) -> None:
         """Replace, in one job, all the partitions that ``rows`` has a row for."""

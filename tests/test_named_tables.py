@@ -1,5 +1,6 @@
 """Jobs on named tables: what plain readers and other writers find, also after a stop or a restart."""
 
+import shutil
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -116,6 +117,13 @@ def test_a_load_stopped_between_its_tables_is_finished_and_does_not_move_on(thre
     assert load_holdings(restarted, RUN) == []
 
 
+def test_files_that_a_killed_insert_left_behind_do_not_join_the_table(three_dates):
+    folder, partition = folder_of(three_dates, HOLDINGS), f"as_of_date={MONDAY}"
+    shutil.copytree(folder / partition, folder / "_temporary" / "0" / "task_1_0000_m_000000" / partition)
+    load_holdings(three_dates, RUN)
+    assert plain_sql(three_dates, "SELECT entity_id FROM holdings") == [(0,), (1,), (12,)]
+
+
 def test_a_failed_load_leaves_the_named_tables_alone(named_warehouse_with):
     warehouse = named_warehouse_with(
         holdings=[holding(MONDAY, "A", 1)], stg_holdings=[
@@ -146,9 +154,8 @@ def test_defaults_hold_for_plain_inserts_and_change_no_stored_row(named_warehous
     own = {"DETAILS": "'Created'", "as_of_date": "DATE '2024-03-01'", "priority": "0"}
     upkeep.set_defaults(warehouse, LOADS, upkeep.AUDIT_DEFAULTS | own)
     upkeep.set_defaults(warehouse, FEEDS, {"feed_name": "'none'"})
-    assert upkeep.add_columns(
-        warehouse, FEEDS, [NewColumn("desk", "int")]
-    ) == {"desk": "there is no such table"}
+    found = upkeep.add_columns(warehouse, FEEDS, [NewColumn("desk", "int")])
+    assert found == {"desk": "there is no such table"}
     assert files_in(folder_of(warehouse, LOADS)) == stored and not warehouse.exists(FEEDS)
 
     warehouse = in_a_new_application(warehouse)
@@ -218,9 +225,8 @@ def test_a_merge_does_not_shuffle_the_bucketed_accounts(named_warehouse_with, mo
     assert "FullOuter" in above_target and "Exchange" not in above_target
     assert "Bucketed: true" in from_target.splitlines()[0] and from_target.count("Exchange") == 1
     assert len(files_in(folder_of(warehouse, ACCOUNTS))) == 3
-    assert plain_sql(
-        warehouse, "SELECT count_if(active), count_if(entity_id = 7) FROM accounts"
-    ) == [(200, 1)]
+    found = plain_sql(warehouse, "SELECT count_if(active), count_if(entity_id = 7) FROM accounts")
+    assert found == [(200, 1)]
     assert plain_sql(warehouse, "SELECT active FROM accounts WHERE entity_id = 299") == [(True,)]
 
 
@@ -239,9 +245,8 @@ def test_jobs_report_their_rows_without_counting_them_again(named_warehouse_with
     assert load_accounts(warehouse, RUN) == 4
     assert apply_status_updates(warehouse, RUN) == 1
     assert [queue_loads(warehouse, RUN, force=force).count for force in (True, False)] == [2, 0]
-    assert plain_sql(
-        warehouse, "SELECT load_id, status_code FROM loads"
-    ) == [(1, 30), (2, 10), (3, 10), (4, 10)]
+    found = plain_sql(warehouse, "SELECT load_id, status_code FROM loads")
+    assert found == [(1, 30), (2, 10), (3, 10), (4, 10)]
 
 
 def test_a_refresh_can_be_summarised_after_its_table_was_overwritten(named_warehouse_with, warehouse_with):
@@ -258,9 +263,8 @@ def test_a_stream_keeps_a_named_table_current_and_leaves_no_changes_behind(named
         land(tmp_path, 5, file_id, holding_document("A", MONDAY, {file_id: 1}))
         incremental_load(warehouse, lambda: RUN, str(tmp_path), HOLDING_LAYOUT).awaitTermination()
     exported = datetime(2024, 2, 5, 17)
-    assert plain_sql(
-        warehouse, "SELECT entity_id, exported_at FROM holdings"
-    ) == [(1, exported), (2, exported)]
+    found = plain_sql(warehouse, "SELECT entity_id, exported_at FROM holdings")
+    assert found == [(1, exported), (2, exported)]
     assert warehouse.unused_folders() == []
 
 
