@@ -84,6 +84,9 @@ class Database:
                     f"ALTER TABLE {name} ALTER COLUMN {_quoted(field.name)} SET DEFAULT {default}"
                 )
 
+    def append(self, table: Table, rows: DataFrame) -> None:
+        self._in_stored_order(table, rows).write.insertInto(self._name(table))
+
     def overwrite(self, table: Table, rows: DataFrame, arranged: bool) -> None:
         """Replace all rows. Unless they come ``arranged`` by day or bucket, they are shuffled first."""
         if not arranged and table.dated_by:

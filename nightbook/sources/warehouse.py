@@ -19,7 +19,7 @@ from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date
 from functools import reduce
-from typing import Any, TypedDict
+from typing import Any, NotRequired, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,12 +42,16 @@ _NAMED = "named table"
 
 
 class _Contents(TypedDict):
-    """A ``table`` as jobs have left it: its ``source`` without ``replaced_days``, and the new ``folders``."""
+    """A ``table`` as jobs have left it: its ``source`` without ``replaced_days``, and the new ``folders``.
+
+    Where folders add to a named table, ``rows_before`` counts the rows that their days had.
+    """
 
     table: dict[str, Any]
     source: str | None
     replaced_days: list[str]
     folders: list[str]
+    rows_before: NotRequired[int]
 
 
 class Warehouse:
@@ -116,8 +120,7 @@ class Warehouse:
         with self._lock:
             nested = self._in_transaction
             if not nested:
-                self._new_folders, self._calls = [], []
-                self._insert_changes()
+                self._finish_interrupted()
             before, self._in_transaction = copy.deepcopy(self._state), True
             try:
                 yield
@@ -185,16 +188,7 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame, tally: Tally | None = None) -> DataFrame:
         """Add rows."""
         with self.transaction():
-            written = self._write(rows, self._contents(table), tally)
-            contents = self._contents(table)
-            # An insert that may have to be repeated must overwrite, so it needs its partitions whole.
-            if contents["source"] == _NAMED and not table.dated_by:
-                self._write(self._read_source(contents, None), contents | {"source": None})
-            elif contents["source"] == _NAMED:
-                if days := set(map(_day, contents["folders"])).difference(contents["replaced_days"]):
-                    replaced = sorted(days.union(contents["replaced_days"]))
-                    self._write(self._read_source(contents, days), contents | {"replaced_days": replaced})
-            return written
+            return self._write(rows, self._contents(table), tally)
 
     def overwrite(self, table: Table, rows: DataFrame, tally: Tally | None = None) -> DataFrame:
         """Replace all rows, keeping the table's columns and their rules."""
@@ -247,15 +241,20 @@ class Warehouse:
         self._state["sources"][name] = source
 
     def _publish(self) -> None:
-        if self._catalog:
-            for contents in self._state["changed"].values():
-                self._catalog.check(Table.from_json(contents["table"]))
+        for contents in self._state["changed"].values() if self._catalog else ():
+            self._catalog.check(Table.from_json(contents["table"]))
+            if _additions(contents):
+                contents["rows_before"] = self._added_to(contents).count()
         for folder in self._new_folders:
             folder.keep()
         state = self._state | {"version": self.version + 1}
         self._versions.publish_text(f"{state['version']:08}.json", json.dumps(state))
         self._state = state
 
+    def _finish_interrupted(self) -> None:
+        self._new_folders, self._calls = [], []
+        self._insert_changes()
+
     def _insert_changes(self) -> None:
         """Bring the named tables up to the published changes. Those that record progress come last."""
         changed = self._state["changed"]
@@ -276,16 +275,29 @@ class Warehouse:
         if contents["source"] != _NAMED:
             self._catalog.overwrite(table, self._read(contents, None), arranged=contents["source"] is None)
             return
-        days, filled = set(contents["replaced_days"]), set(map(_day, contents["folders"]))
+        if additions := _additions(contents):
+            rows, stored = self._read_folders(table.name, table.schema, additions), self._added_to(contents)
+            if not self._new_folders and stored.count() != contents["rows_before"]:
+                # An interrupted attempt got as far as inserting. Rows that are there count as its work.
+                rows = rows.exceptAll(stored)
+            self._catalog.append(table, rows)
+        days = set(contents["replaced_days"])
+        filled = days.intersection(map(_day, contents["folders"]))
         if len(filled) > 1:
             self._catalog.overwrite_days_of(table, self._read(contents, filled))
             days -= filled
         for day in sorted(days):
             self._catalog.overwrite_day(table, day, self._read(contents, {day}))
 
+    def _added_to(self, contents: _Contents) -> DataFrame:
+        days = set(map(_day, _additions(contents))) if contents["table"]["dated_by"] else None
+        return self._read_source(contents, days)
+
     def _contents(self, table: Table) -> _Contents:
         # The lock keeps other threads from seeing the writes of an unfinished transaction.
         with self._lock:
+            if not self._in_transaction:
+                self._finish_interrupted()
             if table.name in self._state["changed"]:
                 return self._state["changed"][table.name]
             if table.name in self._state["named"]:
@@ -359,6 +371,14 @@ def _starting_from(source: str | None, table: Table, schema: StructType) -> _Con
     return _Contents(table=table.to_json(schema), source=source, replaced_days=[], folders=[])
 
 
+def _additions(contents: _Contents) -> list[str]:
+    """The folders that add to the rows of a named table rather than replace any."""
+    replaced = contents["replaced_days"]
+    return [
+        name for name in contents["folders"] if contents["source"] == _NAMED and _day(name) not in replaced
+    ]
+
+
 def _schema(contents: _Contents) -> StructType:
     return Table.from_json(contents["table"]).schema
 

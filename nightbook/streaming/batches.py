@@ -72,7 +72,10 @@ def replace_keys(warehouse: Warehouse, table: Table, rows: DataFrame, keys: Sequ
     def stored(how: str, days: list[date] | None = None) -> DataFrame:
         return warehouse.read(table, days).select("*", key).join(rows.select(key), "_key", how).drop("_key")
 
-    days = days_of(table, stored("semi").select(table.dated_by).union(rows.select(table.dated_by)))
+    dated = rows.select(table.dated_by)
+    days = days_of(
+        table, dated if table.dated_by in keys else dated.union(stored("semi").select(dated.columns))
+    )
     return warehouse.replace_days(
         table, days, stored("anti", days).unionByName(rows, allowMissingColumns=True)
     )

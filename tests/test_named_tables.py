@@ -36,6 +36,7 @@ from tests.builders import (
     reopened,
     session,
     staged_holding,
+    table_of,
     update,
     values,
 )
@@ -124,6 +125,29 @@ def test_files_that_a_killed_insert_left_behind_do_not_join_the_table(three_date
     assert plain_sql(three_dates, "SELECT entity_id FROM holdings") == [(0,), (1,), (12,)]
 
 
+@pytest.mark.parametrize(
+    "table, ids, inserted", [(LOADS, [1, 1, 2], 0), (LOADS, [2, 2, 3], 1), (FEEDS, [1, 2], 2)]
+)
+def test_an_addition_rewrites_nothing_and_is_made_once_across_a_stop(
+    spark, named_warehouse_with, monkeypatch, table, ids, inserted
+):
+    warehouse, append = named_warehouse_with(**{table.name: [load(1, 10, 1)]}), Database.append
+    warehouse.name_tables(table)
+    stored = files_in(folder_of(warehouse, table))
+
+    def stop_on_the_way(database, target, rows):
+        append(database, target, rows.limit(inserted))
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Database, "append", stop_on_the_way)
+        warehouse.append(table, table_of(spark, table, [load(n, 10, n) for n in ids]))
+
+    assert values(warehouse.read(table), "feed_id") == [(n,) for n in [1, *ids]]
+    assert plain_sql(reopened(warehouse), f"SELECT count(*) FROM {table.name}") == [(len(ids) + 1,)]
+    assert files_in(folder_of(warehouse, table)).items() > stored.items()
+
+
 def test_a_failed_load_leaves_the_named_tables_alone(named_warehouse_with):
     warehouse = named_warehouse_with(
         holdings=[holding(MONDAY, "A", 1)], stg_holdings=[
@@ -231,6 +255,12 @@ def test_a_merge_does_not_shuffle_the_bucketed_accounts(named_warehouse_with, mo
 
 
 def test_jobs_report_their_rows_without_counting_them_again(named_warehouse_with, tmp_path, monkeypatch):
+    count = DataFrame.count
+
+    def count_only_stored_rows(df):
+        assert all("/tables/" in file for file in df.inputFiles()), "written rows were read to count them"
+        return count(df)
+
     warehouse = named_warehouse_with(
         stg_accounts=[{"row_id": n, "entity_id": str(n)} for n in range(4)],
         feeds=[{"feed_id": 1}, {"feed_id": 2}],
@@ -238,7 +268,7 @@ def test_jobs_report_their_rows_without_counting_them_again(named_warehouse_with
         status_updates=[update(1, 1, 20), update(2, 1, 30), update(3, 2, 10)],
     )
     land(tmp_path, 5, 1, holding_document("A", MONDAY, {1: 1, 2: 1, 3: 1}))
-    monkeypatch.setattr(DataFrame, "count", lambda _: pytest.fail("rows were read just to count them"))
+    monkeypatch.setattr(DataFrame, "count", count_only_stored_rows)
 
     assert import_files(warehouse, RUN, str(tmp_path), HOLDING_LAYOUT).rows_staged == 3
     assert load_holdings(warehouse, RUN)[0].rows_inserted == 3
