@@ -5,6 +5,7 @@ star. Such stems let one form of a word stand in for the others in any language.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightbook.llm.arrays import by_chunk, expand, lists_of, offsets_of, owners, split_words, struct_of
+from nightbook.llm.arrays import expand, lists_of, offsets_of, owners, split_words, struct_of, text_chunks
 from nightbook.llm.frames import store
 
 _STEM_LENGTHS = range(4, 8)
@@ -22,21 +23,6 @@ _MIN_EVIDENCE, _MIN_GAIN = 9.0, 2.0
 _EXPLAINED = 0.8
 
 
-def named_term_counts(text: Column | str) -> Column:
-    """Every ``term`` that a text has, with its ``count``."""
-
-    def named_counts(texts: pa.Array) -> pa.Array:
-        counts, terms = count_terms(texts, None)
-        term, count = counts.flatten().flatten()
-        return lists_of(struct_of(term=terms.take(term), count=count), counts.value_lengths().to_numpy())
-
-    @F.arrow_udf("array<struct<term: string, count: bigint>>")
-    def all_terms(texts: pa.Array) -> pa.Array:
-        return by_chunk(named_counts, texts)
-
-    return all_terms(lowered(text))
-
-
 def lowered(text: Column | str) -> Column:
     return F.lower(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
@@ -57,12 +43,30 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array | None) -> tuple[pa.ListAr
     return lists_of(struct_of(term=cells & 0xFFFFFFFF, count=counts), per_text), vocabulary
 
 
+def document_frequencies(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
+    """How many ``texts`` have each ``term`` of the vocabulary that any has. A null term counts them all."""
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(len(shared.value) + 1, np.int64)
+        for rows in text_chunks(batches):
+            np.add.at(found, count_terms(rows["text"], shared.value)[0].flatten().field("term").to_numpy(), 1)
+            found[-1] += len(rows)
+        terms = pa.concat_arrays([shared.value, pa.nulls(1, pa.string())])
+        yield pa.record_batch({"term": terms, "texts": found}).filter(found > 0)
+
+    per_task = texts.select(lowered("text").alias("text")).mapInArrow(count, "term string, texts bigint")
+    return per_task.groupBy("term").agg(F.sum("texts").alias("texts"))
+
+
 def telling_terms(
     examples: DataFrame, max_terms: int, min_precision: float, terms_per_fetch: int = 4000
 ) -> list[str]:
     """At most ``max_terms`` terms that speak for ``label`` 1 in a bounded table of ``text``s.
 
-    Texts with the same ``component_id`` and label are one example, which has the terms of them all.
+    Texts with the same ``component_id`` and label are one example. With label 1 it has the terms of them
+    all, and otherwise those of one.
+
     A term must occur with the label far more often than chance allows, in at least ``min_precision`` of
     its examples. An example that repeats it counts up to twice. From all such terms, the best are then
     taken greedily while they still add something. ``terms_per_fetch`` bounds memory, not the choice.
@@ -72,18 +76,22 @@ def telling_terms(
     if len(positives) in (0, len(groups)):
         return []
     rate = len(positives) / len(groups)
-    occurrences = examples.select("component_id", "label", F.inline(named_term_counts("text")))
-    occurrences = occurrences.groupBy("term", "component_id", "label").agg(F.max("count").alias("count"))
-    counted = occurrences.groupBy("term").agg(
-        F.count("*").alias("total"),
-        F.sum("label").alias("hits"),
-        F.sum(F.col("label") * F.least((F.col("count") + 1) / 2, F.lit(2))).alias("weight"),
-        F.sort_array(F.collect_list(F.when(F.col("label") == 1, F.col("component_id")))).alias("cover"),
+    labelled = examples.where("label = 1").select("component_id", lowered("text").alias("text"))
+    occurrences = labelled.mapInArrow(_occurrences, "component_id bigint, term string, count bigint")
+    occurrences = occurrences.groupBy("term", "component_id").agg(F.max("count").alias("count"))
+    repeated = occurrences.groupBy("term").agg(
+        F.count("*").alias("hits"),
+        F.sum(F.least((F.col("count") + 1) / 2, F.lit(2))).alias("weight"),
+        F.sort_array(F.collect_list("component_id")).alias("cover"),
     )
-    precision, misses = F.col("hits") / F.col("total"), F.col("total") - F.col("hits")
+    repeated = store(repeated.where("hits > 1"))
+    others = examples.where("label = 0").groupBy("component_id").agg(F.min("text").alias("text"))
+    elsewhere = document_frequencies(others, repeated.select("term").toArrow()["term"].combine_chunks())
+    counted, misses = repeated.join(elsewhere.hint("merge"), "term", "left"), F.zeroifnull("texts")
+    precision = F.col("hits") / (F.col("hits") + misses)
     credit, penalty = F.log(precision / rate), F.zeroifnull(misses * F.log((1 - precision) / (1 - rate)))
     evidence = F.col("weight") * credit + penalty
-    strong = counted.where((F.col("hits") > 1) & (precision >= min_precision) & (precision > rate))
+    strong = counted.where((precision >= min_precision) & (precision > rate))
     strong = strong.where(evidence >= _MIN_EVIDENCE)
     # Of terms with equal gain, the one with most evidence wins, then a word over a stem, then the longest.
     rank = F.struct(-evidence, F.col("term").endswith("*"), -F.length("term"), "term")
@@ -91,6 +99,14 @@ def telling_terms(
     return _choose(store(candidates), positives, max_terms, terms_per_fetch)
 
 
+def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in text_chunks(batches):
+        counts, terms = count_terms(rows["text"], None)
+        term, count = counts.flatten().flatten()
+        owner = rows["component_id"].take(counts.value_parent_indices())
+        yield pa.record_batch({"component_id": owner, "term": terms.take(term), "count": count})
+
+
 def _terms_of(tokens: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """The terms in tokens that were split at white space, each with the number of its token."""
     pieces = pc.split_pattern_regex(tokens, r"[^\pL\pM\pN]+")

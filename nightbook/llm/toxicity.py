@@ -14,11 +14,11 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightbook.llm.arrays import byte_lengths, chunks, lists_of, owners, struct_of, text_chunks
+from nightbook.llm.arrays import by_chunk, byte_lengths, chunks, lists_of, owners, struct_of
 from nightbook.llm.block_max import BlockMaxIndex, Vectors
 from nightbook.llm.frames import or_empty, store, with_fields
 from nightbook.llm.near_dedup import group_near_copies
-from nightbook.llm.terms import count_terms, lowered, named_term_counts, telling_terms
+from nightbook.llm.terms import count_terms, document_frequencies, lowered, telling_terms
 from nightbook.session import scratch_scope
 
 _JUDGEMENT = """score double, predicted int,
@@ -94,19 +94,14 @@ def learn_toxicity(
         telling = telling_terms(examples, max_telling, min_precision)
         distinct = examples.groupBy("component_id", "label").agg(F.min("id").alias("id"))
         drawn = distinct.select("id").orderBy(F.xxhash64("id"), "id").limit(max_indexed)
-        terms = F.filter(
-            named_term_counts("text"), lambda one: ~one.term.endswith("*") | one.term.isin(telling)
-        )
-        voters = examples.join(F.broadcast(drawn), "id").select("id", "label", terms.alias("terms")).toArrow()
-    voters = voters.sort_by([("label", "descending"), ("id", "ascending")])
-    bags = voters["terms"].combine_chunks()
-    names, counts = bags.flatten().flatten()
-    encoded = names.dictionary_encode()
-    vocabulary = encoded.dictionary
-    is_telling = pc.is_in(vocabulary, pa.array(telling, pa.string())).to_numpy(zero_copy_only=False)
-    weights = _inverse_frequencies(texts, vocabulary) * np.where(is_telling, emphasis, 1)
-    numbered = lists_of(struct_of(term=encoded.indices, count=counts), bags.value_lengths().to_numpy())
-    vectors = _unit_vectors(numbered, weights)
+        voters = examples.join(F.broadcast(drawn), "id").select("id", "label", lowered("text").alias("text"))
+        voters = voters.toArrow().sort_by([("label", "descending"), ("id", "ascending")])
+    indexed, stressed = voters["text"].combine_chunks(), pa.array(telling, pa.string())
+    found = by_chunk(lambda chunk: count_terms(chunk, None)[1], indexed).unique()
+    vocabulary = pa.concat_arrays([stressed, found.filter(pc.invert(pc.ends_with(found, "*")))]).unique()
+    weights = _inverse_frequencies(texts, vocabulary)
+    weights[: len(telling)] *= emphasis
+    vectors = _unit_vectors(by_chunk(lambda chunk: count_terms(chunk, vocabulary)[0], indexed), weights)
     ids, toxic = voters["id"].to_numpy(), voters["label"].to_numpy() > 0
     index = BlockMaxIndex(vectors, len(vocabulary))
     model = ToxicityModel(vocabulary, telling, weights, index, ids, toxic, neighbours)
@@ -142,19 +137,10 @@ def _unit_vectors(counted: pa.ListArray, term_weights: np.ndarray) -> Vectors:
 
 
 def _inverse_frequencies(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    """The smoothed IDF of each term. Tasks count it, with the texts themselves as one more term."""
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(len(shared.value) + 1, np.int64)
-        for rows in text_chunks(batches):
-            np.add.at(found, count_terms(rows["text"], shared.value)[0].flatten().field("term").to_numpy(), 1)
-            found[-1] += len(rows)
-        yield pa.record_batch({"term": np.flatnonzero(found), "texts": found[found > 0]})
-
-    per_task = texts.select(lowered("text").alias("text")).mapInArrow(count, "term bigint, texts bigint")
-    term, total = per_task.groupBy("term").sum("texts").toArrow().columns
-    frequencies = np.bincount(term.to_numpy(), total.to_numpy(), len(vocabulary) + 1)
+    """The smoothed IDF of each term."""
+    term, total = document_frequencies(texts, vocabulary).toArrow().columns
+    number = pc.index_in(term, vocabulary).fill_null(len(vocabulary))
+    frequencies = np.bincount(number.to_numpy(), total.to_numpy(), len(vocabulary) + 1)
     return np.log((1 + frequencies[-1]) / (1 + frequencies[:-1])) + 1
 
 
