@@ -124,9 +124,11 @@ def test_a_load_stopped_after_writing_the_holdings_ends_like_an_undisturbed_one(
     stopped, undisturbed = warehouse_with(**tables), warehouse_with(**tables)
     replace_days = stopped.replace_days
 
-    def write_and_stop(*arguments):
-        replace_days(*arguments)
-        raise InterruptedError
+    def write_and_stop(table, *arguments):
+        written = replace_days(table, *arguments)
+        if table is HOLDINGS:
+            raise InterruptedError
+        return written
 
     monkeypatch.setattr(stopped, "replace_days", write_and_stop)
     with pytest.raises(InterruptedError):
