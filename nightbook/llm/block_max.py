@@ -5,6 +5,8 @@ Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes", 2011). These bo
 a block can score, so a query reads its most promising block first and then only those that can still win.
 """
 
+from collections.abc import Iterable
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -31,14 +33,12 @@ class Vectors(NamedTuple):
 
 
 class BlockMaxIndex:
-    """An index over vectors of so many ``terms``. It prunes best when similar vectors stand side by side."""
+    """An index over blocks of vectors of so many ``terms``. It prunes best if similar ones share a block."""
 
-    def __init__(self, vectors: Vectors, terms: int, block_size: int = 512):
-        self._size = len(vectors.lengths)
-        self._members = [
-            np.arange(self._size)[at : at + block_size] for at in range(0, self._size, block_size)
-        ]
-        self._blocks = [Block(vectors.take(members), terms) for members in self._members]
+    def __init__(self, blocks: Iterable[Vectors], terms: int):
+        self._blocks = [Block(vectors, terms) for vectors in blocks]
+        bounds = offsets_of([block.size for block in self._blocks])
+        self._size, self._members = bounds[-1], [np.arange(*span) for span in pairwise(bounds)]
 
     def nearest(self, queries: Vectors, count: int) -> tuple[np.ndarray, np.ndarray]:
         """Per query, the numbers and cosines of its ``count`` nearest vectors, best first.
@@ -68,19 +68,19 @@ class Block:
     """The postings of some vectors by term, and the highest weight of each term among them."""
 
     def __init__(self, vectors: Vectors, terms: int):
-        self._size, place = len(vectors.lengths), owners(vectors.lengths)
+        self.size, place = len(vectors.lengths), owners(vectors.lengths)
         self.maxima = np.zeros(terms, np.float16)
         np.maximum.at(self.maxima, vectors.terms, np.nextafter(vectors.weights.astype(np.float16), 2))
 
-        is_common = np.bincount(vectors.terms, minlength=terms) > max(_COMMON_SHARE * self._size, 8)
+        is_common = np.bincount(vectors.terms, minlength=terms) > max(_COMMON_SHARE * self.size, 8)
         self._row_of = np.where(is_common, is_common.cumsum(), 0).astype(np.min_scalar_type(is_common.sum()))
-        self._rows = np.zeros((is_common.sum() + 1, self._size))
+        self._rows = np.zeros((is_common.sum() + 1, self.size))
         common = is_common[vectors.terms]
         self._rows[self._row_of[vectors.terms[common]], place[common]] = vectors.weights[common]
 
         rare = np.flatnonzero(~common)[np.argsort(vectors.terms[~common], kind="stable")]
         self._places, self._weights = place[rare].astype(
-            np.min_scalar_type(self._size)
+            np.min_scalar_type(self.size)
         ), vectors.weights[rare]
         self._starts = offsets_of(np.bincount(vectors.terms[rare], minlength=terms)).astype(np.int32)
 
@@ -97,7 +97,7 @@ class Block:
         for part in chunks(lengths[found], _POSTINGS_AT_ONCE):
             cells = found[part]
             postings = expand(starts[cells], lengths[cells])
-            places = np.repeat(owner[cells] * self._size, lengths[cells]) + self._places[postings]
+            places = np.repeat(owner[cells] * self.size, lengths[cells]) + self._places[postings]
             weights = np.repeat(queries.weights[cells], lengths[cells]) * self._weights[postings]
             np.add.at(products.ravel(), places, weights)
         return products

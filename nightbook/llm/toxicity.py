@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightbook.llm.arrays import by_chunk, byte_lengths, chunks, lists_of, owners, struct_of
+from nightbook.llm.arrays import byte_lengths, chunks, lists_of, owners, struct_of
 from nightbook.llm.block_max import BlockMaxIndex, Vectors
 from nightbook.llm.frames import or_empty, store, with_fields
 from nightbook.llm.near_dedup import group_near_copies
@@ -29,6 +29,7 @@ _LEAST_DISTANCE = 0.25
 _BENEFIT_OF_DOUBT = 0.1
 # However short a text is, its search takes about as much memory as counting this many bytes of text.
 _BYTES_PER_SEARCH = 512
+_BLOCK_SIZE, _TEXTS_AT_ONCE = 512, 256
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,7 @@ class ToxicityModel:
         return for_toxic / (weights.sum(axis=1) + _BENEFIT_OF_DOUBT)
 
     def judge(self, texts: pa.Array) -> pa.StructArray:
-        queries = _unit_vectors(count_terms(texts, self.vocabulary)[0], self.term_weights)
+        queries = _unit_vectors(texts, self.vocabulary, self.term_weights)
         examples, cosines = self.index.nearest(queries, self.neighbours)
         slope, intercept = self.calibration
         score, near = _logistic(slope * self.vote(examples, cosines) + intercept), cosines > 0
@@ -96,16 +97,7 @@ def learn_toxicity(
         drawn = distinct.select("id").orderBy(F.xxhash64("id"), "id").limit(max_indexed)
         voters = examples.join(F.broadcast(drawn), "id").select("id", "label", lowered("text").alias("text"))
         voters = voters.toArrow().sort_by([("label", "descending"), ("id", "ascending")])
-    indexed, stressed = voters["text"].combine_chunks(), pa.array(telling, pa.string())
-    found = by_chunk(lambda chunk: count_terms(chunk, None)[1], indexed).unique()
-    vocabulary = pa.concat_arrays([stressed, found.filter(pc.invert(pc.ends_with(found, "*")))]).unique()
-    weights = _inverse_frequencies(texts, vocabulary)
-    weights[: len(telling)] *= emphasis
-    vectors = _unit_vectors(by_chunk(lambda chunk: count_terms(chunk, vocabulary)[0], indexed), weights)
-    ids, toxic = voters["id"].to_numpy(), voters["label"].to_numpy() > 0
-    index = BlockMaxIndex(vectors, len(vocabulary))
-    model = ToxicityModel(vocabulary, telling, weights, index, ids, toxic, neighbours)
-    return replace(model, calibration=_calibrate(model, vectors)) if len(ids) else model
+    return _fit(voters, telling, texts, emphasis, neighbours)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
@@ -129,7 +121,40 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     return with_fields(docs, score(lowered(text_col)))
 
 
-def _unit_vectors(counted: pa.ListArray, term_weights: np.ndarray) -> Vectors:
+def _fit(
+    voters: pa.Table, telling: list[str], texts: DataFrame, emphasis: float, neighbours: int
+) -> ToxicityModel:
+    """The examples are counted again for each step, so that only a few of their vectors exist at a time."""
+
+    def blocks(size: int) -> Iterator[pa.Array]:
+        return (
+            voters["text"][first : first + size].combine_chunks() for first in range(0, len(voters), size)
+        )
+
+    vocabulary = pa.array(telling, pa.string())
+    for _, terms in (count_terms(block, None) for block in blocks(_TEXTS_AT_ONCE)):
+        vocabulary = pa.concat_arrays(
+            [vocabulary, terms.filter(pc.invert(pc.ends_with(terms, "*")))]
+        ).unique()
+    weights = _inverse_frequencies(texts, vocabulary)
+    weights[: len(telling)] *= emphasis
+
+    def vectors(size: int) -> Iterator[Vectors]:
+        for block in blocks(size):
+            yield _unit_vectors(block, vocabulary, weights)
+            pa.default_memory_pool().release_unused()
+
+    ids, toxic = voters["id"].to_numpy(), voters["label"].to_numpy() > 0
+    index = BlockMaxIndex(vectors(_BLOCK_SIZE), len(vocabulary))
+    model = ToxicityModel(vocabulary, telling, weights, index, ids, toxic, neighbours)
+    if not len(ids):
+        return model
+    nearest = (index.nearest(some, neighbours + 1) for some in vectors(_TEXTS_AT_ONCE))
+    return replace(model, calibration=_calibrate(model, *map(np.vstack, zip(*nearest))))
+
+
+def _unit_vectors(texts: pa.Array, vocabulary: pa.Array, term_weights: np.ndarray) -> Vectors:
+    counted, _ = count_terms(texts, vocabulary)
     terms, counts = (field.to_numpy() for field in counted.flatten().flatten())
     lengths, weights = counted.value_lengths().to_numpy(), (1 + np.log(counts)) * term_weights[terms]
     owner = owners(lengths)
@@ -148,9 +173,8 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 
 
-def _calibrate(model: ToxicityModel, vectors: Vectors) -> tuple[float, float]:
+def _calibrate(model: ToxicityModel, examples: np.ndarray, cosines: np.ndarray) -> tuple[float, float]:
     """Slope and intercept of the logistic curve from leave-one-out votes to labels, by Newton's method."""
-    examples, cosines = model.index.nearest(vectors, model.neighbours + 1)
     other = examples != np.arange(len(examples))[:, None]
     votes = model.vote(examples, cosines * (other & (other.cumsum(axis=1) <= model.neighbours)))
     labels, toxic, clean = model.toxic, model.toxic.sum(), (~model.toxic).sum()

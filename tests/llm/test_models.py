@@ -124,7 +124,8 @@ def test_block_max_search_is_exact_and_skips_blocks(monkeypatch):
         row[[number // 20, *draw.choice(30, 2)]] = 5, draw.integers(1, 3), 1
     dense /= np.linalg.norm(dense, axis=1, keepdims=True)
     vectors = Vectors((dense > 0).sum(axis=1), np.nonzero(dense)[1], dense[dense > 0])
-    index, reads, products = BlockMaxIndex(vectors, terms=30, block_size=16), [], Block.products
+    index = BlockMaxIndex(map(vectors.take, np.array_split(np.arange(600), 38)), terms=30)
+    reads, products = [], Block.products
 
     def counting(block, queries):
         reads.append(len(queries.lengths))
