@@ -25,8 +25,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[Column | str], order: Column |
 def total_before(df: DataFrame, order: Sequence[str], weight: Column, output: str) -> DataFrame:
     """Add the sum of ``weight`` over all earlier rows; a weight of 1 numbers the rows from 0.
 
-    ``order`` names integer columns that are unique together. ``df`` is read several times, unless it is
-    small enough to be broadcast and so to be sorted by one task.
+    ``order`` names integer or text columns that are unique together. ``df`` is read several times, unless it
+    is small enough to be broadcast and so to be sorted by one task.
     """
     if fits_broadcast(df):
         sliced, totals = df.coalesce(1).withColumn("_slice", F.spark_partition_id()), {}
