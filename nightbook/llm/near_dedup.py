@@ -4,7 +4,7 @@ Documents with equal sets are one *node*. Only components are wanted, so the pai
 listed. Each node is first compared with the lowest node of its buckets, which joins most groups. Buckets
 that still span several components lose the members that share too little with any other component. What
 is left, the borderline cases, is compared exactly in blocks of bounded size, each of which reports only
-enough links to connect what it found.
+enough links to connect what it found. Where blocks are many, a set visits only those that can hold a partner.
 """
 
 from dataclasses import dataclass
@@ -25,6 +25,7 @@ from nightbook.llm.frames import (
     store_result,
 )
 from nightbook.llm.minhash import Banding, are_similar, shingle_hashes, signature, spanning_links
+from nightbook.llm.prefix_bounds import blocks_to_meet
 from nightbook.operators.components import connected_components, link_by_shared_codes
 from nightbook.operators.joins import join_lookup
 from nightbook.operators.sizing import as_join_side
@@ -32,6 +33,8 @@ from nightbook.operators.sizing import as_join_side
 # A block holds about this many shingles, and at most about this many nodes.
 _BLOCK_SHINGLES = 2**19
 _BLOCK_NODES = 512
+# Copying a set to so many blocks costs less than finding out which of them it needs.
+_FEW_BLOCKS = 16
 
 
 def group_near_copies(
@@ -154,7 +157,8 @@ class _Linker:
 def _link_in_blocks(nodes: DataFrame, percent: int) -> DataFrame:
     """Enough links to join the components of each ``cluster``, a group of nodes that buckets connect.
 
-    A cluster is dealt into blocks. Those of its largest component need not meet each other.
+    A cluster is dealt into blocks. Those of its largest component need not meet each other. Of many blocks,
+    a set is sent only to its ``blocks_to_meet``, which loses no link.
     """
     nodes = nodes.withColumn("weight", F.greatest("size", F.lit(_BLOCK_SHINGLES // _BLOCK_NODES)))
     parts = nodes.groupBy("cluster", "component").agg(F.sum("weight").alias("weight"))
@@ -166,17 +170,22 @@ def _link_in_blocks(nodes: DataFrame, percent: int) -> DataFrame:
     )
     inner, outer, draw = F.col("inner"), F.col("outer"), F.xxhash64("node")
     inside = F.col("component") == F.col("largest")
-    dealt = join_lookup(nodes, store(clusters.where(outer > 0)), ["cluster"], "inner").select(
-        "cluster",
-        "component",
-        "set",
-        F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)).alias("meets"),
-    )
-
+    block = F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    last_met, few = F.when(inside, outer).otherwise(outer + inner) - 1, outer + inner <= _FEW_BLOCKS
+    clusters = store(clusters.where(outer > 0))
+    dealt = join_lookup(nodes, clusters, ["cluster"], "inner").withColumn("block", block)
+    sent = dealt.where(few).withColumn("meets", F.explode(F.sequence(F.lit(0), last_met)))
+    if not clusters.where(~few).isEmpty():
+        many = store(dealt.where(~few))
+        wanted = many.join(store(blocks_to_meet(many, percent)).hint("merge"), "node")
+        sent = sent.unionByName(wanted.where(F.col("meets") <= last_met))
+    return _compare_blocks(sent.select("cluster", "component", "set", "block", "meets"), percent)
+
+
+def _compare_blocks(sent: DataFrame, percent: int) -> DataFrame:
     def link(rows: pa.Table) -> pa.Table:
         block, meets = rows["block"].to_numpy(), rows["meets"].to_numpy()
         return spanning_links(rows.filter(block <= meets), rows.filter(block >= meets), percent)
 
-    meetings = dealt.groupBy("cluster", F.least("block", "meets"), F.greatest("block", "meets"))
+    meetings = sent.groupBy("cluster", F.least("block", "meets"), F.greatest("block", "meets"))
     return meetings.applyInArrow(link, "node bigint, root bigint")

@@ -1,6 +1,7 @@
 """Tensored MinHash and the components of near copies."""
 
 import random
+from itertools import permutations
 
 import pyarrow as pa
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from nightbook.llm import near_dedup
 from nightbook.llm.minhash import Banding, signature, spanning_links
 from nightbook.llm.near_dedup import group_near_copies
+from nightbook.llm.prefix_bounds import blocks_to_meet
 from tests.builders import frame, values
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
@@ -33,8 +35,9 @@ def test_short_empty_and_differently_cased_texts(spark):
     assert_matches_brute_force(spark, texts)
 
 
-@pytest.mark.parametrize("block_nodes", [16, 512])
-def test_no_link_is_lost_in_crowded_buckets(spark, monkeypatch, block_nodes):
+@pytest.mark.parametrize("block_nodes, few_blocks", [(16, 1000), (512, 16), (4, 0)])
+def test_no_link_is_lost_in_crowded_buckets(spark, monkeypatch, block_nodes, few_blocks):
+    monkeypatch.setattr(near_dedup, "_FEW_BLOCKS", few_blocks)
     monkeypatch.setattr(near_dedup, "_BLOCK_NODES", block_nodes)
     draw, base, passage = random.Random(0), prose(1, 150), prose(2, 100)
     texts = [edited(base, draw.sample(range(150), draw.randint(2, 4)), n) for n in range(150)]
@@ -58,6 +61,28 @@ def test_close_copies_and_texts_that_only_share_a_passage_need_no_blocks(spark,
     assert left_over == [0]
 
 
+def meetings_of(spark, sets, percent):
+    """The ``blocks_to_meet`` where every set is a block and a component of its own."""
+    rows = [(n, 0, n, n, len(shingles), sorted(shingles)) for n, shingles in enumerate(sets)]
+    schema = "node bigint, cluster bigint, component bigint, block bigint, size bigint, set array<bigint>"
+    return set(values(blocks_to_meet(frame(spark, schema, rows), percent)))
+
+
+@pytest.mark.parametrize("percent", [50, 75, 100])
+def test_the_bounds_rule_out_no_similar_pair(spark, percent):
+    draw = random.Random(percent)
+    sets = [set(draw.sample(range(14), draw.randint(1, 14))) for _ in range(300)]
+    pairs = permutations(enumerate(sets), 2)
+    similar = {(n, m) for (n, a), (m, b) in pairs if 100 * len(a & b) >= percent * len(a | b)}
+    assert similar and similar <= meetings_of(spark, sets, percent)
+
+
+def test_a_template_brings_no_sets_together_even_if_no_shingle_is_private(spark, no_broadcasts):
+    """Beside the template, each set has one passage in common with either neighbour in a ring."""
+    sets = [{*range(-80, 0), *((10 * n + step) % 3000 for step in range(20))} for n in range(300)]
+    assert all((n - m) % 300 in (1, 299) for n, m in meetings_of(spark, sets, 75))
+
+
 def test_blocks_report_only_spanning_links_and_may_be_empty():
     block = pa.table({"component": [7, 5, 9, 9, 3], "set": [[1, 2, 3, 4]] * 4 + [[1, 2, 3, 5]]})
     assert spanning_links(block, block, 75).to_pydict() == {"node": [7, 9], "root": [5, 5]}
