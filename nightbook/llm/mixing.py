@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nightbook.llm.frames import WORD, attach_shared, or_empty, store, store_result
 from nightbook.operators.joins import join_lookup
+from nightbook.operators.ordering import total_before
 
 # A draw has 62 bits. Its first ten name a cell, so that no task sorts more than one cell of a source.
 _DRAW_BITS = 62
@@ -15,9 +16,10 @@ _BITS_IN_CELL = 52
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float], source_col: str = "source") -> DataFrame:
     """Deal the ``weight``s of ``cycle`` to the sources in turn, in code point order with null last."""
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last(source_col))) - 1) % len(cycle)
-    weight = F.get(F.lit([float(weight) for weight in cycle]), turn)
-    return docs.select(source_col).distinct().withColumn("weight", weight)
+    sources = docs.select(F.isnull(source_col).cast("int"), source_col).toDF("unnamed", "name").distinct()
+    numbered = total_before(store(sources), sources.columns, F.lit(1), "number")
+    weight = F.get(F.lit([float(weight) for weight in cycle]), (F.col("number") % len(cycle)).cast("int"))
+    return store(numbered.select("name", weight.alias("weight"))).toDF(source_col, "weight")
 
 
 def plan_mix(

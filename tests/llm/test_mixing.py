@@ -27,6 +27,14 @@ def test_weights_are_dealt_by_code_point_with_null_last(spark):
     assert dealt == {"": 5, "B": 2, "a10": 1, "a2": 5, "b": 2, "é": 1, None: 5}
 
 
+def test_many_sources_get_their_turns_from_slices_of_the_order(spark, no_broadcasts):
+    draw = random.Random(3)
+    names = sorted({"".join(draw.choices('aB "\\é\uffee😀', k=draw.randint(0, 5))) for _ in range(3000)})
+    docs = corpus(spark, {name: [1, 1] for name in [None, *reversed(names)]}).repartition(3)
+    expected = {name: [5, 2, 1][number % 3] for number, name in enumerate([*names, None])}
+    assert dict(cycled_weights(docs, [5, 2, 1]).collect()) == expected
+
+
 def test_excess_is_shared_out_until_no_source_is_above_its_cap(spark):
     docs = corpus(spark, {"a": [10], "b": [10] * 5, "c": [10] * 14, "d": [0]})
     planned = plan_mix(docs, weights(spark, a=5, b=2, c=2, d=9), budget=1.5)
