@@ -1,9 +1,11 @@
 """Mining hard negatives for training a retriever: rows of another label that score almost as a positive does.
 
-Both searches are exact. Blocks of anchors meet every shard of the rows, a tree over the shard answers
-them, and Spark keeps the best of all shards.
+Both searches are exact. Blocks of anchors meet shards of the rows, a tree over the shard answers them, and
+Spark keeps the best of all shards. For positives the rows are sharded by label, and an anchor visits only
+the shards of its own. Negatives may lie in any shard.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -16,6 +18,8 @@ from nightbook.llm import vectors
 from nightbook.llm.frames import store, store_result
 from nightbook.llm.gnat import LIMIT, NONE, Gnat
 from nightbook.llm.vectors import matrix_of
+from nightbook.operators.joins import join_lookup
+from nightbook.operators.ordering import total_before
 
 
 def mine_hard_negatives(
@@ -50,31 +54,55 @@ def mine_hard_negatives(
         row_count, anchor_count = usable.agg(F.count("*"), F.count_if("is_anchor")).first()
         shards = vectors.parts_for(row_count, shard_rows)
 
-        def search(windows: DataFrame, per_anchor: int, keys: list[str], same: bool, count: int) -> DataFrame:
-            return vectors.search_shards(
-                vectors.with_shard(usable.drop("is_anchor"), shards),
-                shards,
-                store(windows),
-                vectors.parts_for(anchor_count * per_anchor, block_rows),
-                partial(_search_shard, keys=keys, same_label=same, count=count, scale=scale),
-                pa.schema(dict.fromkeys([*keys, "id", "score"], pa.int64())),
-                count,
-            )
-
-        anchors = usable.where("is_anchor").select(F.col("id").alias("anchor_id"), "id", "vector", "label")
-        unbounded = anchors.withColumns({"lowest": F.lit(-LIMIT), "highest": F.lit(LIMIT)})
+        def in_trees(keys: list[str], same_label: bool, count: int) -> tuple[Callable, pa.Schema, int]:
+            search = partial(_search_shard, keys=keys, same_label=same_label, count=count, scale=scale)
+            return search, pa.schema(dict.fromkeys([*keys, "id", "score"], pa.int64())), count
+
+        by_label, label_shards, most_anchors = _shard_by_label(usable, shards, shard_rows)
+        unbounded = {"anchor_id": F.col("id"), "lowest": F.lit(-LIMIT), "highest": F.lit(LIMIT)}
+        anchors = store(by_label.where("is_anchor").withColumns(unbounded))
         pair = ["anchor_id", "positive_id", "positive_score"]
-        pairs = search(unbounded, 1, pair[:1], True, positives).select("anchor_id", "id", "score").toDF(*pair)
+        best = vectors.search_shards(
+            by_label.select("shard", "id", "vector", "label"),
+            label_shards,
+            anchors,
+            vectors.parts_for(most_anchors, block_rows),
+            *in_trees(pair[:1], True, positives),
+            visits=F.sequence("first_shard", F.col("first_shard") + F.col("shards") - 1),
+        )
+        pairs = best.select("anchor_id", "id", "score").toDF(*pair)
 
         low, high = (F.col("positive_score").cast("decimal(19,0)") * part / 100 for part in window_percent)
         bounds = {"lowest": F.ceil(low).cast("bigint"), "highest": F.floor(high).cast("bigint")}
         windows = pairs.withColumns(bounds).where("lowest <= highest")
-        found = search(windows.join(anchors.hint("merge"), "anchor_id"), positives, pair, False, negatives)
+        asking = anchors.select("anchor_id", "id", "vector", "label")
+        found = vectors.search_shards(
+            vectors.with_shard(usable.drop("is_anchor"), shards),
+            shards,
+            store(windows.join(asking.hint("merge"), "anchor_id")),
+            vectors.parts_for(anchor_count * positives, block_rows),
+            *in_trees(pair, False, negatives),
+        )
         return found.selectExpr(*pair[:2], "rank", "id AS negative_id", pair[2], "score AS negative_score")
 
     return store_result(rows.sparkSession, triples)
 
 
+def _shard_by_label(rows: DataFrame, bins: int, shard_rows: int) -> tuple[DataFrame, int, int]:
+    """The rows with their ``shard``, the number of shards, and the most anchors that visit any one.
+
+    Labels are hashed into ``bins``, so rare ones share a shard. A bin has as many ``shards``, from its
+    ``first_shard`` on, as its rows need, so a frequent label crowds none.
+    """
+    binned = rows.withColumn("bin", F.pmod(F.xxhash64("label"), F.lit(bins)))
+    needed, anchors = F.ceil(F.count("*") / shard_rows), F.count_if("is_anchor")
+    sizes = store(binned.groupBy("bin").agg(needed.alias("shards"), anchors.alias("anchors")))
+    shards, most_anchors = sizes.agg(F.sum("shards"), F.max("anchors")).first()
+    placed = store(total_before(sizes.drop("anchors"), ["bin"], F.col("shards"), "first_shard"))
+    shard = F.col("first_shard") + F.pmod(F.xxhash64("id"), "shards")
+    return join_lookup(binned, placed, ["bin"]).withColumn("shard", shard), shards or 1, most_anchors or 0
+
+
 def _search_shard(
     rows: pa.Table, windows: pa.Table, keys: list[str], same_label: bool, count: int, scale: int
 ) -> dict[str, np.ndarray]:

@@ -53,12 +53,14 @@ def search_shards(
     search: Callable[[pa.Table, pa.Table], dict[str, np.ndarray]],
     found: pa.Schema,
     count: int,
+    visits: Column | None = None,
 ) -> DataFrame:
     """Each query's ``count`` best rows of all shards, by ``score`` and then ``id``, with their ``rank``.
 
     ``search`` gets the rows of one shard and one block of the stored ``queries``, which are dealt by their
     ``id``. It returns the columns ``found``: those that name a query, then a row's ``id`` and ``score``.
-    Blocks take turns, so the shuffled copies of the shards never exceed a few times their size.
+    Blocks take turns, so the shuffled copies of the shards never exceed a few times their size. Where only
+    some shards can answer a query, ``visits`` is the array of those, and it is sent to no other.
     """
     in_order = Window.partitionBy(*found.names[:-2]).orderBy(F.desc("score"), "id")
 
@@ -72,9 +74,10 @@ def search_shards(
         width = min(_BLOCKS_PER_TURN, blocks - first)
         dealt = queries.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)) - first)
         dealt = dealt.where(F.col("block").between(0, width - 1))
+        dealt = dealt.withColumn("shard", every(shards) if visits is None else F.explode(visits))
         rows, asked = (
             one_per_task(side, F.col("shard") * width + F.col("block"), shards * width)
-            for side in (sharded.withColumn("block", every(width)), dealt.withColumn("shard", every(shards)))
+            for side in (sharded.withColumn("block", every(width)), dealt)
         )
         candidates = rows.cogroup(asked).applyInArrow(meet, from_arrow_schema(found))
         return candidates.withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= count)

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from nightbook.llm import plans
+from nightbook.llm import hard_negatives, plans
 from nightbook.llm.gnat import LIMIT, Gnat
 from nightbook.llm.hard_negatives import mine_hard_negatives
 from nightbook.llm.nearest_neighbours import index_vectors, nearest_neighbours
@@ -61,6 +61,23 @@ def test_hard_negatives_equal_brute_force(spark, count, width, shard_rows):
     assert values(mined) == brute_force.hard_negatives(rows, range(-100, count, 10))
 
 
+def test_anchors_look_for_positives_only_in_the_shards_of_their_label(spark, monkeypatch, no_broadcasts):
+    rows = [(n, vector, f"rare {n % 200}" if n % 3 else "frequent") for n, vector, _ in coarse_rows(1500, 8)]
+    figures, search_shards = [], hard_negatives.vectors.search_shards
+
+    def measured(sharded, shards, queries, *more, visits=None):
+        if visits is not None:
+            largest = sharded.groupBy("shard").count().agg(F.max("count")).first()[0]
+            figures.extend([shards, largest, queries.agg(F.median(F.size(visits))).first()[0]])
+        return search_shards(sharded, shards, queries, *more, visits=visits)
+
+    monkeypatch.setattr(hard_negatives.vectors, "search_shards", measured)
+    mined = mine_hard_negatives(embeddings(spark, rows), F.col("vec_id") % 7 == 0, shard_rows=100)
+    assert values(mined) == brute_force.hard_negatives(rows, range(0, 1500, 7))
+    shards, largest, visited = figures
+    assert shards >= 15 and largest < 130 and visited <= 2
+
+
 def test_scores_beyond_the_precision_of_doubles_stay_exact(spark):
     rows = [(n, [4e6 - 3e5 * (n % 5) + n / 256, 1e6 + 1 / 256], "ab"[n % 2]) for n in range(30)]
     mined = values(mine_hard_negatives(embeddings(spark, rows), F.lit(True)))
