@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightbook.functions.amounts import share, total
-from nightbook.operators.joins import join_lookup
+from nightbook.operators.joins import hot_keys, join_lookup, join_splitting_hot_keys
 from nightbook.operators.trade_dates import Calendar, on_trade_days
 from nightbook.reports.positions import active_positions
 from nightbook.reports.prices import usual_prices
 from nightbook.session import materialize
 
+_ACCOUNT_DAY, _SECURITY_DAY = ["account_key", "as_of_date"], ["entity_id", "as_of_date"]
+
 
 def monthly_returns(holdings: DataFrame, calendar: Calendar) -> DataFrame:
     """Per account and month: its ``step_count``, ``growth_factor`` and ``trough_ratio``.
@@ -21,19 +23,15 @@ def monthly_returns(holdings: DataFrame, calendar: Calendar) -> DataFrame:
     """
     positions = on_trade_days(active_positions(holdings), calendar)
     prices = materialize(usual_prices(positions.where("price > 0")))
-    daily = positions.groupBy("account_key", "as_of_date").agg(total("notional").alias("value"))
+    held = positions.where(F.isnotnull("account_key")).select(*_ACCOUNT_DAY, "entity_id", "notional")
+    daily = held.groupBy(_ACCOUNT_DAY).agg(total("notional").alias("value"))
     end_date = F.lead("as_of_date").over(Window.partitionBy("account_key").orderBy("as_of_date"))
     steps = materialize(daily.withColumn("end_date", end_date).where("value > 0 AND end_date IS NOT NULL"))
 
-    held = positions.select("account_key", "as_of_date", "entity_id", "notional")
-    held = join_lookup(held, steps, ["account_key", "as_of_date"], "inner")
-    move = ["entity_id", "as_of_date", "end_date"]
-    moves = held.select(move).distinct().join(prices, move[:2])
-    moves = moves.join(prices.toDF("entity_id", "end_date", "end_price"), ["entity_id", "end_date"])
-    change = share(F.col("end_price") - F.col("price"), F.col("price")).alias("change")
-    moved = join_lookup(held, materialize(moves.select(*move, change)), move)
-    factor = 1 + share(total(F.col("notional") * F.col("change")), F.col("value"))
-    factors = moved.groupBy("account_key", "end_date", "value").agg(factor.alias("factor"))
+    gains = _gains(held, steps.drop("value"), prices)
+    parts = steps.drop("as_of_date").unionByName(gains, allowMissingColumns=True)
+    factor = 1 + share(total("gain"), F.max("value"))
+    factors = parts.groupBy("account_key", "end_date").agg(factor.alias("factor"))
 
     in_order = F.sort_array(F.collect_list(F.struct("end_date", "factor")))["factor"]
     start = F.struct(*(F.lit(1.0).alias(name) for name in ("growth_factor", "peak", "trough_ratio")))
@@ -44,6 +42,43 @@ def monthly_returns(holdings: DataFrame, calendar: Calendar) -> DataFrame:
     return months.select("account_key", "month_start", "step_count", "end.growth_factor", "end.trough_ratio")
 
 
+def _gains(held: DataFrame, steps: DataFrame, prices: DataFrame) -> DataFrame:
+    """Rows whose ``gain`` adds up to that of the step with their ``account_key`` and ``end_date``.
+
+    The positions are shuffled twice at any size: to their security's move up to its next price, and to
+    their step, where they are summed. Only those whose step passes over that price are looked up again.
+    """
+
+    def joined(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+        return join_splitting_hot_keys(rows, lookup, keys, "inner", materialize(hot_keys(held, keys)))
+
+    by_date = Window.partitionBy("entity_id").orderBy("as_of_date")
+    next_priced, next_price = (F.lead(name).over(by_date) for name in ("as_of_date", "price"))
+    moves = prices.select(*_SECURITY_DAY, next_priced.alias("next_priced"), _change_to(next_price))
+    notional, gain = F.col("notional"), F.col("notional") * F.col("change")
+    moved = joined(held.withColumn("notional", notional.cast("double")), moves, _SECURITY_DAY)
+    moved = joined(moved, steps, _ACCOUNT_DAY).where("next_priced <= end_date")
+
+    passes = F.col("next_priced") < F.col("end_date")
+    kept_apart = F.when(passes, F.col("entity_id")).alias("entity_id")
+    sums = moved.groupBy(*_ACCOUNT_DAY, "end_date", kept_apart).agg(
+        F.sum(F.when(~passes, gain)).alias("gain"), F.sum(F.when(passes, notional)).alias("notional")
+    )
+    sums = materialize(sums)
+    settled, passing = sums.where(F.isnull("entity_id")), sums.where(F.isnotnull("entity_id"))
+
+    move = [*_SECURITY_DAY, "end_date"]
+    longer = passing.select(move).distinct().join(prices, _SECURITY_DAY)
+    longer = longer.join(prices.toDF("entity_id", "end_date", "end_price"), ["entity_id", "end_date"])
+    longer = materialize(longer.select(*move, _change_to(F.col("end_price"))))
+    passed = join_lookup(passing, longer, move, "inner").select("account_key", "end_date", gain)
+    return settled.select("account_key", "end_date", "gain").union(passed)
+
+
+def _change_to(end_price: Column) -> Column:
+    return share(end_price - F.col("price"), F.col("price")).alias("change")
+
+
 def _compound(so_far: Column, factor: Column) -> Column:
     growth = so_far["growth_factor"] * factor
     peak = F.greatest(so_far["peak"], growth)
