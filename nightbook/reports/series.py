@@ -12,6 +12,7 @@ from nightbook.functions.periods import UNITS
 from nightbook.operators import trade_dates
 from nightbook.operators.calendar_index import CalendarIndex
 from nightbook.operators.joins import join_lookup
+from nightbook.operators.sizing import partition_by_size
 from nightbook.operators.trade_dates import NO_ROLL, Calendar
 from nightbook.reports.positions import active_positions
 from nightbook.schemas import AMOUNT, HOME_CALENDAR
@@ -49,21 +50,29 @@ def position_changes(holdings: DataFrame, calendar: Calendar) -> DataFrame:
     """
     index = CalendarIndex.of(calendar)
     rows = active_positions(holdings).select("account_key", "entity_id", "as_of_date", "quantity")
-    rows = trade_dates.on_trade_days(rows, index)
-    account_day = ["account_key", "day_number"]
-    loaded = rows.select(account_day).distinct()
-    comparable = loaded.withColumn("follows", _is_next_to(-1, "account_key")).where("follows")
-    changes = join_lookup(_changes(rows), materialize(comparable.select(account_day)), account_day, "semi")
+    rows = trade_dates.on_trade_days(rows.where(F.isnotnull("account_key")), index)
+    changes, edges = materialize(_changes(rows)), materialize(_edges_of_loads(rows))
+    changes = join_lookup(changes, edges, edges.columns, "anti")
     changes = trade_dates.with_trade_date(changes, index, F.col("day_number"), "as_of_date")
     changes = trade_dates.with_trade_date(changes, index, F.col("day_number") - 1, "previous_date")
     shown = "previous_date", "change_kind", "old_quantity", "new_quantity"
     return changes.select("as_of_date", "account_key", "entity_id", *shown)
 
 
+def _edges_of_loads(rows: DataFrame) -> DataFrame:
+    """The days on which an account has rows but had none the day before, or the other way round."""
+    day = F.col("day_number")
+    loaded = partition_by_size(rows.select("account_key", day).distinct(), "account_key")
+    first, last = ~_is_next_to(-1, "account_key"), ~_is_next_to(1, "account_key")
+    edges = loaded.withColumn("edges", F.array(F.when(first, day), F.when(last, day + 1)))
+    return edges.select("account_key", F.explode("edges").alias("day_number")).where(day.isNotNull())
+
+
 def _changes(rows: DataFrame) -> DataFrame:
     """Each position against its neighbours in time. Summing and comparing share one shuffle."""
     position = "entity_id", "account_key"
-    held = rows.repartition(*position).groupBy(*position, "day_number").agg(F.sum("quantity").alias("new"))
+    by_position = partition_by_size(rows, *position)
+    held = by_position.groupBy(*position, "day_number").agg(F.sum("quantity").alias("new"))
     old, new, day = F.col("old"), F.col("new"), F.col("day_number")
     compared = held.withColumns(
         {
