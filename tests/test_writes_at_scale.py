@@ -7,12 +7,13 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from nightbook import session
-from nightbook.jobs import upkeep
+from nightbook.jobs import holdings, upkeep
 from nightbook.schemas import HOLDINGS
-from tests.builders import day, holding, values
+from tests.builders import RUN, day, holding, staged_holding, values
 
 DAYS = "2024-02-01", "2024-02-02", "2024-02-05"
 STORED = [holding(DAYS[n % 3], "A", n) for n in range(30)]
+STAGED = [staged_holding(n, DAYS[n % 3], "A", str(n % 12)) for n in range(30)]
 
 
 @pytest.fixture
@@ -58,3 +59,9 @@ def test_changing_a_column_type_sorts_nothing(warehouse_with, sorts):
     assert upkeep.alter_columns(warehouse, HOLDINGS, [change]) == {}
     assert warehouse.read(HOLDINGS, [day(DAYS[0])]).count() == 10
     assert sorts == {"holdings": 0}
+
+
+def test_loading_the_latest_date_sorts_nothing(warehouse_with, sorts):
+    loads = holdings.load_holdings(warehouse_with(holdings=STORED, stg_holdings=STAGED), RUN)
+    assert loads == [holdings.DateLoad(day(DAYS[-1]), 10, 4, False)]
+    assert sorts == {"stg_holdings": 0, "holdings": 0}
