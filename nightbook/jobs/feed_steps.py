@@ -5,6 +5,7 @@ before its table is written, and a rerun after a stop finds exactly the loads st
 """
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ from nightbook.jobs.staging import StagingArea
 from nightbook.operators.flatten import ACCOUNT_LAYOUT, HOLDING_LAYOUT, FeedLayout
 from nightbook.operators.joins import join_lookup
 from nightbook.operators.ledger import open_loads, with_feed
+from nightbook.operators.sizing import partition_by_size
 from nightbook.operators.staging import HOLDING_STAGING, is_candidate
 from nightbook.operators.statuses import COMPLETED, DOWNLOADED, ERROR, IMPORTED
 from nightbook.run import Run
@@ -92,6 +94,8 @@ def _stage_files(
         of_step = loads.where(F.col("import_step") == step)
         documents = warehouse.read(FEED_FILES, days_of(FEED_FILES, of_step))
         delivery = from_table(documents, of_step.select("file_id", "load_id", "file_path", "exported_at"))
+        # Files that arrived together are stored together, so a few tasks of the scan would parse them all.
+        delivery = replace(delivery, texts=partition_by_size(delivery.texts, "file_path"))
         staged = stage_delivery(warehouse, run, delivery, steps[step], order=("file_id", "load_id"))
         receipts = receipts.union(staged.receipts)
     return receipts
