@@ -71,3 +71,9 @@ def test_restating_a_date_sorts_nothing(warehouse_with, sorts):
     loads = holdings.load_holdings(warehouse_with(holdings=STORED, stg_holdings=STAGED), RUN, [day(DAYS[0])])
     assert loads == [holdings.DateLoad(day(DAYS[0]), 10, 4, False)]
     assert sorts == {"stg_holdings": 0, "holdings": 0}
+
+
+def test_a_backfill_sorts_nothing(warehouse_with, sorts):
+    loads = holdings.backfill_holdings(warehouse_with(holdings=STORED, stg_holdings=STAGED), RUN)
+    assert loads == [holdings.DateLoad(day(on), 10, 4, False) for on in DAYS]
+    assert sorts == {"stg_holdings": 0, "holdings": 0}
