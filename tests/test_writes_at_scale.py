@@ -77,3 +77,10 @@ def test_a_backfill_sorts_nothing(warehouse_with, sorts):
     loads = holdings.backfill_holdings(warehouse_with(holdings=STORED, stg_holdings=STAGED), RUN)
     assert loads == [holdings.DateLoad(day(on), 10, 4, False) for on in DAYS]
     assert sorts == {"stg_holdings": 0, "holdings": 0}
+
+
+def test_adding_a_computed_column_sorts_nothing(warehouse_with, sorts):
+    warehouse, column = warehouse_with(holdings=STORED), upkeep.NewColumn("twice", "bigint", "entity_id * 2")
+    assert upkeep.add_columns(warehouse, HOLDINGS, [column]) == {}
+    assert values(warehouse.read(HOLDINGS), "entity_id", "twice") == [(n, 2 * n) for n in range(30)]
+    assert sorts == {"holdings": 0}
