@@ -3,6 +3,8 @@
 import random
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from nightbook.plans import portfolio_sql
 from nightbook.reports.returns import monthly_returns
 from nightbook.schemas import CALENDAR_DAYS, HOLDINGS
@@ -21,14 +23,16 @@ def test_returns_across_gaps_take_few_passes_over_the_holdings(spark, tmp_path,
         if rng.random() < 0.6
         for security in rng.sample([None, *range(6)], 3)
     ]
-    write_tables(tmp_path, holdings=rows + rows[::7], calendar_days=calendar(*span))
+    rows += rows[::7]
+    write_tables(tmp_path, holdings=rows, calendar_days=calendar(*span))
     holdings, days = read_tables(spark, str(tmp_path), HOLDINGS, CALENDAR_DAYS)
-    passes = spark.sparkContext.accumulator(0)
+    rows_read = spark.sparkContext.accumulator(0)
 
-    def counted(batches):
-        passes.add(1)
-        yield from batches
+    @F.udf("boolean")
+    def counted(_):
+        rows_read.add(1)
+        return True
 
-    returns = monthly_returns(holdings.mapInArrow(counted, holdings.schema), days)
+    returns = monthly_returns(holdings.where(counted("active")), days)
     assert_matches_sql(returns, portfolio_sql.MONTHLY_ACCOUNT_RETURNS, str(tmp_path))
-    assert passes.value <= 7
+    assert rows_read.value <= 5 * len(rows)
