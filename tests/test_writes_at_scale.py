@@ -1,5 +1,7 @@
 """Rows reach the files of their days without being held and sorted. The holdings are made up."""
 
+from collections import Counter
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 
 from nightbook import session
 from nightbook.jobs import holdings, upkeep
+from nightbook.operators import sizing
 from nightbook.schemas import HOLDINGS
 from tests.builders import RUN, day, holding, staged_holding, values
 
@@ -84,3 +87,37 @@ def test_adding_a_computed_column_sorts_nothing(warehouse_with, sorts):
     assert upkeep.add_columns(warehouse, HOLDINGS, [column]) == {}
     assert values(warehouse.read(HOLDINGS), "entity_id", "twice") == [(n, 2 * n) for n in range(30)]
     assert sorts == {"holdings": 0}
+
+
+def history(days):
+    return [holding(str(day(DAYS[0]) - timedelta(n % days)), "A", n) for n in range(2 * days)]
+
+
+def most_days_of_a_task(warehouse):
+    """A task writes one file per day, and its number is in their names."""
+    tasks = Counter(Path(file).name.split("-")[1] for file in warehouse.read(HOLDINGS).inputFiles())
+    return max(tasks.values())
+
+
+@pytest.mark.parametrize("days, large", [(64, False), (100, True)])
+def test_widening_a_long_history_leaves_no_task_short_of_open_files(
+    spark, warehouse_with, monkeypatch, days, large
+):
+    if large:
+        monkeypatch.setattr(sizing, "_BYTES_PER_CORE", 0)
+    warehouse = warehouse_with(holdings=history(days))
+    column = upkeep.NewColumn("twice", "bigint", "entity_id * 2")
+    expected = [(*row, 2 * row[2]) for row in values(warehouse.read(HOLDINGS))]
+    with session.using_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}):
+        assert upkeep.add_columns(warehouse, HOLDINGS, [column]) == {}
+    assert values(warehouse.read(HOLDINGS)) == expected
+    assert most_days_of_a_task(warehouse) < session._OPEN_DAYS
+
+
+def test_compacting_respects_the_sessions_number_of_open_files(spark, warehouse_with):
+    warehouse = warehouse_with(holdings=history(20))
+    before = values(warehouse.read(HOLDINGS))
+    with session.using_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "16"}):
+        upkeep.compact_table(warehouse, HOLDINGS)
+    assert values(warehouse.read(HOLDINGS)) == before
+    assert most_days_of_a_task(warehouse) < 16
